@@ -23,7 +23,7 @@ def unmatched_documents(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.expr("count_if(is_line) AS line_count"), F.expr("every(is_line) AS headless"), F.expr("sum(usd) AS usd")
     )
     return documents.where("headless OR line_count = 0").selectExpr(
-        *DOCUMENT_KEY, "if(headless, 'no_header', 'no_lines') AS problem", "line_count", "usd"
+        "kind", "doc_entry", "if(headless, 'no_header', 'no_lines') AS problem", "line_count", "usd"
     )
 
 
@@ -46,10 +46,10 @@ def number_gaps(headers: DataFrame) -> DataFrame:
 def header_total_differences(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The documents whose dollar total is missing or more than a cent away from their lines' sum."""
     sums = lines.groupBy(*DOCUMENT_KEY).agg(
-        total("line_total").alias("lines_total"), total(F.expr("quantity * price")).alias("recomputed")
+        total("line_total").alias("lines_total"), total("quantity * price").alias("recomputed")
     )
-    compared = headers.select(*DOCUMENT_KEY, "doc_total_fc").join(sums, DOCUMENT_KEY)
-    return compared.withColumn("difference", rounded(F.expr("doc_total_fc - lines_total"))).where(
+    compared = headers.join(sums, DOCUMENT_KEY).select("kind", "doc_entry", "doc_total_fc", "lines_total", "recomputed")
+    return compared.withColumn("difference", rounded("doc_total_fc - lines_total")).where(
         f"doc_total_fc IS NULL OR abs(difference) > {TOLERATED_DIFFERENCE}D"
     )
 

@@ -67,4 +67,4 @@ def source_overlap(document_lines: DataFrame, valid_sales: DataFrame) -> DataFra
             *[rounded_total(name).alias(name) for name in ("doc_quantity", "json_quantity", "doc_usd", "json_usd")],
         )
     )
-    return compared.withColumn("usd_gap", rounded(F.expr("json_usd - doc_usd")))
+    return compared.withColumn("usd_gap", rounded("json_usd - doc_usd"))

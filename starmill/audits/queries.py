@@ -25,6 +25,7 @@ from starmill.star.rates import (
     workbook_verdicts,
 )
 from starmill.star.summaries import SALE_POSITION, match_months, rejected_sales
+from starmill.star.views import document_sales
 from starmill.warehouse.store import open_warehouse, store_table
 from starmill.warehouse.tables import LOAD_LOG, REJECTED_FILES, REJECTED_LINES, REJECTED_RATES, REJECTED_SALES
 
@@ -39,6 +40,13 @@ def audit_rate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rates.rate_conflicts(valid_quotes(workbook_quotes(Sources(spark, source_dir)["rate_books"])))
 
 
+def flag_rate_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the dates whose rate is far from the rest of their month, with the colones that it misstates."""
+    sources = Sources(spark, source_dir)
+    dimensions = Dimensions.from_sources(sources)
+    return rates.rate_jumps(dimensions.time, document_sales(sources, dimensions))
+
+
 def quarantine_rate_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Set aside the rate sheet's rows that have no valid date or rate, with their raw cells."""
     quotes = sheet_quotes(Sources(spark, source_dir).as_stored("rate_sheet"))

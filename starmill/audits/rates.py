@@ -1,10 +1,13 @@
-"""Disagreement between the exchange rates that branches deliver."""
+"""Exchange rates that are valid numbers but disagree with each other or with their neighbours."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.amounts import fact_totals
+from starmill.star.rates import daily_rates
+
 
 def rate_conflicts(valid_quotes: DataFrame) -> DataFrame:
     """The dates that are quoted at more than one rate, with the range, the commonest and the latest rate."""
@@ -21,3 +24,15 @@ def rate_conflicts(valid_quotes: DataFrame) -> DataFrame:
         F.expr("max(latest).tipo_cambio AS last_rate"),
     )
     return dates.where("low_rate < high_rate")
+
+
+def rate_jumps(time: DataFrame, sales: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """The dates whose rate is more than ``tolerance`` away from their month's median, and the colones at stake.
+
+    A slipped decimal point or a zero is a valid number, so the load takes it and values a day's sales with it.
+    """
+    usual = F.percentile("tipo_cambio", 0.5).over(Window.partitionBy("year", "number_month"))
+    rates = daily_rates(time).select("date", "tipo_cambio", usual.alias("usual_rate"))
+    jumps = rates.where(F.expr("abs(tipo_cambio - usual_rate)") > F.abs("usual_rate") * tolerance)
+    booked = jumps.join(sales.groupBy("date").agg(*fact_totals()), "date", "left").fillna({"facts": 0, "usd": 0.0})
+    return booked.selectExpr("* EXCEPT (crc)", "usd * (tipo_cambio - usual_rate) AS crc_misstated")

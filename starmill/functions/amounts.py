@@ -1,4 +1,4 @@
-"""Totals, shares and conversions of amounts."""
+"""Totals, shares and conversions of amounts. An ``amount`` is a column name or a SQL expression."""
 
 from __future__ import annotations
 
@@ -9,19 +9,22 @@ DECIMALS = 4
 EXACT_AMOUNT = f"decimal(27,{DECIMALS})"
 
 
-def total(amount: Column | str) -> Column:
+def total(amount: str) -> Column:
     """The sum of the amounts that are present, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0.0))
+    return F.expr(_total(amount))
 
 
-def rounded(amount: Column | str) -> Column:
-    """An amount at reporting precision, so that the order of additions cannot decide a tie."""
-    return F.round(amount, DECIMALS)
+def rounded(amount: str) -> Column:
+    """An amount at reporting precision, so that the order of additions cannot decide a tie.
 
+    Halves go away from zero. The nudge includes those that binary arithmetic has left a hair short.
+    """
+    return F.expr(f"rint(({amount}) * 1e{DECIMALS} + signum({amount}) * 1e-6) / 1e{DECIMALS} + 0D")
 
-def rounded_total(amount: Column | str) -> Column:
+
+def rounded_total(amount: str) -> Column:
     """:func:`total` at reporting precision."""
-    return rounded(total(amount))
+    return rounded(_total(amount))
 
 
 def fact_totals() -> list[Column]:
@@ -44,3 +47,7 @@ def checked_cast(name: str, data_type: str) -> Column:
     value = F.col(name)
     problem = F.concat(F.lit(f"{name} does not fit {data_type}: "), value.cast("string"))
     return F.when(value.isNotNull(), F.coalesce(value.try_cast(data_type), F.raise_error(problem)))
+
+
+def _total(amount: str) -> str:
+    return f"coalesce(sum({amount}), 0D)"

@@ -34,4 +34,5 @@ def month_label(year: Column, month: Column) -> Column:
 
 def wall_clock_micros(moment: str) -> Column:
     """Microseconds from 1970 to a timestamp without zone. The session's zone plays no part."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+    seconds = f"CAST({moment} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18,6))"
+    return F.expr(f"bigint({seconds} * 1000000)")

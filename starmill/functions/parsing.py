@@ -1,8 +1,9 @@
-"""Strict readers for numbers and dates that arrive as text. What does not parse becomes null."""
+"""Strict readers for numbers and dates that arrive as text. What does not parse becomes null.
 
-from __future__ import annotations
+Arguments are column names or SQL expressions.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,41 +20,46 @@ _DAYS_BETWEEN_SYSTEMS = 1462
 _LAST_SERIAL = 2_958_465
 
 
-def parse_number(text: Column) -> Column:
-    """A finite number in decimal notation, with optional sign, exponent and outer spaces.
-
-    The pattern guards the cast, which on its own would also accept ``nan``, ``inf`` and ``5d``.
-    """
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+def parse_number(text: str) -> Column:
+    """A finite number in decimal notation, with optional sign, exponent and outer spaces."""
+    return F.expr(_number(text))
 
 
-def parse_comma_number(text: Column) -> Column:
+def parse_comma_number(text: str) -> Column:
     """Like :func:`parse_number`, reading every comma as a decimal point: ``1,234`` is 1.234."""
-    return parse_number(F.translate(text, ",", "."))
+    return parse_number(f"replace({text}, ',', '.')")
 
 
-def parse_whole_number(text: Column, low: int, high: int) -> Column:
+def parse_whole_number(text: str, low: int, high: int) -> Column:
     """A number without a fraction from ``low`` to ``high``, as an integer."""
-    number = parse_number(text)
-    return F.when(number.between(low, high) & (number % 1 == 0), number.try_cast("int"))
+    number = _number(text)
+    return F.expr(f"if({number} BETWEEN {low} AND {high} AND {number} % 1 = 0, try_cast({number} AS int), NULL)")
 
 
-def parse_date(text: Column, day_first: bool = False) -> Column:
+def parse_date(text: str, day_first: bool = False) -> Column:
     """A real date written ``2024-3-4``, ``2024-03-04 8:05:00`` or ``3/4/2024``.
 
     Dates with slashes start with the month unless ``day_first`` is set.
     """
-    dashed = F.regexp_replace(F.trim(text), _SLASHED_DATE, "$3-$2-$1" if day_first else "$3-$1-$2")
-    return F.regexp_extract(dashed, _DASHED_DATE, 1).try_cast("date")
+    fields = "$3-$2-$1" if day_first else "$3-$1-$2"
+    dashed = f"regexp_replace(trim({text}), r'{_SLASHED_DATE}', '{fields}')"
+    return F.expr(f"try_cast(regexp_extract({dashed}, r'{_DASHED_DATE}', 1) AS date)")
 
 
-def date_from_serial(serial: Column, base_year: Column) -> Column:
+def parse_day_serial(text: str, base_year: str) -> Column:
     """The date of a spreadsheet day serial in the 1900 or 1904 system; the time of day is dropped."""
-    days = (
-        F.when(base_year == 1904, F.when(serial >= 0, serial - serial % 1 + _DAYS_BETWEEN_SYSTEMS))
-        .when(serial >= _PHANTOM_LEAP_DAY + 1, serial)
-        .when((serial >= 1) & (serial < _PHANTOM_LEAP_DAY), serial + 1)
-        .try_cast("int")
-    )
-    return F.when(days <= _LAST_SERIAL, F.date_add(F.expr("DATE '1899-12-30'"), days))
+    serial = f"floor(try_cast({text} AS double))"
+    days = f"""
+        CASE WHEN ({_number(text)} BETWEEN 0 AND {_LAST_SERIAL + 1}) IS NOT TRUE THEN NULL
+             WHEN {base_year} = 1904
+                 THEN if({serial} <= {_LAST_SERIAL - _DAYS_BETWEEN_SYSTEMS}, {serial} + {_DAYS_BETWEEN_SYSTEMS}, NULL)
+             WHEN {serial} BETWEEN {_PHANTOM_LEAP_DAY + 1} AND {_LAST_SERIAL} THEN {serial}
+             WHEN {serial} BETWEEN 1 AND {_PHANTOM_LEAP_DAY - 1} THEN {serial} + 1 END
+    """
+    return F.expr(f"date_add(DATE '1899-12-30', int({days}))")
+
+
+def _number(text: str) -> str:
+    """The pattern guards the cast, which on its own would also accept ``nan``, ``inf`` and ``5d``."""
+    value = f"try_cast({text} AS double)"
+    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)"

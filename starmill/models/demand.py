@@ -34,7 +34,7 @@ def brand_forecast(sales: DataFrame, first_month: date, months: int = 6) -> Data
     history = history.selectExpr("*", "(11 - ahead) DIV 12 AS years_back", "pmod(ahead, 12) AS step")
     levels = history.groupBy("brand", "years_back", "known_months").agg(
         F.expr("greatest(sum(units), 0) / least(known_months, 12) AS level"),
-        total(F.expr("if(ahead = -1, units, NULL)")).alias("last_known"),
+        total("if(ahead = -1, units, NULL)").alias("last_known"),
     )
     steps = f"explode(sequence(0, {months - 1})) AS step"
 
@@ -46,7 +46,7 @@ def brand_forecast(sales: DataFrame, first_month: date, months: int = 6) -> Data
         .agg(F.greatest(total("units"), F.lit(0.0)).alias("followed"), F.sum("level").alias("preceded"))
     )
     brands = levels.groupBy("brand").agg(
-        total(F.expr("if(years_back = 1, level, NULL)")).alias("level"), F.sum("last_known").alias("last_known")
+        total("if(years_back = 1, level, NULL)").alias("level"), F.sum("last_known").alias("last_known")
     )
     outlook = brands.selectExpr("*", steps).join(precedents, ["brand", "step"], "left").fillna(0.0, ["followed", "preceded"])
     all_brands = Window.partitionBy("step")
@@ -65,8 +65,8 @@ def brand_forecast(sales: DataFrame, first_month: date, months: int = 6) -> Data
 def forecast_errors(forecast: DataFrame) -> dict[str, float]:
     """The summed absolute error of the forecast, and that of repeating the last known month."""
     errors = forecast.agg(
-        total(F.expr("abs(forecast - actual)")).alias("model_error"),
-        total(F.expr("abs(last_known - actual)")).alias("baseline_error"),
+        total("abs(forecast - actual)").alias("model_error"),
+        total("abs(last_known - actual)").alias("baseline_error"),
     )
     return errors.first().asDict()
 

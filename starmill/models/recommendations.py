@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from starmill.operators.baskets import shared_baskets
 from starmill.operators.ordering import number_rows, top_per_group
-from starmill.operators.staging import materialize
+from starmill.operators.staging import materialize, spread
 
 PLACES = 10
 # A rule needs this many invoices with both items, and this share of the first item's invoices.
-RULE_SUPPORT = 2
-RULE_CONFIDENCE = 0.02
+RULE_SUPPORT = 3
+RULE_CONFIDENCE = 0.1
 
 _PAIR = ["card_code", "item_code"]
 
@@ -57,7 +57,11 @@ def recommend(owned: DataFrame, rules: DataFrame, fallback: DataFrame, places: i
 
     Items that only the fallback offers score below zero.
     """
-    by_rules = owned.join(rules, "item_code").selectExpr("card_code", "suggestion AS item_code", "times * confidence AS vote")
+    by_rules = (
+        spread(owned, *_PAIR)
+        .join(rules, "item_code")
+        .selectExpr("card_code", "suggestion AS item_code", "times * confidence AS vote")
+    )
     offers = by_rules.unionByName(fallback, allowMissingColumns=True).unionByName(owned, allowMissingColumns=True)
     scores = (
         offers.groupBy(*_PAIR)

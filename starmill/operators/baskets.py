@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.ordering import top_per_group
-from starmill.operators.staging import materialize
+from starmill.operators.staging import materialize, materialize_measured, spread
 
 BLOCK_SIZE = 512
 
@@ -31,13 +31,14 @@ def shared_baskets(contents: DataFrame, support: int, block_size: int = BLOCK_SI
     """
     items = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= support)
     frequent = contents.join(items, "item", "left_semi")
-    wide = materialize(contents.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > block_size))
+    widths = contents.groupBy("basket").agg(F.count("*").alias("width"))
+    wide, (wide_count,) = materialize_measured(widths.where(F.col("width") > block_size), "count(1)")
 
-    narrow_blocks = _blocks(frequent.join(wide, "basket", "left_anti"), ["basket"])
-    if wide.isEmpty():
-        counted = _count(_pairs_within(narrow_blocks))
-    else:
+    if wide_count:
+        narrow_blocks = _blocks(frequent.join(wide, "basket", "left_anti"), ["basket"])
         counted = _count_with_wide(narrow_blocks, materialize(frequent.join(wide, "basket")), support, block_size)
+    else:
+        counted = _count(_pairs_within(_blocks(frequent, ["basket"])))
     return (
         counted.where(F.col("together") >= support)
         .join(items.toDF("item_a", "baskets_a"), "item_a")
@@ -87,11 +88,8 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     later = blocks.where("block + 1 < blocks").selectExpr(
         "basket", "items AS earlier_items", "explode(sequence(block + 1, blocks - 1)) AS block"
     )
-    # A few bytes here become many pairs, so the rows are dealt out by number and not by size.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        later.join(blocks, ["basket", "block"])
-        .repartition(tasks, "basket", "block", F.col("earlier_items")[0])
+        spread(later.join(blocks, ["basket", "block"]), "basket", "block", F.col("earlier_items")[0])
         .selectExpr("explode(earlier_items) AS one", "items")
         .selectExpr("one", "explode(items) AS other")
         .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")

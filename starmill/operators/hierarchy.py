@@ -7,29 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.staging import materialize
+from starmill.operators.staging import materialize_measured
 
 
 def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) -> DataFrame:
     """Per node, each measure summed over itself and all nodes whose chain of parents reaches it.
 
-    ``parent`` is null or the key of a row. Each pass doubles the distance that pointers and totals
-    cover, so a chain of depth d takes about log2(d) passes over one row per node; the pairs of nodes
-    and their ancestors are never listed.
+    ``parent`` is null or the key of a row, and ``nodes`` is read several times. Each pass doubles the
+    distance that pointers and totals cover, so a chain of depth d takes about log2(d) passes over one
+    row per node; the pairs of nodes and their ancestors are never listed.
     """
-    state = materialize(nodes.selectExpr(f"{key} AS node", f"{parent} AS ahead", f"{key} AS lowest", *measures))
-    targets = None
+    state = nodes.selectExpr(f"{key} AS node", f"{parent} AS ahead", f"{key} AS lowest", *measures)
+    previous_targets = None
     while True:
-        state = materialize(_double_reach(state, measures))
-        previous_targets = targets
-        targets, moving = state.selectExpr("count(DISTINCT ahead)", "count_if(lowest_fell)").first()
+        state, (targets, moving) = materialize_measured(
+            _double_reach(state, measures), "count(is_target)", "count_if(lowest_fell)"
+        )
         # Once the set of targets stops shrinking, only the nodes on loops are left in it.
         if targets == 0 or (targets == previous_targets and not moving):
             break
+        previous_targets = targets
 
     # Totals on a loop have gone around it more than once. Everyone on it has the same team: the loop
     # and all that hangs on it, which is recognised by the loop's lowest node.
-    on_loop = state.join(state.selectExpr("ahead AS node").distinct(), "node", "left_semi").select("node", "lowest")
+    on_loop = state.where("is_target").select("node", "lowest")
     loop_totals = (
         nodes.selectExpr(f"{key} AS node", *measures)
         .join(state.select("node", "ahead"), "node")
@@ -37,22 +38,24 @@ def roll_up(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) ->
         .groupBy("lowest")
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
-    off_loop = state.join(on_loop, "node", "left_anti").select("node", *measures)
+    off_loop = state.where("is_target IS NULL").select("node", *measures)
     return off_loop.unionByName(on_loop.join(loop_totals, "lowest").drop("lowest")).withColumnRenamed("node", key)
 
 
 def _double_reach(state: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Each node hands its totals to the node ahead and takes over that node's pointer."""
+    """Each node hands its totals to the node ahead, takes over that node's pointer, and marks its new target."""
     beyond = state.selectExpr("node AS ahead", "ahead AS further", "lowest AS lowest_ahead")
-    jumped = state.join(beyond, "ahead", "left").selectExpr(
-        "node", "further AS ahead", "least(lowest, lowest_ahead) AS lowest", "lowest_ahead < lowest AS lowest_fell", *measures
+    messages = state.join(beyond, "ahead", "left").selectExpr(
+        "* EXCEPT (node)", "stack(3, node, 'self', ahead, 'totals', further, 'mark') AS (node, message)"
     )
-    handed_on = state.where("ahead IS NOT NULL").selectExpr("ahead AS node", *measures)
     return (
-        jumped.unionByName(handed_on, allowMissingColumns=True)
+        messages.where("node IS NOT NULL")
         .groupBy("node")
         .agg(
-            *[F.max(name).alias(name) for name in ("ahead", "lowest", "lowest_fell")],
-            *[F.sum(name).alias(name) for name in measures],
+            F.expr("max(further) FILTER (WHERE message = 'self') AS ahead"),
+            F.expr("max(least(lowest, lowest_ahead)) FILTER (WHERE message = 'self') AS lowest"),
+            F.expr("max(lowest_ahead < lowest) FILTER (WHERE message = 'self') AS lowest_fell"),
+            F.expr("max(true) FILTER (WHERE message = 'mark') AS is_target"),
+            *[F.expr(f"sum({name}) FILTER (WHERE message <> 'mark') AS {name}") for name in measures],
         )
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import single_row, union_all
+from starmill.operators.frames import union_all
 
 
 class SchemaError(ValueError):
@@ -39,22 +39,19 @@ def count_orphans(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     """
     key_types = {members.dtypes[0][1] for members in dimensions.values()}
     key_type = key_types.pop() if len(key_types) == 1 else "string"
-    keys = {
-        name: F.struct(F.lit(name).alias("dimension"), F.col(members.columns[0]).cast(key_type).alias("key"))
-        for name, members in dimensions.items()
-    }
-    uses = facts.select(F.inline(F.array(*keys.values()))).selectExpr("*", "1L AS uses", "false AS known")
-    members = union_all(dimensions[name].select(key.alias("member")) for name, key in keys.items())
-    # One unused null key per dimension gives it a row even when there are no facts and no members.
-    every_dimension = single_row(facts.sparkSession, {"names": list(dimensions)}).selectExpr(
-        "explode(names) AS dimension", f"CAST(NULL AS {key_type}) AS key"
-    )
-    known = members.select("member.*").unionByName(every_dimension).selectExpr("*", "0L AS uses", "true AS known")
-    return (
-        uses.unionByName(known)
-        .groupBy("dimension", "key")
-        .agg(F.sum("uses").alias("uses"), F.max("known").alias("known"))
-        .groupBy("dimension")
+    keys = [f"CAST({members.columns[0]} AS {key_type})" for members in dimensions.values()]
+    uses = facts.selectExpr(f"posexplode(array({', '.join(keys)})) AS (position, key)", "1L AS uses", "false AS known")
+    known = [
+        members.selectExpr(f"{position} AS position", f"{key} AS key")
+        for position, (key, members) in enumerate(zip(keys, dimensions.values()))
+    ]
+    # A null key for each dimension gives it a row even when there are no facts and no members.
+    nulls = facts.sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id) AS position", "NULL AS key")
+    counts = (
+        uses.unionByName(union_all([*known, nulls]).selectExpr("*", "0L AS uses", "true AS known"))
+        .groupBy("position", "key")
+        .agg(F.expr("sum(uses) AS uses"), F.expr("max(known) AS known"))
+        .groupBy("position")
         .agg(
             F.expr("sum(uses) AS facts"),
             F.expr("sum(if(key IS NULL, uses, 0)) AS null_keys"),
@@ -62,3 +59,4 @@ def count_orphans(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
             F.expr("count_if(NOT known) AS orphan_keys"),
         )
     )
+    return counts.select(F.lit(list(dimensions))[F.col("position")].alias("dimension"), "*").drop("position")

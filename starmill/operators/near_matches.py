@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from starmill.operators.staging import spread
 
 _LONGEST_PLAIN_KEY = 64
 
@@ -16,10 +17,13 @@ def one_edit_links(texts: DataFrame, text: str, node: str) -> DataFrame:
     a pattern fits at most one text per character of the alphabet plus one, so its group is small.
     """
     # Even slots lie between characters, odd slots on them.
-    patterns = texts.selectExpr(f"{node} AS node", f"{text} AS text", f"explode(sequence(0, 2 * length({text}))) AS slot")
-    pattern = "concat(substr(text, 1, slot >> 1), '?', substr(text, (slot + 3) >> 1))"
-    keyed = patterns.selectExpr("node", f"{pattern} AS pattern").selectExpr(
-        "node", f"if(octet_length(pattern) > {_LONGEST_PLAIN_KEY}, sha2(pattern, 256), pattern) AS pattern"
+    slots = spread(texts.selectExpr(f"{node} AS other", f"{text} AS text"), "other").selectExpr(
+        "*", "explode(sequence(0, 2 * length(text))) AS slot"
+    )
+    patterns = slots.selectExpr("other", "concat(left(text, slot >> 1), '?', substr(text, (slot + 3) >> 1)) AS pattern")
+    keyed = patterns.selectExpr(
+        "other", f"if(octet_length(pattern) > {_LONGEST_PLAIN_KEY}, sha2(pattern, 256), pattern) AS pattern"
     )
-    groups = keyed.groupBy("pattern").agg(F.collect_list("node").alias("nodes")).where("size(nodes) > 1")
-    return groups.selectExpr("array_min(nodes) AS one", "explode(nodes) AS other").where("one <> other").distinct()
+    # The hash only speeds up the sort, as many patterns start with the same words.
+    lowest = "min(other) OVER (PARTITION BY xxhash64(pattern), pattern) AS one"
+    return keyed.selectExpr(lowest, "other").where("one <> other").distinct()

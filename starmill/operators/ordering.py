@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.staging import materialize
+from starmill.operators.staging import materialize_measured
 
 
 class Running(NamedTuple):
@@ -35,17 +35,16 @@ def running_max(value: Column | str) -> Running:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add gap-free numbers from ``start`` in the given order; partitions and rows follow it too."""
-    sliced = materialize(
-        rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    # One row per partition. Inside a partition the ids above are already consecutive.
-    slices = sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
-    for index, first_id, size in slices:
-        shifts[index] = start - first_id
-        start += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_slice]")
-    return sliced.withColumn(name, F.col(name) + shift).drop("_slice")
+    # Inside a partition these ids are consecutive already, and in the first they start at 0.
+    marks = [f"monotonically_increasing_id() AS {name}", "spark_partition_id() AS _slice"]
+    sliced, (last_slice,) = materialize_measured(rows.orderBy(*order).selectExpr("*", *marks), "max(_slice)")
+    shifts = [start] * ((last_slice or 0) + 1)
+    if last_slice:
+        for index, first_id, size in sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect()):
+            shifts[index] = start - first_id
+            start += size
+    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_slice]"
+    return sliced.selectExpr(f"* EXCEPT ({name}, _slice)", f"{name} + {shift} AS {name}")
 
 
 def with_running(
@@ -60,31 +59,36 @@ def with_running(
     ``order`` must tell a group's rows apart, and the group columns must not be null. Without
     ``include_current`` a row sees only the rows before it, and the first one gets null.
     """
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _slice")
+    sliced, (last_slice,) = materialize_measured(ranges, "max(_slice)")
     part = ["_slice", *group]
 
+    last_row = Window.currentRow if include_current else -1
+    in_slice = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    totals = {name: measure.aggregate(measure.value).over(in_slice) for name, measure in measures.items()}
+    if last_slice:
+        # Only a slice's first group can have begun earlier, so at most one row per slice is broadcast.
+        sliced = sliced.join(F.broadcast(_carried_in(sliced, group, measures)), part, "left")
+        totals = {name: measures[name].combine(F.col(f"_{name}"), local) for name, local in totals.items()}
+    return sliced.withColumns(totals).selectExpr(*rows.columns, *totals)
+
+
+def _carried_in(sliced: DataFrame, group: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+    """For each group that continues in a slice, its aggregates over the slices before."""
     by_slice = Window.partitionBy(*group).orderBy("_slice")
-    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*part)
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy("_slice", *group)
         .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
         .select(
-            *part,
+            "_slice",
+            *group,
             F.lag("_slice").over(by_slice).alias("_continues"),
-            *[measure.aggregate(name).over(earlier_slices).alias(f"_{name}") for name, measure in measures.items()],
+            *[measure.aggregate(name).over(earlier).alias(f"_{name}") for name, measure in measures.items()],
         )
         .where("_continues IS NOT NULL")
     )
 
-    last_row = Window.currentRow if include_current else -1
-    in_slice = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    totals = [
-        measure.combine(F.col(f"_{name}"), measure.aggregate(measure.value).over(in_slice)).alias(name)
-        for name, measure in measures.items()
-    ]
-    # Only a slice's first group can have begun earlier, so at most one row per slice is broadcast.
-    return sliced.join(F.broadcast(carried), part, "left").select(*rows.columns, *totals)
-
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
@@ -98,16 +102,14 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``order``; every partition sends on only its own candidate."""
-    return _pick_per_key(rows, key, order, F.min)
+    return _pick_per_key(rows, key, order, "min")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``order``; null is lower than any value."""
-    return _pick_per_key(rows, key, order, F.max)
+    return _pick_per_key(rows, key, order, "max")
 
 
-def _pick_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in key and name not in order]
-    return rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("_row")).select(*key, "_row.*")
+def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    fields = [*order, *[name for name in rows.columns if name not in key and name not in order]]
+    return rows.groupBy(*key).agg(F.expr(f"{pick}(struct({', '.join(fields)})) AS _row")).selectExpr(*key, "_row.*")

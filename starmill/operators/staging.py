@@ -1,4 +1,4 @@
-"""Reuse of intermediate results, in ways that survive the loss of an executor."""
+"""Where and when intermediate results are computed. Whatever is kept survives the loss of an executor."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +39,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialize`, also returning the values of some SQL aggregates from the same pass."""
+    observation = Observation()
+    named = {f"value_{position}": aggregate for position, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *[F.expr(f"{value} AS {name}") for name, value in named.items()]))
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out over all tasks, for steps that make much work out of few bytes.
+
+    Spark sizes partitions by bytes and would leave such a step to very few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block writes several outputs from them."""

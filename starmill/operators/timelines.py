@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.amounts import EXACT_AMOUNT
 from starmill.operators.ordering import running_max, running_sum, with_running
 
 
@@ -41,12 +42,19 @@ def latest_on_or_before(
 def allocate_oldest_first(supply: DataFrame, demand: DataFrame, key: Sequence[str]) -> DataFrame:
     """Serve each key's demand in turn from its oldest supply that is not dated later.
 
-    Both sides have the key, ``date``, ``entry`` and positive decimal ``units``, with one row per key and
-    entry, and are ordered by date and entry. The result has the key, ``demand_entry``, ``supply_entry``
-    and ``units``. What a demand could not get has no ``supply_entry`` and is not made up for later.
+    Both sides have the key, ``date``, ``entry`` and positive ``units``, and are ordered by date and
+    entry. An entry's units are added up and rounded to four decimals; from there on the arithmetic is
+    exact. The result has the key, ``demand_entry``, ``supply_entry`` and ``units``. What a demand could
+    not get has no ``supply_entry`` and is not made up for later.
     """
     wanted = supply.join(demand.select(*key).distinct(), list(key), "left_semi")
-    events = wanted.withColumn("is_demand", F.lit(False)).unionByName(demand.withColumn("is_demand", F.lit(True)))
+    events = (
+        wanted.selectExpr("*", "false AS is_demand")
+        .unionByName(demand.selectExpr("*", "true AS is_demand"))
+        .groupBy(*key, "date", "is_demand", "entry")
+        .agg(F.sum("units").cast(EXACT_AMOUNT).alias("units"))
+        .where("units > 0")
+    )
     totals = with_running(
         events,
         key,

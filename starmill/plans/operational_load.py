@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.members import new_members, replace_members
+from starmill.operators.members import merge_members, new_members, replace_members
 from starmill.operators.staging import cached, concurrently
+from starmill.plans.corrections import merge_item_master
 from starmill.plans.gates import require_no_orphans
 from starmill.sources.tables import OPERATIONAL_TABLES, Sources
 from starmill.star.dimensions import Dimensions, customer_members, product_members, salesperson_members
-from starmill.star.documents import all_headers, all_lines, match_headers, match_lines
+from starmill.star.documents import all_headers, all_lines, match_headers, match_lines, match_rejects
 from starmill.warehouse.store import Draft, Release, Warehouse
 from starmill.warehouse.tables import (
     DIM_CUSTOMER,
@@ -100,6 +101,13 @@ def load_new_documents(draft: Draft, sources: Sources, entered_before: datetime
     draft.marks[ENTERED_THROUGH] = extent["latest"] or entered_after
 
 
+def retry_rejected_lines(draft: Draft) -> None:
+    """Load the quarantined document lines whose missing member or rate has arrived since."""
+    rejects = draft.read(REJECTED_LINES)
+    draft.clear(REJECTED_LINES)
+    _append_lines(draft, match_rejects(rejects, Dimensions.from_release(draft)))
+
+
 def refresh_operational(warehouse: Warehouse, sources: Sources) -> Release:
     """Reload the three master dimensions and then the document facts, as one release."""
     sources.check(OPERATIONAL_TABLES)
@@ -110,10 +118,28 @@ def refresh_operational(warehouse: Warehouse, sources: Sources) -> Release:
     return draft.publish()
 
 
+def catch_up(warehouse: Warehouse, sources: Sources, entered_before: datetime | None = None) -> Release:
+    """The daily load: add new members and newly entered documents as one release, removing nothing."""
+    sources.check(OPERATIONAL_TABLES)
+    draft = warehouse.draft()
+
+    def merge_salespeople() -> None:
+        offered = salesperson_members(sources["salespeople"])
+        draft.replace(DIM_SALESPERSON, merge_members(draft.read(DIM_SALESPERSON), offered, ["slp_code"], "id_sales_person"))
+
+    concurrently(
+        draft.spark, lambda: load_customers(draft, sources), lambda: merge_item_master(draft, sources), merge_salespeople
+    )
+    load_new_documents(draft, sources, entered_before)
+    return draft.publish()
+
+
 def _append_lines(draft: Draft, matched: DataFrame) -> None:
     """Write facts and rejects from one run of the joins."""
-    needed = [name for name in {**FACT_SALES.columns, **REJECTED_LINES.columns} if name not in FACT_SALES.optional]
-    with cached(matched.selectExpr(*needed)) as lines:
+    for_all = ["kind", "reason", *[name for name in FACT_SALES.columns if name not in FACT_SALES.optional]]
+    # Only rejects need their source codes, and leaving them out of the other rows keeps the cache small.
+    for_rejects = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in REJECTED_LINES.columns if name not in for_all]
+    with cached(matched.selectExpr(*for_all, *for_rejects)) as lines:
         counts = lines.groupBy("kind").agg(
             F.expr("count_if(reason IS NULL) AS loaded"),
             F.expr("count_if(reason <> 'no_header') AS rejected"),

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.amounts import fact_totals, total
+from starmill.functions.amounts import fact_totals, rounded_total, total
 from starmill.operators.frames import union_all
 from starmill.operators.members import new_members
 from starmill.operators.staging import concurrently
@@ -26,6 +26,7 @@ from starmill.plans.operational_load import (
     load_products,
     load_salespeople,
     refresh_operational,
+    retry_rejected_lines,
 )
 from starmill.plans.summary_load import add_inferred_products, current_batches, ensure_placeholders, load_monthly_files
 from starmill.plans.time_load import load_rate_sheet
@@ -34,7 +35,15 @@ from starmill.sources.tables import MASTER_TABLES, OPERATIONAL_TABLES, Sources
 from starmill.star.documents import both_kinds
 from starmill.star.views import FACT_COLUMNS, document_sales, stored_month, stored_sales
 from starmill.warehouse.store import Release, Table, Warehouse, open_warehouse
-from starmill.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALESPERSON, DIM_TIME, FACT_SALES, STAR
+from starmill.warehouse.tables import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_SALESPERSON,
+    DIM_TIME,
+    FACT_SALES,
+    REJECTED_LINES,
+    STAR,
+)
 
 log = logging.getLogger(__name__)
 
@@ -182,6 +191,29 @@ def restate_facts_for_new_rates(spark: SparkSession, source_dir: str, target_dir
     return months.selectExpr(*_MONTH, "facts", "restated_facts", "usd", "crc_before", "crc AS crc_after")
 
 
+def recover_rejected_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Add the workbooks' rates and try the quarantined lines again; returns what is left of each reason."""
+    warehouse, sources = open_warehouse(spark, target_dir), Sources(spark, source_dir).check(["rate_books"])
+    before = warehouse.current()
+    if not before.has(FACT_SALES):
+        before = _load_documents(warehouse, sources)
+    with warehouse.update() as after:
+        corrections.upsert_rates(after, sources["rate_books"])
+        retry_rejected_lines(after)
+
+    rejects = before.read(REJECTED_LINES).selectExpr("reason", "usd", "true AS earlier")
+    remaining = after.read(REJECTED_LINES).selectExpr("reason", "-usd AS usd", "false AS earlier")
+    return (
+        rejects.unionByName(remaining)
+        .groupBy("reason")
+        .agg(
+            F.expr("count_if(earlier) AS lines_before"),
+            F.expr("count_if(NOT earlier) AS lines_after"),
+            rounded_total("usd").alias("usd_recovered"),
+        )
+    )
+
+
 def merge_product_master(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Infer products from the monthly sales, then complete them from the item master, keeping their ids."""
     warehouse = open_warehouse(spark, target_dir)

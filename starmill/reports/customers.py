@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.amounts import rounded, rounded_total, total
+from starmill.functions.amounts import DECIMALS, rounded, rounded_total, total
 from starmill.functions.dates import month_index, month_start
 from starmill.operators.ordering import running_sum, with_running
 from starmill.operators.staging import materialize
@@ -17,15 +17,14 @@ SCORE_STEPS = 5
 
 def running_sales(sales: DataFrame, trailing_days: int = 30) -> DataFrame:
     """Each customer's net dollars per day with sales, cumulated and over the trailing calendar days."""
-    days = sales.groupBy("card_code", "date").agg(total("doct_total_fc").alias("net"))
+    days = sales.groupBy("card_code", "date").agg(total("doct_total_fc").alias("usd"))
     over_time = Window.partitionBy("card_code").orderBy("day_no")
-    return days.withColumn("day_no", F.unix_date("date")).select(
-        "card_code",
-        "date",
-        rounded("net").alias("usd"),
-        rounded(F.sum("net").over(over_time)).alias("running_usd"),
-        rounded(F.sum("net").over(over_time.rangeBetween(1 - trailing_days, 0))).alias("trailing_usd"),
-    )
+    sums = {
+        "running_usd": F.sum("usd").over(over_time),
+        "trailing_usd": F.sum("usd").over(over_time.rangeBetween(1 - trailing_days, 0)),
+    }
+    summed = days.withColumn("day_no", F.unix_date("date")).withColumns(sums)
+    return summed.select("card_code", "date", *[rounded(name).alias(name) for name in ("usd", *sums)])
 
 
 def buying_habits(sales: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def amounts_not_yet_due(invoices: DataFrame, customers: DataFrame, first_day: da
         {
             "next_step": F.lead("day").over(over_time),
             "open_invoices": F.sum("invoices").over(over_time),
-            "open_usd": rounded(F.sum("usd").over(over_time)).cast("double"),
+            "open_usd": F.round(F.sum("usd").over(over_time), DECIMALS).cast("double"),
         }
     )
     days = levels.where("open_invoices > 0").selectExpr("*", "explode(sequence(0, datediff(next_step, day) - 1)) AS later")

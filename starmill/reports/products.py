@@ -22,10 +22,10 @@ def supplier_margins(sales: DataFrame, partners: DataFrame) -> DataFrame:
         .groupBy("year", "supplier_code")
         .agg(
             rounded_total("doct_total_fc").alias("usd"),
-            rounded_total(F.expr("quantity * avg_price")).alias("cost"),
+            rounded_total("quantity * avg_price").alias("cost"),
             F.expr("count_if(avg_price = 0) AS uncosted_facts"),
         )
-        .withColumn("margin", rounded(F.expr("usd - cost")))
+        .withColumn("margin", rounded("usd - cost"))
         .withColumn("margin_share", share(F.col("margin"), F.col("usd")))
     )
     names = partners.selectExpr("card_code AS supplier_code", "card_name AS supplier_name")
@@ -62,7 +62,7 @@ def stock_cover(sales: DataFrame, products: DataFrame, recent_days: int = 90) ->
         days.withColumn("recent", F.datediff(days.agg(F.max("date")).scalar(), "date") < recent_days)
         .groupBy("item_code")
         .agg(
-            rounded_total(F.expr("if(recent, quantity, NULL)")).alias("recent_quantity"),
+            rounded_total("if(recent, quantity, NULL)").alias("recent_quantity"),
             F.expr("max(if(sold, date, NULL)) AS last_sold"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.amounts import EXACT_AMOUNT, rounded_total, share, total
+from starmill.functions.amounts import rounded_total, share, total
 from starmill.operators.staging import materialize
 from starmill.operators.timelines import allocate_oldest_first, latest_on_or_before
 
@@ -17,7 +17,7 @@ def return_rates(document_lines: DataFrame, articles: DataFrame) -> DataFrame:
     sides = {"sold": "if(kind = 'invoice', 1, NULL)", "credited": "if(kind = 'credit', -1, NULL)"}
     totals = document_lines.groupBy("item_code").agg(
         *[
-            rounded_total(F.expr(f"{measure} * {sign}")).alias(f"{side}_{measure}")
+            rounded_total(f"{measure} * {sign}").alias(f"{side}_{measure}")
             for measure in ("quantity", "usd")
             for side, sign in sides.items()
         ]
@@ -61,10 +61,5 @@ def credit_allocations(invoiced: DataFrame, credited: DataFrame) -> DataFrame:
 
 
 def _units(lines: DataFrame) -> DataFrame:
-    return (
-        lines.dropna(subset=[*_PURCHASE, "doc_date"])
-        .where("quantity > 0")
-        .groupBy(*_PURCHASE, F.col("doc_date").alias("date"), F.col("doc_entry").alias("entry"))
-        .agg(F.sum("quantity").cast(EXACT_AMOUNT).alias("units"))
-        .where("units > 0")
-    )
+    usable = lines.dropna(subset=[*_PURCHASE, "doc_date"]).where("quantity > 0")
+    return usable.selectExpr(*_PURCHASE, "doc_date AS date", "doc_entry AS entry", "quantity AS units")

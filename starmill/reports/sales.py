@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import fact_totals, rounded, rounded_total, share, total
@@ -38,7 +38,7 @@ def calendar_rollup(sales: DataFrame) -> DataFrame:
     months = sales.groupBy(*calendar).agg(
         *fact_totals(),
         total("quantity").alias("quantity"),
-        total(F.expr("if(from_json, doct_total_fc, NULL)")).alias("json_usd"),
+        total("if(from_json, doct_total_fc, NULL)").alias("json_usd"),
     )
     level = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END AS level"
     levels = months.rollup(*calendar).agg(F.expr(level), *[F.sum(name).alias(name) for name in measures])
@@ -83,10 +83,11 @@ def brand_growth(sales: DataFrame) -> DataFrame:
     months = grid.join(sold, ["brand", "month_no"], "left").select(
         "brand", F.year(start).alias("year"), F.month(start).alias("number_month"), F.expr("coalesce(usd, 0) AS usd")
     )
-    this_year = Window.partitionBy("brand", "year").orderBy("number_month")
-    over_time = Window.partitionBy("brand").orderBy("year", "number_month")
     compared = months.withColumns(
-        {"year_to_date": rounded(F.sum("usd").over(this_year)), "prior_usd": F.lag("usd", 12).over(over_time)}
+        {
+            "year_to_date": rounded("sum(usd) OVER (PARTITION BY brand, year ORDER BY number_month)"),
+            "prior_usd": F.expr("lag(usd, 12) OVER (PARTITION BY brand ORDER BY year, number_month)"),
+        }
     )
     return compared.withColumn("growth", share(F.col("usd"), F.col("prior_usd")) - 1)
 
@@ -110,4 +111,4 @@ def price_volume_variance(sales: DataFrame, base_year: int, current_year: int) -
         "new_usd": "if(base_units IS NULL, current_usd, NULL)",
         "lost_usd": "if(current_units IS NULL, base_usd, NULL)",
     }
-    return items.groupBy("brand").agg(*[total(F.expr(effect)).alias(name) for name, effect in effects.items()])
+    return items.groupBy("brand").agg(*[total(effect).alias(name) for name, effect in effects.items()])

@@ -16,12 +16,10 @@ def team_ranking(sales: DataFrame) -> DataFrame:
         F.count_distinct("card_code").alias("customers"), rounded_total("doct_total_fc").alias("usd")
     )
     team = Window.partitionBy("year", "number_month", "gestor")
-    return months.withColumns(
-        {
-            "team_rank": F.rank().over(team.orderBy(F.desc("usd"))),
-            "team_share": share(F.col("usd"), rounded(F.sum("usd").over(team))),
-        }
+    ranked = months.withColumns(
+        {"team_rank": F.rank().over(team.orderBy(F.desc("usd"))), "team_usd": F.sum("usd").over(team)}
     )
+    return ranked.withColumn("team_share", share(F.col("usd"), rounded("team_usd"))).drop("team_usd")
 
 
 def hierarchy_sales(sales: DataFrame, salespeople: DataFrame) -> DataFrame:

@@ -14,6 +14,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when every partition of a join's smaller side is measured below this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A micro-batch of delivered files is otherwise listed with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A load runs several hundred generated classes; the default cache of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

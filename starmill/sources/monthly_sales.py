@@ -49,24 +49,15 @@ def unpack_files(files: DataFrame) -> DataFrame:
         "array_size(periods) AS period_count",
         "posexplode_outer(periods) AS (period_pos, period)",
     )
-    dated = periods.withColumns(
-        {
-            "anio": F.col("period.anio"),
-            "mes": F.col("period.mes"),
-            "year": parse_whole_number(F.col("period.anio"), 1000, 9999),
-            "number_month": parse_whole_number(F.col("period.mes"), 1, 12),
-        }
+    dated = periods.selectExpr("* EXCEPT (period)", "period.*").withColumns(
+        {"year": parse_whole_number("anio", 1000, 9999), "number_month": parse_whole_number("mes", 1, 12)}
     )
-    sales = dated.selectExpr("*", "posexplode_outer(period.ventas) AS (sale_pos, sale)").withColumns(
-        {
-            "item_code": F.col("sale.item"),
-            "cantidad": F.col("sale.cantidad"),
-            "precio": F.col("sale.precio"),
-            "quantity": parse_number(F.col("sale.cantidad")),
-            "price": parse_number(F.col("sale.precio")),
-        }
+    sales = (
+        dated.selectExpr("* EXCEPT (ventas)", "posexplode_outer(ventas) AS (sale_pos, sale)")
+        .selectExpr("* EXCEPT (sale)", "sale.item AS item_code", "sale.cantidad", "sale.precio")
+        .withColumns({"quantity": parse_number("cantidad"), "price": parse_number("precio")})
     )
-    return sales.drop("period", "sale").withColumn("status", F.expr(_SALE_STATUS))
+    return sales.withColumn("status", F.expr(_SALE_STATUS))
 
 
 def all_sales(unpacked: DataFrame) -> DataFrame:

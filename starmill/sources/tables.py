@@ -46,6 +46,7 @@ SOURCE_COLUMNS: dict[str, dict[str, str]] = {
 }
 MASTER_TABLES = ("partners", "articles", "article_prices", "salespeople", "code_lists")
 DOCUMENT_TABLES = ("invoices", "invoice_lines", "credit_notes", "credit_lines")
+DELIVERY_TABLES = ("rate_books", "monthly_files")
 OPERATIONAL_TABLES = MASTER_TABLES + DOCUMENT_TABLES
 
 # Stored types that the Parquet reader widens to a declared type without loss.
@@ -71,7 +72,9 @@ def check_schema(rows: DataFrame, columns: Mapping[str, str], label: str) -> Dat
 
 
 def nan_as_null(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Select the declared columns. NaN marks a missing number in the sources, so it becomes null."""
+    """NaN marks a missing number in the sources, so it becomes null."""
+    if "double" not in columns.values():
+        return rows
     return rows.selectExpr(
         *[f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in columns.items()]
     )
@@ -99,8 +102,7 @@ class Sources:
     def __getitem__(self, table: str) -> DataFrame:
         # Keeping the DataFrame keeps its file listing, so all steps of a job see the same files.
         if table not in self._tables:
-            columns = SOURCE_COLUMNS[table]
-            self._tables[table] = nan_as_null(self.spark.read.schema(ddl(columns)).parquet(self.path(table)), columns)
+            self._tables[table] = self._read(table)
         return self._tables[table]
 
     def with_tables(self, **tables: DataFrame) -> Sources:
@@ -128,5 +130,15 @@ class Sources:
         stamps = [folder.stamp(f"{table}.parquet") for table in tables]
         return hashlib.sha256(repr((folder.path, stamps)).encode()).hexdigest()[:16]
 
+    def _read(self, table: str) -> DataFrame:
+        columns = SOURCE_COLUMNS[table]
+        rows = nan_as_null(self.spark.read.schema(ddl(columns)).parquet(self.path(table)), columns)
+        if table in DELIVERY_TABLES:
+            # Delivered files are small to store and slow to open, so splitting by size can leave cores idle.
+            cores = self.spark.sparkContext.defaultParallelism
+            if rows.rdd.getNumPartitions() < cores:
+                return rows.repartition(cores, next(iter(columns)))
+        return rows
+
     def _check_table(self, table: str) -> None:
         check_schema(self.as_stored(table), SOURCE_COLUMNS[table], table)

@@ -11,7 +11,8 @@ from starmill.sources.tables import Sources
 from starmill.star.dimensions import Dimensions
 from starmill.star.rates import daily_rates
 
-DOCUMENT_KEY = ["kind", "doc_entry"]
+# The number comes first because a sort-merge join compares its first key fastest.
+DOCUMENT_KEY = ["doc_entry", "kind"]
 
 _REASON = """
     CASE WHEN has_header IS NULL THEN 'no_header'
@@ -62,8 +63,8 @@ def signed_lines(lines: DataFrame) -> DataFrame:
 
 def document_lines(sources: Sources) -> DataFrame:
     """The signed lines that have a header, with its date, customer and salesperson, all unchecked."""
-    headers = all_headers(sources).select(*DOCUMENT_KEY, "doc_date", "card_code", "slp_code")
-    return headers.join(signed_lines(all_lines(sources)), DOCUMENT_KEY)
+    headers = all_headers(sources).selectExpr(*DOCUMENT_KEY, "doc_date", "card_code", "slp_code")
+    return headers.join(signed_lines(all_lines(sources)), DOCUMENT_KEY).selectExpr("kind", "* EXCEPT (kind)")
 
 
 def match_headers(headers: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -71,12 +72,7 @@ def match_headers(headers: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     Doing this before the lines join in looks each document up once instead of once per line.
     """
-    return (
-        headers.selectExpr(*DOCUMENT_KEY, "doc_date", "card_code", "slp_code", "true AS has_header")
-        .join(daily_rates(dimensions.time).selectExpr("*", "date AS doc_date"), "doc_date", "left")
-        .join(dimensions.salespeople.selectExpr("*", "true AS has_salesperson"), "slp_code", "left")
-        .join(dimensions.customers.selectExpr("*", "true AS has_customer"), "card_code", "left")
-    )
+    return _with_header_members(headers.selectExpr(*DOCUMENT_KEY, "doc_date", "card_code", "slp_code"), dimensions)
 
 
 def match_lines(lines: DataFrame, matched_headers: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -85,13 +81,12 @@ def match_lines(lines: DataFrame, matched_headers: DataFrame, dimensions: Dimens
     No join is hinted: Spark broadcasts a side only if its measured size allows, and otherwise
     splits the partitions of a hot item, customer or document.
     """
-    products = dimensions.products.withColumnRenamed("card_code", "supplier_code")
-    return (
-        signed_lines(lines)
-        .join(products.selectExpr("*", "true AS has_product"), "item_code", "left")
-        .join(matched_headers, DOCUMENT_KEY, "left")
-        .selectExpr("*", "usd * tipo_cambio AS doc_total", "usd AS doct_total_fc", f"{_REASON} AS reason")
-    )
+    return _valued(_with_product(signed_lines(lines), dimensions).join(matched_headers, DOCUMENT_KEY, "left"))
+
+
+def match_rejects(rejects: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Like :func:`match_lines` for quarantined lines, which are signed and carry their header's codes."""
+    return _valued(_with_product(_with_header_members(rejects.drop("reason"), dimensions), dimensions))
 
 
 def match_documents(sources: Sources, dimensions: Dimensions) -> DataFrame:
@@ -107,3 +102,21 @@ def loadable_lines(matched: DataFrame) -> DataFrame:
 def rejected_lines(matched: DataFrame) -> DataFrame:
     """The lines that have a header but miss a dimension."""
     return matched.where("has_header AND reason IS NOT NULL")
+
+
+def _with_header_members(headers: DataFrame, dimensions: Dimensions) -> DataFrame:
+    return (
+        headers.selectExpr("*", "true AS has_header")
+        .join(daily_rates(dimensions.time).selectExpr("*", "date AS doc_date"), "doc_date", "left")
+        .join(dimensions.salespeople.selectExpr("*", "true AS has_salesperson"), "slp_code", "left")
+        .join(dimensions.customers.selectExpr("*", "true AS has_customer"), "card_code", "left")
+    )
+
+
+def _with_product(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    products = dimensions.products.withColumnRenamed("card_code", "supplier_code")
+    return lines.join(products.selectExpr("*", "true AS has_product"), "item_code", "left")
+
+
+def _valued(matched: DataFrame) -> DataFrame:
+    return matched.selectExpr("*", "usd * tipo_cambio AS doc_total", "usd AS doct_total_fc", f"{_REASON} AS reason")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import calendar_columns
-from starmill.functions.parsing import date_from_serial, parse_comma_number, parse_date, parse_number
+from starmill.functions.parsing import parse_comma_number, parse_date, parse_day_serial
 from starmill.operators.integrity import normalize_headers, require_columns
-from starmill.operators.ordering import first_per_key, last_per_key
+from starmill.operators.ordering import last_per_key
 from starmill.sources.workbooks import RATE_HEADERS, RATE_SHEET_NAME, workbook_cells
 
 _ROW_FAULT = "CASE WHEN date IS NULL THEN 'bad_date' WHEN tipo_cambio IS NULL THEN 'bad_rate' END"
@@ -19,7 +19,7 @@ def sheet_quotes(sheet: DataFrame, day_first: bool = False) -> DataFrame:
     rows = require_columns(normalize_headers(sheet), ("row_no", *RATE_HEADERS), "the rate sheet").selectExpr(
         "CAST(NULL AS bigint) AS book_id", "row_no", *[f"CAST({name} AS string) AS {name}" for name in RATE_HEADERS]
     )
-    return _judged(rows, parse_date(F.col("fecha"), day_first), _ROW_FAULT)
+    return _judged(rows, parse_date("fecha", day_first), _ROW_FAULT)
 
 
 def workbook_quotes(books: DataFrame, sheet_name: str = RATE_SHEET_NAME, day_first: bool = False) -> DataFrame:
@@ -27,10 +27,8 @@ def workbook_quotes(books: DataFrame, sheet_name: str = RATE_SHEET_NAME, day_fir
 
     Each workbook also has one row without ``row_no``, with a ``reason`` if it was refused whole.
     """
-    fecha, base_year = F.col("fecha"), F.col("serial_base_year")
-    date = F.when(base_year.isNull(), parse_date(fecha, day_first)).otherwise(
-        date_from_serial(parse_number(fecha), base_year)
-    )
+    as_text, as_serial = parse_date("fecha", day_first), parse_day_serial("fecha", "serial_base_year")
+    date = F.when(F.isnull("serial_base_year"), as_text).otherwise(as_serial)
     return _judged(workbook_cells(books, sheet_name), date, f"if(row_no IS NULL, nullif(status, 'ok'), {_ROW_FAULT})")
 
 
@@ -67,7 +65,8 @@ def daily_rates(time: DataFrame) -> DataFrame:
 
 def monthly_rates(time: DataFrame) -> DataFrame:
     """The row that stands for each month: the one that counts for its earliest date."""
-    return first_per_key(daily_rates(time), ["year", "number_month"], ["date"])
+    ranked = time.selectExpr("*", "-day AS earliness")
+    return last_per_key(ranked, ["year", "number_month"], ["earliness", "book_id", "row_no"]).drop("earliness")
 
 
 def rate_calendar(time: DataFrame) -> DataFrame:
@@ -80,5 +79,5 @@ def rate_calendar(time: DataFrame) -> DataFrame:
 
 
 def _judged(rows: DataFrame, date: Column, reason: str) -> DataFrame:
-    parsed = rows.withColumns({"date": date, "tipo_cambio": parse_comma_number(F.col("tipocambio_usd_crc"))})
+    parsed = rows.withColumns({"date": date, "tipo_cambio": parse_comma_number("tipocambio_usd_crc")})
     return parsed.withColumn("reason", F.expr(reason))

@@ -1,3 +1,5 @@
 -- Invoices and credit notes under a kind, with NaN as null.
-SELECT * REPLACE (nullif(doc_total, 'NaN') AS doc_total, nullif(doc_total_fc, 'NaN') AS doc_total_fc)
+SELECT * REPLACE (
+    if(isnan(doc_total), NULL, doc_total) AS doc_total, if(isnan(doc_total_fc), NULL, doc_total_fc) AS doc_total_fc
+)
 FROM (SELECT 'invoice' AS kind, * FROM invoices UNION ALL SELECT 'credit', * FROM credit_notes)

@@ -1,4 +1,4 @@
 -- The lines of invoices and credit notes under a kind, with NaN as null.
-SELECT kind, doc_entry, item_code,
-       nullif(quantity, 'NaN') AS quantity, nullif(price, 'NaN') AS price, nullif(line_total, 'NaN') AS line_total
+SELECT kind, doc_entry, item_code, if(isnan(quantity), NULL, quantity) AS quantity,
+       if(isnan(price), NULL, price) AS price, if(isnan(line_total), NULL, line_total) AS line_total
 FROM (SELECT 'invoice' AS kind, * FROM invoice_lines UNION ALL SELECT 'credit', * FROM credit_lines)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.amounts import total
 from starmill.functions.dates import wall_clock_micros
+from starmill.operators.ordering import last_per_key
 from starmill.streaming.sink import publish_batches
 from starmill.warehouse.store import Draft, Table, Warehouse
 
@@ -52,8 +53,9 @@ def watch_entry_volume(
     )
 
     def upsert(draft: Draft, changed: DataFrame) -> None:
-        unchanged = draft.read(ENTRY_WINDOWS).join(changed, "window_start", "left_anti")
-        draft.replace(ENTRY_WINDOWS, unchanged.unionByName(changed).hint("rebalance"))
+        # Counts only grow, so a window's newest row is the one with the highest.
+        versions = draft.read(ENTRY_WINDOWS).unionByName(changed)
+        draft.replace(ENTRY_WINDOWS, last_per_key(versions, ["window_start"], ["invoice_count"]))
 
     changes = windows.selectExpr("window.start AS window_start", "* EXCEPT (window)")
     return publish_batches(changes, warehouse, "entry_volume", upsert).outputMode("update")
@@ -69,6 +71,8 @@ def track_buying_spells(invoices: DataFrame, warehouse: Warehouse, gap_hours: in
 
     def extend_spells(draft: Draft, batch: DataFrame) -> None:
         earliest, latest = batch.selectExpr("string(min(entered_at))", "string(max(entered_at))").first()
+        if earliest is None:
+            return
         within_reach = draft.take_out(
             BUYING_SPELLS, lambda spells: spells.where(f"is_open = 1 OR last_at >= TIMESTAMP_NTZ '{earliest}' - {gap}")
         )

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.operators.staging import cached
 from starmill.warehouse.store import ConcurrentLoadError, Draft, Warehouse
 
 _PUBLISH_ATTEMPTS = 5
@@ -32,19 +31,17 @@ def publish_batch(
     is recognised. If another job publishes first, the batch is applied again on top of that release.
     """
     mark = f"stream {name}"
-    with cached(batch):
-        # Counting reads the batch to its end, which stateful operators need even if it is a repeat.
-        if not batch.count():
+    for attempts_left in reversed(range(_PUBLISH_ATTEMPTS)):
+        draft = warehouse.draft()
+        if draft.marks.get(mark, -1) >= number:
+            # Stateful operators save their state only when their output is read to the end.
+            batch.write.format("noop").mode("append").save()
             return
-        for attempts_left in reversed(range(_PUBLISH_ATTEMPTS)):
-            draft = warehouse.draft()
-            if draft.marks.get(mark, -1) >= number:
-                return
-            apply(draft, batch)
-            draft.marks[mark] = number
-            try:
-                draft.publish()
-                return
-            except ConcurrentLoadError:
-                if not attempts_left:
-                    raise
+        apply(draft, batch)
+        draft.marks[mark] = number
+        try:
+            draft.publish()
+            return
+        except ConcurrentLoadError:
+            if not attempts_left:
+                raise

@@ -78,7 +78,7 @@ class Release:
         self.number = number
         self.folders: dict[str, list[str]] = record.get("folders", {})
         self.marks: dict[str, Any] = record.get("marks", {})
-        self.counts: dict[str, dict[str, int]] = record.get("counts", {})
+        self.counts: dict[str, dict[str, float | None]] = record.get("counts", {})
 
     def has(self, table: Table) -> bool:
         """Whether a job has written this table."""
@@ -142,8 +142,22 @@ class Draft(Release):
         ]
         return self._scan(table, sorted(taken)).selectExpr(*table.columns)
 
-    def report(self, subject: str, **counts: int) -> None:
-        """Log row counts and keep them with the release."""
+    def compact(self, table: Table) -> None:
+        """Merge the small files that appends leave. Partitions that one load wrote whole stay as they are."""
+        if len(self.folders.get(table.name, [])) < 2:
+            return
+        if not table.partition_by:
+            self.replace(table, self.read(table).hint("rebalance"))
+            return
+
+        def scattered(rows: DataFrame) -> DataFrame:
+            loads = rows.groupBy(*table.partition_by).agg(F.collect_set("load").alias("loads"))
+            return loads.where("size(loads) > 1").withColumn("load", F.explode("loads"))
+
+        self.append(table, self.take_out(table, scattered))
+
+    def report(self, subject: str, **counts: float | None) -> None:
+        """Log row counts or other figures, and keep them with the release."""
         self.counts.setdefault(subject, {}).update(counts)
         log.info("%s: %s", subject, ", ".join(f"{count} {name}" for name, count in counts.items()))
 

@@ -23,6 +23,12 @@ def duck(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, source_dir: str | Path) -> list[tuple]:
+    """The rows of a DuckDB statement over the source tables."""
+    with duck(source_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as plain tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
