@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import rounded, total
-from starmill.operators.ordering import running_max, with_running
+from starmill.operators.running import running_max, with_running
+from starmill.operators.staging import materialize, stage
 from starmill.star.documents import DOCUMENT_KEY
 
 TOLERATED_DIFFERENCE = 0.01
@@ -66,11 +67,11 @@ def duplicate_invoices(invoices: DataFrame, invoice_lines: DataFrame) -> DataFra
         F.expr("count(1) AS line_count"),
         *[F.expr(f"sum(CAST(xxhash64({seed}, {line}) AS decimal(19,0))) AS digest_{seed}") for seed in (1, 2)],
     )
-    described = invoices.select("doc_entry", "card_code", "doc_date").dropna().join(contents, "doc_entry")
+    described = materialize(invoices.select("doc_entry", "card_code", "doc_date").dropna().join(contents, "doc_entry"))
     sameness = ["card_code", "doc_date", "line_count", "digest_1", "digest_2"]
     groups = described.groupBy(*sameness).agg(F.expr("min(doc_entry) AS original_entry"), F.expr("count(1) AS copies"))
     return (
-        described.join(groups.where("copies > 1"), sameness)
+        described.join(stage(groups.where("copies > 1")), sameness)
         .where("doc_entry > original_entry")
         .select("doc_entry", "original_entry", "card_code", "doc_date", "line_count", "copies")
     )

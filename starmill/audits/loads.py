@@ -58,12 +58,15 @@ def source_overlap(document_lines: DataFrame, valid_sales: DataFrame) -> DataFra
         "quantity AS doc_quantity",
         "usd AS doc_usd",
     )
-    summaries = valid_sales.selectExpr(*key, "true AS from_json", "quantity AS json_quantity", "quantity * price AS json_usd")
+    summaries = valid_sales.selectExpr(
+        *key, "true AS from_json", "quantity AS json_quantity", "quantity * price AS json_usd"
+    )
+    found_in = F.when(F.every("from_json"), "json").when(F.some("from_json"), "both").otherwise("documents")
     compared = (
         documents.unionByName(summaries, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
-            F.expr("CASE WHEN every(from_json) THEN 'json' WHEN any(from_json) THEN 'both' ELSE 'documents' END AS found_in"),
+            found_in.alias("found_in"),
             *[rounded_total(name).alias(name) for name in ("doc_quantity", "json_quantity", "doc_usd", "json_usd")],
         )
     )

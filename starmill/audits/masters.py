@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import plain_code, plain_name
 from starmill.operators.components import connected_components
+from starmill.operators.joins import splittable_join
 from starmill.operators.near_matches import one_edit_links
 from starmill.operators.staging import materialize
 
@@ -35,14 +36,13 @@ def customer_clusters(customers: DataFrame) -> DataFrame:
     still one node. The lowest ``card_code`` of a cluster is its ``master_code``.
     """
     name = plain_name(F.col("card_name"))
-    named = materialize(customers.select("card_code", F.when(F.length(name) >= SHORTEST_COMPARED_NAME, name).alias("name")))
-    names = (
-        named.where("name IS NOT NULL").groupBy("name").agg(F.expr("min(card_code) AS node"), F.expr("count(1) AS records"))
-    )
+    compared_name = F.when(F.length(name) >= SHORTEST_COMPARED_NAME, name)
+    named = materialize(customers.select("card_code", compared_name.alias("name")))
+    names = named.dropna().groupBy("name").agg(F.min("card_code").alias("node"), F.count("*").alias("records"))
     clustered = names.join(connected_components(one_edit_links(names, "name", "node")), "node", "left").selectExpr(
         "name", "records", "coalesce(root, node) AS master_code"
     )
-    sizes = clustered.groupBy("master_code").agg(F.expr("sum(records) AS cluster_size"))
-    return named.join(clustered.join(sizes, "master_code"), "name", "left").selectExpr(
+    sizes = clustered.groupBy("master_code").agg(F.sum("records").alias("cluster_size"))
+    return named.join(splittable_join(clustered, sizes, ["master_code"]), "name", "left").selectExpr(
         "card_code", "coalesce(master_code, card_code) AS master_code", "coalesce(cluster_size, 1) AS cluster_size"
     )

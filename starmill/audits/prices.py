@@ -5,26 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import splittable_join
 from starmill.operators.medians import exact_medians
+from starmill.operators.staging import stage
 
 OUTLIER_FACTOR = 4
 FEWEST_LINES = 5
 
 
-def judged_prices(invoice_lines: DataFrame, factor: float = OUTLIER_FACTOR, fewest_lines: int = FEWEST_LINES) -> DataFrame:
-    """The priced lines with their item's median. ``direction`` is ``high`` or ``low`` for an outlier.
+def priced_lines(invoice_lines: DataFrame) -> DataFrame:
+    """The lines that have an item and a positive price."""
+    return invoice_lines.where("item_code IS NOT NULL AND price > 0")
 
-    Items with fewer than ``fewest_lines`` priced lines have no outliers.
-    """
-    priced = invoice_lines.where("item_code IS NOT NULL AND price > 0")
+
+def median_prices(priced: DataFrame, fewest_lines: int = FEWEST_LINES) -> DataFrame:
+    """The ``median_price`` and ``item_lines`` of each item that has at least ``fewest_lines`` priced lines."""
     medians = exact_medians(priced, ["item_code"], "price").where(F.col("size") >= fewest_lines)
+    return stage(medians.toDF("item_code", "median_price", "item_lines"))
+
+
+def judge_prices(rows: DataFrame, medians: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Add the item's median, and as ``direction`` whether ``price`` is too ``high`` or too ``low`` for it."""
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    with_medians = priced.join(medians.toDF("item_code", "median_price", "item_lines"), "item_code", "left")
-    return with_medians.withColumn("direction", direction)
+    return splittable_join(rows, medians, ["item_code"], "left").withColumn("direction", direction)
 
 
 def price_outliers(invoice_lines: DataFrame) -> DataFrame:
     """The lines priced above four times, or below a quarter of, their item's median."""
-    outliers = judged_prices(invoice_lines).where("direction IS NOT NULL")
+    priced = priced_lines(invoice_lines)
+    outliers = judge_prices(priced, median_prices(priced)).where("direction IS NOT NULL")
     return outliers.select("doc_entry", "item_code", "quantity", "price", "median_price", "item_lines", "direction")

@@ -45,10 +45,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     listed = single_row(measures.sparkSession, {"columns": [list(column) for column in columns]}).selectExpr(
         "posexplode(columns) AS (position, about)"
     )
+    counts = ("row_count", "incomplete_rows", "null_count", "distinct_count")
     return listed.join(measures, "position", "left").selectExpr(
         "about[0] AS table_name",
         "about[1] AS column_name",
-        *[f"coalesce({name}, 0) AS {name}" for name in ("row_count", "incomplete_rows", "null_count", "distinct_count")],
+        *[f"coalesce({name}, 0) AS {name}" for name in counts],
         "if(about[2] = 'string', coalesce(blank_count, 0), NULL) AS blank_count",
         "if(about[2] = 'string', max_length, NULL) AS max_length",
     )

@@ -25,7 +25,7 @@ from starmill.star.rates import (
     workbook_verdicts,
 )
 from starmill.star.summaries import SALE_POSITION, match_months, rejected_sales
-from starmill.star.views import document_sales
+from starmill.star.views import document_subtotals
 from starmill.warehouse.store import open_warehouse, store_table
 from starmill.warehouse.tables import LOAD_LOG, REJECTED_FILES, REJECTED_LINES, REJECTED_RATES, REJECTED_SALES
 
@@ -44,7 +44,7 @@ def flag_rate_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the dates whose rate is far from the rest of their month, with the colones that it misstates."""
     sources = Sources(spark, source_dir)
     dimensions = Dimensions.from_sources(sources)
-    return rates.rate_jumps(dimensions.time, document_sales(sources, dimensions))
+    return rates.rate_jumps(dimensions.time, document_subtotals(sources, dimensions))
 
 
 def quarantine_rate_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,8 @@ def read_monthly_sales(spark: SparkSession, source_dir: str, target_dir: str | N
     """Read the monthly files into one typed, checked row per sale, and set aside the malformed files."""
     unpacked = unpack_files(Sources(spark, source_dir)["monthly_files"])
     store_table(malformed_files(unpacked), REJECTED_FILES, target_dir)
-    return all_sales(unpacked).select(*SALE_POSITION, "year", "number_month", "item_code", "quantity", "price", "status")
+    sales = all_sales(unpacked)
+    return sales.select(*SALE_POSITION, "year", "number_month", "item_code", "quantity", "price", "status")
 
 
 def validate_monthly_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from starmill.star.rates import daily_rates
 def rate_conflicts(valid_quotes: DataFrame) -> DataFrame:
     """The dates that are quoted at more than one rate, with the range, the commonest and the latest rate."""
     # One pass gives a row per date and rate and a row per date and workbook.
-    tallies = valid_quotes.groupingSets([["date", "tipo_cambio"], ["date", "book_id"]], "date", "tipo_cambio", "book_id").agg(
+    by_rate_and_by_book = [["date", "tipo_cambio"], ["date", "book_id"]]
+    tallies = valid_quotes.groupingSets(by_rate_and_by_book, "date", "tipo_cambio", "book_id").agg(
         F.expr("count(1) AS uses"), F.expr("max(struct(book_id, row_no, tipo_cambio)) AS latest")
     )
     dates = tallies.groupBy("date").agg(

@@ -1,4 +1,4 @@
-"""The queries that run on a source folder, by name."""
+"""What the command line can run, by name."""
 
 from __future__ import annotations
 
@@ -6,15 +6,44 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.audits import queries as audits
-from starmill.models import queries as models
-from starmill.plans import queries as loads
-from starmill.reports import queries as reports
+from starmill.audits import queries as audit_queries
+from starmill.models import queries as model_queries
+from starmill.plans import queries as load_queries
+from starmill.reports import customers, estimates, products, sales, salespeople
+from starmill.reports import queries as report_queries
+from starmill.streaming import deliveries, documents, monitors
 
+# Every public function of the query modules. Each takes a session and a source folder.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (loads, audits, reports, models)
+    for module in (load_queries, audit_queries, report_queries, model_queries)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The reports that need nothing but the sales of a loaded warehouse.
+WAREHOUSE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "month-and-zone": sales.by_month_and_zone,
+    "calendar": sales.calendar_rollup,
+    "cube": sales.cube,
+    "brand-growth": sales.brand_growth,
+    "team-ranking": salespeople.team_ranking,
+    "running-sales": customers.running_sales,
+    "buying-habits": customers.buying_habits,
+    "retention": customers.cohort_retention,
+    "abc-classes": products.abc_classes,
+    "demand": products.smoothed_demand,
+    "amount-quantiles": estimates.amount_quantiles,
+    "buyer-overlap": estimates.buyer_overlap,
+}
+
+# The streaming jobs that need nothing but a warehouse, each with the tables that it reads as streams.
+STREAMS: dict[str, tuple[Callable[..., DataStreamWriter], tuple[str, ...]]] = {
+    "rates": (deliveries.keep_rates_current, ("rate_books",)),
+    "pairing": (documents.pair_headers_and_lines, ("invoices", "invoice_lines")),
+    "entry-volume": (monitors.watch_entry_volume, ("invoices",)),
+    "buying-spells": (monitors.track_buying_spells, ("invoices",)),
+    "cancellations": (monitors.alert_on_cancellations, ("invoices", "credit_notes")),
+}

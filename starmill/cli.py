@@ -1,39 +1,47 @@
-"""Loads a sales warehouse, keeps it up to date and queries its sources."""
+"""Loads a sales warehouse, keeps it up to date, and reports on it and on its sources."""
 
 from __future__ import annotations
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.catalog import QUERIES
+from starmill.catalog import QUERIES, STREAMS, WAREHOUSE_REPORTS
 from starmill.plans.corrections import restate_facts, upsert_rates
 from starmill.plans.database_transfer import publish_star, snapshot_database
 from starmill.plans.exports import shifted_sources
 from starmill.plans.full_load import STEPS, build_warehouse
 from starmill.plans.operational_load import catch_up, refresh_operational, retry_rejected_lines
-from starmill.plans.summary_load import load_monthly_files
+from starmill.plans.summary_load import load_monthly_files, retry_rejected_sales
 from starmill.plans.time_load import load_rate_workbooks
 from starmill.session import build_session
 from starmill.sources.database import Database
-from starmill.sources.deliveries import read_deliveries, stream_deliveries
+from starmill.sources.deliveries import read_deliveries
+from starmill.sources.landing import Landing
 from starmill.sources.tables import Sources
 from starmill.sources.workbooks import RATE_SHEET_NAME
-from starmill.streaming.deliveries import load_summaries
+from starmill.star.dimensions import Dimensions
+from starmill.star.documents import all_headers
+from starmill.star.views import stored_sales
+from starmill.streaming.deliveries import drop_redelivered, load_summaries
+from starmill.streaming.documents import keep_daily_sales
 from starmill.warehouse.store import Warehouse
 from starmill.warehouse.tables import STAR
 
-# How each parameter of the commands below appears on the command line.
 _ARGUMENTS = {
-    "name": {"choices": QUERIES, "metavar": "name", "help": "a query from the list command"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name from the list command"},
+    "report": {"choices": WAREHOUSE_REPORTS},
+    "job": {"choices": STREAMS},
     "sources": {"help": "folder of source tables"},
     "files": {"help": "a delivered file, or a folder of them"},
+    "landing": {"help": "folder with a subfolder for each table whose files keep arriving"},
+    "accepted": {"help": "landing folder to pass the distinct files on to"},
     "warehouse": {"help": "warehouse folder"},
     "url": {"help": "JDBC URL"},
     "--properties": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
@@ -47,129 +55,175 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--output": {"help": "new folder to write the rows to as Parquet, instead of showing the first"},
 }
+_COMMANDS: dict[str, tuple[Callable[..., None], tuple[str, ...]]] = {}
 
 
-def _load(spark: SparkSession, sources: str, warehouse: str, shift_years: int, stop_after: str | None) -> None:
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A failure raises, so the process ends with a non-zero status."""
+    parser = argparse.ArgumentParser(prog="starmill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    options = vars(parser.parse_args(argv))
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starmill").setLevel(logging.INFO)
+    options.pop("run")(**options)
+
+
+def _command(name: str, *arguments: str) -> Callable[[Callable[..., None]], Callable[..., None]]:
+    """Offer a function as a command. It gets the listed arguments by name."""
+
+    def register(run: Callable[..., None]) -> Callable[..., None]:
+        _COMMANDS[name] = (run, arguments)
+        return run
+
+    return register
+
+
+@_command("load", "sources", "warehouse", "--shift-years", "--stop-after")
+def _load(sources: str, warehouse: str, shift_years: int, stop_after: str | None) -> None:
     """Rebuild the whole star schema, or continue a rebuild that was interrupted."""
-    build_warehouse(Warehouse(spark, warehouse), Sources(spark, sources), shift_years, stop_after)
+    build_warehouse(_warehouse(warehouse), Sources(_spark(), sources), shift_years, stop_after)
 
 
-def _load_rates(spark: SparkSession, files: str, warehouse: str, sheet: str, day_first: bool) -> None:
+@_command("load-rates", "files", "warehouse", "--sheet", "--day-first")
+def _load_rates(files: str, warehouse: str, sheet: str, day_first: bool) -> None:
     """Add the rates of new workbooks to the time dimension."""
-    with Warehouse(spark, warehouse).update() as draft:
-        load_rate_workbooks(draft, read_deliveries(spark, files, "rate_books"), sheet, day_first)
+    with _warehouse(warehouse).update() as draft:
+        load_rate_workbooks(draft, read_deliveries(_spark(), files, "rate_books"), sheet, day_first)
 
 
-def _refresh(spark: SparkSession, sources: str, warehouse: str, shift_years: int) -> None:
+@_command("refresh", "sources", "warehouse", "--shift-years")
+def _refresh(sources: str, warehouse: str, shift_years: int) -> None:
     """Reload customers, products, salespeople and all document facts."""
-    refresh_operational(Warehouse(spark, warehouse), shifted_sources(Sources(spark, sources), shift_years))
+    refresh_operational(_warehouse(warehouse), shifted_sources(Sources(_spark(), sources), shift_years))
 
 
-def _catch_up(spark: SparkSession, sources: str, warehouse: str, entered_before: datetime | None) -> None:
+@_command("catch-up", "sources", "warehouse", "--entered-before")
+def _catch_up(sources: str, warehouse: str, entered_before: datetime | None) -> None:
     """Add new members and the documents entered since the last load."""
-    catch_up(Warehouse(spark, warehouse), Sources(spark, sources), entered_before)
+    catch_up(_warehouse(warehouse), Sources(_spark(), sources), entered_before)
 
 
-def _load_summaries(spark: SparkSession, files: str, warehouse: str, replace_batches: bool) -> None:
+@_command("load-summaries", "files", "warehouse", "--replace-batches")
+def _load_summaries(files: str, warehouse: str, replace_batches: bool) -> None:
     """Append the sales of new monthly JSON files."""
-    with Warehouse(spark, warehouse).update() as draft:
-        load_monthly_files(draft, read_deliveries(spark, files, "monthly_files"), replace_batches)
+    with _warehouse(warehouse).update() as draft:
+        load_monthly_files(draft, read_deliveries(_spark(), files, "monthly_files"), replace_batches)
 
 
-def _watch_summaries(spark: SparkSession, files: str, warehouse: str, replace_batches: bool, every: str | None) -> None:
-    """Load monthly JSON files as a stream, which never opens a file twice."""
-    writer = load_summaries(stream_deliveries(spark, files, "monthly_files"), Warehouse(spark, warehouse), replace_batches)
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    timed.start().awaitTermination()
-
-
-def _correct_rates(spark: SparkSession, files: str, warehouse: str, sheet: str, day_first: bool) -> None:
-    """Merge corrected rates, revalue the affected facts, and load the lines that were waiting for a rate."""
-    with Warehouse(spark, warehouse).update() as draft:
-        upsert_rates(draft, read_deliveries(spark, files, "rate_books"), sheet, day_first)
+@_command("correct-rates", "files", "warehouse", "--sheet", "--day-first")
+def _correct_rates(files: str, warehouse: str, sheet: str, day_first: bool) -> None:
+    """Merge corrected rates, revalue the affected facts, and load the sales that were waiting for a rate."""
+    with _warehouse(warehouse).update() as draft:
+        upsert_rates(draft, read_deliveries(_spark(), files, "rate_books"), sheet, day_first)
         restate_facts(draft)
         retry_rejected_lines(draft)
+        retry_rejected_sales(draft)
+
+
+@_command("watch-summaries", "landing", "warehouse", "--replace-batches", "--every")
+def _watch_summaries(landing: str, warehouse: str, replace_batches: bool, every: str | None) -> None:
+    """Load monthly JSON files as they land, never opening a file twice."""
+    files = Landing(_spark(), landing)["monthly_files"]
+    _run_stream(load_summaries(files, _warehouse(warehouse), replace_batches), every)
+
+
+@_command("watch-redeliveries", "landing", "accepted", "warehouse", "--every")
+def _watch_redeliveries(landing: str, accepted: str, warehouse: str, every: str | None) -> None:
+    """Pass each distinct monthly file on to a second landing folder once."""
+    files, passed_on = Landing(_spark(), landing)["monthly_files"], Landing(_spark(), accepted).path("monthly_files")
+    _run_stream(drop_redelivered(files, _warehouse(warehouse), passed_on), every)
+
+
+@_command("watch-sales", "landing", "sources", "warehouse", "--every")
+def _watch_sales(landing: str, sources: str, warehouse: str, every: str | None) -> None:
+    """Keep net sales per day and zone current as document lines land."""
+    feeds, tables = Landing(_spark(), landing), Sources(_spark(), sources)
+    lines = feeds["invoice_lines"], feeds["credit_lines"]
+    writer = keep_daily_sales(*lines, _warehouse(warehouse), all_headers(tables), Dimensions.from_sources(tables))
+    _run_stream(writer, every)
+
+
+@_command("watch", "job", "landing", "warehouse", "--every")
+def _watch(job: str, landing: str, warehouse: str, every: str | None) -> None:
+    """Run one of the other streaming jobs."""
+    start, tables = STREAMS[job]
+    feeds = Landing(_spark(), landing)
+    _run_stream(start(*[feeds[table] for table in tables], _warehouse(warehouse)), every)
 
 
-def _snapshot(spark: SparkSession, url: str, sources: str, properties: Path | None, connections: int) -> None:
+@_command("snapshot", "url", "sources", "--properties", "--connections")
+def _snapshot(url: str, sources: str, properties: Path | None, connections: int) -> None:
     """Copy the operational database into a new source folder."""
-    snapshot_database(_database(spark, url, properties, connections), sources)
+    snapshot_database(_database(url, properties, connections), sources)
 
 
-def _publish(spark: SparkSession, warehouse: str, url: str, properties: Path | None, connections: int) -> None:
+@_command("publish", "warehouse", "url", "--properties", "--connections")
+def _publish(warehouse: str, url: str, properties: Path | None, connections: int) -> None:
     """Mirror the star schema in a SQL database."""
-    publish_star(Warehouse(spark, warehouse).current(), _database(spark, url, properties, connections))
+    publish_star(_warehouse(warehouse).current(), _database(url, properties, connections))
 
 
-def _compact(spark: SparkSession, warehouse: str) -> None:
+@_command("compact", "warehouse")
+def _compact(warehouse: str) -> None:
     """Rewrite the star's tables that consist of several loads, and list the folders no longer in use."""
-    target = Warehouse(spark, warehouse)
+    target = _warehouse(warehouse)
     with target.update() as draft:
         for table in STAR:
             draft.compact(table)
     print("\n".join(target.unused_folders()))
 
 
-def _status(spark: SparkSession, warehouse: str) -> None:
+@_command("status", "warehouse")
+def _status(warehouse: str) -> None:
     """Show the current release and what its job reported."""
-    release = Warehouse(spark, warehouse).current()
+    release = _warehouse(warehouse).current()
     print(json.dumps({"release": release.number, "marks": release.marks, "counts": release.counts}, indent=2))
 
 
-def _query(spark: SparkSession, name: str, sources: str, output: str | None) -> None:
+@_command("report", "report", "warehouse", "--output")
+def _report(report: str, warehouse: str, output: str | None) -> None:
+    """Run a report on the facts of a loaded warehouse."""
+    _deliver(WAREHOUSE_REPORTS[report](stored_sales(_warehouse(warehouse).current())), output)
+
+
+@_command("query", "query", "sources", "--output")
+def _query(query: str, sources: str, output: str | None) -> None:
     """Run a trial load, an audit, a report or a model on a source folder."""
-    rows = QUERIES[name](spark, sources)
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show()
+    _deliver(QUERIES[query](_spark(), sources), output)
 
 
+@_command("list")
 def _list() -> None:
     """List the queries."""
     for name, query in QUERIES.items():
-        print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
-
-
-_COMMANDS: dict[str, Callable[..., None]] = {
-    "load": _load,
-    "load-rates": _load_rates,
-    "refresh": _refresh,
-    "catch-up": _catch_up,
-    "load-summaries": _load_summaries,
-    "watch-summaries": _watch_summaries,
-    "correct-rates": _correct_rates,
-    "snapshot": _snapshot,
-    "publish": _publish,
-    "compact": _compact,
-    "status": _status,
-    "query": _query,
-    "list": _list,
-}
+        print(f"{name:32} {query.__doc__.splitlines()[0]}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A failure raises, so the process ends with a non-zero status."""
-    options = vars(_parser().parse_args(argv))
-    command = _COMMANDS[options.pop("command")]
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("starmill").setLevel(logging.INFO)
-    if "spark" in inspect.signature(command).parameters:
-        options["spark"] = SparkSession.getActiveSession() or build_session()
-    command(**options)
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmill", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, command in _COMMANDS.items():
-        arguments = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        for parameter in inspect.signature(command).parameters:
-            if parameter != "spark":
-                flag = parameter if parameter in _ARGUMENTS else "--" + parameter.replace("_", "-")
-                arguments.add_argument(flag, **_ARGUMENTS[flag])
-    return parser
-
-
-def _database(spark: SparkSession, url: str, properties: Path | None, connections: int) -> Database:
-    return Database(spark, url, json.loads(properties.read_text()) if properties else {}, connections)
+def _warehouse(folder: str) -> Warehouse:
+    return Warehouse(_spark(), folder)
+
+
+def _database(url: str, properties: Path | None, connections: int) -> Database:
+    return Database(_spark(), url, json.loads(properties.read_text()) if properties else {}, connections)
+
+
+def _run_stream(writer: DataStreamWriter, every: str | None) -> None:
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    timed.start().awaitTermination()
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()

@@ -27,9 +27,12 @@ def rounded_total(amount: str) -> Column:
     return rounded(_total(amount))
 
 
-def fact_totals() -> list[Column]:
-    """The measures most summaries share: number of facts, dollars and colones."""
-    return [F.count("*").alias("facts"), total("doct_total_fc").alias("usd"), total("doc_total").alias("crc")]
+def fact_totals(facts: str = "facts") -> list[Column]:
+    """The measures most summaries share: number of facts, dollars and colones.
+
+    ``facts`` is how many facts a row stands for.
+    """
+    return [F.expr(f"sum({facts}) AS facts"), total("doct_total_fc").alias("usd"), total("doc_total").alias("crc")]
 
 
 def share(part: Column, whole: Column) -> Column:

@@ -1,14 +1,17 @@
-"""Guesses a product's brand from the words of its name.
+"""Guesses a product's brand from the most telling word of its name.
 
-The model is a table of words and brands, and predicting is a join with it, so the vocabulary may be
-of any size.
+The model is a decision list (Yarowsky, ACL 1994): a table of words, each with its likeliest brand.
+Predicting is a join with it, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import splittable_join
+from starmill.operators.ordering import last_per_key
+
 # A word's evidence is diluted as if this many further names, of no brand in particular, had it.
 _PRIOR_NAMES = 2
 # Stands in every name, so that one without a known word still gets the commonest brand.
@@ -16,31 +19,19 @@ _ANY_NAME = ""
 
 
 def learn_brand_words(branded: DataFrame) -> DataFrame:
-    """For each ``word`` of the ``item_name`` values, the ``share`` of its names that each ``brand`` has."""
+    """Each ``word`` of the ``item_name`` values with its commonest brand and that brand's share of its names."""
     counts = _words(branded).groupBy("word", "brand").agg(F.count("*").alias("names"))
-    return counts.select(
-        "word", "brand", (F.col("names") / (F.sum("names").over(Window.partitionBy("word")) + _PRIOR_NAMES)).alias("share")
+    return counts.groupBy("word").agg(
+        F.max(F.struct("names", "brand"))["brand"].alias("predicted_brand"),
+        (F.max("names") / (F.sum("names") + _PRIOR_NAMES)).alias("confidence"),
     )
 
 
 def predict_brands(articles: DataFrame, brand_words: DataFrame) -> DataFrame:
-    """Add ``predicted_brand`` and ``confidence``, that brand's part of all votes.
-
-    Each word votes with the square of its share, so one word that is typical of a brand outweighs
-    several that all brands use.
-    """
-    votes = (
-        _words(articles.select("item_code", "item_name"))
-        .join(brand_words, "word")
-        .groupBy("item_code", "brand")
-        # Decimal sums do not depend on the order of additions, so equal names break ties alike.
-        .agg(F.expr("sum(CAST(share * share AS decimal(8,7))) AS votes"))
-    )
-    winners = votes.groupBy("item_code").agg(
-        F.expr("max(struct(votes, brand)).brand AS predicted_brand"),
-        F.expr("coalesce(try_divide(double(max(votes)), double(sum(votes))), 0) AS confidence"),
-    )
-    return articles.join(winners, "item_code", "left")
+    """Add the ``predicted_brand`` and ``confidence`` of the surest word in each article's name."""
+    hints = splittable_join(_words(articles).select("item_code", "word"), brand_words, ["word"], "left")
+    surest = last_per_key(hints.drop("word"), ["item_code"], ["confidence", "predicted_brand"])
+    return articles.join(surest.select("item_code", "predicted_brand", "confidence"), "item_code")
 
 
 def _words(named: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.audits.prices import judged_prices
+from starmill.audits.prices import judge_prices, median_prices, priced_lines
 from starmill.functions.amounts import share, total
 from starmill.functions.dates import month_index
 from starmill.operators.staging import materialize
@@ -27,9 +27,8 @@ def brand_forecast(sales: DataFrame, first_month: date, months: int = 6) -> Data
         raise ValueError("the forecast reaches from one to twelve months ahead")
     start = F.lit(first_month.replace(day=1))
     # Months are counted from the first one to forecast, so history is negative.
-    monthly = materialize(
-        sales.groupBy("brand", (month_index("date") - month_index(start)).alias("ahead")).agg(total("quantity").alias("units"))
-    )
+    ahead = month_index("date") - month_index(start)
+    monthly = materialize(sales.groupBy("brand", ahead.alias("ahead")).agg(total("quantity").alias("units")))
     history = monthly.where("ahead < 0").withColumn("known_months", -monthly.agg(F.min("ahead")).scalar())
     history = history.selectExpr("*", "(11 - ahead) DIV 12 AS years_back", "pmod(ahead, 12) AS step")
     levels = history.groupBy("brand", "years_back", "known_months").agg(
@@ -48,7 +47,7 @@ def brand_forecast(sales: DataFrame, first_month: date, months: int = 6) -> Data
     brands = levels.groupBy("brand").agg(
         total("if(years_back = 1, level, NULL)").alias("level"), F.sum("last_known").alias("last_known")
     )
-    outlook = brands.selectExpr("*", steps).join(precedents, ["brand", "step"], "left").fillna(0.0, ["followed", "preceded"])
+    outlook = brands.selectExpr("*", steps).join(precedents, ["brand", "step"], "left").fillna(0.0)
     all_brands = Window.partitionBy("step")
     pooled = F.coalesce(share(F.sum("followed").over(all_brands), F.sum("preceded").over(all_brands)), F.lit(1.0))
     borrowed = F.col("level") * _POOLED_YEARS
@@ -76,10 +75,15 @@ def price_elasticity(invoice_lines: DataFrame, products: DataFrame) -> DataFrame
 
     Price outliers are left out, as they are typing errors rather than offers.
     """
-    lines = judged_prices(invoice_lines).where("direction IS NULL AND quantity > 0")
-    # Pooling lines of equal price first keeps a best-seller's lines out of a single task.
-    prices = lines.groupBy("item_code", "price").agg(F.expr("count(1) AS lines"), F.expr("sum(ln(quantity)) AS y"))
-    items = prices.selectExpr("*", "ln(price) AS x").groupBy("item_code").agg(
+    priced = priced_lines(invoice_lines)
+    # Lines of equal price are pooled first, so only one row per item and price is judged.
+    prices = (
+        priced.where("quantity > 0")
+        .groupBy("item_code", "price")
+        .agg(F.expr("count(1) AS lines"), F.expr("ln(price) AS x"), F.expr("sum(ln(quantity)) AS y"))
+    )
+    offers = judge_prices(prices, median_prices(priced)).where("direction IS NULL")
+    items = offers.groupBy("item_code").agg(
         F.expr("sum(lines) AS lines"),
         F.expr("if(count(1) > 1, sum(x * y) - sum(lines * x) * sum(y) / sum(lines), NULL) AS covariation"),
         F.expr("if(count(1) > 1, sum(lines * x * x) - pow(sum(lines * x), 2) / sum(lines), NULL) AS variation"),

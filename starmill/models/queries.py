@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from starmill.models import brands, demand, recommendations, return_risk, unusual
 from starmill.models.segments import SegmentModel
-from starmill.operators.staging import concurrently, materialize
+from starmill.operators.staging import concurrently, materialize, stage
 from starmill.reports.customers import buying_habits
 from starmill.sources.tables import Sources
 from starmill.star.dimensions import IS_CUSTOMER, NO_BRAND, branded_articles
-from starmill.star.documents import credited_lines, invoiced_lines
-from starmill.star.views import document_sales
+from starmill.star.documents import document_items
+from starmill.star.views import document_sales, document_subtotals
 from starmill.warehouse.store import open_warehouse
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def segment_customers(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Learn five customer segments from recency, frequency and spending, and store the model."""
-    habits = buying_habits(document_sales(Sources(spark, source_dir)))
+    habits = buying_habits(document_subtotals(Sources(spark, source_dir)))
     model = SegmentModel.fit(habits)
     with open_warehouse(spark, target_dir).update() as draft:
         model.save(draft)
@@ -49,14 +49,11 @@ def recommend_products(spark: SparkSession, source_dir: str, as_of: date = date(
     owned = recommendations.owned_items(history)
     rules, most_bought = concurrently(
         spark,
-        lambda: materialize(recommendations.association_rules(history)),
+        lambda: stage(recommendations.association_rules(history)),
         lambda: materialize(recommendations.most_bought_unowned(owned)),
     )
     advice = materialize(recommendations.recommend(owned, rules, most_bought))
-    hits = concurrently(
-        spark, lambda: recommendations.count_hits(advice, later), lambda: recommendations.count_hits(most_bought, later)
-    )
-    log.info("recommendations: %d hits; the most-bought items have %d", *hits)
+    log.info("recommendations: %s", recommendations.count_hits(later, model_hits=advice, baseline_hits=most_bought))
     return advice
 
 
@@ -70,7 +67,8 @@ def forecast_brand_demand(spark: SparkSession, source_dir: str, first_month: dat
 def estimate_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate per brand how the quantity on a line responds to its price."""
     sources = Sources(spark, source_dir)
-    return demand.price_elasticity(sources["invoice_lines"], branded_articles(sources["articles"], sources["code_lists"]))
+    products = branded_articles(sources["articles"], sources["code_lists"])
+    return demand.price_elasticity(sources["invoice_lines"], products)
 
 
 def predict_return_risk(
@@ -85,7 +83,9 @@ def predict_return_risk(
     Scoring starts once the outcomes of all cases that were learned from are final.
     """
     sources = Sources(spark, source_dir)
-    cases = materialize(return_risk.describe_cases(invoiced_lines(sources), credited_lines(sources)))
+    invoiced = document_items(sources["invoices"], sources["invoice_lines"])
+    credited = document_items(sources["credit_notes"], sources["credit_lines"])
+    cases = materialize(return_risk.describe_cases(invoiced, credited))
     model = return_risk.ReturnModel.fit(cases.where(F.col("doc_date") < learn_before))
     unseen = cases.where(F.col("doc_date").between(learn_before + timedelta(return_risk.RETURN_DAYS), score_through))
     scored = model.score(unseen).select("doc_entry", "item_code", "risk", "returned")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.baskets import shared_baskets
+from starmill.operators.frames import union_all
+from starmill.operators.joins import splittable_join
 from starmill.operators.ordering import number_rows, top_per_group
 from starmill.operators.staging import materialize, spread
 
@@ -41,15 +43,17 @@ def most_bought_unowned(owned: DataFrame, places: int = PLACES) -> DataFrame:
     customers = owned.groupBy("card_code").agg(F.count("*").alias("items"))
     # A customer with n items finds its answer among the first n + places of the chart, and there
     # only right at the top or right behind an item that it owns.
-    anchors = owned.join(chart, "item_code").join(customers, "card_code").where(F.col("chart_rank") <= F.col("items") + places)
-    anchors = anchors.select("card_code", "chart_rank").unionByName(customers.selectExpr("card_code", "0L AS chart_rank"))
+    ranked = splittable_join(owned.join(chart, "item_code"), customers, ["card_code"])
+    anchors = ranked.where(F.col("chart_rank") <= F.col("items") + places).select("card_code", "chart_rank")
     free_ranks = (
-        anchors.selectExpr("card_code", f"posexplode(sequence(chart_rank, chart_rank + {places})) AS (behind, chart_rank)")
+        anchors.unionByName(customers.selectExpr("card_code", "0L AS chart_rank"))
+        .selectExpr("card_code", f"posexplode(sequence(chart_rank, chart_rank + {places})) AS (behind, chart_rank)")
         .groupBy("card_code", "chart_rank")
         .agg(F.min("behind").alias("behind"))
         .where("behind > 0")
     )
-    return top_per_group(free_ranks, ["card_code"], ["chart_rank"], places).join(chart, "chart_rank").select(*_PAIR, "place")
+    best = top_per_group(free_ranks, ["card_code"], ["chart_rank"], places)
+    return best.join(chart, "chart_rank").select(*_PAIR, "place")
 
 
 def recommend(owned: DataFrame, rules: DataFrame, fallback: DataFrame, places: int = PLACES) -> DataFrame:
@@ -72,6 +76,8 @@ def recommend(owned: DataFrame, rules: DataFrame, fallback: DataFrame, places: i
     return best.select("card_code", "place", "item_code", "score")
 
 
-def count_hits(recommendations: DataFrame, later_purchases: DataFrame) -> int:
-    """How many of the recommended items their customers went on to buy."""
-    return recommendations.join(later_purchases.select(*_PAIR).distinct(), _PAIR, "left_semi").count()
+def count_hits(later_purchases: DataFrame, **lists: DataFrame) -> dict[str, int]:
+    """For each named list of recommendations, how many of its items the customers went on to buy."""
+    advice = union_all(rows.select(F.lit(name).alias("list"), *_PAIR) for name, rows in lists.items())
+    hits = advice.join(later_purchases.select(*_PAIR).distinct(), _PAIR).groupBy("list").count()
+    return dict.fromkeys(lists, 0) | dict(hits.collect())

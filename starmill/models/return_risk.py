@@ -1,6 +1,6 @@
 """The chance that an invoiced item is credited back, from how often its item and customer were before.
 
-A *case* is one item on one invoice. Its features use only documents dated before the invoice, so a
+A *case* is one item on one invoice. Its features use only documents of earlier months, so a
 case scores the same today as it would have on the day it was invoiced.
 """
 
@@ -10,13 +10,14 @@ import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import month_index
 from starmill.operators.frames import single_row
-from starmill.operators.staging import materialize
+from starmill.operators.joins import splittable_join
+from starmill.operators.staging import concurrently, materialize, stage
 from starmill.warehouse.store import Draft, Release, Table
 
 RETURN_MODEL = Table("MODEL_ReturnRisk", {"intercept": "double", "weights": "array<double>"})
@@ -26,20 +27,28 @@ _PURCHASE = ["card_code", "item_code"]
 _FEATURES = {"item_history": "item_code", "customer_history": "card_code"}
 # A history starts as one credit in this many cases, so that a short one cannot look extreme.
 _PRIOR_CASES = 30
+# Risks are ranked in this many steps from 0 to 1.
+_RISK_STEPS = 10_000
 
 
-def describe_cases(invoiced: DataFrame, credited: DataFrame) -> DataFrame:
+def describe_cases(invoiced_items: DataFrame, credited_items: DataFrame) -> DataFrame:
     """Every case with its features, and whether it was ``returned`` within ``RETURN_DAYS`` days.
 
-    Both sides are lines with the columns of their headers.
+    Both sides are rows of :func:`starmill.star.documents.document_items`.
     """
-    cases, credits = (
-        materialize(lines.select("doc_entry", *_PURCHASE, "doc_date").dropna().distinct()) for lines in (invoiced, credited)
+
+    def complete(items: DataFrame) -> DataFrame:
+        return items.select("doc_entry", *_PURCHASE, "doc_date", month_index("doc_date").alias("month_no")).dropna()
+
+    cases, credits = concurrently(
+        invoiced_items.sparkSession,
+        lambda: materialize(complete(invoiced_items)),
+        lambda: stage(complete(credited_items)),
     )
     described = _with_outcome(cases, credits)
     for name, key in _FEATURES.items():
-        described = described.join(_history(cases, credits, key, name), [key, "doc_date"])
-    return described
+        described = described.join(_history(cases, credits, key, name), [key, "month_no"], "left")
+    return described.select("doc_entry", "item_code", "doc_date", *_FEATURES, "returned")
 
 
 @dataclass(frozen=True)
@@ -58,8 +67,8 @@ class ReturnModel:
         outcomes = dict(cells.groupBy("returned").sum("count").collect())
         if len(outcomes) < 2:
             return cls(math.log((outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)), [0.0] * len(_FEATURES))
-        examples = cells.select(
-            array_to_vector(F.array(*_FEATURES)).alias("features"), F.col("returned").cast("double").alias("label"), "count"
+        examples = cells.withColumns(
+            {"features": array_to_vector(F.array(*_FEATURES)), "label": F.col("returned").cast("double")}
         )
         learned = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(examples)
         return cls(learned.intercept, learned.coefficients.toArray().tolist())
@@ -81,34 +90,46 @@ class ReturnModel:
 
 def risk_quality(scored: DataFrame) -> dict[str, float | None]:
     """How well ``risk`` ranks the cases (area under the ROC curve), and its mean against the share returned."""
-    quality = scored.selectExpr("count(1) AS cases", "avg(risk) AS mean_risk", "avg(int(returned)) AS share_returned").first()
-    area = None
-    if quality.cases and 0 < quality.share_returned < 1:
-        judged = scored.selectExpr("risk AS rawPrediction", "double(returned) AS label")
-        area = BinaryClassificationEvaluator().evaluate(judged)
-    return {**quality.asDict(), "area_under_roc": area}
+    steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
+        F.expr("count_if(returned) AS returned"), F.expr("count_if(NOT returned) AS kept"), F.expr("sum(risk) AS risk")
+    )
+    # The area is the chance that a returned case outranks a kept one; ties count half.
+    outranked = F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2
+    quality = steps.withColumn("outranked", outranked).selectExpr(
+        "coalesce(sum(returned + kept), 0) AS cases",
+        "sum(risk) / sum(returned + kept) AS mean_risk",
+        "sum(returned) / sum(returned + kept) AS share_returned",
+        "try_divide(sum(returned * outranked), double(sum(returned)) * sum(kept)) AS area_under_roc",
+    )
+    return quality.first().asDict()
 
 
 def _with_outcome(cases: DataFrame, credits: DataFrame) -> DataFrame:
-    """Cut time into spans as long as the return period. A case's period then covers the end of its own
-    span and the start of the next, so two dates per span decide it, through an equi-join."""
+    """Add ``returned``, through an equi-join.
+
+    Time is cut into spans as long as the return period. A case's period then covers the end of its own
+    span and the start of the next, so two dates per span decide it.
+    """
     span = f"floor(unix_date(doc_date) / {RETURN_DAYS + 1})"
     nearby = (
         credits.selectExpr("*", f"stack(2, {span}, true, {span} - 1, false) AS (span, own)")
         .groupBy(*_PURCHASE, "span")
-        .agg(F.expr("max(if(own, doc_date, NULL)) AS last_in_span"), F.expr("min(if(own, NULL, doc_date)) AS first_after"))
+        .agg(
+            F.expr("max(doc_date) FILTER (WHERE own) AS last_in_span"),
+            F.expr("min(doc_date) FILTER (WHERE NOT own) AS first_after"),
+        )
     )
     returned = f"(last_in_span >= doc_date OR datediff(first_after, doc_date) <= {RETURN_DAYS}) IS TRUE"
-    joined = cases.selectExpr("*", f"{span} AS span").join(nearby, [*_PURCHASE, "span"], "left")
+    joined = splittable_join(cases.selectExpr("*", f"{span} AS span"), nearby, [*_PURCHASE, "span"], "left")
     return joined.selectExpr(*cases.columns, f"{returned} AS returned")
 
 
 def _history(cases: DataFrame, credits: DataFrame, key: str, name: str) -> DataFrame:
-    """Per key and day, the logarithm of its credits per case on all earlier days."""
-    events = cases.selectExpr(key, "doc_date", "false AS credit").unionByName(
-        credits.selectExpr(key, "doc_date", "true AS credit")
+    """Per key and month, the logarithm of its credits per case in all earlier months."""
+    events = cases.withColumn("credit", F.lit(False)).unionByName(credits.withColumn("credit", F.lit(True)))
+    months = events.groupBy(key, "month_no").agg(
+        F.expr("count_if(NOT credit) AS cases"), F.expr("count_if(credit) AS credits")
     )
-    days = events.groupBy(key, "doc_date").agg(F.expr("count_if(NOT credit) AS cases"), F.expr("count_if(credit) AS credits"))
-    earlier = Window.partitionBy(key).orderBy("doc_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("month_no").rowsBetween(Window.unboundedPreceding, -1)
     seen_cases, seen_credits = (F.coalesce(F.sum(count).over(earlier), F.lit(0)) for count in ("cases", "credits"))
-    return days.select(key, "doc_date", F.log((seen_credits + 1) / (seen_cases + _PRIOR_CASES)).alias(name))
+    return months.select(key, "month_no", F.log((seen_credits + 1) / (seen_cases + _PRIOR_CASES)).alias(name))

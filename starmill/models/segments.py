@@ -34,13 +34,14 @@ class SegmentModel:
     @classmethod
     def fit(cls, habits: DataFrame, segments: int = 5, seed: int = 1) -> SegmentModel:
         """Learn from the rows of :func:`starmill.reports.customers.buying_habits`."""
-        customers, means, spreads = habits.selectExpr(
-            "count(1)",
-            f"array({', '.join(f'avg({value})' for value in _LOGARITHMS.values())})",
-            f"array({', '.join(f'if(min({value}) < max({value}), stddev_pop({value}), 0)' for value in _LOGARITHMS.values())})",
+        values = [F.expr(value) for value in _LOGARITHMS.values()]
+        means, spreads = habits.agg(
+            F.array(*[F.avg(value) for value in values]),
+            F.array(*[F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0) for value in values]),
         ).first()
         origin = [0.0] * len(_LOGARITHMS)
-        if not customers:
+        if not any(spreads):
+            # There are no customers, or all are alike.
             return cls(origin, origin, [origin])
         features = habits.select(array_to_vector(F.array(*_standardised(means, spreads).values())).alias("features"))
         learned = KMeans(k=segments, seed=seed, tol=0.01).fit(features).clusterCenters()
@@ -49,7 +50,7 @@ class SegmentModel:
     def assign(self, habits: DataFrame) -> DataFrame:
         """Each customer's standardised features and the ``segment`` with the nearest centre."""
         choices = [
-            F.struct(sum((F.col(name) - value) ** 2 for name, value in zip(_LOGARITHMS, centre)), F.lit(label).alias("label"))
+            F.struct(_squared_distance(centre), F.lit(label).alias("label"))
             for label, centre in enumerate(self.centres)
         ]
         described = habits.withColumns(_standardised(self.means, self.spreads))
@@ -65,6 +66,10 @@ class SegmentModel:
         return cls(**release.read(SEGMENT_MODEL).first().asDict())
 
 
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col(name) - value) ** 2 for name, value in zip(_LOGARITHMS, centre))
+
+
 def _standardised(means: list[float], spreads: list[float]) -> dict[str, Column]:
     return {
         name: (F.expr(value) - mean) / spread if spread else F.lit(0.0)

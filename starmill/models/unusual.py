@@ -1,133 +1,106 @@
-"""Ranks invoices by how far they depart from the habits of their items, customer and salesperson.
-
-Every signal is a distance in standard deviations from a group's usual value. The row itself is left
-out of its group's figures, so an extreme one cannot hide by shifting them, and small groups lean on
-the figures of all rows.
-"""
+"""Ranks invoices by how far they depart from the habits of their items, customer and salesperson."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.deviations import with_deviations
+from starmill.operators.joins import splittable_join
 from starmill.operators.ordering import number_rows
 from starmill.operators.staging import materialize
 
 # Each signal with the value that it watches, by the group whose habit it is compared to.
-_ITEM_SIGNALS = {"price": "ln(greatest(price, 0.01) + 0 * price)", "quantity": "asinh(quantity)"}
+_ITEM_SIGNALS = {"z_price": "ln(if(price < 0.01, 0.01, price))", "z_quantity": "asinh(quantity)"}
 _CUSTOMER_SIGNALS = {
-    "amount_for_customer": "asinh(usd)",
-    "line_count": "ln(1 + lines)",
-    "new_items": "new_item_share",
-    "payment_terms": "asinh(datediff(doc_due_date, doc_date) / 30)",
-    "choice_of_salesperson": "1 / invoices_together",
+    "z_amount_for_customer": "asinh(usd)",
+    "z_line_count": "ln(1 + lines)",
+    "z_new_items": "new_item_share",
+    "z_payment_terms": "asinh(datediff(doc_due_date, doc_date) / 30)",
+    "z_choice_of_salesperson": "1 / invoices_together",
 }
 _SALESPERSON_SIGNALS = {
-    "amount_for_salesperson": "asinh(usd)",
-    "entry_delay": "asinh(datediff(entered_at, doc_date) / 7)",
-    "entry_hour": "hour(entered_at) + minute(entered_at) / 60",
+    "z_amount_for_salesperson": "asinh(usd)",
+    "z_entry_delay": "asinh(datediff(entered_at, doc_date) / 7)",
+    "z_entry_hour": "hour(entered_at) + minute(entered_at) / 60",
 }
+SIGNALS = [*_ITEM_SIGNALS, *_CUSTOMER_SIGNALS, *_SALESPERSON_SIGNALS, "z_unknown_codes"]
+
 # A code that no master table knows counts as this many standard deviations.
-_UNKNOWN_CODE_DISTANCE = 3.0
-# A group's spread starts as that of this many rows with the usual spread within groups.
-_PRIOR_ROWS = 5
-_LEAST_SPREAD = 0.01
+_UNKNOWN_CODE_DEVIATION = 3.0
 
 
 def rank_unusual_invoices(
     invoices: DataFrame, invoice_lines: DataFrame, customers: DataFrame, articles: DataFrame
 ) -> DataFrame:
-    """Every invoice with its ``place`` from the most unusual, its ``score``, strongest signal and all signals.
+    """Every invoice with its ``place`` from the most unusual, its ``score``, ``main_signal`` and all signals.
 
-    The score is the root of the summed squared signals.
+    A signal is a distance in standard deviations from what is usual for the item, the customer or the
+    salesperson. The score is the root of the summed squared signals.
     """
-    pairings = invoices.groupBy("card_code", "slp_code").agg(F.count("*").alias("invoices_together"))
-    described = materialize(
-        invoices.join(_line_summary(invoices, invoice_lines, articles), "doc_entry", "left")
-        .join(pairings, ["card_code", "slp_code"], "left")
-        .join(customers.selectExpr("card_code", "true AS is_customer"), "card_code", "left")
-        .fillna({"lines": 0})
-        .selectExpr("*", f"if(is_customer IS NULL OR unknown_items > 0, {_UNKNOWN_CODE_DISTANCE}D, 0) AS z_unknown_codes")
-    )
-    measured = _with_distances(described, {"card_code": _CUSTOMER_SIGNALS, "slp_code": _SALESPERSON_SIGNALS})
-
-    names = [*_ITEM_SIGNALS, *_CUSTOMER_SIGNALS, *_SALESPERSON_SIGNALS, "unknown_codes"]
-    signals = [f"z_{name}" for name in names]
-    strongest = ", ".join(f"struct(z_{name} AS distance, '{name}' AS name)" for name in names)
-    scored = measured.fillna(0.0, signals).selectExpr(
+    described = materialize(_describe(invoices, invoice_lines, customers, articles))
+    for_customer = materialize(with_deviations(described, "card_code", _CUSTOMER_SIGNALS))
+    measured = materialize(with_deviations(for_customer, "slp_code", _SALESPERSON_SIGNALS))
+
+    signals = {name: F.coalesce(name, F.lit(0.0)) for name in SIGNALS}
+    labelled = [
+        F.struct(deviation.alias("deviation"), F.lit(name.removeprefix("z_")).alias("name"))
+        for name, deviation in signals.items()
+    ]
+    scored = measured.select(
         "doc_entry",
         "card_code",
         "slp_code",
         "doc_date",
         "usd",
-        f"round(sqrt({' + '.join(f'{signal} * {signal}' for signal in signals)}), 6) AS score",
-        f"greatest({strongest}).name AS main_signal",
-        *signals,
+        F.sqrt(sum(deviation * deviation for deviation in signals.values())).alias("score"),
+        *[deviation.alias(name) for name, deviation in signals.items()],
+    )
+    ranked = number_rows(scored, [F.desc("score"), "doc_entry"], "place")
+    main_signal = F.greatest(*labelled)["name"].alias("main_signal")
+    return ranked.select("place", *scored.drop(*SIGNALS).columns, main_signal, *SIGNALS)
+
+
+def _describe(invoices: DataFrame, invoice_lines: DataFrame, customers: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each invoice with a summary of its lines, and how often its customer and salesperson have met."""
+    pairing = ["card_code", "slp_code"]
+    meetings = invoices.groupBy(*pairing).agg(F.count("*").alias("invoices_together"))
+    has_unknown_code = F.col("is_customer").isNull() | (F.col("unknown_items") > 0)
+    return (
+        splittable_join(invoices.drop("doc_total", "doc_total_fc"), meetings, pairing, "left")
+        .join(customers.selectExpr("card_code", "true AS is_customer"), "card_code", "left")
+        .join(_line_totals(invoice_lines, articles), "doc_entry", "left")
+        .join(_new_lines(invoices, invoice_lines), "doc_entry", "left")
+        .withColumn("new_item_share", F.coalesce("new_lines", F.lit(0)) / F.col("lines"))
+        .withColumn("z_unknown_codes", F.when(has_unknown_code, _UNKNOWN_CODE_DEVIATION))
+        .fillna({"lines": 0})
+        .drop("is_customer", "unknown_items", "new_lines")
     )
-    return number_rows(scored, [F.desc("score"), "doc_entry"], "place").select("place", *scored.columns)
 
 
-def _line_summary(invoices: DataFrame, invoice_lines: DataFrame, articles: DataFrame) -> DataFrame:
-    """Per invoice: its size, its oddest price and quantity, and the share of lines new to its customer."""
-    lines = _with_distances(invoice_lines, {"item_code": _ITEM_SIGNALS})
-    totals = (
-        lines.join(articles.selectExpr("item_code", "true AS is_article"), "item_code", "left")
+def _line_totals(invoice_lines: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per invoice: its size, its unknown items, and its oddest price and quantity."""
+    # With distinct codes, Spark drops this join from the pass that learns the items' habits.
+    known = articles.select("item_code").distinct().withColumn("is_article", F.lit(True))
+    return (
+        with_deviations(invoice_lines.join(known, "item_code", "left"), "item_code", _ITEM_SIGNALS)
         .groupBy("doc_entry")
         .agg(
             F.expr("count(1) AS lines"),
             F.expr("sum(quantity * price) AS usd"),
             F.expr("count_if(is_article IS NULL) AS unknown_items"),
-            *[F.expr(f"max(z_{name}) AS z_{name}") for name in _ITEM_SIGNALS],
+            *[F.max(name).alias(name) for name in _ITEM_SIGNALS],
         )
     )
-    bought_only_here = (
+
+
+def _new_lines(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """Per invoice, the lines whose item its customer has on no other invoice."""
+    return (
         invoice_lines.join(invoices, "doc_entry")
         .groupBy("card_code", "item_code")
-        .agg(F.expr("min(doc_entry) AS doc_entry"), F.expr("if(min(doc_entry) = max(doc_entry), count(1), 0) AS lines"))
+        .agg(F.min("doc_entry").alias("doc_entry"), F.max("doc_entry").alias("last_entry"), F.count("*").alias("lines"))
+        .where("doc_entry = last_entry")
         .groupBy("doc_entry")
-        .agg(F.expr("sum(lines) AS new_lines"))
-    )
-    return totals.join(bought_only_here, "doc_entry", "left").selectExpr("*", "coalesce(new_lines, 0) / lines AS new_item_share")
-
-
-def _with_distances(rows: DataFrame, signals_by_group: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Add ``z_<signal>`` for each signal; null where the row lacks the value."""
-    values = {name: value for signals in signals_by_group.values() for name, value in signals.items()}
-    valued = rows.selectExpr(
-        "*", *[f"if(abs({value}) < double('inf'), double({value}), NULL) AS v_{name}" for name, value in values.items()]
+        .agg(F.sum("lines").alias("new_lines"))
     )
-    joined, distances = valued, []
-    for group, signals in signals_by_group.items():
-        habits = materialize(
-            valued.groupBy(group).agg(
-                *[
-                    F.expr(f"struct(count(v_{name}) AS n, sum(v_{name}) AS total, sum(v_{name} * v_{name}) AS squares) AS h_{name}")
-                    for name in signals
-                ]
-            )
-        )
-        overall = habits.selectExpr(*map(_overall_figures, signals)).first()
-        joined = joined.join(habits, group, "left")
-        distances += [_distance(name, *figures) for name, figures in zip(signals, overall)]
-    return joined.selectExpr(*rows.columns, *distances)
-
-
-def _overall_figures(name: str) -> str:
-    """The mean and variance of all values, and the variance within groups."""
-    n, total, squares = (f"h_{name}.{field}" for field in ("n", "total", "squares"))
-    mean = f"try_divide(sum({total}), sum({n}))"
-    variance = f"try_divide(sum({squares}), sum({n})) - pow({mean}, 2)"
-    within = f"try_divide(sum({squares} - try_divide({total} * {total}, {n})), sum(greatest({n} - 1, 0)))"
-    return f"array(coalesce({mean}, 0), greatest({variance}, 0), greatest(coalesce({within}, {variance}), 0))"
-
-
-def _distance(name: str, mean: float, variance: float, within: float) -> str:
-    value, others = f"v_{name}", f"(h_{name}.n - 1)"
-    usual = f"((h_{name}.total - {value}) / {others})"
-    scatter = f"greatest(h_{name}.squares - {value} * {value} - {others} * {usual} * {usual}, 0)"
-    spread = f"sqrt(({scatter} + {_PRIOR_ROWS * within!r}D) / ({others} - 1 + {_PRIOR_ROWS}) * (1 + 1 / {others}))"
-    in_group = f"abs({value} - {usual}) / greatest({spread}, {_LEAST_SPREAD})"
-    alone = f"abs({value} - ({mean!r}D)) / {max(variance**0.5, _LEAST_SPREAD)!r}D"
-    return f"if({others} > 0, {in_group}, {alone}) AS z_{name}"

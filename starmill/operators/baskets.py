@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.frames import union_all
+from starmill.operators.joins import splittable_join
 from starmill.operators.ordering import top_per_group
-from starmill.operators.staging import materialize, materialize_measured, spread
+from starmill.operators.staging import concurrently, materialize, spread, stage
 
 BLOCK_SIZE = 512
 
@@ -29,16 +31,20 @@ def shared_baskets(contents: DataFrame, support: int, block_size: int = BLOCK_SI
     ``contents`` has distinct rows of ``basket`` and ``item`` and is read several times. The result
     also has each item's own number of baskets, ``baskets_a`` and ``baskets_b``.
     """
-    items = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= support)
-    frequent = contents.join(items, "item", "left_semi")
+    uses = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     widths = contents.groupBy("basket").agg(F.count("*").alias("width"))
-    wide, (wide_count,) = materialize_measured(widths.where(F.col("width") > block_size), "count(1)")
+    items, wide = concurrently(
+        contents.sparkSession,
+        lambda: stage(uses.where(F.col("baskets") >= support)),
+        lambda: stage(widths.where(F.col("width") > block_size)),
+    )
+    frequent = contents.join(items, "item", "left_semi")
 
-    if wide_count:
-        narrow_blocks = _blocks(frequent.join(wide, "basket", "left_anti"), ["basket"])
-        counted = _count_with_wide(narrow_blocks, materialize(frequent.join(wide, "basket")), support, block_size)
-    else:
+    if wide.isEmpty():
         counted = _count(_pairs_within(_blocks(frequent, ["basket"])))
+    else:
+        narrow_blocks = _blocks(splittable_join(frequent, wide, ["basket"], "left_anti"), ["basket"])
+        counted = _count_with_wide(narrow_blocks, stage(frequent.join(wide, "basket")), support, block_size)
     return (
         counted.where(F.col("together") >= support)
         .join(items.toDF("item_a", "baskets_a"), "item_a")
@@ -48,23 +54,25 @@ def shared_baskets(contents: DataFrame, support: int, block_size: int = BLOCK_SI
 
 
 def _count_with_wide(narrow_blocks: DataFrame, in_wide: DataFrame, support: int, block_size: int) -> DataFrame:
-    set_aside = top_per_group(in_wide, ["item"], [F.desc("width"), F.desc("basket")], support - 1)
+    set_aside = stage(top_per_group(in_wide, ["item"], [F.desc("width"), F.desc("basket")], support - 1))
     remaining = in_wide.join(set_aside, ["basket", "item"], "left_anti")
-    block_counts = remaining.groupBy("basket").agg(F.expr(f"CAST(ceil(count(1) / {block_size}) AS int) AS blocks"))
-    assigned = remaining.join(block_counts, "basket").selectExpr("*", "pmod(xxhash64(item), blocks) AS block")
+    block_counts = remaining.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    assigned = splittable_join(remaining, block_counts, ["basket"]).withColumn(
+        "block", F.pmod(F.xxhash64("item"), "blocks")
+    )
     wide_blocks = _blocks(assigned, ["basket", "block", "blocks"])
+    pairs = union_all([_pairs_within(narrow_blocks), _pairs_within(wide_blocks), _pairs_across(wide_blocks)])
+    return _add_baskets_set_aside(_count(pairs), set_aside, in_wide, support)
 
-    pairs = _pairs_within(narrow_blocks).unionByName(_pairs_within(wide_blocks)).unionByName(_pairs_across(wide_blocks))
+
+def _add_baskets_set_aside(counted: DataFrame, set_aside: DataFrame, in_wide: DataFrame, support: int) -> DataFrame:
+    """For the pairs that can still reach ``support``, look into the baskets that either item set aside."""
     aside = set_aside.groupBy("item").agg(F.collect_list("basket"))
-    candidates = materialize(
-        _count(pairs)
-        .join(aside.toDF("item_a", "aside_a"), "item_a", "left")
-        .join(aside.toDF("item_b", "aside_b"), "item_b", "left")
-        .selectExpr(
-            "item_a", "item_b", "together", "array_union(coalesce(aside_a, array()), coalesce(aside_b, array())) AS aside"
-        )
-        .where(F.col("together") + F.size("aside") >= support)
-    )
+    for side in ("a", "b"):
+        counted = splittable_join(counted, aside.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"], "left")
+    either = F.array_union(F.coalesce("aside_a", F.array()), F.coalesce("aside_b", F.array()))
+    pairs = counted.select("item_a", "item_b", "together", either.alias("aside"))
+    candidates = materialize(pairs.where(F.col("together") + F.size("aside") >= support))
     confirmed = (
         candidates.selectExpr("item_a", "item_b", "explode(aside) AS basket")
         .join(in_wide.selectExpr("basket", "item AS item_a"), ["basket", "item_a"], "left_semi")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import splittable_join
 from starmill.operators.staging import materialize
 
 
@@ -28,13 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's higher neighbours to its lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return splittable_join(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    tied = edges.join(lowest, "high").selectExpr("explode(array(high, low)) AS high", "lowest AS low")
+    tied = splittable_join(edges, lowest, ["high"]).selectExpr("explode(array(high, low)) AS high", "lowest AS low")
     return tied.where("high <> low").distinct()
 
 

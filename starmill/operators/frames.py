@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name, keeping duplicates."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack DataFrames by column name, keeping duplicates. ``fill_missing`` makes absent columns null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
 def single_row(spark: SparkSession, values: Mapping[str, Any]) -> DataFrame:

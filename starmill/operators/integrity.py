@@ -37,26 +37,28 @@ def count_orphans(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     Each dimension is a DataFrame of one column, named like the fact column that points to it. The
     facts are read once for all dimensions and reduced to a count per key before they are shuffled.
     """
-    key_types = {members.dtypes[0][1] for members in dimensions.values()}
-    key_type = key_types.pop() if len(key_types) == 1 else "string"
-    keys = [f"CAST({members.columns[0]} AS {key_type})" for members in dimensions.values()]
-    uses = facts.selectExpr(f"posexplode(array({', '.join(keys)})) AS (position, key)", "1L AS uses", "false AS known")
+    keys = [members.columns[0] for members in dimensions.values()]
+    # Each row holds one dimension's key, and null for the others.
+    position = F.coalesce(*[F.when(F.grouping(key) == 0, index) for index, key in enumerate(keys)])
+    by_each_key = facts.groupingSets([[key] for key in keys], *keys)
+    used = by_each_key.agg(position.alias("position"), F.count("*").alias("uses"))
     known = [
-        members.selectExpr(f"{position} AS position", f"{key} AS key")
-        for position, (key, members) in enumerate(zip(keys, dimensions.values()))
+        members.selectExpr("*", f"{index} AS position", "true AS known")
+        for index, members in enumerate(dimensions.values())
     ]
-    # A null key for each dimension gives it a row even when there are no facts and no members.
-    nulls = facts.sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id) AS position", "NULL AS key")
+    # Gives a dimension its row even when there are no facts and no members.
+    listed = facts.sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id) AS position")
+    is_null = " AND ".join(f"{key} IS NULL" for key in keys)
     counts = (
-        uses.unionByName(union_all([*known, nulls]).selectExpr("*", "0L AS uses", "true AS known"))
-        .groupBy("position", "key")
-        .agg(F.expr("sum(uses) AS uses"), F.expr("max(known) AS known"))
+        union_all([used, *known, listed], fill_missing=True)
+        .groupBy("position", *keys)
+        .agg(F.expr("coalesce(sum(uses), 0) AS uses"), F.expr(f"count(known) = 0 AND NOT ({is_null}) AS is_orphan"))
         .groupBy("position")
         .agg(
             F.expr("sum(uses) AS facts"),
-            F.expr("sum(if(key IS NULL, uses, 0)) AS null_keys"),
-            F.expr("sum(if(known, 0, uses)) AS orphan_facts"),
-            F.expr("count_if(NOT known) AS orphan_keys"),
+            F.expr(f"sum(if({is_null}, uses, 0)) AS null_keys"),
+            F.expr("sum(if(is_orphan, uses, 0)) AS orphan_facts"),
+            F.expr("count_if(is_orphan) AS orphan_keys"),
         )
     )
     return counts.select(F.lit(list(dimensions))[F.col("position")].alias("dimension"), "*").drop("position")

@@ -7,27 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.ordering import running_sum, with_running
+from starmill.operators.running import LARGEST_PLAIN_GROUP, Accumulate, by_group_size, running_sum
 
 
-def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, group: Sequence[str], value: str, largest_plain: int = LARGEST_PLAIN_GROUP
+) -> DataFrame:
     """Per group its ``median``, the mean of the middle two for an even ``size``. Nothing may be null.
 
-    Spark's own ``median`` holds all distinct values of a group in one task. Here values are counted,
-    and a distributed running count finds those in the middle.
+    Spark's own ``median`` holds all distinct values of a group in one task. Here values are counted, and
+    a running count finds those in the middle. It spans tasks for groups of over ``largest_plain`` values.
     """
     # The subtotal of each group has a null value, so it sorts first and the running sum hands the
     # group's size to all its rows.
     counts = rows.groupingSets([[*group, value], list(group)], *group, value).agg(F.count("*").alias("copies"))
     is_subtotal = F.col(value).isNull()
-    ranked = with_running(
-        counts,
-        group,
-        [value],
-        {
-            "size": running_sum(F.when(is_subtotal, F.col("copies"))),
-            "through": running_sum(F.when(~is_subtotal, F.col("copies"))),
-        },
-    )
-    middle = ranked.where("2 * through >= size AND 2 * (through - copies) <= size")
-    return middle.groupBy(*group).agg(F.avg(value).alias("median"), F.max("size").alias("size"))
+    measures = {
+        "size": running_sum(F.when(is_subtotal, F.col("copies"))),
+        "through": running_sum(F.when(~is_subtotal, F.col("copies"))),
+    }
+
+    def medians(counted: DataFrame, accumulate: Accumulate) -> DataFrame:
+        ranked = accumulate(counted, group, [value], measures)
+        middle = ranked.where("2 * through >= size AND 2 * (through - copies) <= size")
+        return middle.groupBy(*group).agg(F.avg(value).alias("median"), F.max("size").alias("size"))
+
+    return by_group_size(counts, group, medians, largest_plain)

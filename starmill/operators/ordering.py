@@ -1,13 +1,8 @@
-"""Row numbers, running aggregates and first rows, without sending a whole group to one task.
-
-A plain window sorts each of its groups in a single task. The operators here cut the ordered rows
-into ranges ("slices"), work inside each slice, and pass on only one summary row per slice.
-"""
+"""Row numbers and first rows, without sending a whole table or group to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,79 +10,22 @@ from pyspark.sql import functions as F
 from starmill.operators.staging import materialize_measured
 
 
-class Running(NamedTuple):
-    """An aggregate of ``value`` whose results for two runs of rows can be combined."""
-
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def running_sum(value: Column | str) -> Running:
-    """The sum of the values so far."""
-    return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
-
-
-def running_max(value: Column | str) -> Running:
-    """The highest value so far."""
-    return Running(value, F.max, F.greatest)
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add gap-free numbers from ``start`` in the given order; partitions and rows follow it too."""
+    """Add gap-free numbers from ``start`` in the given order; partitions and rows follow it too.
+
+    Rows are sorted across the cluster and numbered within their partitions. Only the size of each
+    partition is fetched, to shift its numbers behind those of the partitions before it.
+    """
     # Inside a partition these ids are consecutive already, and in the first they start at 0.
-    marks = [f"monotonically_increasing_id() AS {name}", "spark_partition_id() AS _slice"]
-    sliced, (last_slice,) = materialize_measured(rows.orderBy(*order).selectExpr("*", *marks), "max(_slice)")
+    marks = {"_id": F.monotonically_increasing_id(), "_slice": F.spark_partition_id()}
+    sliced, (last_slice,) = materialize_measured(rows.orderBy(*order).withColumns(marks), "max(_slice)")
     shifts = [start] * ((last_slice or 0) + 1)
     if last_slice:
-        for index, first_id, size in sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect()):
+        for index, first_id, size in sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()):
             shifts[index] = start - first_id
             start += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_slice]"
-    return sliced.selectExpr(f"* EXCEPT ({name}, _slice)", f"{name} + {shift} AS {name}")
-
-
-def with_running(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    measures: dict[str, Running],
-    include_current: bool = True,
-) -> DataFrame:
-    """Add running aggregates within each group, however large the group.
-
-    ``order`` must tell a group's rows apart, and the group columns must not be null. Without
-    ``include_current`` a row sees only the rows before it, and the first one gets null.
-    """
-    ranges = rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _slice")
-    sliced, (last_slice,) = materialize_measured(ranges, "max(_slice)")
-    part = ["_slice", *group]
-
-    last_row = Window.currentRow if include_current else -1
-    in_slice = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    totals = {name: measure.aggregate(measure.value).over(in_slice) for name, measure in measures.items()}
-    if last_slice:
-        # Only a slice's first group can have begun earlier, so at most one row per slice is broadcast.
-        sliced = sliced.join(F.broadcast(_carried_in(sliced, group, measures)), part, "left")
-        totals = {name: measures[name].combine(F.col(f"_{name}"), local) for name, local in totals.items()}
-    return sliced.withColumns(totals).selectExpr(*rows.columns, *totals)
-
-
-def _carried_in(sliced: DataFrame, group: Sequence[str], measures: dict[str, Running]) -> DataFrame:
-    """For each group that continues in a slice, its aggregates over the slices before."""
-    by_slice = Window.partitionBy(*group).orderBy("_slice")
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.groupBy("_slice", *group)
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
-        .select(
-            "_slice",
-            *group,
-            F.lag("_slice").over(by_slice).alias("_continues"),
-            *[measure.aggregate(name).over(earlier).alias(f"_{name}") for name, measure in measures.items()],
-        )
-        .where("_continues IS NOT NULL")
-    )
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_slice]")
+    return sliced.withColumn(name, F.col("_id") + shift).drop(*marks)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

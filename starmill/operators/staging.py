@@ -48,6 +48,17 @@ def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame,
     return stored, [values[name] for name in named]
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table, for rows that a larger table is joined to.
+
+    Spark can only guess at the size of computed rows. It measures files, so it broadcasts a staged table
+    if that is within the session's limit, without shuffling the other side, and shuffles it otherwise.
+    """
+    folder = fresh_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out over all tasks, for steps that make much work out of few bytes.
 

@@ -7,12 +7,15 @@ even where one key has many rows on both sides.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import EXACT_AMOUNT
-from starmill.operators.ordering import running_max, running_sum, with_running
+from starmill.operators.joins import splittable_join
+from starmill.operators.running import LARGEST_PLAIN_GROUP, Accumulate, by_group_size, running_max, running_sum
+from starmill.operators.staging import stage
 
 
 def latest_on_or_before(
@@ -24,11 +27,11 @@ def latest_on_or_before(
     on or before their date, get null.
     """
     day = [*key, date]
+    probes = stage(probes)
     asked = probes.select(*day).dropna()
-    relevant = events.dropna(subset=day).join(asked.select(*key).distinct(), list(key), "left_semi")
     # Reducing to one row per day bounds the window by the calendar.
     days = (
-        relevant.select(*day, tie_break)
+        _with_keys_of(asked, events.dropna(subset=day).select(*day, tie_break), key)
         .unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
         .groupBy(*day)
         .agg(F.max(tie_break).alias(tie_break), F.max("asked").alias("asked"))
@@ -39,62 +42,63 @@ def latest_on_or_before(
     return probes.join(answers.select(*day, name), day, "left")
 
 
-def allocate_oldest_first(supply: DataFrame, demand: DataFrame, key: Sequence[str]) -> DataFrame:
+def allocate_oldest_first(
+    supply: DataFrame, demand: DataFrame, key: Sequence[str], largest_plain: int = LARGEST_PLAIN_GROUP
+) -> DataFrame:
     """Serve each key's demand in turn from its oldest supply that is not dated later.
 
     Both sides have the key, ``date``, ``entry`` and positive ``units``, and are ordered by date and
     entry. An entry's units are added up and rounded to four decimals; from there on the arithmetic is
     exact. The result has the key, ``demand_entry``, ``supply_entry`` and ``units``. What a demand could
-    not get has no ``supply_entry`` and is not made up for later.
+    not get has no ``supply_entry`` and is not made up for later. A key with over ``largest_plain``
+    entries is spread over many tasks.
     """
-    wanted = supply.join(demand.select(*key).distinct(), list(key), "left_semi")
+    demand = stage(demand)
     events = (
-        wanted.selectExpr("*", "false AS is_demand")
-        .unionByName(demand.selectExpr("*", "true AS is_demand"))
+        _with_keys_of(demand, supply, key)
+        .withColumn("is_demand", F.lit(False))
+        .unionByName(demand.withColumn("is_demand", F.lit(True)))
         .groupBy(*key, "date", "is_demand", "entry")
         .agg(F.sum("units").cast(EXACT_AMOUNT).alias("units"))
         .where("units > 0")
     )
-    totals = with_running(
-        events,
-        key,
-        ["date", "is_demand", "entry"],
-        {
-            "supplied": running_sum(F.expr("if(is_demand, 0, units)")),
-            "demanded": running_sum(F.expr("if(is_demand, units, 0)")),
-        },
-    )
+    return by_group_size(events, key, partial(_allocate, key), largest_plain)
+
+
+def _with_keys_of(wanted: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return splittable_join(rows, wanted.select(*key).distinct(), key, "left_semi")
+
+
+def _allocate(key: Sequence[str], events: DataFrame, accumulate: Accumulate) -> DataFrame:
+    """Lay all supplied units in a row. Each supply and each served demand is then a stretch of it."""
+    sides = {
+        "supplied": running_sum(F.expr("if(is_demand, 0, units)")),
+        "demanded": running_sum(F.expr("if(is_demand, units, 0)")),
+    }
+    in_turn = ["date", "is_demand", "entry"]
     # Unmet demand lapses, so its total so far is the furthest that demand has ever run ahead of supply.
-    lead = {"lead": running_max(F.expr("demanded - supplied"))}
-    demands = with_running(totals.where("is_demand"), key, ["date", "entry"], lead, include_current=False).selectExpr(
+    lapsed = {"lapsed": running_max(F.expr("demanded - supplied"))}
+    totals = accumulate(accumulate(events, key, in_turn, sides), key, in_turn, lapsed, include_current=False)
+    stretches = totals.selectExpr(
         *key,
         "entry",
         "is_demand",
         "units",
-        "demanded - units - greatest(lead, 0) AS start",
-        "least(demanded - greatest(lead, 0), supplied) AS stop",
-    )
-    supplies = totals.where("NOT is_demand").selectExpr(
-        *key, "entry", "is_demand", "units", "supplied - units AS start", "supplied AS stop"
+        "if(is_demand, demanded - greatest(lapsed, 0), supplied) - units AS start",
+        "if(is_demand, least(demanded - greatest(lapsed, 0), supplied), supplied) AS stop",
     )
 
-    # With all supplied units laid in a row, each supply and each served demand is a stretch of it. Two
-    # stretches overlap from the later start, where the other one is the latest of its side.
-    stretch = F.struct("stop", "entry")
-    overlaps = with_running(
-        supplies.unionByName(demands.where("stop > start")),
-        key,
-        ["start", "is_demand"],
-        {
-            "supply": running_max(F.when(~F.col("is_demand"), stretch)),
-            "demand": running_max(F.when(F.col("is_demand"), stretch)),
-        },
-    )
+    # Two stretches overlap from the later start, where the other one is the latest of its side.
+    latest = {
+        "supply": running_max(F.expr("if(is_demand, NULL, struct(stop, entry))")),
+        "demand": running_max(F.expr("if(is_demand, struct(stop, entry), NULL)")),
+    }
+    overlaps = accumulate(stretches.where("stop > start"), key, ["start", "is_demand"], latest)
     served = overlaps.where("supply.stop > start AND demand.stop > start").selectExpr(
         *key,
         "demand.entry AS demand_entry",
         "supply.entry AS supply_entry",
         "least(supply.stop, demand.stop) - start AS units",
     )
-    unmet = demands.selectExpr(*key, "entry AS demand_entry", "units - (stop - start) AS units").where("units > 0")
-    return served.unionByName(unmet, allowMissingColumns=True)
+    unmet = stretches.where("is_demand").selectExpr(*key, "entry AS demand_entry", "units - (stop - start) AS units")
+    return served.unionByName(unmet.where("units > 0"), allowMissingColumns=True)

@@ -37,9 +37,10 @@ def upsert_rates(draft: Draft, books: DataFrame, sheet_name: str = RATE_SHEET_NA
 def rate_changes(before: Release, after: Release) -> DataFrame:
     """Each date of a release with its rate in an earlier one: ``inserted``, ``updated`` or ``unchanged``."""
     old = daily_rates(before.read(DIM_TIME)).selectExpr("date", "tipo_cambio AS old_rate")
-    action = "CASE WHEN old_rate IS NULL THEN 'inserted' WHEN old_rate <> tipo_cambio THEN 'updated' ELSE 'unchanged' END"
+    old_rate, new_rate = F.col("old_rate"), F.col("tipo_cambio")
+    action = F.when(old_rate.isNull(), "inserted").when(old_rate != new_rate, "updated").otherwise("unchanged")
     compared = daily_rates(after.read(DIM_TIME)).join(old, "date", "left")
-    return compared.selectExpr("date", "id_time", "old_rate", "tipo_cambio", "book_id", f"{action} AS action")
+    return compared.select("date", "id_time", old_rate, new_rate, "book_id", action.alias("action"))
 
 
 def restate_facts(draft: Draft) -> None:

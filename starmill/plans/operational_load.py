@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.members import merge_members, new_members, replace_members
@@ -13,7 +13,15 @@ from starmill.plans.corrections import merge_item_master
 from starmill.plans.gates import require_no_orphans
 from starmill.sources.tables import OPERATIONAL_TABLES, Sources
 from starmill.star.dimensions import Dimensions, customer_members, product_members, salesperson_members
-from starmill.star.documents import all_headers, all_lines, match_headers, match_lines, match_rejects
+from starmill.star.documents import (
+    all_headers,
+    all_lines,
+    extent_by_kind,
+    match_headers,
+    match_lines,
+    match_rejects,
+    within_extent,
+)
 from starmill.warehouse.store import Draft, Release, Warehouse
 from starmill.warehouse.tables import (
     DIM_CUSTOMER,
@@ -26,10 +34,8 @@ from starmill.warehouse.tables import (
     SEEN_FILES,
 )
 
-# The release's mark for the entry time of the latest document that is loaded.
-ENTERED_THROUGH = "documents_entered_through"
-
-_KINDS = ("invoice", "credit")
+# The release's mark of how far each kind of document is loaded: its latest entry time and highest number.
+LOADED_THROUGH = "documents_loaded_through"
 
 
 def load_customers(draft: Draft, sources: Sources) -> None:
@@ -53,6 +59,13 @@ def load_salespeople(draft: Draft, sources: Sources) -> None:
     draft.report("salespeople", loaded=draft.replace(DIM_SALESPERSON, members))
 
 
+def merge_salespeople(draft: Draft, sources: Sources) -> None:
+    """Add and update the active salespeople. Those who have left stay, as facts point to them."""
+    offered = salesperson_members(sources["salespeople"])
+    members = merge_members(draft.read(DIM_SALESPERSON), offered, ["slp_code"], "id_sales_person")
+    draft.report(DIM_SALESPERSON.name, rows=draft.replace(DIM_SALESPERSON, members))
+
+
 def load_masters(draft: Draft, sources: Sources) -> None:
     """Load customers, products and salespeople side by side."""
     concurrently(
@@ -69,36 +82,37 @@ def load_all_documents(draft: Draft, sources: Sources) -> None:
     Facts from monthly files go too, so those files are forgotten and can be loaded again.
     """
     draft.clear(FACT_SALES, REJECTED_LINES, SEEN_FILES, REJECTED_FILES, REJECTED_SALES)
-    draft.marks.pop(ENTERED_THROUGH, None)
+    draft.marks.pop(LOADED_THROUGH, None)
     load_new_documents(draft, sources)
 
 
 def load_new_documents(draft: Draft, sources: Sources, entered_before: datetime | None = None) -> None:
     """Append the documents that were keyed in since the last load, and before ``entered_before``.
 
-    Going by entry time rather than posting date catches backdated documents. Their facts are new
-    files in the folders of their months; no stored file is rewritten.
+    Going by entry time rather than posting date catches backdated documents. A number above all loaded
+    ones counts as new too, for sources whose entry times are coarse. The facts are new files in the
+    folders of their months; no stored file is rewritten.
     """
-    headers, lines = all_headers(sources), all_lines(sources)
-    entered_after = draft.marks.get(ENTERED_THROUGH)
-    if entered_after:
-        headers = headers.where(F.col("entered_at") > _wall_clock(entered_after))
+    marks = draft.marks.setdefault(LOADED_THROUGH, {})
+    headers = all_headers(sources)
+    for kind, mark in marks.items():
+        is_later = f"entered_at > TIMESTAMP_NTZ '{mark['entered_at']}' OR doc_entry > {mark['doc_entry']}"
+        headers = headers.where(f"kind <> '{kind}' OR {is_later}")
     if entered_before:
-        headers = headers.where(F.col("entered_at") < _wall_clock(entered_before.isoformat()))
-    extent = headers.selectExpr(
-        "CAST(max(entered_at) AS string) AS latest",
-        *[f"min(if(kind = '{kind}', doc_entry, NULL)) AS {kind}" for kind in _KINDS],
-    ).first()
+        headers = headers.where(f"entered_at < TIMESTAMP_NTZ '{entered_before.isoformat()}'")
+    extents = extent_by_kind(headers, F.max("entered_at").alias("latest"))
 
     dimensions = Dimensions.from_release(draft)
-    matched = match_lines(lines, match_headers(headers, dimensions), dimensions)
-    if entered_after or entered_before:
-        # Lines carry no entry time, but new documents have high numbers: the bound lets the scan
-        # skip the files of old lines.
-        lowest_entry = F.when(F.col("kind") == "invoice", extent["invoice"]).otherwise(extent["credit"])
-        matched = matched.where(F.col("has_header") & (F.col("doc_entry") >= lowest_entry))
+    matched = match_lines(all_lines(sources), match_headers(headers, dimensions), dimensions)
+    if marks or entered_before:
+        # Lines carry no entry time, so those of other runs are told by their numbers and headers.
+        matched = within_extent(matched, extents).where("has_header")
     _append_lines(draft, matched)
-    draft.marks[ENTERED_THROUGH] = extent["latest"] or entered_after
+
+    for extent in extents:
+        reached = {"entered_at": extent.latest.isoformat(), "doc_entry": extent.highest}
+        earlier = marks.get(extent.kind, reached)
+        marks[extent.kind] = {name: max(value, earlier[name]) for name, value in reached.items()}
 
 
 def retry_rejected_lines(draft: Draft) -> None:
@@ -122,13 +136,11 @@ def catch_up(warehouse: Warehouse, sources: Sources, entered_before: datetime |
     """The daily load: add new members and newly entered documents as one release, removing nothing."""
     sources.check(OPERATIONAL_TABLES)
     draft = warehouse.draft()
-
-    def merge_salespeople() -> None:
-        offered = salesperson_members(sources["salespeople"])
-        draft.replace(DIM_SALESPERSON, merge_members(draft.read(DIM_SALESPERSON), offered, ["slp_code"], "id_sales_person"))
-
     concurrently(
-        draft.spark, lambda: load_customers(draft, sources), lambda: merge_item_master(draft, sources), merge_salespeople
+        draft.spark,
+        lambda: load_customers(draft, sources),
+        lambda: merge_item_master(draft, sources),
+        lambda: merge_salespeople(draft, sources),
     )
     load_new_documents(draft, sources, entered_before)
     return draft.publish()
@@ -138,7 +150,8 @@ def _append_lines(draft: Draft, matched: DataFrame) -> None:
     """Write facts and rejects from one run of the joins."""
     for_all = ["kind", "reason", *[name for name in FACT_SALES.columns if name not in FACT_SALES.optional]]
     # Only rejects need their source codes, and leaving them out of the other rows keeps the cache small.
-    for_rejects = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in REJECTED_LINES.columns if name not in for_all]
+    codes = [name for name in REJECTED_LINES.columns if name not in for_all]
+    for_rejects = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in codes]
     with cached(matched.selectExpr(*for_all, *for_rejects)) as lines:
         counts = lines.groupBy("kind").agg(
             F.expr("count_if(reason IS NULL) AS loaded"),
@@ -153,7 +166,3 @@ def _append_lines(draft: Draft, matched: DataFrame) -> None:
             lambda: draft.append(REJECTED_LINES, lines.where("reason <> 'no_header'").hint("rebalance")),
         )
     draft.report("document_lines", loaded=facts, rejected=rejects)
-
-
-def _wall_clock(moment: str) -> Column:
-    return F.lit(moment).cast("timestamp_ntz")

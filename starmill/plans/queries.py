@@ -134,7 +134,7 @@ def load_documents_incrementally(
         load_new_documents(second, sources)
 
     earlier = first.read(FACT_SALES).groupBy(*_MONTH).agg(F.count("*").alias("first_facts"))
-    months = second.read(FACT_SALES).groupBy(*_MONTH).agg(*fact_totals()).join(earlier, _MONTH, "left")
+    months = second.read(FACT_SALES).groupBy(*_MONTH).agg(*fact_totals(facts="1")).join(earlier, _MONTH, "left")
     return months.fillna({"first_facts": 0}).selectExpr(
         *_MONTH,
         "first_facts",
@@ -156,7 +156,7 @@ def replace_json_batches(spark: SparkSession, source_dir: str, target_dir: str |
             if not draft.has(FACT_SALES):
                 load_dimensions(draft, sources)
             load_monthly_files(draft, arrived, replace_batches=True)
-    stored = draft.read(FACT_SALES).groupBy("file_name").agg(*fact_totals())
+    stored = draft.read(FACT_SALES).groupBy("file_name").agg(*fact_totals(facts="1"))
     return current_batches(draft).join(stored, "file_name", "left").fillna({"facts": 0, "usd": 0.0, "crc": 0.0})
 
 
@@ -187,7 +187,7 @@ def restate_facts_for_new_rates(spark: SparkSession, source_dir: str, target_dir
         .groupBy(*_MONTH)
         .agg(F.expr("count_if(action = 'updated') AS restated_facts"), total("doc_total").alias("crc_before"))
     )
-    months = after.read(FACT_SALES).groupBy(*_MONTH).agg(*fact_totals()).join(earlier, _MONTH)
+    months = after.read(FACT_SALES).groupBy(*_MONTH).agg(*fact_totals(facts="1")).join(earlier, _MONTH)
     return months.selectExpr(*_MONTH, "facts", "restated_facts", "usd", "crc_before", "crc AS crc_after")
 
 
@@ -222,14 +222,13 @@ def merge_product_master(spark: SparkSession, source_dir: str, target_dir: str |
         add_inferred_products(before, valid_sales(unpack_files(sources["monthly_files"])))
     with warehouse.update() as after:
         corrections.merge_item_master(after, sources)
+    action = F.when(F.col("in_master").isNull(), "kept").when(F.col("was_stored"), "completed").otherwise("inserted")
     return (
         after.read(DIM_PRODUCT)
         .join(before.read(DIM_PRODUCT).selectExpr("item_code", "true AS was_stored"), "item_code", "left")
         .join(sources["articles"].selectExpr("item_code", "true AS in_master"), "item_code", "left")
-        .selectExpr(
-            "* EXCEPT (was_stored, in_master)",
-            "CASE WHEN was_stored AND in_master THEN 'completed' WHEN in_master THEN 'inserted' ELSE 'kept' END AS action",
-        )
+        .withColumn("action", action)
+        .drop("was_stored", "in_master")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.baskets import shared_baskets
 from starmill.operators.components import connected_components
+from starmill.operators.joins import splittable_join
 from starmill.operators.staging import materialize
 
 FEWEST_SHARED_BASKETS = 3
@@ -32,7 +33,7 @@ def families(invoice_lines: DataFrame, support: int = FEWEST_SHARED_BASKETS, one
         .selectExpr("node AS item_code", "coalesce(root, node) AS family")
     )
     sizes = items.groupBy("family").agg(F.count("*").alias("family_size"))
-    return items.join(sizes, "family").select("item_code", "family", "family_size")
+    return splittable_join(items, sizes, ["family"]).select("item_code", "family", "family_size")
 
 
 def _contents(invoice_lines: DataFrame) -> DataFrame:

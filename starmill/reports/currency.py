@@ -1,4 +1,7 @@
-"""What the exchange rate does to sales that are priced in dollars and reported in colones."""
+"""What the exchange rate does to sales that are priced in dollars and reported in colones.
+
+The rate calendar has one row per date however many quotes there are, so it is broadcast.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,8 @@ def valued_at_last_known_rate(lines: DataFrame, time: DataFrame) -> DataFrame:
     dated = lines.withColumn("last_day", time.agg(F.max("date")).scalar()).selectExpr(
         "kind", "doc_entry", "doc_date", "item_code", "usd", "if(doc_date > last_day, last_day, doc_date) AS date"
     )
-    return dated.join(rate_calendar(time), "date", "left").selectExpr("* EXCEPT (date, age_days)", "usd * tipo_cambio AS crc")
+    rated = dated.join(F.broadcast(rate_calendar(time)), "date", "left").drop("date", "age_days")
+    return rated.selectExpr("*", "usd * tipo_cambio AS crc")
 
 
 def monthly_rate_choices(valid_sales: DataFrame, time: DataFrame) -> DataFrame:
@@ -46,16 +50,15 @@ def monthly_rate_choices(valid_sales: DataFrame, time: DataFrame) -> DataFrame:
 
 def constant_currency(sales: DataFrame, time: DataFrame) -> DataFrame:
     """Each brand's monthly colones, and what they would be at the same month's mean rate a year before."""
-    prior_rates = (
-        daily_rates(time).groupBy(F.expr("year + 1 AS year"), "number_month").agg(F.avg("tipo_cambio").alias("prior_rate"))
-    )
-    months = sales.groupBy(*_MONTH, "brand").agg(*fact_totals()).join(prior_rates, _MONTH, "left")
-    return months.selectExpr("* EXCEPT (facts)", "usd * prior_rate AS crc_constant", "crc - usd * prior_rate AS rate_effect")
+    a_year_later = daily_rates(time).withColumn("year", F.col("year") + 1)
+    prior_rates = a_year_later.groupBy(*_MONTH).agg(F.avg("tipo_cambio").alias("prior_rate"))
+    months = sales.groupBy(*_MONTH, "brand").agg(*fact_totals()).drop("facts").join(prior_rates, _MONTH, "left")
+    return months.selectExpr("*", "usd * prior_rate AS crc_constant", "crc - usd * prior_rate AS rate_effect")
 
 
 def exchange_gains(invoices: DataFrame, time: DataFrame) -> DataFrame:
     """The colones that each invoice gains or loses between its posting date and its due date."""
-    rates = rate_calendar(time).select("date", "tipo_cambio")
+    rates = F.broadcast(rate_calendar(time).select("date", "tipo_cambio"))
     return (
         invoices.join(rates.toDF("doc_date", "posting_rate"), "doc_date", "left")
         .join(rates.toDF("doc_due_date", "due_rate"), "doc_due_date", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.amounts import DECIMALS, rounded, rounded_total, total
 from starmill.functions.dates import month_index, month_start
-from starmill.operators.ordering import running_sum, with_running
+from starmill.operators.running import running_sum, with_running
 from starmill.operators.staging import materialize
 
 SCORE_STEPS = 5
@@ -86,12 +86,13 @@ def amounts_not_yet_due(invoices: DataFrame, customers: DataFrame, first_day: da
     Each invoice is a step up on the day it opens and a step down on the day it falls due, so the work
     does not grow with how long invoices stay open.
     """
+    posted, due = F.col("doc_date"), F.col("doc_due_date")
     periods = (
         invoices.select(
             "card_code",
             "doc_total_fc",
-            F.when(F.col("doc_date") < first_day, first_day).otherwise(F.col("doc_date")).alias("opens"),
-            F.when(F.col("doc_due_date") > last_day, last_day + timedelta(1)).otherwise(F.col("doc_due_date")).alias("closes"),
+            F.when(posted < first_day, first_day).otherwise(posted).alias("opens"),
+            F.when(due > last_day, last_day + timedelta(1)).otherwise(due).alias("closes"),
         )
         .where("opens < closes")
         .join(customers, "card_code")
@@ -112,5 +113,6 @@ def amounts_not_yet_due(invoices: DataFrame, customers: DataFrame, first_day: da
             "open_usd": F.round(F.sum("usd").over(over_time), DECIMALS).cast("double"),
         }
     )
-    days = levels.where("open_invoices > 0").selectExpr("*", "explode(sequence(0, datediff(next_step, day) - 1)) AS later")
+    until_next_step = F.expr("explode(sequence(0, datediff(next_step, day) - 1))")
+    days = levels.where("open_invoices > 0").withColumn("later", until_next_step)
     return days.selectExpr("date_add(day, later) AS date", "zone", "open_invoices", "open_usd")

@@ -10,7 +10,8 @@ from starmill.operators.ordering import number_rows
 from starmill.warehouse.store import Table
 
 BUYER_SKETCHES = Table(
-    "SUMMARY_BrandBuyers", {"brand": "string", "year": "int", "number_month": "int", "facts": "bigint", "sketch": "binary"}
+    "SUMMARY_BrandBuyers",
+    {"brand": "string", "year": "int", "number_month": "int", "facts": "bigint", "sketch": "binary"},
 )
 
 # 2^14 buckets or retained hashes put the standard error of a distinct count below one percent.
@@ -80,6 +81,8 @@ def frequent_items(invoice_lines: DataFrame, least_share: float = 0.0015) -> Dat
         invoice_lines.where("item_code IS NOT NULL")
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr("count(1) AS lines"), F.expr(f"approx_top_k_accumulate(item_code, {_TRACKED_ITEMS}) AS sketch"))
+        # Grouping by a constant gives no row when there are no lines; Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
         .agg(F.expr("sum(lines) AS total_lines"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"))
     )
     return (

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.amounts import EXACT_AMOUNT, rounded, rounded_total, share, total
+from starmill.functions.amounts import EXACT_AMOUNT, fact_totals, rounded, rounded_total, share, total
 from starmill.functions.dates import month_index
-from starmill.operators.ordering import running_sum, with_running
+from starmill.operators.running import running_sum, with_running
 from starmill.operators.staging import materialize
 
 # A product is in class A or B while the products before it hold less than this percentage of sales.
@@ -15,15 +15,18 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def supplier_margins(sales: DataFrame, partners: DataFrame) -> DataFrame:
+def supplier_margins(sales: DataFrame, products: DataFrame, partners: DataFrame) -> DataFrame:
     """Yearly gross margin per supplier, with sales costed at each product's mean depot price."""
     totals = (
         sales.where("quantity IS NOT NULL AND price IS NOT NULL")
+        .groupBy("year", "item_code")
+        .agg(*fact_totals(), total("quantity").alias("quantity"))
+        .join(products.selectExpr("item_code", "avg_price", "card_code AS supplier_code"), "item_code")
         .groupBy("year", "supplier_code")
         .agg(
-            rounded_total("doct_total_fc").alias("usd"),
+            rounded_total("usd").alias("usd"),
             rounded_total("quantity * avg_price").alias("cost"),
-            F.expr("count_if(avg_price = 0) AS uncosted_facts"),
+            F.expr("sum(if(avg_price = 0, facts, 0)) AS uncosted_facts"),
         )
         .withColumn("margin", rounded("usd - cost"))
         .withColumn("margin_share", share(F.col("margin"), F.col("usd")))

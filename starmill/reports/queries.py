@@ -13,25 +13,28 @@ from starmill.reports import baskets, currency, customers, estimates, products,
 from starmill.sources.monthly_sales import unpack_files, valid_sales
 from starmill.sources.tables import Sources
 from starmill.star.dimensions import Dimensions, customer_members
-from starmill.star.documents import credited_lines, document_lines, invoiced_lines, match_documents
+from starmill.star.documents import credited_lines, document_items, document_lines, invoiced_lines, match_documents
 from starmill.star.rates import rate_calendar, sheet_quotes, time_members
-from starmill.star.views import combined_sales, document_sales
+from starmill.star.views import combined_sales, document_sales, document_subtotals, summary_sales
 from starmill.warehouse.store import store_table
 
 
 def net_sales_by_month_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales in dollars and colones by month and customer zone."""
-    return sales.by_month_and_zone(document_sales(Sources(spark, source_dir)))
+    return sales.by_month_and_zone(document_subtotals(Sources(spark, source_dir)))
 
 
 def sales_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sales by month, quarter, year and overall, with the part that came from monthly files."""
-    return sales.calendar_rollup(combined_sales(Sources(spark, source_dir)))
+    sources = Sources(spark, source_dir)
+    return sales.calendar_rollup(combined_sales(document_subtotals(sources), summary_sales(sources)))
 
 
 def sales_cube(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store a summary of all sales for every combination of year, country and brand, with subtotals."""
-    return store_table(sales.cube(combined_sales(Sources(spark, source_dir))), sales.SALES_CUBE, target_dir)
+    sources = Sources(spark, source_dir)
+    cube = sales.cube(combined_sales(document_sales(sources), summary_sales(sources)))
+    return store_table(cube, sales.SALES_CUBE, target_dir)
 
 
 def top_products_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,28 +57,28 @@ def price_volume_variance(
 
 def rank_salespeople(spark: SparkSession, source_dir: str) -> DataFrame:
     """Salespeople ranked by monthly net sales within their manager's team."""
-    return salespeople.team_ranking(document_sales(Sources(spark, source_dir)))
+    return salespeople.team_ranking(document_subtotals(Sources(spark, source_dir)))
 
 
 def manager_hierarchy_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales rolled up the chain of managers, to any depth."""
     sources = Sources(spark, source_dir)
-    return salespeople.hierarchy_sales(document_sales(sources), sources["salespeople"])
+    return salespeople.hierarchy_sales(document_subtotals(sources), sources["salespeople"])
 
 
 def customer_running_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's cumulative and trailing 30-day net sales."""
-    return customers.running_sales(document_sales(Sources(spark, source_dir)))
+    return customers.running_sales(document_subtotals(Sources(spark, source_dir)))
 
 
 def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers scored from 1 to 5 on recency, frequency and money spent."""
-    return customers.rfm_scores(customers.buying_habits(document_sales(Sources(spark, source_dir))))
+    return customers.rfm_scores(customers.buying_habits(document_subtotals(Sources(spark, source_dir))))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers keep buying in the months after their first purchase."""
-    return customers.cohort_retention(document_sales(Sources(spark, source_dir)))
+    return customers.cohort_retention(document_subtotals(Sources(spark, source_dir)))
 
 
 def amounts_not_yet_due(
@@ -90,7 +93,8 @@ def amounts_not_yet_due(
 def margin_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly gross margin per supplier."""
     sources = Sources(spark, source_dir)
-    return products.supplier_margins(document_sales(sources), sources["partners"])
+    dimensions = Dimensions.from_sources(sources)
+    return products.supplier_margins(document_sales(sources, dimensions), dimensions.products, sources["partners"])
 
 
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +129,8 @@ def return_rate_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_credits_to_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each credited item with the customer's most recent invoice for it."""
     sources = Sources(spark, source_dir)
-    return returns.latest_invoice_per_credit(invoiced_lines(sources), credited_lines(sources))
+    credited_items = document_items(sources["credit_notes"], sources["credit_lines"])
+    return returns.latest_invoice_per_credit(invoiced_lines(sources), credited_items)
 
 
 def allocate_credits_oldest_first(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,7 +148,8 @@ def value_lines_at_last_known_rate(spark: SparkSession, source_dir: str) -> Data
     """The colón value of the lines that a load refuses only because their day has no rate."""
     sources = Sources(spark, source_dir)
     dimensions = Dimensions.from_sources(sources)
-    undated = match_documents(sources, dimensions).where("has_customer AND has_product AND has_salesperson AND date IS NULL")
+    matched = match_documents(sources, dimensions)
+    undated = matched.where("has_customer AND has_product AND has_salesperson AND date IS NULL")
     return currency.valued_at_last_known_rate(undated, dimensions.time)
 
 

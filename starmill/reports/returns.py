@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.amounts import rounded_total, share, total
-from starmill.operators.staging import materialize
+from starmill.functions.amounts import rounded_total, share
 from starmill.operators.timelines import allocate_oldest_first, latest_on_or_before
 
 _PURCHASE = ["card_code", "item_code"]
@@ -26,20 +25,16 @@ def return_rates(document_lines: DataFrame, articles: DataFrame) -> DataFrame:
     return known.withColumn("return_rate", share(F.col("credited_quantity"), F.col("sold_quantity")))
 
 
-def latest_invoice_per_credit(invoiced: DataFrame, credited: DataFrame) -> DataFrame:
+def latest_invoice_per_credit(invoiced: DataFrame, credited_items: DataFrame) -> DataFrame:
     """Link each item of a credit note to the customer's most recent invoice for it.
 
-    Both sides are unsigned lines with the columns of their headers.
+    ``invoiced`` has a row per line and ``credited_items`` one per note and item, both with their headers.
     """
-    credited_items = materialize(
-        credited.where("item_code IS NOT NULL")
-        .groupBy(F.col("doc_entry").alias("credit_entry"), *_PURCHASE, "doc_date")
-        .agg(total("quantity").alias("credited_quantity"))
-    )
-    return latest_on_or_before(credited_items, invoiced, _PURCHASE, "doc_date", "doc_entry", "invoice").selectExpr(
-        "credit_entry",
+    credited = credited_items.select("doc_entry", *_PURCHASE, "doc_date", "quantity")
+    return latest_on_or_before(credited, invoiced, _PURCHASE, "doc_date", "doc_entry", "invoice").selectExpr(
+        "doc_entry AS credit_entry",
         "item_code",
-        "credited_quantity",
+        "quantity AS credited_quantity",
         "invoice.doc_entry AS invoice_entry",
         "datediff(doc_date, invoice.doc_date) AS days_since",
     )

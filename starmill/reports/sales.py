@@ -78,7 +78,8 @@ def brand_growth(sales: DataFrame) -> DataFrame:
         sales.groupBy("brand", month_index("date").alias("month_no")).agg(rounded_total("doct_total_fc").alias("usd"))
     )
     all_months = sold.agg(F.expr("sequence(min(month_no), max(month_no))")).scalar()
-    grid = sold.select("brand").distinct().withColumn("months", all_months).selectExpr("brand", "explode(months) AS month_no")
+    brands = sold.select("brand").distinct().withColumn("months", all_months)
+    grid = brands.selectExpr("brand", "explode(months) AS month_no")
     start = month_start(F.col("month_no"))
     months = grid.join(sold, ["brand", "month_no"], "left").select(
         "brand", F.year(start).alias("year"), F.month(start).alias("number_month"), F.expr("coalesce(usd, 0) AS usd")

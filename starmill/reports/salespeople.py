@@ -37,6 +37,5 @@ def hierarchy_sales(sales: DataFrame, salespeople: DataFrame) -> DataFrame:
     )
     members = people.selectExpr("*", "1L AS team_size", "own_usd AS team_usd")
     teams = roll_up(members, "slp_code", "manager_code", ["team_size", "team_usd"])
-    return people.join(teams, "slp_code").select(
-        "slp_code", "manager_code", "team_size", rounded("own_usd").alias("own_usd"), rounded("team_usd").alias("team_usd")
-    )
+    amounts = [rounded(name).alias(name) for name in ("own_usd", "team_usd")]
+    return people.join(teams, "slp_code").select("slp_code", "manager_code", "team_size", *amounts)

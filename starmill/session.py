@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Every job gives the same rows without these; they only change how fast it runs.
+# Every job gives the same rows without these; they only change the time and space it takes.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,6 +14,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when every partition of a join's smaller side is measured below this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Past 128 groups, the default, a task sorts all its rows before it builds their sketches.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Without this a long-running stream fills the shared folder with checkpoints that nothing reads any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch of delivered files is otherwise listed with one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A load runs several hundred generated classes; the default cache of 100 would compile them again and again.

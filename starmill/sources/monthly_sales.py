@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from starmill.functions.parsing import parse_number, parse_whole_number
 
 # Leaves are declared as text, because outlets quote some numbers and rejects keep what was sent.
-_PERIODS = "array<struct<anio: string, mes: string, ventas: array<struct<item: string, cantidad: string, precio: string>>>>"
-_ENVELOPE = f"periods {_PERIODS}, complete boolean, damage string"
+_SALE = "struct<item: string, cantidad: string, precio: string>"
+_PERIOD = f"struct<anio: string, mes: string, ventas: array<{_SALE}>>"
+_ENVELOPE = f"contents array<array<{_PERIOD}>>, complete boolean, damage string"
 _STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WELL_FORMED = """
-    complete AND damage IS NULL AND is_valid_utf8(json_text)
-    AND forall(periods, period -> period IS NOT NULL
-                                  AND (period.ventas IS NULL OR forall(period.ventas, sale -> sale IS NOT NULL)))
+_PERIODS_IF_WELL_FORMED = """
+    CASE WHEN complete AND damage IS NULL AND size(contents) = 1 AND is_valid_utf8(json_text)
+              AND forall(get(contents, 0), period -> period IS NOT NULL
+                         AND (period.ventas IS NULL OR forall(period.ventas, sale -> sale IS NOT NULL)))
+         THEN get(contents, 0) END
 """
 _SALE_STATUS = """
     CASE WHEN sale_pos IS NULL THEN NULL
@@ -38,10 +40,10 @@ def unpack_files(files: DataFrame) -> DataFrame:
     """
     # On its own from_json takes a lone object for an array and ignores trailing text. Inside an
     # envelope both count as damage.
-    envelope = F.concat(F.lit('{"periods":'), "json_text", F.lit(',"complete":true}'))
+    envelope = F.concat(F.lit('{"contents":['), "json_text", F.lit('],"complete":true}'))
     parsed = files.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
     periods = parsed.selectExpr(
-        "file_id", "file_name", "json_text", f"if({_WELL_FORMED}, periods, NULL) AS periods"
+        "file_id", "file_name", "json_text", f"{_PERIODS_IF_WELL_FORMED} AS periods"
     ).selectExpr(
         "file_id",
         "file_name",

@@ -80,14 +80,6 @@ def nan_as_null(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of a source table that land in ``folder`` as Parquet files."""
-    reader = spark.readStream.schema(ddl(SOURCE_COLUMNS[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_as_null(reader.parquet(folder), SOURCE_COLUMNS[table])
-
-
 class Sources:
     """A folder with one ``<table>.parquet`` file or folder per source table.
 

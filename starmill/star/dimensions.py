@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import checked_cast
+from starmill.operators.joins import splittable_join
 from starmill.sources.tables import Sources
 from starmill.star.rates import sheet_quotes, time_members
 from starmill.warehouse.store import Release
@@ -47,8 +48,8 @@ def product_members(articles: DataFrame, article_prices: DataFrame, code_lists:
         F.expr("(sum(avg_price) * 1000 DIV nullif(count(avg_price), 0)) * 0.001 AS avg_price")
     )
     priced = branded_articles(articles, code_lists).join(mean_prices, "item_code", "left")
-    typed = priced.withColumns({name: checked_cast(name, DIM_PRODUCT.columns[name]) for name in ("on_hand", "avg_price")})
-    return typed.selectExpr(
+    stored_forms = {name: checked_cast(name, DIM_PRODUCT.columns[name]) for name in ("on_hand", "avg_price")}
+    return priced.withColumns(stored_forms).selectExpr(
         "item_code",
         "item_name",
         "brand",
@@ -73,7 +74,7 @@ def _with_code_name(rows: DataFrame, code: str, code_lists: DataFrame, list_name
         .groupBy(F.col("list_code").alias(code))
         .agg(F.expr("max(code_name) AS code_name"))
     )
-    return rows.join(names, code, "left")
+    return splittable_join(rows, names, [code], "left")
 
 
 @dataclass(frozen=True)

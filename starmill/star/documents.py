@@ -5,8 +5,10 @@ Each kind of document has its own numbering, so a document is identified by ``ki
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from starmill.functions.amounts import total
 from starmill.sources.tables import Sources
 from starmill.star.dimensions import Dimensions
 from starmill.star.rates import daily_rates
@@ -25,7 +27,8 @@ _REASON = """
 
 def both_kinds(invoice_rows: DataFrame, credit_rows: DataFrame) -> DataFrame:
     """Stack the headers, or the lines, of invoices and credit notes under a ``kind``."""
-    return invoice_rows.selectExpr("'invoice' AS kind", "*").unionByName(credit_rows.selectExpr("'credit' AS kind", "*"))
+    invoices = invoice_rows.selectExpr("'invoice' AS kind", "*")
+    return invoices.unionByName(credit_rows.selectExpr("'credit' AS kind", "*"))
 
 
 def all_headers(sources: Sources) -> DataFrame:
@@ -38,6 +41,20 @@ def all_lines(sources: Sources) -> DataFrame:
     return both_kinds(sources["invoice_lines"], sources["credit_lines"])
 
 
+def extent_by_kind(rows: DataFrame, *aggregates: Column) -> list[Row]:
+    """For each of the two kinds that has rows, its ``lowest`` and ``highest`` number and any further aggregates."""
+    numbers = F.min("doc_entry").alias("lowest"), F.max("doc_entry").alias("highest")
+    return rows.groupBy("kind").agg(*numbers, *aggregates).collect()
+
+
+def within_extent(rows: DataFrame, extents: list[Row]) -> DataFrame:
+    """The rows whose number lies in their kind's extent. A scan skips the files of all other numbers."""
+    inside = F.lit(False)
+    for extent in extents:
+        inside |= (F.col("kind") == extent.kind) & F.col("doc_entry").between(extent.lowest, extent.highest)
+    return rows.where(inside)
+
+
 def invoiced_lines(sources: Sources) -> DataFrame:
     """The invoice lines that have a header, with its columns."""
     return sources["invoice_lines"].join(sources["invoices"], "doc_entry")
@@ -48,16 +65,20 @@ def credited_lines(sources: Sources) -> DataFrame:
     return sources["credit_lines"].join(sources["credit_notes"], "doc_entry")
 
 
+def document_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per document of one kind and item on it, with the header's columns and the summed quantity."""
+    items = lines.where("item_code IS NOT NULL").groupBy("doc_entry", "item_code")
+    return items.agg(total("quantity").alias("quantity")).join(headers, "doc_entry")
+
+
 def signed_lines(lines: DataFrame) -> DataFrame:
     """Negate the quantity and total of credit lines, never the price, and add the ``usd`` amount.
 
     The warehouse values a line as quantity times price. The source's own totals, which may include
     rebates, tax or freight, play no part in it.
     """
-    sign = "if(kind = 'credit', -1, 1)"
-    signed = lines.selectExpr(
-        "kind", "doc_entry", "item_code", f"quantity * {sign} AS quantity", "price", f"line_total * {sign} AS line_total"
-    )
+    sign = F.expr("if(kind = 'credit', -1, 1)")
+    signed = lines.withColumns({name: F.col(name) * sign for name in ("quantity", "line_total")})
     return signed.selectExpr("*", "quantity * price AS usd")
 
 
@@ -78,8 +99,8 @@ def match_headers(headers: DataFrame, dimensions: Dimensions) -> DataFrame:
 def match_lines(lines: DataFrame, matched_headers: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every line, signed and valued, with all it matches; ``reason`` names the first thing it lacks.
 
-    No join is hinted: Spark broadcasts a side only if its measured size allows, and otherwise
-    splits the partitions of a hot item, customer or document.
+    Sides that grow with the data are not hinted: Spark broadcasts one only if its measured size allows,
+    and otherwise splits the partitions of a hot item, customer or document.
     """
     return _valued(_with_product(signed_lines(lines), dimensions).join(matched_headers, DOCUMENT_KEY, "left"))
 
@@ -94,6 +115,26 @@ def match_documents(sources: Sources, dimensions: Dimensions) -> DataFrame:
     return match_lines(all_lines(sources), match_headers(all_headers(sources), dimensions), dimensions)
 
 
+def match_subtotals(sources: Sources, dimensions: Dimensions) -> DataFrame:
+    """Like :func:`match_documents` for the lines of known products, added up before they meet their header.
+
+    A document has one row for its lines of positive quantity and one for the others, each with the
+    number of ``facts`` that it stands for.
+    """
+
+    def subtotal(condition: str) -> Column:
+        measures = {"facts": "count(1)", "quantity": "sum(quantity)", "usd": "sum(usd)"}
+        return F.struct(*[F.expr(f"{value} FILTER (WHERE {condition}) AS {name}") for name, value in measures.items()])
+
+    lines = signed_lines(all_lines(sources)).join(dimensions.products.select("item_code"), "item_code")
+    documents = lines.groupBy(*DOCUMENT_KEY).agg(
+        F.array(subtotal("quantity > 0"), subtotal("(quantity > 0) IS NOT TRUE")).alias("subtotals")
+    )
+    matched = documents.join(match_headers(all_headers(sources), dimensions), DOCUMENT_KEY)
+    parts = matched.selectExpr("* EXCEPT (subtotals)", "inline(subtotals)", "true AS has_product")
+    return _valued(parts.where("facts > 0"))
+
+
 def loadable_lines(matched: DataFrame) -> DataFrame:
     """The lines that become facts. Spelling out the condition lets Spark make the joins inner ones."""
     return matched.where("has_customer AND has_product AND has_salesperson AND date IS NOT NULL")
@@ -105,9 +146,11 @@ def rejected_lines(matched: DataFrame) -> DataFrame:
 
 
 def _with_header_members(headers: DataFrame, dimensions: Dimensions) -> DataFrame:
+    # One row per calendar date, however many quotes the time dimension holds.
+    rates = F.broadcast(daily_rates(dimensions.time).selectExpr("*", "date AS doc_date"))
     return (
         headers.selectExpr("*", "true AS has_header")
-        .join(daily_rates(dimensions.time).selectExpr("*", "date AS doc_date"), "doc_date", "left")
+        .join(rates, "doc_date", "left")
         .join(dimensions.salespeople.selectExpr("*", "true AS has_salesperson"), "slp_code", "left")
         .join(dimensions.customers.selectExpr("*", "true AS has_customer"), "card_code", "left")
     )

@@ -45,7 +45,8 @@ def inferred_products(valid_sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def match_months(sales: DataFrame, time: DataFrame) -> DataFrame:
     """Add the day and rate that stand for each sale's month; ``reason`` says why one cannot load."""
-    return sales.join(monthly_rates(time), ["year", "number_month"], "left").selectExpr(
+    # One row per calendar month, however many quotes the time dimension holds.
+    return sales.join(F.broadcast(monthly_rates(time)), ["year", "number_month"], "left").selectExpr(
         "*", "CASE WHEN status <> 'valid' THEN status WHEN date IS NULL THEN 'no_month' END AS reason"
     )
 
@@ -61,3 +62,9 @@ def loadable_sales(matched: DataFrame) -> DataFrame:
 def rejected_sales(matched: DataFrame) -> DataFrame:
     """The sales that are invalid or whose month has no rate."""
     return matched.where("reason IS NOT NULL").withColumn("period", month_label(F.col("year"), F.col("number_month")))
+
+
+def waiting_sales(rejects: DataFrame) -> DataFrame:
+    """The quarantined sales that lack only a rate, as valid sales again."""
+    month = ["int(left(period, 4)) AS year", "int(right(period, 2)) AS number_month"]
+    return rejects.where("reason = 'no_month'").drop("reason").selectExpr("*", *month, "'valid' AS status")

@@ -1,7 +1,8 @@
 """Facts joined to their dimensions: the flat *sales* rows that reports and models read.
 
 They can be read from a stored warehouse or derived straight from the sources, with the same column
-names. Spark reads only the columns that a report goes on to use.
+names. Spark reads only the columns that a report goes on to use. ``facts`` is the number of facts
+that a row stands for: 1, except in :func:`document_subtotals`.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starmill.sources.monthly_sales import all_sales, unpack_files
 from starmill.sources.tables import Sources
 from starmill.star.dimensions import Dimensions
-from starmill.star.documents import loadable_lines, match_documents
+from starmill.star.documents import loadable_lines, match_documents, match_subtotals
 from starmill.star.summaries import (
     INFERRED_PRODUCT,
     PLACEHOLDER_CUSTOMER,
@@ -39,7 +40,7 @@ def stored_sales(release: Release) -> DataFrame:
         .join(dimensions.salespeople, "id_sales_person")
         .join(dimensions.customers, "id_customer")
         .join(dimensions.products.withColumnRenamed("card_code", "supplier_code"), "id_product")
-        .selectExpr("*", "file_id IS NOT NULL AS from_json")
+        .selectExpr("*", "1L AS facts", "file_id IS NOT NULL AS from_json")
     )
 
 
@@ -50,7 +51,17 @@ def stored_month(release: Release, year: int, month: int) -> DataFrame:
 
 def document_sales(sources: Sources, dimensions: Dimensions | None = None) -> DataFrame:
     """The facts that invoices and credit notes give, without storing anything."""
-    return loadable_lines(match_documents(sources, dimensions or Dimensions.from_sources(sources)))
+    matched = match_documents(sources, dimensions or Dimensions.from_sources(sources))
+    return loadable_lines(matched).selectExpr("*", "1L AS facts")
+
+
+def document_subtotals(sources: Sources, dimensions: Dimensions | None = None) -> DataFrame:
+    """:func:`document_sales` added up per document, for reports that do not look at items or prices.
+
+    Lines are summed where they are read, so the shuffle moves one row per document, however long.
+    Purchases are kept apart from other lines, so a filter on ``quantity > 0`` means the same here.
+    """
+    return loadable_lines(match_subtotals(sources, dimensions or Dimensions.from_sources(sources)))
 
 
 def summary_sales(sources: Sources, dimensions: Dimensions | None = None) -> DataFrame:
@@ -61,6 +72,7 @@ def summary_sales(sources: Sources, dimensions: Dimensions | None = None) -> Dat
     namesake = dimensions.customers.where(F.col("card_code") == PLACEHOLDER_CUSTOMER["card_code"])
     return sales.join(dimensions.products.select("item_code", "brand"), "item_code", "left").withColumns(
         {
+            "facts": F.lit(1).cast("bigint"),
             "card_code": F.lit(PLACEHOLDER_CUSTOMER["card_code"]),
             "slp_code": F.lit(PLACEHOLDER_SALESPERSON["slp_code"]).cast("bigint"),
             "country": F.coalesce(namesake.agg(F.max("country")).scalar(), F.lit(PLACEHOLDER_CUSTOMER["country"])),
@@ -69,9 +81,7 @@ def summary_sales(sources: Sources, dimensions: Dimensions | None = None) -> Dat
     )
 
 
-def combined_sales(sources: Sources) -> DataFrame:
-    """The facts of documents and monthly files together; ``from_json`` tells them apart."""
-    dimensions = Dimensions.from_sources(sources)
-    shared = [*FACT_COLUMNS, "year", "quarter", "number_month", "country", "brand"]
-    documents = document_sales(sources, dimensions).selectExpr(*shared, "false AS from_json")
-    return documents.unionByName(summary_sales(sources, dimensions).selectExpr(*shared, "true AS from_json"))
+def combined_sales(documents: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The sales of documents and of monthly files, in the columns that both have; ``from_json`` tells them apart."""
+    shared = [name for name in documents.columns if name in summaries.columns]
+    return documents.selectExpr(*shared, "false AS from_json").union(summaries.selectExpr(*shared, "true AS from_json"))

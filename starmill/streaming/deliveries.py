@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.operators.staging import cached, concurrently, materialize, spread
+from starmill.operators.staging import cached, concurrently, spread, stage
 from starmill.plans.summary_load import load_monthly_files
 from starmill.sources.deliveries import write_deliveries
 from starmill.star.rates import rejected_quotes, valid_quotes, workbook_quotes
@@ -18,7 +18,9 @@ LIVE_RATES = Table(
     "LIVE_Rates", {"date": "date", "tipo_cambio": "double", "book_id": "bigint", "row_no": "bigint", "quotes": "bigint"}
 )
 REJECTED_LIVE_RATES = Table("REJECT_LiveRates", REJECTED_WORKBOOK_ROWS.columns)
-ACCEPTED_CONTENTS = Table("LOG_AcceptedContents", {"content_sha256": "string", "byte_count": "bigint", "file_id": "bigint"})
+ACCEPTED_CONTENTS = Table(
+    "LOG_AcceptedContents", {"content_sha256": "string", "byte_count": "bigint", "file_id": "bigint"}
+)
 
 
 def load_summaries(files: DataFrame, warehouse: Warehouse, replace_batches: bool = False) -> DataStreamWriter:
@@ -38,20 +40,21 @@ def keep_rates_current(books: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 def drop_redelivered(files: DataFrame, warehouse: Warehouse, accepted_folder: str) -> DataStreamWriter:
     """Pass each distinct content on to ``accepted_folder`` once, however much later a copy comes.
 
-    Only digests are compared and remembered, so a flood of copies moves no text between executors.
+    Only digests are compared and remembered, and the copies of one content never meet in a task.
     """
 
     def pass_on_new(draft: Draft, batch: DataFrame) -> None:
-        new_contents = materialize(
+        new_contents = stage(
             batch.where("json_text IS NOT NULL")
             .groupBy(F.expr("sha2(json_text, 256) AS content_sha256"), F.expr("octet_length(json_text) AS byte_count"))
             .agg(F.min("file_id").alias("file_id"))
             .join(draft.read(ACCEPTED_CONTENTS), "content_sha256", "left_anti")
         )
+        originals = batch.join(new_contents, "file_id", "left_semi")
         # Should the batch fail after this, its repeat picks the same deliveries and writes the same files.
         _, accepted = concurrently(
             draft.spark,
-            lambda: write_deliveries(batch.join(new_contents, "file_id", "left_semi"), accepted_folder, "monthly_files"),
+            lambda: write_deliveries(originals, accepted_folder, "monthly_files"),
             lambda: draft.append(ACCEPTED_CONTENTS, new_contents),
         )
         draft.report("monthly_files", accepted=accepted)

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.amounts import fact_totals
-from starmill.operators.staging import cached, concurrently, materialize
+from starmill.operators.staging import cached, concurrently
 from starmill.star.dimensions import Dimensions
-from starmill.star.documents import both_kinds, match_headers, match_lines
+from starmill.star.documents import both_kinds, extent_by_kind, match_headers, match_lines, within_extent
 from starmill.streaming.sink import publish_batches
 from starmill.warehouse.store import Draft, Table, Warehouse
 from starmill.warehouse.tables import REJECTED_LINES
 
-DAILY_SALES = Table("LIVE_DailySales", {"date": "date", "zone": "string", "facts": "bigint", "usd": "double", "crc": "double"})
+DAILY_SALES = Table(
+    "LIVE_DailySales", {"date": "date", "zone": "string", "facts": "bigint", "usd": "double", "crc": "double"}
+)
 REJECTED_LIVE_LINES = Table("REJECT_LiveLines", REJECTED_LINES.columns)
 
 ARRIVED_HEADERS = Table(
@@ -27,21 +29,22 @@ PAIRED_LINES = Table("STAGE_PairedLines", {**ARRIVED_HEADERS.columns, **WAITING_
 
 
 def keep_daily_sales(
-    invoice_lines: DataFrame, credit_lines: DataFrame, headers: DataFrame, dimensions: Dimensions, warehouse: Warehouse
+    invoice_lines: DataFrame, credit_lines: DataFrame, warehouse: Warehouse, headers: DataFrame, dimensions: Dimensions
 ) -> DataStreamWriter:
     """Keep net sales per day and zone current as lines arrive; no line is ever too late.
 
-    ``headers`` (of both kinds) and ``dimensions`` stand still and are matched once, at the start. Lines
-    that cannot become facts, those without a header too, are quarantined.
+    ``headers`` (of both kinds) and ``dimensions`` stand still, and a batch reads only the headers in its
+    range of numbers. Lines that cannot become facts, those without a header too, are quarantined.
     """
-    matched_headers = materialize(match_headers(headers, dimensions))
     needed = [*REJECTED_LIVE_LINES.columns, "date", "zone", "doc_total", "doct_total_fc"]
+    sums = [F.sum(name).alias(name) for name in ("facts", "usd", "crc")]
 
     def add_lines(draft: Draft, lines: DataFrame) -> None:
-        with cached(match_lines(lines, matched_headers, dimensions).selectExpr(*needed)) as matched:
-            added = matched.where("reason IS NULL").groupBy("date", "zone").agg(*fact_totals())
-            totals = added.unionByName(draft.read(DAILY_SALES)).groupBy("date", "zone")
-            days = draft.replace(DAILY_SALES, totals.agg(*[F.sum(name).alias(name) for name in ("facts", "usd", "crc")]))
+        matched_headers = match_headers(within_extent(headers, extent_by_kind(lines)), dimensions)
+        with cached(match_lines(lines, matched_headers, dimensions).select(*needed)) as matched:
+            added = matched.where("reason IS NULL").groupBy("date", "zone").agg(*fact_totals(facts="1"))
+            totals = added.unionByName(draft.read(DAILY_SALES)).groupBy("date", "zone").agg(*sums)
+            days = draft.replace(DAILY_SALES, totals)
             rejected = draft.append(REJECTED_LIVE_LINES, matched.where("reason IS NOT NULL").hint("rebalance"))
         draft.report("document_lines", summary_rows=days, rejected=rejected)
 
@@ -67,9 +70,10 @@ def _pair(draft: Draft, batch: DataFrame) -> None:
     lowest, highest = new_lines.selectExpr("min(doc_entry)", "max(doc_entry)").first()
     headers = new_headers.unionByName(draft.read(ARRIVED_HEADERS).where(F.col("doc_entry").between(lowest, highest)))
     lines = new_lines.unionByName(draft.read(WAITING_LINES))
+    valued = lines.selectExpr("*", "quantity * price AS usd")
     paired, waiting, _ = concurrently(
         draft.spark,
-        lambda: draft.append(PAIRED_LINES, lines.join(headers, "doc_entry").selectExpr("*", "quantity * price AS usd")),
+        lambda: draft.append(PAIRED_LINES, valued.join(headers, "doc_entry")),
         lambda: draft.replace(WAITING_LINES, lines.join(headers, "doc_entry", "left_anti")),
         lambda: draft.append(ARRIVED_HEADERS, new_headers),
     )

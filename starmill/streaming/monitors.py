@@ -13,7 +13,8 @@ from starmill.streaming.sink import publish_batches
 from starmill.warehouse.store import Draft, Table, Warehouse
 
 ENTRY_WINDOWS = Table(
-    "LIVE_EntryWindows", {"window_start": "timestamp_ntz", "invoice_count": "bigint", "backdated": "bigint", "usd": "double"}
+    "LIVE_EntryWindows",
+    {"window_start": "timestamp_ntz", "invoice_count": "bigint", "backdated": "bigint", "usd": "double"},
 )
 BUYING_SPELLS = Table(
     "LIVE_BuyingSpells",
@@ -31,12 +32,20 @@ BUYING_SPELLS = Table(
 )
 CANCELLATIONS = Table(
     "LIVE_Cancellations",
-    {"invoice_entry": "bigint", "credit_entry": "bigint", "card_code": "string", "usd": "double", "seconds_between": "bigint"},
+    {
+        "invoice_entry": "bigint",
+        "credit_entry": "bigint",
+        "card_code": "string",
+        "usd": "double",
+        "seconds_between": "bigint",
+    },
 )
 
 HOURS_IN_WEEK = 168
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
+# A watermark starts at 1970 and would drop earlier entries, so event times are moved forward by this much.
+_TWO_MILLENNIA = 2_000 * 365 * 24 * _MICROS_PER_HOUR
 
 
 def watch_entry_volume(
@@ -119,46 +128,47 @@ def alert_on_cancellations(
     and amount are spread by period and over ``salts`` keys, with a copy of each credit note for each.
     """
     reach = within_hours * _MICROS_PER_HOUR
-
-    def timed(headers: DataFrame, side: str) -> DataFrame:
-        positive = headers.where("card_code IS NOT NULL AND doc_total_fc > 0")
-        return (
-            positive.withColumn("micros", wall_clock_micros("entered_at"))
-            .selectExpr(
-                f"doc_entry AS {side}_entry",
-                f"card_code AS {side}_customer",
-                f"doc_total_fc AS {side}_usd",
-                f"timestamp_micros(micros) AS {side}_at",
-                f"(micros - pmod(micros, {reach})) DIV {reach} AS {side}_period",
-            )
-            .withWatermark(f"{side}_at", disorder)
-        )
-
-    sold = timed(invoices, "invoice").selectExpr("*", f"pmod(hash(invoice_entry), {salts}) AS invoice_salt")
-    reversed_ = (
-        timed(credit_notes, "credit")
-        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-        .selectExpr("* EXCEPT (credit_period)", "explode(array(credit_period - 1, credit_period)) AS period")
+    sold = _timed_totals(invoices, "invoice", reach, disorder).withColumn(
+        "invoice_salt", F.pmod(F.hash("invoice_entry"), F.lit(salts))
+    )
+    credited = (
+        _timed_totals(credit_notes, "credit", reach, disorder)
+        .withColumn("credit_salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("credit_period", F.expr("explode(array(credit_period - 1, credit_period))"))
     )
+    # The join allows one hour more, as adding an interval follows the session zone's summer time.
     match = f"""
-        invoice_customer = credit_customer AND invoice_usd = credit_usd AND invoice_period = period AND invoice_salt = salt
+        invoice_customer = credit_customer AND invoice_usd = credit_usd
+        AND invoice_period = credit_period AND invoice_salt = credit_salt
         AND credit_at >= invoice_at AND credit_at <= invoice_at + INTERVAL {int(within_hours) + 1} HOURS
     """
-    alerts = (
-        sold.join(reversed_, F.expr(match))
-        .selectExpr("*", "unix_micros(credit_at) - unix_micros(invoice_at) AS micros_between")
-        .selectExpr(
-            "invoice_entry",
-            "credit_entry",
-            "invoice_customer AS card_code",
-            "invoice_usd AS usd",
-            "micros_between",
-            f"micros_between DIV {_MICROS_PER_SECOND} AS seconds_between",
-        )
+    pairs = sold.join(credited, F.expr(match)).selectExpr(
+        "invoice_entry",
+        "credit_entry",
+        "invoice_customer AS card_code",
+        "invoice_usd AS usd",
+        "unix_micros(credit_at) - unix_micros(invoice_at) AS micros_between",
     )
 
     def append_alerts(draft: Draft, batch: DataFrame) -> None:
-        # The join allows one hour more, as adding an interval follows the session zone's summer time.
-        draft.report(CANCELLATIONS.name, added=draft.append(CANCELLATIONS, batch.where(F.col("micros_between") <= reach)))
+        in_time = batch.where(F.col("micros_between") <= reach)
+        alerts = in_time.withColumn("seconds_between", F.expr(f"micros_between DIV {_MICROS_PER_SECOND}"))
+        draft.report(CANCELLATIONS.name, added=draft.append(CANCELLATIONS, alerts))
+
+    return publish_batches(pairs, warehouse, "cancellations", append_alerts)
+
 
-    return publish_batches(alerts, warehouse, "cancellations", append_alerts)
+def _timed_totals(headers: DataFrame, side: str, period_micros: int, disorder: str) -> DataFrame:
+    """The documents that can be part of a pair, with an event time and its period, under names of their ``side``."""
+    return (
+        headers.where("card_code IS NOT NULL AND doc_total_fc > 0")
+        .withColumn("micros", wall_clock_micros("entered_at") + _TWO_MILLENNIA)
+        .selectExpr(
+            f"doc_entry AS {side}_entry",
+            f"card_code AS {side}_customer",
+            f"doc_total_fc AS {side}_usd",
+            f"timestamp_micros(micros) AS {side}_at",
+            f"micros DIV {period_micros} AS {side}_period",
+        )
+        .withWatermark(f"{side}_at", disorder)
+    )

@@ -20,13 +20,15 @@ from tests import samples
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # On inputs this small, compiling code takes longer than running it.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = f"{quick_start} -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.wholeStage": "false",
-            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.ui.showConsoleProgress": "false",
         },
@@ -68,6 +70,16 @@ def small_dir(data_dir: Path) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_dir: Path) -> str:
+    return str(data_dir / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return samples.write_sources(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_sources(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())

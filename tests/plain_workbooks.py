@@ -43,7 +43,8 @@ def _read(content: bytes | None) -> tuple[str, list[tuple]]:
     sheet = {}
     for column, row, attributes, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{target}"]):
         text = _untagged(re.sub("<f>.*</f>", "", body))
-        value = strings[int(text)] if 't="s"' in attributes else text if " t=" in attributes or not text else float(text)
+        is_number = text and " t=" not in attributes
+        value = strings[int(text)] if 't="s"' in attributes else float(text) if is_number else text
         sheet.setdefault(int(row), {})[column] = value
     titles = [(str(title).strip().lower(), column) for column, title in sheet.pop(1, {}).items()]
     if any([title for title, _ in titles].count(name) != 1 for name in ("fecha", "tipocambio_usd_crc")):

@@ -44,7 +44,8 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
 def write_table(path: Path, table: str, rows: Sequence[Sequence]) -> None:
     """Write rows of a source table as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(pa.schema({name: _ARROW_TYPES[kind] for name, kind in SOURCE_COLUMNS[table].items()}), rows), path)
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SOURCE_COLUMNS[table].items()})
+    pq.write_table(_arrow(schema, rows), path)
 
 
 def write_sources(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
@@ -63,7 +64,8 @@ def header(entry: int, day: str | None, customer="C1", salesperson=10, usd=999.0
 
 def summary(year: int, month: int, *sales: tuple) -> str:
     """A monthly file of one period; a sale is item, quantity and price."""
-    return json.dumps([{"anio": year, "mes": month, "ventas": [dict(zip(("item", "cantidad", "precio"), s)) for s in sales]}])
+    listed = [dict(zip(("item", "cantidad", "precio"), sale)) for sale in sales]
+    return json.dumps([{"anio": year, "mes": month, "ventas": listed}])
 
 
 class RawCell(str):
@@ -107,7 +109,9 @@ def workbook(
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        listed = [f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)]
+        listed = [
+            f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        ]
         return f"<Relationships>{''.join(listed)}</Relationships>"
 
     parts = {
@@ -218,7 +222,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     # U+FF5E sorts before U+1F600 by code point, but after it in UTF-16.
     items = [f"A-{n}" for n in range(30)] + ["a-1", "A 1", "", "Ñ", "～", "\U0001f600"]
     customers = [f"C-{n}" for n in range(25)] + ["c-1", "NA", "DUMMY_JSON"]
-    names = ["Ferretería Álamo", "FERRETERIA ALAMO.", "Ferreteria Alamos", "Fereteria Alamos", "Fereteria Alamoz", "Sol", None, " "]
+    names = ["Ferretería Álamo", "FERRETERIA ALAMO.", "Ferreteria Alamos", "Fereteria Alamos", "Fereteria Alamoz"]
+    names += ["Sol", None, " "]
     days = [date(2023, 1, 1) + timedelta(lot.randrange(1096)) for _ in range(45)]
     days += [date(2024, 2, 1), date(2024, 2, 29), date(2024, 3, 1), date(2025, 12, 31)]
     entries = [*range(1, 200), -4097, -3, 4095, 4096, 4098, 5_000_000_000]
@@ -260,7 +265,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return {"anio": year, "mes": month, "ventas": mostly(sales, None), "extra": {"ventas": 1}}
 
     texts = [json.dumps([period() for _ in range(lot.randrange(6))], indent=pick([None, 1])) for _ in range(25)]
-    texts += [None, "", "null", "[1]", "[null]", "{}", "[] x", '[{"ventas": {}}]', '[{"ventas": [null]}]', texts[0], texts[1][:-1]]
+    texts += [None, "", "null", "[1]", "[null]", "{}", "[] x", '[{"ventas": {}}]', '[{"ventas": [null]}]']
+    texts += [texts[0], texts[1][:-1]]
     lot.shuffle(texts)
     invoices, invoice_lines = headers(180), lines(900)
     copied = [("A-1", 1.0, None, 1.0), ("A-2", math.nan, 2.0, 1.0), ("A-2", 0.0, 2.0, 1.0)]
@@ -276,45 +282,43 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         invoices.append(header(entry, "2024-02-29", "C-0", 1))
         invoice_lines += [(entry, *line) for line in content]
     managers = [None, "S1", "S2", "S3", "S1", "S4", "S0", "S5", "S6", "S7", "", "nobody", "twin"]
+    stocks = [None, Decimal("-0.9"), Decimal("7.9"), Decimal(2**31 - 1)]
+    costs = [None, Decimal(0), Decimal("10.005"), Decimal("-2.675"), Decimal("3.333333")]
+
+    def partner(code: str) -> tuple:
+        name, kind = pick(names), "C" if code in ("C-0", "DUMMY_JSON") else mostly("C", "c", "S", None)
+        return code, name, kind, pick(["CR", "cr", "", "NA", None]), pick([*"012349", None])
+
+    def sheet_row(row_no: int, day: date) -> tuple:
+        written = mostly(pick([f"{day}", f" {day} 8:05:00", f"{day.month}/{day.day}/{day.year}"]), None, "2024-02-30")
+        return row_no, written, mostly(pick(["510,25", "512.5 ", "5.1e2"]), None, "nan", "0", "-3", "1.512,40")
+
+    def rate_book(number: int) -> tuple:
+        quotes = [(str(pick(days) + timedelta(pick([0, 1]))), pick([510.25, "511"])) for _ in range(30)]
+        return number, "rates.xlsx", ARRIVAL, workbook(quotes)
+
     return {
         "code_lists": [
             (listed, str(code), name)
             for listed in ("ZONAS", "MARCAS")
             for code, name in enumerate([f"{listed} uno", f"{listed} uno", f"{listed} UNO", "", None])
         ],
-        "partners": [
-            (code, pick(names), "C" if code in ("C-0", "DUMMY_JSON") else mostly("C", "c", "S", None),
-             pick(["CR", "cr", "", "NA", None]), pick([*"012349", None]))
-            for code in customers
-        ],
+        "partners": [partner(code) for code in customers],
         "articles": [
-            (code, pick(names), pick([*"012349", None]), pick([None, Decimal("-0.9"), Decimal("7.9"), Decimal(2**31 - 1)]),
-             pick([None, "C-1", "P-9"]))
-            for code in items
-        ],
-        "article_prices": [
-            (skewed([*items, "R-1"]), pick([None, Decimal(0), Decimal("10.005"), Decimal("-2.675"), Decimal("3.333333")]))
-            for _ in range(70)
+            (code, pick(names), pick([*"012349", None]), pick(stocks), pick([None, "C-1", "P-9"])) for code in items
         ],
+        "article_prices": [(skewed([*items, "R-1"]), pick(costs)) for _ in range(70)],
         "salespeople": [
             (code, "twin" if code > 8 else f"S{code}", pick("NyY") if code in (2, 5) else "Y", manager)
             for code, manager in enumerate(managers, start=-1)
         ],
-        "rate_sheet": [
-            (row_no - 3, mostly(pick([f"{day}", f" {day} 8:05:00", f"{day.month}/{day.day}/{day.year}"]), None, "2024-02-30"),
-             mostly(pick(["510,25", "512.5 ", "5.1e2"]), None, "nan", "0", "-3", "1.512,40"))
-            for row_no, day in enumerate(days + lot.sample(days, 20))
-        ],
+        "rate_sheet": [sheet_row(row_no, day) for row_no, day in enumerate(days + lot.sample(days, 20), start=-3)],
         "invoices": invoices,
         "invoice_lines": invoice_lines,
         "credit_notes": headers(120),
         "credit_lines": lines(300),
-        "monthly_files": [(number * 7 - 20, f"outlet {number % 9}/ñ.json", ARRIVAL, text) for number, text in enumerate(texts)],
-        "rate_books": [
-            (number, "rates.xlsx", ARRIVAL, workbook([(str(pick(days) + timedelta(pick([0, 1]))), pick([510.25, "511"])) for _ in range(30)]))
-            for number in range(4)
-        ]
-        + [(9, "rates.xlsx", ARRIVAL, None)],
+        "monthly_files": [(n * 7 - 20, f"outlet {n % 9}/ñ.json", ARRIVAL, text) for n, text in enumerate(texts)],
+        "rate_books": [*map(rate_book, range(4)), (9, "rates.xlsx", ARRIVAL, None)],
     }
 
 

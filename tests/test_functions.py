@@ -23,7 +23,8 @@ def evaluate(spark, expression, values, data_type="string") -> dict:
 
 def test_numbers(spark):
     valid = {"520,50": 520.5, " 510 ": 510, "1,234": 1.234, "-0.5": -0.5, "+.5": 0.5, "5.": 5, "007": 7, "5,1E2": 510}
-    invalid = [None, "", "-", ".", "1.234,56", "nan", "inf", "Infinity", "5d", "0x10", "1e999", "5\n", "\t5", "5 1", "５"]
+    invalid = [None, "", "-", ".", "1.234,56", "nan", "inf", "Infinity", "5d", "0x10", "1e999"]
+    invalid += ["5\n", "\t5", "5 1", "５"]
     assert evaluate(spark, parsing.parse_comma_number("value"), [*valid, *invalid]) == valid | dict.fromkeys(invalid)
     assert evaluate(spark, parsing.parse_number("value"), ["12,5"]) == {"12,5": None}
 
@@ -34,9 +35,11 @@ def test_whole_numbers(spark):
 
 
 def test_dates(spark):
-    valid = ["2024-03-04", "2024-3-4", " 2024-03-04 ", "2024-03-04 8:5:0", "2024-03-04 23:59:59", "3/4/2024", "03/04/2024"]
+    valid = ["2024-03-04", "2024-3-4", " 2024-03-04 ", "2024-03-04 8:5:0", "2024-03-04 23:59:59"]
+    valid += ["3/4/2024", "03/04/2024"]
     invalid = [None, "", "2024-03", "2023-02-29", "13/1/2024", "3/4/24", "0000-01-01", "12024-01-01", "2024-03-04\n"]
-    invalid += ["2024-03-04 24:00:00", "2024-03-04 8:60:00", "2024-03-04 8:05", "2024-03-04T08:05:00", "3/4/2024 8:05:00"]
+    invalid += ["2024-03-04 24:00:00", "2024-03-04 8:60:00", "2024-03-04 8:05"]
+    invalid += ["2024-03-04T08:05:00", "3/4/2024 8:05:00"]
     expected = dict.fromkeys(valid, date(2024, 3, 4)) | dict.fromkeys(invalid)
     assert evaluate(spark, parsing.parse_date("value"), expected) == expected
 

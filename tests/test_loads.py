@@ -15,7 +15,7 @@ from starmill.operators.integrity import SchemaError
 from starmill.plans import full_load, queries
 from starmill.plans.full_load import LoadStopped, build_warehouse, load_dimensions
 from starmill.plans.gates import LoadError, require_no_orphans
-from starmill.plans.operational_load import catch_up, refresh_operational
+from starmill.plans.operational_load import catch_up, load_new_documents, refresh_operational
 from starmill.plans.summary_load import load_monthly_files
 from starmill.plans.time_load import load_rate_sheet, load_rate_workbooks
 from starmill.sources.deliveries import read_deliveries, write_deliveries
@@ -69,11 +69,20 @@ def test_rejects_and_counts(shop_warehouse):
     assert_rows(read(tables.REJECTED_RATES), [(5, "sin fecha", "515", "bad_date"), (6, "2024-03-01", None, "bad_rate")])
     assert_rows(
         read(tables.REJECTED_LINES).select("doc_entry", "item_code", "usd", "reason"),
-        [(1, "PX", 5, "no_product"), (3, "P1", 10, "no_salesperson"), (4, "P1", 10, "no_date"), (5, "P1", 10, "no_customer")],
+        [
+            (1, "PX", 5, "no_product"),
+            (3, "P1", 10, "no_salesperson"),
+            (4, "P1", 10, "no_date"),
+            (5, "P1", 10, "no_customer"),
+        ],
     )
     assert_rows(
         read(tables.REJECTED_SALES).select("period", "item_code", "precio", "reason"),
-        [("2024-02", "N2", None, "missing_value"), ("2024-02", None, "1", "missing_value"), ("2024-03", "N3", "7", "no_month")],
+        [
+            ("2024-02", "N2", None, "missing_value"),
+            ("2024-02", None, "1", "missing_value"),
+            ("2024-03", "N3", "7", "no_month"),
+        ],
     )
     assert_rows(
         read(tables.LOAD_LOG).drop("release"),
@@ -175,6 +184,17 @@ def test_catching_up_adds_backdated_documents_and_rewrites_nothing(shop, shop_wa
     assert files_before < set(release.read(FACT_SALES).inputFiles())
 
 
+def test_a_later_document_with_the_last_loaded_entry_time_is_not_missed(shop, shop_warehouse):
+    sources = shop(
+        invoices=[*SHOP["invoices"], header(7, "2024-01-15")],
+        invoice_lines=[*SHOP["invoice_lines"], (7, "P2", 1, 2, 2)],
+    )
+    for _ in range(2):
+        with shop_warehouse.update() as draft:
+            load_new_documents(draft, sources)
+    assert_rows(facts_of(draft), [*DOCUMENT_FACTS, *SUMMARY_FACTS, (2, 1, 2, 1, 1, 2, 1020, 2)])
+
+
 def test_a_batch_is_replaced_only_by_a_later_well_formed_delivery(shop, shop_warehouse):
     def deliver(*files: tuple) -> list[str]:
         rows = [(number, name, ARRIVAL, text) for number, name, text in files]

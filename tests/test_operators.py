@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from starmill.operators.baskets import shared_baskets
 from starmill.operators.components import connected_components
+from starmill.operators.deviations import with_deviations
 from starmill.operators.hierarchy import roll_up
 from starmill.operators.integrity import SchemaError, count_orphans, normalize_headers, require_columns
 from starmill.operators.medians import exact_medians
 from starmill.operators.members import merge_members, new_members, replace_members
 from starmill.operators.near_matches import one_edit_links
-from starmill.operators.ordering import first_per_key, last_per_key, number_rows, running_max, running_sum, with_running
+from starmill.operators.ordering import first_per_key, last_per_key, number_rows
+from starmill.operators.running import LARGEST_PLAIN_GROUP, running_max, running_sum, with_running
 from starmill.operators.staging import concurrently, shared_folder
 from starmill.operators.timelines import allocate_oldest_first, latest_on_or_before
 from tests.comparison import assert_rows, rows_of
@@ -30,6 +32,8 @@ from tests.samples import frame
 pytestmark = pytest.mark.usefixtures("scattered")
 
 START = date(2024, 1, 1)
+# Limits under which no group, only the hot one, and every group counts as large.
+GROUP_LIMITS = [LARGEST_PLAIN_GROUP, 60, 0]
 
 
 def hot_key(lot: random.Random) -> str:
@@ -90,13 +94,36 @@ def test_members_keep_their_ids_and_new_ones_continue_after_the_highest(spark):
     assert_rows(merge_members(stored, offered, ["code"], "id"), [*added, ("b", None, 4), ("d", "gone", 9)])
 
 
-def test_exact_medians(spark):
+@pytest.mark.parametrize("largest_plain", GROUP_LIMITS)
+def test_exact_medians(spark, largest_plain):
     lot = random.Random(2)
     rows = [(hot_key(lot), float(lot.randrange(150))) for _ in range(500)]
     rows += [("one", 3.0), ("even", 1.0), ("even", 2.0), *[("tied", 5.0)] * 3, ("tied", 9.0)]
     values = {key: [value for other, value in rows if other == key] for key, _ in rows}
     expected = [(key, statistics.median(group), len(group)) for key, group in values.items()]
-    assert_rows(exact_medians(frame(spark, "key string, value double", rows), ["key"], "value"), expected)
+    table = frame(spark, "key string, value double", rows)
+    assert_rows(exact_medians(table, ["key"], "value", largest_plain), expected)
+
+
+def test_a_deviation_is_measured_against_the_other_rows_of_the_group(spark):
+    lot = random.Random(8)
+    rows = [(hot_key(lot), lot.gauss(10, 2)) for _ in range(200)] + [("hot", 500.0), ("alone", 3.0)]
+    groups = {key: [value for other, value in rows if other == key] for key, _ in rows}
+
+    def scatter(values: list[float]) -> float:
+        return statistics.pvariance(values) * len(values)
+
+    def deviation(key: str, value: float) -> float:
+        peers, everyone = [other for other in groups[key] if other != value], [other for _, other in rows]
+        if not peers:
+            return abs(value - statistics.mean(everyone)) / statistics.pstdev(everyone)
+        within = sum(map(scatter, groups.values())) / (len(rows) - len(groups))
+        variance = (scatter(peers) + 5 * within) / (len(peers) - 1 + 5) * (1 + 1 / len(peers))
+        return abs(value - statistics.mean(peers)) / variance**0.5
+
+    blanks = [("hot", None), ("hot", float("inf")), (None, None)]
+    measured = with_deviations(frame(spark, "key string, value double", rows + blanks), "key", {"z": "value"})
+    assert_rows(measured, [(*row, deviation(*row)) for row in rows] + [(*blank, None) for blank in blanks])
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_links(spark):
@@ -159,10 +186,8 @@ def test_latest_event_on_or_before(spark):
     lot = random.Random(6)
     events = [(hot_key(lot), START + timedelta(lot.randrange(5, 40)), entry) for entry in range(120)]
     probes = [(hot_key(lot), START + timedelta(lot.randrange(45))) for _ in range(80)]
-    expected = [
-        (key, day, *max(((on, entry) for other, on, entry in events if other == key and on <= day), default=(None, None)))
-        for key, day in probes
-    ]
+    earlier = [[(on, entry) for other, on, entry in events if other == key and on <= day] for key, day in probes]
+    expected = [(*probe, *max(found, default=(None, None))) for probe, found in zip(probes, earlier)]
     blanks = [(None, START), ("hot", None)]
     matched = latest_on_or_before(
         frame(spark, "key string, day date", probes + blanks),
@@ -175,7 +200,8 @@ def test_latest_event_on_or_before(spark):
     assert_rows(matched.select("key", "day", "found.*"), expected + [(*blank, None, None) for blank in blanks])
 
 
-def test_allocation_equals_serving_one_demand_at_a_time(spark):
+@pytest.mark.parametrize("largest_plain", GROUP_LIMITS)
+def test_allocation_equals_serving_one_demand_at_a_time(spark, largest_plain):
     lot = random.Random(7)
     supply, demand = (
         [(hot_key(lot), START + timedelta(lot.randrange(25)), entry, lot.randint(1, 6) / 2) for entry in range(150)]
@@ -192,7 +218,8 @@ def test_allocation_equals_serving_one_demand_at_a_time(spark):
             expected.append((key, entry, None, wanted))
 
     sides = [frame(spark, "key string, date date, entry int, units double", rows) for rows in (supply, demand)]
-    assert_rows(allocate_oldest_first(*sides, ["key"]).withColumn("units", F.col("units").cast("double")), expected)
+    allocations = allocate_oldest_first(*sides, ["key"], largest_plain)
+    assert_rows(allocations.withColumn("units", F.col("units").cast("double")), expected)
 
 
 def test_orphan_counts_ignore_repeated_members(spark):

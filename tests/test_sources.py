@@ -24,6 +24,7 @@ from tests.samples import ARRIVAL, RATE_TITLES, RawCell, frame, summary, workboo
 
 ROW = ("2024-03-04", 510.5)
 CELLS = [Cell("2024-03-04"), Cell("510.5", numeric=True)]
+FORMATTED_DATE = RawCell('t="inlineStr"><is><r><t>2024-</t></r><r><rPr/><t>03-04</t></r><rPh><t>x</t></rPh></is>')
 
 
 @pytest.mark.parametrize(
@@ -35,7 +36,7 @@ CELLS = [Cell("2024-03-04"), Cell("510.5", numeric=True)]
         workbook([(510.5, "note", "2024-03-04")], titles=(" TIPOCAMBIO_usd_crc ", "Nota", "fecha")),
         workbook([("2024-03-04", *[None] * 30, 510.5)], titles=("Fecha", *[None] * 30, "TipoCambio_USD_CRC")),
         workbook([(RawCell('t="d"><v>2024-03-04T08:00:00</v>'), RawCell("><f>1021/2</f><v>510.5</v>"))]),
-        workbook([(RawCell('t="inlineStr"><is><r><t>2024-</t></r><r><rPr/><t>03-04</t></r><rPh><t>x</t></rPh></is>'), 510.5)]),
+        workbook([(FORMATTED_DATE, 510.5)]),
         workbook([ROW, None, ("", RawCell('s="1">')), (None, None, "only a note")]),
     ],
     ids=["shared", "inline", "unaddressed", "reordered", "far apart", "formula", "formatted", "blank rows"],
@@ -112,7 +113,7 @@ def unpacked(spark, texts):
 def test_only_strict_arrays_of_periods_are_well_formed(spark):
     bad = [None, "", " ", "null", "{}", '{"anio": 2024}', "[", "[1]", "[null]", "[[]]", "[] x", "[][]", "[]}", "[{},]"]
     bad += ["[{'anio': 1}]", '[{"anio": NaN}]', '[{"anio": 01}]', '[{"ventas": ""}]', '[{"ventas": {}}]']
-    bad += ['[{"ventas": [1]}]', '[{"ventas": [{}]}, {"ventas": [null]}]']
+    bad += ["[], []", '[], "anio": 2024', '[{"ventas": [1]}]', '[{"ventas": [{}]}, {"ventas": [null]}]']
     empty = {"[]": 0, " [ ]\n": 0, '[{}, {"ventas": null}, {"ventas": []}, {"Ventas": [{}]}]': 4}
     files = unpacked(spark, [*bad, *empty])
     assert_rows(malformed_files(files).select("file_id", "json_text"), enumerate(bad))
@@ -123,8 +124,9 @@ def test_only_strict_arrays_of_periods_are_well_formed(spark):
 def test_a_sale_gets_the_first_status_that_applies(spark):
     sales = [("A", " 2.5 ", "1e1"), ("", 1, 0), (77, 1, 1), (None, "x", 1), ("A", 1), ("A", "12,5", 1), ("A", 1, "NaN")]
     files = unpacked(spark, [summary("2024", 2.0, *sales), summary(24, 2, (None,)), summary(2024, 13, ("A", 1, 1))])
+    columns = ["file_id", "sale_pos", "year", "number_month", "item_code", "quantity", "price", "status"]
     assert_rows(
-        all_sales(files).select("file_id", "sale_pos", "year", "number_month", "item_code", "quantity", "price", "status"),
+        all_sales(files).select(*columns),
         [
             (0, 0, 2024, 2, "A", 2.5, 10, "valid"),
             (0, 1, 2024, 2, "", 1, 0, "valid"),
@@ -140,7 +142,8 @@ def test_a_sale_gets_the_first_status_that_applies(spark):
 
 
 def test_deliveries_survive_a_trip_through_a_folder(spark, shop, tmp_path):
-    rows = [(1, "a b+c%20.json", "[]"), (-2, "../ñ:*.json", '["é"]'), (3, "_4__x.json.gz", "x"), (4, "empty.json", None)]
+    rows = [(1, "a b+c%20.json", "[]"), (-2, "../ñ:*.json", '["é"]'), (3, "_4__x.json.gz", "x")]
+    rows.append((4, "empty.json", None))
     files = shop(monthly_files=[(number, name, ARRIVAL, text) for number, name, text in rows])["monthly_files"]
     folder = str(tmp_path / "in box")
     for _ in range(2):
@@ -150,7 +153,8 @@ def test_deliveries_survive_a_trip_through_a_folder(spark, shop, tmp_path):
 
 
 def test_unnumbered_files_are_ordered_by_modification_time(spark, tmp_path):
-    for name, content, modified in [("a+b.json", b"[]", 2e9), ("z.json", b"[]", 1e9), ("m.json", b'[{"\xf1": 1}]', 1e9)]:
+    files = [("a+b.json", b"[]", 2e9), ("z.json", b"[]", 1e9), ("m.json", b'[{"\xf1": 1}]', 1e9)]
+    for name, content, modified in files:
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (modified, modified))
     verdicts = sorted(rows_of(file_verdicts(unpack_files(read_deliveries(spark, str(tmp_path), "monthly_files")))))

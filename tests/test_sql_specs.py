@@ -6,17 +6,42 @@ import pytest
 
 from starmill.catalog import QUERIES
 from starmill.sql_specs import spec, spec_names
+from tests.ahead import run_ahead
 from tests.comparison import assert_matches_sql
 
 STATED = [name for name in QUERIES if name in spec_names()]
 
 
+@pytest.fixture(scope="module")
+def generated(request, spark, small_dir):
+    return run_ahead(request, lambda name: QUERIES[name](spark, small_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward(request, spark, awkward_dir):
+    scattering = spark.newSession()
+    scattering.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return run_ahead(request, lambda name: QUERIES[name](scattering, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def empty(request, spark, empty_dir):
+    return run_ahead(request, lambda name: QUERIES[name](spark, empty_dir))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), spec(name), small_dir)
+def test_on_generated_tables(generated, small_dir, name):
+    assert_matches_sql(generated[name].result(), spec(name), small_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.usefixtures("scattered")
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), spec(name), awkward_dir)
+def test_on_awkward_tables(awkward, awkward_dir, name):
+    assert_matches_sql(awkward[name].result(), spec(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(empty, empty_dir, name):
+    if name in STATED:
+        assert_matches_sql(empty[name].result(), spec(name), empty_dir)
+    else:
+        assert empty[name].result().isEmpty()

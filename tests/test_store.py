@@ -8,7 +8,9 @@ from starmill.warehouse.store import ConcurrentLoadError, Table, Warehouse
 from tests.comparison import assert_rows
 from tests.samples import frame
 
-NOTES = Table("Notes", {"text": "string", "author": "string", "year": "int"}, partition_by=("year",), optional=("author",))
+NOTES = Table(
+    "Notes", {"text": "string", "author": "string", "year": "int"}, partition_by=("year",), optional=("author",)
+)
 
 
 def notes(spark, *rows):
