@@ -1,8 +1,8 @@
-"""Faults in the structure of invoices and credit notes. Headers and lines carry their ``kind``."""
+"""Faults in the structure and timing of invoices and credit notes. Headers and lines carry their ``kind``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import rounded, total
@@ -75,3 +75,35 @@ def duplicate_invoices(invoices: DataFrame, invoice_lines: DataFrame) -> DataFra
         .where("doc_entry > original_entry")
         .select("doc_entry", "original_entry", "card_code", "doc_date", "line_count", "copies")
     )
+
+
+def late_entry(headers: DataFrame, closing_percent: int = 99) -> DataFrame:
+    """Per kind and posting month, what was keyed in after the month had ended, and so how long it keeps changing.
+
+    ``closing_percent`` of the documents were in ``days_to_close`` days after the month's end, and all of
+    them after ``days_to_last``.
+    """
+    month = ["kind", "year", "number_month"]
+    days = (
+        headers.where("doc_date IS NOT NULL")
+        .groupBy(
+            "kind",
+            F.year("doc_date").alias("year"),
+            F.month("doc_date").alias("number_month"),
+            F.greatest(F.datediff("entered_at", F.last_day("doc_date")), F.lit(0)).alias("days_late"),
+        )
+        .agg(F.count("*").alias("documents"), F.sum("doc_total_fc").alias("usd"))
+    )
+    whole_month = Window.partitionBy(*month)
+    so_far, in_all = F.sum("documents").over(whole_month.orderBy("days_late")), F.sum("documents").over(whole_month)
+    return (
+        days.withColumn("closed", so_far * 100 >= in_all * closing_percent)
+        .groupBy(*month)
+        .agg(
+            F.expr("sum(documents) AS documents"),
+            F.expr("sum(if(days_late > 0, documents, 0)) AS late_documents"),
+            total("if(days_late > 0, usd, NULL)").alias("late_usd"),
+            F.expr("min(days_late) FILTER (WHERE closed) AS days_to_close"),
+            F.expr("max(days_late) AS days_to_last"),
+        )
+    )

@@ -9,7 +9,9 @@ from starmill.functions.text import plain_code, plain_name
 from starmill.operators.components import connected_components
 from starmill.operators.joins import splittable_join
 from starmill.operators.near_matches import one_edit_links
-from starmill.operators.staging import materialize
+from starmill.operators.staging import materialize, stage
+from starmill.star.dimensions import Dimensions
+from starmill.star.documents import loadable_lines, match_rejects
 
 SHORTEST_COMPARED_NAME = 8
 
@@ -29,6 +31,29 @@ def code_repairs(uses: DataFrame, master: DataFrame, code: str) -> DataFrame:
     return unknown.join(suggestions, "plain", "left").drop("plain").fillna({"candidates": 0})
 
 
+def repairable_lines(rejects: DataFrame, partners: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rejected lines that would load if each mistyped code with a single candidate were corrected."""
+    rejects = stage(rejects.select("kind", "doc_entry", "doc_date", "card_code", "slp_code", "item_code", "usd"))
+    repaired = rejects
+    for code, master in (("card_code", partners), ("item_code", dimensions.products)):
+        repairs = code_repairs(rejects, master, code).where("candidates = 1")
+        repaired = (
+            repaired.join(repairs.selectExpr(f"raw_code AS {code}", "suggested_code"), code, "left")
+            .withColumns({f"raw_{code}": F.col(code), code: F.coalesce("suggested_code", code)})
+            .drop("suggested_code")
+        )
+    return loadable_lines(match_rejects(repaired, dimensions)).selectExpr(
+        "kind",
+        "doc_entry",
+        "raw_card_code",
+        "card_code AS meant_card_code",
+        "raw_item_code",
+        "item_code AS meant_item_code",
+        "usd",
+        "doc_total AS crc",
+    )
+
+
 def customer_clusters(customers: DataFrame) -> DataFrame:
     """Group customers whose names agree but for case, accents, punctuation and chains of single typos.
 

@@ -9,13 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.audits import documents, loads, masters, prices, profile, rates, sampling
+from starmill.audits import deliveries, documents, loads, masters, prices, profile, rates, sampling
 from starmill.operators.staging import concurrently
 from starmill.plans.gates import log_balance
 from starmill.sources.monthly_sales import all_sales, file_verdicts, malformed_files, unpack_files, valid_sales
 from starmill.sources.tables import OPERATIONAL_TABLES, Sources
 from starmill.star.dimensions import IS_CUSTOMER, Dimensions
-from starmill.star.documents import all_headers, all_lines, document_lines, match_documents, rejected_lines
+from starmill.star.documents import (
+    all_headers,
+    all_lines,
+    document_lines,
+    match_documents,
+    rejected_lines,
+    undated_lines,
+)
 from starmill.star.rates import (
     rejected_quotes,
     sheet_quotes,
@@ -47,6 +54,13 @@ def flag_rate_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
     return rates.rate_jumps(dimensions.time, document_subtotals(sources, dimensions))
 
 
+def find_rate_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the runs of days without a rate, with the lines and dollars that each keeps out of the warehouse."""
+    sources = Sources(spark, source_dir)
+    dimensions = Dimensions.from_sources(sources)
+    return rates.rate_gaps(dimensions.time, undated_lines(match_documents(sources, dimensions)))
+
+
 def quarantine_rate_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Set aside the rate sheet's rows that have no valid date or rate, with their raw cells."""
     quotes = sheet_quotes(Sources(spark, source_dir).as_stored("rate_sheet"))
@@ -66,6 +80,11 @@ def validate_monthly_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return file_verdicts(unpack_files(Sources(spark, source_dir)["monthly_files"])).drop("file_name")
 
 
+def find_copied_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the monthly files that repeat an earlier delivery, with the dollars that a load would count again."""
+    return deliveries.copied_deliveries(Sources(spark, source_dir)["monthly_files"])
+
+
 def quarantine_json_sales(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Set aside the monthly sales that cannot become facts. The stored table also keeps their raw values."""
     sources = Sources(spark, source_dir)
@@ -142,6 +161,11 @@ def find_duplicate_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.duplicate_invoices(sources["invoices"], sources["invoice_lines"])
 
 
+def measure_late_entry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how long after its end each month still received documents, and so when it can be closed."""
+    return documents.late_entry(all_headers(Sources(spark, source_dir)))
+
+
 def flag_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the invoice lines whose price is far from their item's median."""
     return prices.price_outliers(Sources(spark, source_dir)["invoice_lines"])
@@ -155,6 +179,14 @@ def suggest_code_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.selectExpr("'item' AS code_kind", "*").unionByName(partners.selectExpr("'partner' AS code_kind", "*"))
 
 
+def find_repairable_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the rejected document lines that would load with the suggested codes, and what they are worth."""
+    sources = Sources(spark, source_dir)
+    dimensions = Dimensions.from_sources(sources)
+    rejects = rejected_lines(match_documents(sources, dimensions))
+    return masters.repairable_lines(rejects, sources["partners"], dimensions)
+
+
 def cluster_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the customer records that name the same business."""
     return masters.customer_clusters(Sources(spark, source_dir)["partners"].where(IS_CUSTOMER))

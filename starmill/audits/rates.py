@@ -1,12 +1,12 @@
-"""Exchange rates that are valid numbers but disagree with each other or with their neighbours."""
+"""Exchange rates that are missing, or valid numbers that disagree with each other or with their neighbours."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.amounts import fact_totals
-from starmill.star.rates import daily_rates
+from starmill.functions.amounts import fact_totals, total
+from starmill.star.rates import daily_rates, rate_calendar
 
 
 def rate_conflicts(valid_quotes: DataFrame) -> DataFrame:
@@ -37,3 +37,19 @@ def rate_jumps(time: DataFrame, sales: DataFrame, tolerance: float = 0.1) -> Dat
     jumps = rates.where(F.expr("abs(tipo_cambio - usual_rate)") > F.abs("usual_rate") * tolerance)
     booked = jumps.join(sales.groupBy("date").agg(*fact_totals()), "date", "left").fillna({"facts": 0, "usd": 0.0})
     return booked.selectExpr("* EXCEPT (crc)", "usd * (tipo_cambio - usual_rate) AS crc_misstated")
+
+
+def rate_gaps(time: DataFrame, undated_lines: DataFrame) -> DataFrame:
+    """Each run of days between two rates that has none, with the lines and dollars that wait for one."""
+    waiting = undated_lines.groupBy(F.col("doc_date").alias("date")).agg(
+        F.count("*").alias("lines"), F.sum("usd").alias("usd")
+    )
+    days = rate_calendar(time).where("age_days > 0").join(waiting, "date", "left")
+    gaps = days.groupBy("rate_date").agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.max("age_days").alias("days"),
+        F.expr("coalesce(sum(lines), 0) AS lines"),
+        total("usd").alias("usd"),
+    )
+    return gaps.drop("rate_date")

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.catalog import QUERIES, STREAMS, WAREHOUSE_REPORTS
+from starmill.catalog import GROWING_TABLES, QUERIES, STREAMS, WAREHOUSE_REPORTS
 from starmill.plans.corrections import restate_facts, upsert_rates
 from starmill.plans.database_transfer import publish_star, snapshot_database
 from starmill.plans.exports import shifted_sources
@@ -32,7 +32,6 @@ from starmill.star.views import stored_sales
 from starmill.streaming.deliveries import drop_redelivered, load_summaries
 from starmill.streaming.documents import keep_daily_sales
 from starmill.warehouse.store import Warehouse
-from starmill.warehouse.tables import STAR
 
 _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name from the list command"},
@@ -171,10 +170,10 @@ def _publish(warehouse: str, url: str, properties: Path | None, connections: int
 
 @_command("compact", "warehouse")
 def _compact(warehouse: str) -> None:
-    """Rewrite the star's tables that consist of several loads, and list the folders no longer in use."""
+    """Merge the small files that loads and streams leave, and list the folders no longer in use."""
     target = _warehouse(warehouse)
     with target.update() as draft:
-        for table in STAR:
+        for table in GROWING_TABLES:
             draft.compact(table)
     print("\n".join(target.unused_folders()))
 
@@ -189,7 +188,8 @@ def _status(warehouse: str) -> None:
 @_command("report", "report", "warehouse", "--output")
 def _report(report: str, warehouse: str, output: str | None) -> None:
     """Run a report on the facts of a loaded warehouse."""
-    _deliver(WAREHOUSE_REPORTS[report](stored_sales(_warehouse(warehouse).current())), output)
+    compute, dimensions = WAREHOUSE_REPORTS[report]
+    _deliver(compute(stored_sales(_warehouse(warehouse).current(), dimensions)), output)
 
 
 @_command("query", "query", "sources", "--output")

@@ -38,11 +38,8 @@ def recommend_products(spark: SparkSession, source_dir: str, as_of: date = date(
     """Recommend ten new products to each customer from its purchases before ``as_of``."""
     sources = Sources(spark, source_dir)
     customers = sources["partners"].where(IS_CUSTOMER)
-    purchases = (
-        sources["invoice_lines"]
-        .where("quantity > 0")
-        .join(sources["articles"], "item_code", "left_semi")
-        .join(sources["invoices"].join(customers, "card_code", "left_semi"), "doc_entry")
+    purchases = recommendations.purchases_of(
+        customers, sources["articles"], sources["invoices"], sources["invoice_lines"]
     )
     history, later = purchases.where(F.col("doc_date") < as_of), purchases.where(F.col("doc_date") >= as_of)
 

@@ -23,6 +23,12 @@ RULE_CONFIDENCE = 0.1
 _PAIR = ["card_code", "item_code"]
 
 
+def purchases_of(customers: DataFrame, articles: DataFrame, invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """The invoice lines, with their headers, on which one of the customers took some of a known article."""
+    lines = invoice_lines.where("quantity > 0").join(articles, "item_code", "left_semi")
+    return splittable_join(lines, invoices.join(customers, "card_code", "left_semi"), ["doc_entry"])
+
+
 def owned_items(purchases: DataFrame) -> DataFrame:
     """Each customer's items with the number of ``times`` it bought them."""
     return materialize(purchases.groupBy(*_PAIR).agg(F.count("*").alias("times")))

@@ -83,7 +83,7 @@ def _line_totals(invoice_lines: DataFrame, articles: DataFrame) -> DataFrame:
     # With distinct codes, Spark drops this join from the pass that learns the items' habits.
     known = articles.select("item_code").distinct().withColumn("is_article", F.lit(True))
     return (
-        with_deviations(invoice_lines.join(known, "item_code", "left"), "item_code", _ITEM_SIGNALS)
+        with_deviations(splittable_join(invoice_lines, known, ["item_code"], "left"), "item_code", _ITEM_SIGNALS)
         .groupBy("doc_entry")
         .agg(
             F.expr("count(1) AS lines"),

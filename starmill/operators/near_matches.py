@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from starmill.operators.staging import spread
 
-_LONGEST_PLAIN_KEY = 64
+# A pattern spells out one piece of this many characters. The rest of a longer text is digested once per piece.
+_PIECE = 64
 
 
 def one_edit_links(texts: DataFrame, text: str, node: str) -> DataFrame:
     """Links that connect all nodes whose texts differ by one inserted, deleted or replaced character.
 
-    Texts must be distinct and free of ``?``. Each is written once for every place where a ``?`` can
-    replace a character or go between two. Texts with such a pattern in common are one edit apart, and
-    a pattern fits at most one text per character of the alphabet plus one, so its group is small.
+    Texts must be distinct, not empty and free of ``?``. Each is written once for every place where a ``?``
+    can replace a character or be inserted. Texts with such a pattern in common are one edit apart, and a
+    pattern fits at most one text per character of the alphabet plus one, so its group is small.
     """
-    # Even slots lie between characters, odd slots on them.
-    slots = spread(texts.selectExpr(f"{node} AS other", f"{text} AS text"), "other").selectExpr(
-        "*", "explode(sequence(0, 2 * length(text))) AS slot"
+    rest = f"concat(left(text, start), '?', substr(text, start + 1 + {_PIECE} - inserted))"
+    pieces = (
+        spread(texts.selectExpr(f"{node} AS other", f"{text} AS text"), "other")
+        .selectExpr("*", "explode(array(0, 1)) AS inserted")
+        .selectExpr("*", f"explode(sequence(0, length(text) + inserted - 1, {_PIECE})) AS start")
+        .selectExpr(
+            "other",
+            "inserted",
+            f"substr(text, start + 1, {_PIECE} - inserted) AS piece",
+            f"sha2(nullif({rest}, '?'), 256) AS rest",
+        )
     )
-    patterns = slots.selectExpr("other", "concat(left(text, slot >> 1), '?', substr(text, (slot + 3) >> 1)) AS pattern")
-    keyed = patterns.selectExpr(
-        "other", f"if(octet_length(pattern) > {_LONGEST_PLAIN_KEY}, sha2(pattern, 256), pattern) AS pattern"
+    patterns = pieces.selectExpr("*", "explode(sequence(0, length(piece) + inserted - 1)) AS place").selectExpr(
+        "other", "rest", "concat(left(piece, place), '?', substr(piece, place + 2 - inserted)) AS pattern"
     )
     # The hash only speeds up the sort, as many patterns start with the same words.
-    lowest = "min(other) OVER (PARTITION BY xxhash64(pattern), pattern) AS one"
-    return keyed.selectExpr(lowest, "other").where("one <> other").distinct()
+    alike = Window.partitionBy(F.xxhash64("pattern"), "pattern", "rest")
+    return patterns.select(F.min("other").over(alike).alias("one"), "other").where("one <> other").distinct()

@@ -145,13 +145,18 @@ def load_documents_incrementally(
     )
 
 
-def replace_json_batches(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load the earlier, then the later half of the deliveries; a file sent again replaces its batch."""
+def replace_json_batches(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Work through the deliveries in ``runs`` releases, oldest first; a file sent again replaces its batch."""
     warehouse = open_warehouse(spark, target_dir)
     sources = Sources(spark, source_dir).check([*MASTER_TABLES, "rate_sheet", "monthly_files"])
     files = sources["monthly_files"]
-    halfway = files.agg(F.percentile_approx("file_id", 0.5)).first()[0]
-    for arrived in (files.where(F.col("file_id") <= F.lit(halfway)), files):
+    for run in range(1, runs + 1):
+        arrived = files
+        if run < runs:
+            last_id = files.agg(F.percentile_approx("file_id", run / runs)).first()[0]
+            arrived = files.where(F.col("file_id") <= F.lit(last_id))
         with warehouse.update() as draft:
             if not draft.has(FACT_SALES):
                 load_dimensions(draft, sources)

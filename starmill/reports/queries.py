@@ -13,7 +13,14 @@ from starmill.reports import baskets, currency, customers, estimates, products,
 from starmill.sources.monthly_sales import unpack_files, valid_sales
 from starmill.sources.tables import Sources
 from starmill.star.dimensions import Dimensions, customer_members
-from starmill.star.documents import credited_lines, document_items, document_lines, invoiced_lines, match_documents
+from starmill.star.documents import (
+    credited_lines,
+    document_items,
+    document_lines,
+    invoiced_lines,
+    match_documents,
+    undated_lines,
+)
 from starmill.star.rates import rate_calendar, sheet_quotes, time_members
 from starmill.star.views import combined_sales, document_sales, document_subtotals, summary_sales
 from starmill.warehouse.store import store_table
@@ -148,9 +155,7 @@ def value_lines_at_last_known_rate(spark: SparkSession, source_dir: str) -> Data
     """The colón value of the lines that a load refuses only because their day has no rate."""
     sources = Sources(spark, source_dir)
     dimensions = Dimensions.from_sources(sources)
-    matched = match_documents(sources, dimensions)
-    undated = matched.where("has_customer AND has_product AND has_salesperson AND date IS NULL")
-    return currency.valued_at_last_known_rate(undated, dimensions.time)
+    return currency.valued_at_last_known_rate(undated_lines(match_documents(sources, dimensions)), dimensions.time)
 
 
 def compare_monthly_rate_choices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,10 +25,13 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
-    def stamp(self, name: str) -> tuple[int, int]:
-        """Modification time and total size of a file or folder; they change when it is replaced."""
-        path = self._child(name)
-        return self._system.getFileStatus(path).getModificationTime(), self._system.getContentSummary(path).getLength()
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def modified(self, name: str) -> int:
+        """When a file or folder was last changed, in milliseconds from 1970."""
+        return self._system.getFileStatus(self._child(name)).getModificationTime()
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

@@ -119,7 +119,7 @@ class Sources:
     def fingerprint(self, tables: Iterable[str]) -> str:
         """A short text that changes when one of these tables is replaced or grows."""
         folder = Folder(self.spark, self.folder)
-        stamps = [folder.stamp(f"{table}.parquet") for table in tables]
+        stamps = [(folder.modified(f"{table}.parquet"), folder.size(f"{table}.parquet")) for table in tables]
         return hashlib.sha256(repr((folder.path, stamps)).encode()).hexdigest()[:16]
 
     def _read(self, table: str) -> DataFrame:

@@ -145,6 +145,11 @@ def rejected_lines(matched: DataFrame) -> DataFrame:
     return matched.where("has_header AND reason IS NOT NULL")
 
 
+def undated_lines(matched: DataFrame) -> DataFrame:
+    """The lines that lack nothing but a rate for their day."""
+    return matched.where("has_customer AND has_product AND has_salesperson AND date IS NULL")
+
+
 def _with_header_members(headers: DataFrame, dimensions: Dimensions) -> DataFrame:
     # One row per calendar date, however many quotes the time dimension holds.
     rates = F.broadcast(daily_rates(dimensions.time).selectExpr("*", "date AS doc_date"))

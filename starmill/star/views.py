@@ -7,6 +7,8 @@ that a row stands for: 1, except in :func:`document_subtotals`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,27 +23,26 @@ from starmill.star.summaries import (
     loadable_sales,
     match_months,
 )
-from starmill.warehouse.store import Release
-from starmill.warehouse.tables import FACT_SALES
+from starmill.warehouse.store import Release, Table
+from starmill.warehouse.tables import DIM_PRODUCT, DIMENSION_IDS, FACT_SALES
 
 # A fact with business keys in place of ids.
 FACT_COLUMNS = ["date", "card_code", "item_code", "slp_code", "quantity", "price", "doc_total", "doct_total_fc"]
 
 
-def stored_sales(release: Release) -> DataFrame:
+def stored_sales(release: Release, dimensions: Iterable[Table] = tuple(DIMENSION_IDS)) -> DataFrame:
     """The stored facts with the attributes their ids point to.
 
-    A filter on ``year`` or ``number_month`` skips the folders of all other months.
+    A dimension that is too large to broadcast costs a shuffle of the facts, so name only the ones that are
+    needed. ``year`` and ``number_month`` need none, and a filter on them skips all other months' folders.
     """
-    dimensions = Dimensions.from_release(release)
-    return (
-        release.read(FACT_SALES)
-        .join(dimensions.time.drop(*FACT_SALES.partition_by), "id_time")
-        .join(dimensions.salespeople, "id_sales_person")
-        .join(dimensions.customers, "id_customer")
-        .join(dimensions.products.withColumnRenamed("card_code", "supplier_code"), "id_product")
-        .selectExpr("*", "1L AS facts", "file_id IS NOT NULL AS from_json")
-    )
+    sales = release.read(FACT_SALES).selectExpr("*", "1L AS facts", "file_id IS NOT NULL AS from_json")
+    for table in dimensions:
+        members = release.read(table).drop(*FACT_SALES.partition_by)
+        if table is DIM_PRODUCT:
+            members = members.withColumnRenamed("card_code", "supplier_code")
+        sales = sales.join(members, DIMENSION_IDS[table])
+    return sales
 
 
 def stored_month(release: Release, year: int, month: int) -> DataFrame:

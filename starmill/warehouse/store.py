@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from starmill.sources.tables import ddl
 
 log = logging.getLogger(__name__)
 
+SMALL_FOLDER_BYTES = 256 * 2**20
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another job published a release after this one had started."""
@@ -127,34 +130,24 @@ class Draft(Release):
 
         The caller appends what should stay of them, so an update rewrites only the folders it affects.
         """
-        folders = self.folders.get(table.name, [])
         levels = ["load", *table.partition_by]
         # At most one row per folder of the table.
-        found = find(self._scan(table, folders)).select(*levels).distinct().collect()
-        taken = {"/".join(f"{level}={value}" for level, value in zip(levels, row)) for row in found}
-        opened_loads = {folder.partition("/")[0] for folder in taken}
+        found = find(self._scan(table, self.folders.get(table.name, []))).select(*levels).distinct().collect()
+        return self._detach(table, {"/".join(f"{level}={row[level]}" for level in levels) for row in found})
+
+    def compact(self, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the small folders that appends leave in a partition. Large ones are not rewritten."""
         root = Folder(self.spark, self.warehouse.path(table.name))
-        self.folders[table.name] = [
-            leaf
-            for folder in folders
-            for leaf in (root.find(folder + "/*=*" * len(table.partition_by)) if folder in opened_loads else [folder])
-            if leaf not in taken
-        ]
-        return self._scan(table, sorted(taken)).selectExpr(*table.columns)
-
-    def compact(self, table: Table) -> None:
-        """Merge the small files that appends leave. Partitions that one load wrote whole stay as they are."""
-        if len(self.folders.get(table.name, [])) < 2:
-            return
-        if not table.partition_by:
-            self.replace(table, self.read(table).hint("rebalance"))
-            return
-
-        def scattered(rows: DataFrame) -> DataFrame:
-            loads = rows.groupBy(*table.partition_by).agg(F.collect_set("load").alias("loads"))
-            return loads.where("size(loads) > 1").withColumn("load", F.explode("loads"))
-
-        self.append(table, self.take_out(table, scattered))
+        partition_of = {
+            leaf: leaf.partition("/")[2]
+            for folder in self.folders.get(table.name, [])
+            for leaf in self._leaves(table, folder)
+            if root.size(leaf) < small_bytes
+        }
+        small_folders = Counter(partition_of.values())
+        merged = {leaf for leaf, partition in partition_of.items() if small_folders[partition] > 1}
+        if merged:
+            self.report(table.name, compacted=self.append(table, self._detach(table, merged).hint("rebalance")))
 
     def report(self, subject: str, **counts: float | None) -> None:
         """Log row counts or other figures, and keep them with the release."""
@@ -178,6 +171,21 @@ class Draft(Release):
     def _record(self) -> dict[str, Any]:
         return {"folders": self.folders, "marks": self.marks, "counts": self.counts}
 
+    def _leaves(self, table: Table, folder: str) -> list[str]:
+        """The folders that hold the files of a listed one, which is a whole load or one partition of it."""
+        if "/" in folder or not table.partition_by:
+            return [folder]
+        return Folder(self.spark, self.warehouse.path(table.name)).find(folder + "/*=*" * len(table.partition_by))
+
+    def _detach(self, table: Table, leaves: set[str]) -> DataFrame:
+        """Remove some of a table's :meth:`_leaves` from it, and return their rows."""
+        opened_loads = {leaf.partition("/")[0] for leaf in leaves}
+        listed = []
+        for folder in self.folders.get(table.name, []):
+            listed += self._leaves(table, folder) if folder in opened_loads else [folder]
+        self.folders[table.name] = [folder for folder in listed if folder not in leaves]
+        return self._scan(table, sorted(leaves)).selectExpr(*table.columns)
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         left_out = set(table.optional).difference(rows.columns)
         rows = rows.selectExpr(
@@ -240,16 +248,16 @@ class Warehouse:
     def unused_folders(self, releases_kept: int = 1) -> list[str]:
         """The folders that none of the last releases reads, for a retention policy to expire."""
         last = self.releases.last_number()
-        kept = [self.release(number) for number in range(max(last - releases_kept, 0) + 1, last + 1)]
-        used = {
-            f"{table}/{folder.partition('/')[0]}"
-            for release in kept
-            for table, folders in release.folders.items()
-            for folder in folders
-        }
-        in_the_making = f"/load={last + 1:010d}-"
-        written = Folder(self.spark, self.root).find("*/load=*")
-        return [self.path(folder) for folder in written if folder not in used and in_the_making not in folder]
+        kept = [self.release(number).folders for number in range(max(last - releases_kept, 0) + 1, last + 1)]
+        used = {f"{table}/{folder}" for listed in kept for table, folders in listed.items() for folder in folders}
+        # The loads that are listed partition by partition, with the number of folder levels below them.
+        opened = {"/".join(folder.split("/")[:2]): folder.count("/") - 1 for folder in used}
+        root, unused = Folder(self.spark, self.root), []
+        for load in root.find("*/load=*"):
+            in_the_making = f"/load={last + 1:010d}-" in load
+            if load not in used and not in_the_making:
+                unused += [folder for folder in root.find(load + "/*=*" * opened.get(load, 0)) if folder not in used]
+        return [self.path(folder) for folder in unused]
 
 
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:

@@ -168,7 +168,8 @@ def test_any_name_gets_a_learned_brand_whatever_its_case(spark, shop):
     brands = [("MARCAS", "1", "Uno"), ("MARCAS", "2", "Dos"), ("MARCAS", "3", "Held out")]
     taught = [("T1", "Clavo fino", "1"), ("T2", "Clavo largo", "1"), ("T3", "Caño fino", "2"), ("T4", "Caño", "2")]
     taught.append(("T6", None, "1"))
-    asked = [("Q1", "CAÑO FINO", None), ("Q2", "caño fino", None), ("Q3", None, None), ("Q4", "", "9"), ("Q5", "x", "3")]
+    asked = [("Q1", "CAÑO FINO", None), ("Q2", "caño fino", None), ("Q3", None, None)]
+    asked += [("Q4", "", "9"), ("Q5", "x", "3")]
 
     def predict(articles: list[tuple]) -> list[str | None]:
         sources = shop(code_lists=brands, articles=[(*article, None, None) for article in articles])

@@ -159,6 +159,11 @@ def test_one_edit_links_connect_exactly_the_near_texts(spark):
     lot = random.Random(4)
     texts = {"".join(lot.choices("abc", k=lot.randint(5, 7))) for _ in range(150)}
     texts |= {"xy" * 600, "xy" * 599 + "x", "z" + "xy" * 600, "yx" + "xy" * 599}
+    for length in (63, 64, 65, 128, 129):
+        for place in {0, 62, min(63, length - 1), min(64, length - 1), length - 1}:
+            for typo in ("", "!", "!!"):
+                text = "".join(lot.choices("defg", k=length))
+                texts |= {text, text[:place] + typo + text[place + 1 :]}
     links = rows_of(one_edit_links(frame(spark, "name string, id string", [(t, t) for t in texts]), "name", "id"))
     assert all(one_edit_apart(*link) for link in links)
     assert lowest_reachable(links) == lowest_reachable(pair for pair in combinations(texts, 2) if one_edit_apart(*pair))

@@ -63,3 +63,18 @@ def test_updates_and_compaction_rewrite_only_the_folders_they_affect(spark, ware
     assert texts(warehouse) == ["a", "c", "d", "e"]
     assert files_of(2023) == untouched
     assert len(files_of(2025)) == 1
+
+    first_load, second_load = (warehouse.path(f"Notes/{load}") for load in warehouse.release(1).folders["Notes"])
+    assert set(warehouse.unused_folders()) == {f"{first_load}/year=2024", f"{first_load}/year=2025", second_load}
+    assert warehouse.unused_folders(releases_kept=2) == []
+
+
+def test_compaction_leaves_large_folders_alone(spark, warehouse):
+    numbers = Table("Numbers", {"id": "bigint"})
+    with warehouse.update() as draft:
+        for count in (100_000, 1, 2):
+            draft.append(numbers, spark.range(count))
+        large = draft.folders[numbers.name][0]
+        draft.compact(numbers, small_bytes=50_000)
+    assert draft.folders[numbers.name][:-1] == [large]
+    assert warehouse.read(numbers).count() == 100_003
