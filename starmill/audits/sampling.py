@@ -1,4 +1,4 @@
-"""Random samples for manual review."""
+"""Random samples for manual audit."""
 
 from __future__ import annotations
 

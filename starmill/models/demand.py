@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.audits.prices import judge_prices, median_prices, priced_lines
@@ -29,36 +29,53 @@ def brand_forecast(sales: DataFrame, first_month: date, months: int = 6) -> Data
     # Months are counted from the first one to forecast, so history is negative.
     ahead = month_index("date") - month_index(start)
     monthly = materialize(sales.groupBy("brand", ahead.alias("ahead")).agg(total("quantity").alias("units")))
-    history = monthly.where("ahead < 0").withColumn("known_months", -monthly.agg(F.min("ahead")).scalar())
-    history = history.selectExpr("*", "(11 - ahead) DIV 12 AS years_back", "pmod(ahead, 12) AS step")
+    # History is cut into years that end where the forecast starts; ``step`` is a month's place in its year.
+    history = monthly.where("ahead < 0").withColumns(
+        {
+            "known_months": -monthly.agg(F.min("ahead")).scalar(),
+            "years_back": F.expr("(11 - ahead) DIV 12"),
+            "step": F.expr("pmod(ahead, 12)"),
+        }
+    )
     levels = history.groupBy("brand", "years_back", "known_months").agg(
         F.expr("greatest(sum(units), 0) / least(known_months, 12) AS level"),
         total("if(ahead = -1, units, NULL)").alias("last_known"),
     )
-    steps = f"explode(sequence(0, {months - 1})) AS step"
+    steps = F.explode(F.lit(list(range(months)))).alias("step")
+    outlook = (
+        levels.groupBy("brand")
+        .agg(total("if(years_back = 1, level, NULL)").alias("level"), F.sum("last_known").alias("last_known"))
+        .select("*", steps)
+        .join(_precedents(history, levels.select("*", steps)), ["brand", "step"], "left")
+        .join(monthly.withColumnRenamed("ahead", "step"), ["brand", "step"], "left")
+        .fillna(0.0)
+    )
+    return outlook.select(
+        "brand",
+        F.add_months(start, "step").alias("month_start"),
+        (F.col("level") * _factor()).alias("forecast"),
+        F.col("units").alias("actual"),
+        "last_known",
+    )
 
-    precedents = (
+
+def _precedents(history: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per brand and step, the levels of earlier whole years and the units that ``followed`` them at that step."""
+    return (
         levels.where("years_back > 1 AND years_back * 12 <= known_months AND level > 0")
-        .selectExpr("brand", "years_back - 1 AS years_back", "level", steps)
+        .selectExpr("brand", "years_back - 1 AS years_back", "step", "level")
         .join(history, ["brand", "years_back", "step"], "left")
         .groupBy("brand", "step")
         .agg(F.greatest(total("units"), F.lit(0.0)).alias("followed"), F.sum("level").alias("preceded"))
     )
-    brands = levels.groupBy("brand").agg(
-        total("if(years_back = 1, level, NULL)").alias("level"), F.sum("last_known").alias("last_known")
-    )
-    outlook = brands.selectExpr("*", steps).join(precedents, ["brand", "step"], "left").fillna(0.0)
+
+
+def _factor() -> Column:
+    """A brand's own ratio of what followed to what preceded, drawn toward that of all brands."""
     all_brands = Window.partitionBy("step")
     pooled = F.coalesce(share(F.sum("followed").over(all_brands), F.sum("preceded").over(all_brands)), F.lit(1.0))
     borrowed = F.col("level") * _POOLED_YEARS
-    factor = F.coalesce(share(F.col("followed") + borrowed * pooled, F.col("preceded") + borrowed), F.lit(0.0))
-    return outlook.join(monthly.withColumnRenamed("ahead", "step"), ["brand", "step"], "left").select(
-        "brand",
-        F.add_months(start, "step").alias("month_start"),
-        (F.col("level") * factor).alias("forecast"),
-        F.expr("coalesce(units, 0) AS actual"),
-        "last_known",
-    )
+    return F.coalesce(share(F.col("followed") + borrowed * pooled, F.col("preceded") + borrowed), F.lit(0.0))
 
 
 def forecast_errors(forecast: DataFrame) -> dict[str, float]:

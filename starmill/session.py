@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,8 @@ TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch of delivered files is otherwise listed with one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # No job has output that waits for a watermark, so old state can be dropped with the next rows that come.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A load runs several hundred generated classes; the default cache of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression triples the time to build a plan.
@@ -29,8 +32,24 @@ TUNING = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. Without ``master`` the one given to ``spark-submit`` applies."""
+    """Get or start a session. ``settings`` beat the tuning; without ``master`` that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("starmill").config(map={**TUNING, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, give a session that was started elsewhere the settings it can still take.
+
+    Whatever its owner has set stays as it is.
+    """
+    added = [name for name in TUNING if spark.conf.isModifiable(name) and spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, TUNING[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

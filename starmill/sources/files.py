@@ -16,6 +16,11 @@ class Folder:
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(given).toString()
 
+    def create(self) -> Folder:
+        """Make the folder unless it exists."""
+        self._system.mkdirs(self._path_type(self.path))
+        return self
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._child(name))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.operators.staging import cached, concurrently, spread, stage
+from starmill.operators.staging import cached, concurrently, stage
 from starmill.plans.summary_load import load_monthly_files
 from starmill.sources.deliveries import write_deliveries
 from starmill.star.rates import rejected_quotes, valid_quotes, workbook_quotes
@@ -25,11 +27,7 @@ ACCEPTED_CONTENTS = Table(
 
 def load_summaries(files: DataFrame, warehouse: Warehouse, replace_batches: bool = False) -> DataStreamWriter:
     """Load monthly files into the fact as they land. New members and their facts appear together."""
-
-    def load(draft: Draft, batch: DataFrame) -> None:
-        load_monthly_files(draft, spread(batch, "file_id"), replace_batches)
-
-    return publish_batches(files, warehouse, "summaries", load)
+    return publish_batches(files, warehouse, "summaries", partial(load_monthly_files, replace_batches=replace_batches))
 
 
 def keep_rates_current(books: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -63,7 +61,7 @@ def drop_redelivered(files: DataFrame, warehouse: Warehouse, accepted_folder: st
 
 
 def _merge_rates(draft: Draft, books: DataFrame) -> None:
-    with cached(workbook_quotes(spread(books, "book_id"))) as quotes:
+    with cached(workbook_quotes(books)) as quotes:
         merged = (
             draft.read(LIVE_RATES)
             .unionByName(valid_quotes(quotes).withColumn("quotes", F.lit(1)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -41,6 +44,9 @@ CANCELLATIONS = Table(
     },
 )
 
+# The release's mark of the latest entry time that the spells cover.
+SPELLS_THROUGH = "buying_spells_through"
+
 HOURS_IN_WEEK = 168
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
@@ -76,31 +82,46 @@ def track_buying_spells(invoices: DataFrame, warehouse: Warehouse, gap_hours: in
     Unlike a session window this shows spells while they are open, and takes in an invoice however
     late it comes, even one that joins two finished spells.
     """
-    gap = f"INTERVAL {int(gap_hours)} HOURS"
-
-    def extend_spells(draft: Draft, batch: DataFrame) -> None:
-        earliest, latest = batch.selectExpr("string(min(entered_at))", "string(max(entered_at))").first()
-        if earliest is None:
-            return
-        within_reach = draft.take_out(
-            BUYING_SPELLS, lambda spells: spells.where(f"is_open = 1 OR last_at >= TIMESTAMP_NTZ '{earliest}' - {gap}")
-        )
-        # Invoices within one stretch as long as the gap always share a spell. Merging them first
-        # leaves even the busiest customer with one row per stretch.
-        stretch = F.floor(wall_clock_micros("entered_at") / (gap_hours * _MICROS_PER_HOUR))
-        invoices_as_spells = batch.select("*", stretch.alias("part")).selectExpr(
-            "*", "entered_at AS first_at", "entered_at AS last_at", "1L AS invoice_count", "doc_total_fc AS usd"
-        )
-        pieces = _merge_parts(invoices_as_spells).unionByName(within_reach.drop("is_open"))
+    entries = invoices.where("card_code IS NOT NULL").select("card_code", "entered_at", "doc_total_fc")
+    return publish_batches(entries, warehouse, "buying_spells", partial(_extend_spells, gap_hours=gap_hours))
 
-        in_order = Window.partitionBy("card_code").orderBy("first_at", "last_at")
-        reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        pauses = F.count_if(F.expr(f"first_at > reached + {gap}")).over(in_order)
-        spells = _merge_parts(pieces.withColumn("reached", reached).withColumn("part", pauses))
-        draft.append(BUYING_SPELLS, spells.selectExpr("*", f"last_at >= TIMESTAMP_NTZ '{latest}' - {gap} AS is_open"))
 
-    entries = invoices.where("card_code IS NOT NULL").select("card_code", "entered_at", "doc_total_fc")
-    return publish_batches(entries, warehouse, "buying_spells", extend_spells)
+def _extend_spells(draft: Draft, invoices: DataFrame, gap_hours: int) -> None:
+    earliest, latest = invoices.agg(F.min("entered_at"), F.max("entered_at")).first()
+    if earliest is None:
+        return
+    covered = datetime.fromisoformat(draft.marks.get(SPELLS_THROUGH, earliest.isoformat()))
+    latest = max(latest, covered)
+
+    def reaches(moment: datetime) -> str:
+        return f"last_at + INTERVAL {int(gap_hours)} HOURS >= TIMESTAMP_NTZ '{moment.isoformat()}'"
+
+    # Only a late invoice makes it necessary to look at finished spells.
+    affected = "is_open = 1" if earliest >= covered else reaches(earliest)
+    reopened = draft.take_out(BUYING_SPELLS, lambda spells: spells.where(affected)).drop("is_open")
+    spells = _join_spells(_short_spells(invoices, gap_hours).unionByName(reopened), gap_hours)
+    draft.append(BUYING_SPELLS, spells.withColumn("is_open", F.expr(reaches(latest))))
+    draft.marks[SPELLS_THROUGH] = latest.isoformat()
+
+
+def _short_spells(invoices: DataFrame, gap_hours: int) -> DataFrame:
+    """Invoices within one stretch as long as the gap always share a spell.
+
+    Merging them first leaves even the busiest customer with one row per stretch.
+    """
+    stretch = F.floor(wall_clock_micros("entered_at") / (gap_hours * _MICROS_PER_HOUR))
+    as_spells = invoices.withColumn("part", stretch).selectExpr(
+        "*", "entered_at AS first_at", "entered_at AS last_at", "1L AS invoice_count", "doc_total_fc AS usd"
+    )
+    return _merge_parts(as_spells)
+
+
+def _join_spells(spells: DataFrame, gap_hours: int) -> DataFrame:
+    """Join the spells of a customer that overlap or lie at most the gap apart."""
+    in_order = Window.partitionBy("card_code").orderBy("first_at", "last_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pauses = F.count_if(F.expr(f"first_at > reached + INTERVAL {int(gap_hours)} HOURS")).over(in_order)
+    return _merge_parts(spells.withColumn("reached", reached).withColumn("part", pauses))
 
 
 def _merge_parts(spells: DataFrame) -> DataFrame:
