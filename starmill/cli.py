@@ -19,7 +19,7 @@ from starmill.plans.exports import shifted_sources
 from starmill.plans.full_load import STEPS, build_warehouse
 from starmill.plans.operational_load import catch_up, refresh_operational, retry_rejected_lines
 from starmill.plans.summary_load import load_monthly_files, retry_rejected_sales
-from starmill.plans.time_load import load_rate_workbooks
+from starmill.plans.time_load import load_rate_sheet, load_rate_workbooks
 from starmill.session import build_session
 from starmill.sources.database import Database
 from starmill.sources.deliveries import read_deliveries
@@ -89,6 +89,13 @@ def _load(sources: str, warehouse: str, shift_years: int, stop_after: str | None
     build_warehouse(_warehouse(warehouse), Sources(_spark(), sources), shift_years, stop_after)
 
 
+@_command("load-rate-sheet", "sources", "warehouse", "--day-first")
+def _load_rate_sheet(sources: str, warehouse: str, day_first: bool) -> None:
+    """Bring the time dimension in line with the head office's rate sheet."""
+    with _warehouse(warehouse).update() as draft:
+        load_rate_sheet(draft, Sources(_spark(), sources).as_stored("rate_sheet"), day_first)
+
+
 @_command("load-rates", "files", "warehouse", "--sheet", "--day-first")
 def _load_rates(files: str, warehouse: str, sheet: str, day_first: bool) -> None:
     """Add the rates of new workbooks to the time dimension."""
@@ -125,6 +132,14 @@ def _correct_rates(files: str, warehouse: str, sheet: str, day_first: bool) -> N
         retry_rejected_sales(draft)
 
 
+@_command("retry-rejects", "warehouse")
+def _retry_rejects(warehouse: str) -> None:
+    """Load the quarantined lines and sales whose missing member or rate has arrived since."""
+    with _warehouse(warehouse).update() as draft:
+        retry_rejected_lines(draft)
+        retry_rejected_sales(draft)
+
+
 @_command("watch-summaries", "landing", "warehouse", "--replace-batches", "--every")
 def _watch_summaries(landing: str, warehouse: str, replace_batches: bool, every: str | None) -> None:
     """Load monthly JSON files as they land, never opening a file twice."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -59,17 +59,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a step should have to keep this session's cluster busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out over all tasks, for steps that make much work out of few bytes.
 
     Spark sizes partitions by bytes and would leave such a step to very few tasks.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 @contextmanager
@@ -82,6 +79,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def split(
+    rows: DataFrame, condition: Column, columns_if: Iterable[str], columns_else: Iterable[str]
+) -> Iterator[list[DataFrame]]:
+    """The rows that meet a condition and all others, each with its own columns, from one computation.
+
+    Each side is cached as one struct, which is much cheaper to build than a compressed column per value.
+    """
+    sides = {
+        "met": F.when(condition, F.struct(*columns_if)),
+        "other": F.when(condition, None).otherwise(F.struct(*columns_else)),
+    }
+    with cached(rows.select(*[side.alias(name) for name, side in sides.items()])) as packed:
+        yield [packed.where(F.col(name).isNotNull()).select(f"{name}.*") for name in sides]
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.members import merge_members, new_members, replace_members
-from starmill.operators.staging import cached, concurrently
+from starmill.operators.staging import concurrently, split
 from starmill.plans.corrections import merge_item_master
 from starmill.plans.gates import require_no_orphans
 from starmill.sources.tables import OPERATIONAL_TABLES, Sources
@@ -147,22 +147,18 @@ def catch_up(warehouse: Warehouse, sources: Sources, entered_before: datetime |
 
 
 def _append_lines(draft: Draft, matched: DataFrame) -> None:
-    """Write facts and rejects from one run of the joins."""
-    for_all = ["kind", "reason", *[name for name in FACT_SALES.columns if name not in FACT_SALES.optional]]
-    # Only rejects need their source codes, and leaving them out of the other rows keeps the cache small.
-    codes = [name for name in REJECTED_LINES.columns if name not in for_all]
-    for_rejects = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in codes]
-    with cached(matched.selectExpr(*for_all, *for_rejects)) as lines:
-        counts = lines.groupBy("kind").agg(
-            F.expr("count_if(reason IS NULL) AS loaded"),
-            F.expr("count_if(reason <> 'no_header') AS rejected"),
-            F.expr("count_if(reason = 'no_header') AS filtered"),
-        )
-        for kind, loaded, rejected, filtered in counts.collect():
-            draft.report(f"{kind}_lines", loaded=loaded, rejected=rejected, filtered=filtered)
-        facts, rejects = concurrently(
+    """Write facts and rejects from one run of the joins. Lines without a header are only counted."""
+    fact_columns = ["kind", *[name for name in FACT_SALES.columns if name not in FACT_SALES.optional]]
+    with split(matched, F.isnull("reason"), fact_columns, REJECTED_LINES.columns) as (facts, others):
+        for kind, loaded in facts.groupBy("kind").count().collect():
+            draft.report(f"{kind}_lines", loaded=loaded)
+        has_header = F.col("reason") != "no_header"
+        written, set_aside, refusals = concurrently(
             draft.spark,
-            lambda: draft.append(FACT_SALES, lines.where("reason IS NULL")),
-            lambda: draft.append(REJECTED_LINES, lines.where("reason <> 'no_header'").hint("rebalance")),
+            lambda: draft.append(FACT_SALES, facts),
+            lambda: draft.append(REJECTED_LINES, others.where(has_header).hint("rebalance")),
+            others.groupBy("kind").agg(F.count_if(has_header), F.count_if(~has_header)).collect,
         )
-    draft.report("document_lines", loaded=facts, rejected=rejects)
+    for kind, rejected, filtered in refusals:
+        draft.report(f"{kind}_lines", rejected=rejected, filtered=filtered)
+    draft.report("document_lines", loaded=written, rejected=set_aside)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.amounts import fact_totals
-from starmill.operators.staging import cached, concurrently
+from starmill.operators.staging import concurrently, split
 from starmill.star.dimensions import Dimensions
 from starmill.star.documents import both_kinds, extent_by_kind, match_headers, match_lines, within_extent
 from starmill.streaming.sink import publish_batches
@@ -36,16 +36,17 @@ def keep_daily_sales(
     ``headers`` (of both kinds) and ``dimensions`` stand still, and a batch reads only the headers in its
     range of numbers. Lines that cannot become facts, those without a header too, are quarantined.
     """
-    needed = [*REJECTED_LIVE_LINES.columns, "date", "zone", "doc_total", "doct_total_fc"]
+    summed = ["date", "zone", "doc_total", "doct_total_fc"]
     sums = [F.sum(name).alias(name) for name in ("facts", "usd", "crc")]
 
     def add_lines(draft: Draft, lines: DataFrame) -> None:
         matched_headers = match_headers(within_extent(headers, extent_by_kind(lines)), dimensions)
-        with cached(match_lines(lines, matched_headers, dimensions).select(*needed)) as matched:
-            added = matched.where("reason IS NULL").groupBy("date", "zone").agg(*fact_totals(facts="1"))
+        matched = match_lines(lines, matched_headers, dimensions)
+        with split(matched, F.isnull("reason"), summed, REJECTED_LIVE_LINES.columns) as (facts, rejects):
+            added = facts.groupBy("date", "zone").agg(*fact_totals(facts="1"))
             totals = added.unionByName(draft.read(DAILY_SALES)).groupBy("date", "zone").agg(*sums)
             days = draft.replace(DAILY_SALES, totals)
-            rejected = draft.append(REJECTED_LIVE_LINES, matched.where("reason IS NOT NULL").hint("rebalance"))
+            rejected = draft.append(REJECTED_LIVE_LINES, rejects.hint("rebalance"))
         draft.report("document_lines", summary_rows=days, rejected=rejected)
 
     return publish_batches(both_kinds(invoice_lines, credit_lines), warehouse, "daily_sales", add_lines)

@@ -83,6 +83,10 @@ class Release:
         self.marks: dict[str, Any] = record.get("marks", {})
         self.counts: dict[str, dict[str, float | None]] = record.get("counts", {})
 
+    def count(self, subject: str, name: str) -> float | None:
+        """A figure that the job reported, 0 if it reported none."""
+        return self.counts.get(subject, {}).get(name, 0)
+
     def has(self, table: Table) -> bool:
         """Whether a job has written this table."""
         return table.name in self.folders

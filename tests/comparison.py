@@ -63,4 +63,6 @@ def _same(got: object, wanted: object) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((value is not None, round(value, 3) if isinstance(value, float) else value) for value in row)
+    """Rounded values come first, so that tiny differences cannot change the order; exact ones break ties."""
+    roughly = [(value is not None, round(value, 3) if isinstance(value, float) else value) for value in row]
+    return roughly, [value for value in row if isinstance(value, int | float)]

@@ -120,6 +120,15 @@ def test_a_restart_skips_finished_steps_and_ignores_half_written_output(shop, sh
     assert_rows(facts_of(build_warehouse(shop_warehouse, sources)), DOCUMENT_FACTS + SUMMARY_FACTS)
 
 
+def test_facts_that_went_missing_between_two_sittings_stop_the_load(shop, warehouse):
+    sources = shop()
+    with pytest.raises(LoadStopped):
+        build_warehouse(warehouse, sources, stop_after="documents")
+    next(Path(warehouse.root).glob("FACT_Sales/*/year=2024/number_month=2/*.parquet")).unlink()
+    with pytest.raises(LoadError, match="9 facts were loaded, but FACT_Sales holds 8"):
+        build_warehouse(warehouse, sources)
+
+
 def test_changed_sources_are_not_resumed(shop):
     sources = shop()
     before = sources.fingerprint(["partners", "articles"])

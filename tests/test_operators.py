@@ -23,7 +23,7 @@ from starmill.operators.members import merge_members, new_members, replace_membe
 from starmill.operators.near_matches import one_edit_links
 from starmill.operators.ordering import first_per_key, last_per_key, number_rows
 from starmill.operators.running import LARGEST_PLAIN_GROUP, running_max, running_sum, with_running
-from starmill.operators.staging import concurrently
+from starmill.operators.staging import concurrently, split
 from starmill.operators.timelines import allocate_oldest_first, latest_on_or_before
 from tests.comparison import assert_rows, rows_of
 from tests.samples import frame
@@ -242,6 +242,13 @@ def test_headers_are_normalised_and_required(spark):
         normalize_headers(rows.toDF(" Fecha", "FECHA"))
 
 
+def test_a_split_puts_every_row_on_one_side(spark):
+    rows = frame(spark, "size int, name string", [(1, None), (1, None), (0, "b"), (None, "c")])
+    with split(rows, F.col("size") > 0, ["name"], ["size", "name"]) as (positive, others):
+        assert_rows(positive, [(None,), (None,)])
+        assert_rows(others, [(0, "b"), (None, "c")])
+
+
 def test_a_failure_among_concurrent_jobs_is_raised(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):

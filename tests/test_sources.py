@@ -143,7 +143,7 @@ def test_a_sale_gets_the_first_status_that_applies(spark):
 
 def test_deliveries_survive_a_trip_through_a_folder(spark, shop, tmp_path):
     rows = [(1, "a b+c%20.json", "[]"), (-2, "../ñ:*.json", '["é"]'), (3, "_4__x.json.gz", "x")]
-    rows.append((4, "empty.json", None))
+    rows += [(4, "empty.json", None), (5, "a._COPYING_", "[]"), (6, "", "[]")]
     files = shop(monthly_files=[(number, name, ARRIVAL, text) for number, name, text in rows])["monthly_files"]
     folder = str(tmp_path / "in box")
     for _ in range(2):
