@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_MOST_TASKS_PER_CORE = 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -64,9 +66,9 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Spark sizes partitions by bytes and would leave such a step to very few tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(configured, cores), cores * _MOST_TASKS_PER_CORE), *keys)
 
 
 @contextmanager

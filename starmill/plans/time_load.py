@@ -65,7 +65,7 @@ def received_workbooks(draft: Draft, books: DataFrame, sheet_name: str, day_firs
         ).first()
         concurrently(
             draft.spark,
-            lambda: draft.append(SEEN_WORKBOOKS, workbook_verdicts(quotes)),
+            lambda: draft.append(SEEN_WORKBOOKS, workbook_verdicts(quotes).hint("rebalance")),
             lambda: draft.append(REJECTED_WORKBOOK_ROWS, rejected_quotes(quotes).hint("rebalance")),
         )
         draft.report("rate_books", **counts.asDict())

@@ -15,6 +15,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when every partition of a join's smaller side is measured below this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Merge small partitions of cached results too, so that a small batch does not run thousands of tasks.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Past 128 groups, the default, a task sorts all its rows before it builds their sketches.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Without this a long-running stream fills the shared folder with checkpoints that nothing reads any more.

@@ -70,12 +70,13 @@ def _pair(draft: Draft, batch: DataFrame) -> None:
     # Only new lines can belong to a stored header; their range of numbers lets the scan skip old files.
     lowest, highest = new_lines.selectExpr("min(doc_entry)", "max(doc_entry)").first()
     headers = new_headers.unionByName(draft.read(ARRIVED_HEADERS).where(F.col("doc_entry").between(lowest, highest)))
-    lines = new_lines.unionByName(draft.read(WAITING_LINES))
-    valued = lines.selectExpr("*", "quantity * price AS usd")
-    paired, waiting, _ = concurrently(
-        draft.spark,
-        lambda: draft.append(PAIRED_LINES, valued.join(headers, "doc_entry")),
-        lambda: draft.replace(WAITING_LINES, lines.join(headers, "doc_entry", "left_anti")),
-        lambda: draft.append(ARRIVED_HEADERS, new_headers),
-    )
+    lines = new_lines.unionByName(draft.read(WAITING_LINES)).selectExpr("*", "quantity * price AS usd")
+    joined = lines.join(headers.selectExpr("*", "true AS has_header"), "doc_entry", "left")
+    with split(joined, F.col("has_header"), PAIRED_LINES.columns, WAITING_LINES.columns) as (complete, headless):
+        paired, _ = concurrently(
+            draft.spark,
+            lambda: draft.append(PAIRED_LINES, complete),
+            lambda: draft.append(ARRIVED_HEADERS, new_headers),
+        )
+        waiting = draft.replace(WAITING_LINES, headless.hint("rebalance"))
     draft.report("invoice_lines", paired=paired, waiting=waiting)

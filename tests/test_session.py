@@ -13,7 +13,7 @@ from starmill.session import TUNING, tuned
 
 @pytest.mark.parametrize("keep", [materialize, stage])
 def test_intermediate_results_are_files_in_the_shared_folder(spark, keep):
-    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    folder = Path(spark.sparkContext.getConf().get("spark.checkpoint.dir"))
     before = set(folder.glob("*/*"))
     kept = keep(spark.range(10))
     (added,) = set(folder.glob("*/*")) - before
