@@ -33,7 +33,7 @@ def buying_habits(sales: DataFrame) -> DataFrame:
     Recency is measured from the latest date of all facts.
     """
     customers = materialize(
-        sales.withColumn("bought_on", F.expr("if(quantity > 0, date, NULL)"))
+        sales.withColumn("bought_on", F.expr("if(has_purchase, date, NULL)"))
         .groupBy("card_code")
         .agg(
             F.max("date").alias("last_fact"),
@@ -67,9 +67,9 @@ def rfm_scores(habits: DataFrame) -> DataFrame:
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """How many of the customers who first bought in one month buy in each month after it."""
     active = (
-        sales.where("quantity > 0")
+        sales.where("has_purchase")
         .groupBy("card_code", month_index("date").alias("month_no"))
-        .agg(total("doct_total_fc").alias("usd"))
+        .agg(total("purchase_usd").alias("usd"))
         .withColumn("first_month", F.min("month_no").over(Window.partitionBy("card_code")))
     )
     cells = active.groupBy(

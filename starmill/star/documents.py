@@ -116,23 +116,17 @@ def match_documents(sources: Sources, dimensions: Dimensions) -> DataFrame:
 
 
 def match_subtotals(sources: Sources, dimensions: Dimensions) -> DataFrame:
-    """Like :func:`match_documents` for the lines of known products, added up before they meet their header.
-
-    A document has one row for its lines of positive quantity and one for the others, each with the
-    number of ``facts`` that it stands for.
-    """
-
-    def subtotal(condition: str) -> Column:
-        measures = {"facts": "count(1)", "quantity": "sum(quantity)", "usd": "sum(usd)"}
-        return F.struct(*[F.expr(f"{value} FILTER (WHERE {condition}) AS {name}") for name, value in measures.items()])
-
+    """Like :func:`match_documents`, with each document's lines of known products added up before the join."""
     lines = signed_lines(all_lines(sources)).join(dimensions.products.select("item_code"), "item_code")
     documents = lines.groupBy(*DOCUMENT_KEY).agg(
-        F.array(subtotal("quantity > 0"), subtotal("(quantity > 0) IS NOT TRUE")).alias("subtotals")
+        F.expr("true AS has_product"),
+        F.expr("count(1) AS facts"),
+        F.expr("sum(quantity) AS quantity"),
+        F.expr("sum(usd) AS usd"),
+        F.expr("max(quantity) > 0 AS has_purchase"),
+        F.expr("sum(if(quantity > 0, usd, NULL)) AS purchase_usd"),
     )
-    matched = documents.join(match_headers(all_headers(sources), dimensions), DOCUMENT_KEY)
-    parts = matched.selectExpr("* EXCEPT (subtotals)", "inline(subtotals)", "true AS has_product")
-    return _valued(parts.where("facts > 0"))
+    return _valued(documents.join(match_headers(all_headers(sources), dimensions), DOCUMENT_KEY))
 
 
 def loadable_lines(matched: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Facts joined to their dimensions: the flat *sales* rows that reports and models read.
 
 They can be read from a stored warehouse or derived straight from the sources, with the same column
-names. Spark reads only the columns that a report goes on to use. ``facts`` is the number of facts
-that a row stands for: 1, except in :func:`document_subtotals`.
+names. Spark reads only the columns that a report goes on to use.
+
+A row is one fact, or in :func:`document_subtotals` all facts of a document. Three columns let a report
+take either: ``facts`` counts them, ``has_purchase`` says whether one has a positive quantity, and
+``purchase_usd`` is the dollars of those that do.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from starmill.warehouse.tables import DIM_PRODUCT, DIMENSION_IDS, FACT_SALES
 # A fact with business keys in place of ids.
 FACT_COLUMNS = ["date", "card_code", "item_code", "slp_code", "quantity", "price", "doc_total", "doct_total_fc"]
 
+_ONE_FACT = ["1L AS facts", "quantity > 0 AS has_purchase", "if(quantity > 0, doct_total_fc, NULL) AS purchase_usd"]
+
 
 def stored_sales(release: Release, dimensions: Iterable[Table] = tuple(DIMENSION_IDS)) -> DataFrame:
     """The stored facts with the attributes their ids point to.
@@ -36,7 +41,7 @@ def stored_sales(release: Release, dimensions: Iterable[Table] = tuple(DIMENSION
     A dimension that is too large to broadcast costs a shuffle of the facts, so name only the ones that are
     needed. ``year`` and ``number_month`` need none, and a filter on them skips all other months' folders.
     """
-    sales = release.read(FACT_SALES).selectExpr("*", "1L AS facts", "file_id IS NOT NULL AS from_json")
+    sales = release.read(FACT_SALES).selectExpr("*", *_ONE_FACT, "file_id IS NOT NULL AS from_json")
     for table in dimensions:
         members = release.read(table).drop(*FACT_SALES.partition_by)
         if table is DIM_PRODUCT:
@@ -53,14 +58,13 @@ def stored_month(release: Release, year: int, month: int) -> DataFrame:
 def document_sales(sources: Sources, dimensions: Dimensions | None = None) -> DataFrame:
     """The facts that invoices and credit notes give, without storing anything."""
     matched = match_documents(sources, dimensions or Dimensions.from_sources(sources))
-    return loadable_lines(matched).selectExpr("*", "1L AS facts")
+    return loadable_lines(matched).selectExpr("*", *_ONE_FACT)
 
 
 def document_subtotals(sources: Sources, dimensions: Dimensions | None = None) -> DataFrame:
     """:func:`document_sales` added up per document, for reports that do not look at items or prices.
 
     Lines are summed where they are read, so the shuffle moves one row per document, however long.
-    Purchases are kept apart from other lines, so a filter on ``quantity > 0`` means the same here.
     """
     return loadable_lines(match_subtotals(sources, dimensions or Dimensions.from_sources(sources)))
 
@@ -71,9 +75,9 @@ def summary_sales(sources: Sources, dimensions: Dimensions | None = None) -> Dat
     sales = loadable_sales(match_months(all_sales(unpack_files(sources["monthly_files"])), dimensions.time))
     # A real customer with the placeholder's code takes its place.
     namesake = dimensions.customers.where(F.col("card_code") == PLACEHOLDER_CUSTOMER["card_code"])
-    return sales.join(dimensions.products.select("item_code", "brand"), "item_code", "left").withColumns(
+    branded = sales.join(dimensions.products.select("item_code", "brand"), "item_code", "left")
+    return branded.selectExpr("*", *_ONE_FACT).withColumns(
         {
-            "facts": F.lit(1).cast("bigint"),
             "card_code": F.lit(PLACEHOLDER_CUSTOMER["card_code"]),
             "slp_code": F.lit(PLACEHOLDER_SALESPERSON["slp_code"]).cast("bigint"),
             "country": F.coalesce(namesake.agg(F.max("country")).scalar(), F.lit(PLACEHOLDER_CUSTOMER["country"])),
