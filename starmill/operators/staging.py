@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _MOST_TASKS_PER_CORE = 4
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +57,28 @@ def stage(rows: DataFrame) -> DataFrame:
     Spark can only guess at the size of computed rows. It measures files, so it broadcasts a staged table
     if that is within the session's limit, without shuffling the other side, and shuffles it otherwise.
     """
-    folder = fresh_folder(rows.sparkSession, "stage")
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`stage` for the steps of one job, whose tables are deleted when the block ends.
+
+    Inside the block Spark also drops a step's shuffle files once its table is written. A job of many steps thus
+    needs the local disk of its largest step only. What outlives the block must be staged in the usual way.
+    """
+    folder = fresh_folder(spark, "scratch")
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
