@@ -33,12 +33,27 @@ class Run(NamedTuple):
         return Run(self.room - length * times, n_bins, (*self.contents, (length, times)))
 
 
-def plan_bins(counts: Mapping[int, int], capacity: int, n_groups: int = 512, small_share: float = 0.25) -> list[Run]:
-    """Bins for ``counts[length]`` items of each length. Items up to ``small_share`` of the capacity are small."""
+def plan_bins(counts: Mapping[int, int], capacity: int, n_groups: int = 512) -> list[Run]:
+    """Bins for ``counts[length]`` items of each length.
+
+    Items up to a quarter of the capacity count as small. If that leaves over half a percent of the room unused, the
+    bound is halved, which takes a larger linear program, and the better plan is taken.
+    """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must be from 1 to {capacity}")
+    coarse = _plan(counts, capacity, n_groups, longest_small=capacity // 4)
+    if _unused(coarse) <= capacity + 0.005 * sum(length * count for length, count in counts.items()):
+        return coarse
+    return min(coarse, _plan(counts, capacity, n_groups, longest_small=capacity // 8), key=_unused)
+
+
+def _unused(runs: list[Run]) -> int:
+    return sum(run.room * run.n_bins for run in runs)
+
+
+def _plan(counts: Mapping[int, int], capacity: int, n_groups: int, longest_small: int) -> list[Run]:
     waiting = Counter(counts)
-    large = {length: count for length, count in counts.items() if small_share * capacity < length < capacity}
+    large = {length: count for length, count in counts.items() if longest_small < length < capacity}
     groups = _linear_groups(large, n_groups)
     runs = [run for bins in _configurations(groups, capacity) for run in _substitute(*bins, groups, capacity)]
     for run in runs:
@@ -48,7 +63,9 @@ def plan_bins(counts: Mapping[int, int], capacity: int, n_groups: int = 512, sma
 
 
 def _linear_groups(counts: Mapping[int, int], n_groups: int) -> dict[int, Counter]:
-    """The real lengths under each rounded size. Groups that round to the same size are one."""
+    """The real lengths under each rounded size. Groups that round alike are one, and few lengths need no rounding."""
+    if len(counts) <= n_groups:
+        return {length: Counter({length: count}) for length, count in sorted(counts.items(), reverse=True)}
     cardinality = -(-sum(counts.values()) // n_groups)
     groups: dict[int, Counter] = {}
     size = free = 0

@@ -61,11 +61,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 
 def place_pieces(
-    pieces: DataFrame,
-    capacity: int,
-    order: Sequence[str] = ("doc_id", "piece"),
-    n_groups: int = 512,
-    small_share: float = 0.25,
+    pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "piece"), n_groups: int = 512
 ) -> DataFrame:
     """Add to each piece its ``sequence_id``, counted from 0, and its ``offset`` there; sequences have no gaps.
 
@@ -78,7 +74,7 @@ def place_pieces(
     with scratch_tables(spark) as scratch:
         numbered = number_rows(scratch(pieces), ["length", F.xxhash64(*order), *order], number, start=0)
     counts = {length or 0: count for length, count in numbered.groupBy("length").count().limit(capacity + 1).collect()}
-    runs = plan_bins(counts, capacity, n_groups, small_share)
+    runs = plan_bins(counts, capacity, n_groups)
     columns = np.array(list(_slots(runs, counts)), np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
     slots = spark.createDataFrame(pa.table(list(columns), _SLOT_COLUMNS)).select(F.struct("*").alias(slot))
     length, own = F.col("length"), F.col(slot)
