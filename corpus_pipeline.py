@@ -66,8 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _bundled(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, and the ``row`` without its text, out of reach of the operator's own."""
-    columns = [F.lit("").alias(name) if name == "text" else docs[place] for place, name in enumerate(docs.columns)]
-    return docs.select("doc_id", "text", *needed, F.struct(*columns).alias("row"))
+    whole = docs.select("doc_id", "text", *needed, F.struct("*").alias("row"))
+    return whole.withColumn("row", F.col("row").withField("text", F.lit("")))
 
 
 def _unbundled(cut: DataFrame, removed: str) -> DataFrame:
