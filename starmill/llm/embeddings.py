@@ -48,8 +48,9 @@ def near_duplicate_vectors(
     if not 0 < threshold <= 1 or not 0 < recall < 1 or window < 1:
         raise ValueError("the threshold and recall must lie between 0 and 1, and the window must hold a vector")
     embedding = F.col("embedding")
-    digest = F.struct(F.xxhash64(embedding).alias("high"), F.hash(embedding).alias("low"), F.size(embedding).alias("size"))
-    rows = vectors.select(F.col("vec_id").cast("long"), embedding, F.when(_is_usable(embedding), digest).alias("digest"))
+    hashes = F.expr("struct(xxhash64(embedding) AS high, hash(embedding) AS low, size(embedding) AS size)")
+    digest = F.when(_is_usable(embedding), hashes).alias("digest")
+    rows = vectors.select(F.col("vec_id").cast("long"), embedding, digest)
     merged = rows.dropna(subset="digest").groupBy("digest").agg(
         F.first(embedding).alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )
@@ -116,7 +117,8 @@ def _compare_in_windows(block: pa.Table, threshold: float, window: int) -> pa.Ta
     nodes, found = block["node"].to_numpy(), []
     for places, units in _unit_vectors(block["embedding"].combine_chunks()):
         for first in range(0, len(places), window):
-            earlier, later = np.nonzero(units[first : first + window] @ units[first : first + 2 * window].T >= threshold)
+            cosines = units[first : first + window] @ units[first : first + 2 * window].T
+            earlier, later = np.nonzero(cosines >= threshold)
             in_window = (earlier < later) & (later <= earlier + window)
             found.append(places[first + np.stack([earlier, later])[:, in_window]])
     pairs = np.concatenate(found, axis=1)

@@ -27,7 +27,7 @@ class PrefixCodec:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         tokens = sorted(ranks, key=ranks.get)
-        if sorted(ranks.values()) != list(range(len(ranks))) or sorted(tokens[:256]) != [bytes([b]) for b in range(256)]:
+        if sorted(ranks.values()) != list(range(len(ranks))) or list(map(len, tokens[:256])) != [1] * 256:
             raise ValueError("ranks must count from 0 without gaps, and begin with the 256 single bytes")
         self.lengths = np.array([len(token) for token in tokens])
         self._left, self._right = np.array([_halves(token, ranks) for token in tokens]).T.copy()

@@ -25,8 +25,8 @@ _FEATURES_PER_WORD = 3
 
 def _byte_class(byte: int) -> int:
     """Capitals, other letters and digits are one class each; every other byte is its own."""
-    character = chr(byte) if byte < 0x80 else "a"
-    return ord("A" if character.isupper() else "a" if character.isalpha() else "0" if character.isdigit() else character)
+    sign = chr(byte) if byte < 0x80 else "a"
+    return ord("A" if sign.isupper() else "a" if sign.isalpha() else "0" if sign.isdigit() else sign)
 
 
 _BYTE_CLASSES = np.array([_byte_class(byte) for byte in range(256)], np.int64)
@@ -53,8 +53,9 @@ def fit_quality(
     """Fit a model to the numeric grades in ``ratings``, which are matched to documents by ``doc_id``.
 
     Spark hashes the whole texts of at most ``max_examples`` rated documents, and their vectors are fetched for the
-    fit: eight bytes per distinct word, and at most ``n_buckets`` entries each. Null ratings are ignored, and
-    different ratings of one document all count. If one grade or none occurs, the model tells no texts apart.
+    fit: eight bytes per distinct word, and at most ``n_buckets`` entries each. Null ratings are ignored, different
+    ratings of one document all count, and rows that share an id count once. If one grade or none occurs, the model
+    tells no texts apart.
     """
 
     def vectorize(texts: pa.Array) -> pa.Array:
@@ -62,7 +63,8 @@ def fit_quality(
         return lists(rows.bounds, structs(column=rows.columns.astype(np.int32), value=rows.values))
 
     vector = in_slices(docs.sparkSession, vectorize, F.col("text"), "array<struct<column:int, value:float>>")
-    rated = labelled_sample(docs, ratings, grade, max_examples).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sample = labelled_sample(docs, ratings, grade, max_examples)
+    rated = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     examples = rated.select("doc_id", "label", vector.alias("vector")).toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     grades, ranks = np.unique(examples["label"].to_numpy().astype(float), return_inverse=True)

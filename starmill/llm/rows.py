@@ -79,5 +79,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     bound allows them to be broadcast, and the texts stay where they are.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(known.count() + 1))
+    # Thinning first keeps the task that takes the lowest lots small, however many labels there are.
+    picked = known.where(lot < 2 * max_examples).orderBy(lot, "doc_id", "label").limit(max_examples)
     return docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(picked), "doc_id")

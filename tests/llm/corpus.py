@@ -49,7 +49,7 @@ def edited(words: Sequence[str], n_edits: int, rng: random.Random) -> list[str]:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], **extra: str) -> DataFrame:
     """Rows of id, text and perhaps source, with ``extra`` columns of constant text."""
-    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()} | dict.fromkeys(extra, "string"))
+    schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(["text", "source", *extra], pa.string()))
     records = [dict(zip(schema.names, row)) | extra for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(2)
 

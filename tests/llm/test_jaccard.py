@@ -63,7 +63,8 @@ def test_every_link_between_different_sets_is_found(spark, texts, similarity, bl
     first = [sets.index(own) if own else None for own in sets]
     links = all_links(sets, similarity.fraction)
     pairs, membership = similar_pairs(documents(spark, enumerate(texts)), similarity, block_shingles)
-    assert sorted(pairs.collect()) == [(a, b, index) for (a, b), index in links.items() if (a, b) == (first[a], first[b])]
+    expected = [(a, b, index) for (a, b), index in links.items() if (a, b) == (first[a], first[b])]
+    assert sorted(pairs.collect()) == expected
     assert by_id(membership, "set_id") == dict(enumerate(first))
 
 

@@ -9,7 +9,7 @@ from tests.llm.corpus import by_id, documents
 
 
 def test_only_lines_on_enough_sites_go(spark):
-    rows = [(number, f"own {number}\n  Accept cookies\r\n\ntwo sites {number % 2}", f"site{number}") for number in range(3)]
+    rows = [(n, f"own {n}\n  Accept cookies\r\n\ntwo sites {n % 2}", f"site{n}") for n in range(3)]
     rows += [(number, "Our shop's footer", "shop") for number in range(10, 60)]
     cleaned = by_id(remove_boilerplate(documents(spark, rows), min_sites=3), "text", "n_lines_removed")
     expected = {number: (f"own {number}\n\ntwo sites {number % 2}", 1) for number in range(3)}

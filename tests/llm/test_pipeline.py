@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "n_rows"), [("line_dedup", 12), ("ngram_jaccard_join", 11), ("substring_dedup", 12), ("best_fit_packing", 12)]
+    ("name", "n_rows"),
+    [("line_dedup", 12), ("ngram_jaccard_join", 11), ("substring_dedup", 12), ("best_fit_packing", 12)],
 )
 def test_odd_rows_and_clashing_columns_pass_through(spark, small_dir, name, n_rows):
     clashing = dict.fromkeys(["row", "n_lines_removed", "removed_spans", "kept", "document", "a.b"], "as given")
