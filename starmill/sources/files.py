@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The file systems on which a rename is atomic and never replaces a file.
+_EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs")
+
 
 class Folder:
-    """A folder on HDFS, an object store or the local disk. Nothing is ever deleted or overwritten."""
+    """A folder on HDFS, an object store or the local disk. What it finds is never deleted or overwritten."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -46,16 +51,42 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        self._system.mkdirs(self._child(new_name).getParent())
+        if self.exists(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def create_text(self, name: str, text: str) -> None:
-        """Create a UTF-8 file that appears whole or not at all. Raises if the name is taken."""
-        target, unfinished = self._child(name), self._child(f".{uuid.uuid4().hex}.tmp")
-        stream = self._system.create(unfinished, False)
+        """Create a UTF-8 file that appears whole or not at all. Of several writers of one name, all but one raise.
+
+        A file system that can promise this neither by a link, a rename nor a conditional write refuses the call.
+        """
+        scheme, unfinished = self._system.getScheme(), f".{uuid.uuid4().hex}.tmp"
+        if scheme == "file":
+            self._write(self._system.create(self._child(unfinished), False), text)
+            os.link(*[self._child(own).toUri().getPath() for own in (unfinished, name)])
+            self._system.delete(self._child(unfinished), False)
+        elif scheme in _EXCLUSIVE_RENAME:
+            self._write(self._system.create(self._child(unfinished), False), text)
+            self.move(unfinished, name)
+        elif scheme != "s3a":
+            raise OSError(f"{scheme} cannot create a file exclusively, so two jobs could overwrite each other")
+        else:
+            builder = self._system.createFile(self._child(name)).must("fs.option.create.conditional.overwrite", True)
+            try:
+                self._write(builder.build(), text)
+            except Py4JJavaError as error:
+                if not self.exists(name):
+                    raise
+                raise FileExistsError(f"{self.path}/{name}") from error
+
+    @staticmethod
+    def _write(stream, text: str) -> None:
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(unfinished, target):
-            raise FileExistsError(f"{self.path}/{name}")
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmill.warehouse.store import ConcurrentLoadError, Table, Warehouse
@@ -49,6 +52,25 @@ def test_the_second_of_two_overlapping_jobs_is_refused(spark, warehouse):
         second.publish()
 
 
+def test_of_jobs_that_publish_at_the_same_moment_exactly_one_succeeds(spark, warehouse):
+    start = threading.Barrier(4)
+
+    def publish(job: int) -> int | None:
+        draft = Warehouse(spark, warehouse.root).draft()
+        draft.marks["job"] = job
+        start.wait()
+        try:
+            draft.publish()
+        except ConcurrentLoadError:
+            return None
+        return job
+
+    with ThreadPoolExecutor(start.parties) as pool:
+        for _ in range(25):
+            winners = [job for job in pool.map(publish, range(start.parties)) if job is not None]
+            assert winners == [warehouse.current().marks["job"]]
+
+
 def test_updates_and_compaction_rewrite_only_the_folders_they_affect(spark, warehouse):
     def files_of(year: int) -> set[str]:
         return {path for path in warehouse.read(NOTES).inputFiles() if f"year={year}" in path}
