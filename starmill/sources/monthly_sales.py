@@ -6,6 +6,8 @@ A file is an array of periods, ``[{"anio": 2024, "mes": 2, "ventas": [{"item": "
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,17 @@ from starmill.functions.parsing import parse_number, parse_whole_number
 # Leaves are declared as text, because outlets quote some numbers and rejects keep what was sent.
 _SALE = "struct<item: string, cantidad: string, precio: string>"
 _PERIOD = f"struct<anio: string, mes: string, ventas: array<{_SALE}>>"
-_ENVELOPE = f"contents array<array<{_PERIOD}>>, complete boolean, damage string"
+# On its own from_json takes a lone object for an array and ignores trailing text. So a file is parsed inside an
+# envelope, followed there by an end mark. No file can imitate the two, because no file knows this word.
+_SECRET = f"_{uuid.uuid4().hex}"
+_OPENING, _CLOSING = f'{{"{_SECRET}":[', f',[{{"anio":"{_SECRET}"}}]]}}'
+_ENVELOPE = f"{_SECRET} array<array<{_PERIOD}>>, damage string"
+# The parser would print an item such as 12.50 or 1e3 in its own way. Quoted beforehand, it stays as it was sent.
+_ITEM_KEY = r'"(?:i|\\u0069)(?:t|\\u0074)(?:e|\\u0065)(?:m|\\u006[dD])"'
+_NUMERIC_ITEM = rf"({_ITEM_KEY}\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 _STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PERIODS_IF_WELL_FORMED = """
-    CASE WHEN complete AND damage IS NULL AND size(contents) = 1 AND is_valid_utf8(json_text)
+_PERIODS_IF_WELL_FORMED = f"""
+    CASE WHEN damage IS NULL AND get(get(contents, 1), 0).anio = '{_SECRET}' AND is_valid_utf8(json_text)
               AND forall(get(contents, 0), period -> period IS NOT NULL
                          AND (period.ventas IS NULL OR forall(period.ventas, sale -> sale IS NOT NULL)))
          THEN get(contents, 0) END
@@ -38,10 +47,9 @@ def unpack_files(files: DataFrame) -> DataFrame:
     without sales keeps one row without ``sale_pos``. A malformed file has no ``period_count`` and
     keeps its ``json_text``.
     """
-    # On its own from_json takes a lone object for an array and ignores trailing text. Inside an
-    # envelope both count as damage.
-    envelope = F.concat(F.lit('{"contents":['), "json_text", F.lit('],"complete":true}'))
-    parsed = files.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
+    envelope = F.concat(F.lit(_OPENING), F.regexp_replace("json_text", _NUMERIC_ITEM, '$1"$2"'), F.lit(_CLOSING))
+    opened = F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)))
+    parsed = files.select("*", opened.alias("contents", "damage"))
     periods = parsed.selectExpr(
         "file_id", "file_name", "json_text", f"{_PERIODS_IF_WELL_FORMED} AS periods"
     ).selectExpr(
