@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starmill.functions.amounts import total
 from starmill.operators.joins import splittable_join
 from starmill.operators.staging import stage
-from starmill.sources.monthly_sales import unpack_files, valid_sales
+from starmill.sources.monthly_sales import all_sales, unpack_files
+from starmill.star.summaries import loadable_sales, match_months
 
 
-def copied_deliveries(files: DataFrame) -> DataFrame:
-    """Each delivery whose text an earlier one had, with the valid sales and dollars that it counts again.
+def copied_deliveries(files: DataFrame, time: DataFrame) -> DataFrame:
+    """Each delivery whose text an earlier one had, with the sales and dollars that a load counts again for it.
 
     Texts are compared by their digests, and only one file of each group of copies is parsed.
     """
@@ -21,9 +22,9 @@ def copied_deliveries(files: DataFrame) -> DataFrame:
     copied = contents.where("deliveries > 1")
     originals = files.join(copied.selectExpr("original_id AS file_id"), "file_id", "left_semi")
     amounts = (
-        valid_sales(unpack_files(originals))
+        loadable_sales(match_months(all_sales(unpack_files(originals)), time))
         .groupBy(F.col("file_id").alias("original_id"))
-        .agg(F.count("*").alias("sales"), total("quantity * price").alias("usd"))
+        .agg(F.count("*").alias("sales"), total("doct_total_fc").alias("usd"))
     )
     valued = copied.join(amounts, "original_id", "left").fillna({"sales": 0, "usd": 0.0})
     copies = splittable_join(digests, valued, ["digest"]).where("file_id > original_id")

@@ -32,7 +32,7 @@ from starmill.star.rates import (
     workbook_verdicts,
 )
 from starmill.star.summaries import SALE_POSITION, match_months, rejected_sales
-from starmill.star.views import document_subtotals
+from starmill.star.views import combined_sales, document_subtotals, summary_sales
 from starmill.warehouse.store import open_warehouse, store_table
 from starmill.warehouse.tables import LOAD_LOG, REJECTED_FILES, REJECTED_LINES, REJECTED_RATES, REJECTED_SALES
 
@@ -51,7 +51,8 @@ def flag_rate_jumps(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the dates whose rate is far from the rest of their month, with the colones that it misstates."""
     sources = Sources(spark, source_dir)
     dimensions = Dimensions.from_sources(sources)
-    return rates.rate_jumps(dimensions.time, document_subtotals(sources, dimensions))
+    sales = combined_sales(document_subtotals(sources, dimensions), summary_sales(sources, dimensions))
+    return rates.rate_jumps(dimensions.time, sales)
 
 
 def find_rate_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def validate_monthly_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def find_copied_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the monthly files that repeat an earlier delivery, with the dollars that a load would count again."""
-    return deliveries.copied_deliveries(Sources(spark, source_dir)["monthly_files"])
+    sources = Sources(spark, source_dir)
+    return deliveries.copied_deliveries(sources["monthly_files"], time_members(sheet_quotes(sources["rate_sheet"])))
 
 
 def quarantine_json_sales(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import fact_totals, total
-from starmill.star.rates import daily_rates, rate_calendar
+from starmill.star.rates import daily_rates
 
 
 def rate_conflicts(valid_quotes: DataFrame) -> DataFrame:
@@ -40,16 +40,25 @@ def rate_jumps(time: DataFrame, sales: DataFrame, tolerance: float = 0.1) -> Dat
 
 
 def rate_gaps(time: DataFrame, undated_lines: DataFrame) -> DataFrame:
-    """Each run of days between two rates that has none, with the lines and dollars that wait for one."""
-    waiting = undated_lines.groupBy(F.col("doc_date").alias("date")).agg(
-        F.count("*").alias("lines"), F.sum("usd").alias("usd")
+    """Each run of days without a rate, with the lines and dollars that wait for one.
+
+    The run before the first rate begins, and that after the last rate ends, with the outermost waiting line.
+    """
+    dated = undated_lines.where("doc_date IS NOT NULL").groupBy(F.col("doc_date").alias("date"))
+    waiting = dated.agg(F.count("*").alias("lines"), F.sum("usd").alias("usd"))
+    days = waiting.unionByName(time.selectExpr("date", "date AS rated").distinct(), allowMissingColumns=True)
+    # The windows hold one row per calendar date, however many quotes and lines there are.
+    between = days.withColumns(
+        {
+            "earlier": F.max("rated").over(Window.orderBy("date")),
+            "later": F.min("rated").over(Window.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)),
+        }
     )
-    days = rate_calendar(time).where("age_days > 0").join(waiting, "date", "left")
-    gaps = days.groupBy("rate_date").agg(
-        F.min("date").alias("first_day"),
-        F.max("date").alias("last_day"),
-        F.max("age_days").alias("days"),
+    gaps = between.groupBy("earlier", "later").agg(
+        F.expr("coalesce(earlier + 1, min(date)) AS first_day"),
+        F.expr("coalesce(later - 1, max(date)) AS last_day"),
         F.expr("coalesce(sum(lines), 0) AS lines"),
         total("usd").alias("usd"),
     )
-    return gaps.drop("rate_date")
+    days_long = "datediff(last_day, first_day) + 1 AS days"
+    return gaps.where("first_day <= last_day").selectExpr("first_day", "last_day", days_long, "lines", "usd")
