@@ -93,17 +93,12 @@ def price_elasticity(invoice_lines: DataFrame, products: DataFrame) -> DataFrame
     Price outliers are left out, as they are typing errors rather than offers.
     """
     priced = priced_lines(invoice_lines)
-    # Lines of equal price are pooled first, so only one row per item and price is judged.
-    prices = (
-        priced.where("quantity > 0")
-        .groupBy("item_code", "price")
-        .agg(F.expr("count(1) AS lines"), F.expr("ln(price) AS x"), F.expr("sum(ln(quantity)) AS y"))
-    )
-    offers = judge_prices(prices, median_prices(priced)).where("direction IS NULL")
+    offers = judge_prices(priced.where("quantity > 0"), median_prices(priced)).where("direction IS NULL")
+    # Spark's moments are kept about a running mean, so prices that differ by a cent do not cancel out.
     items = offers.groupBy("item_code").agg(
-        F.expr("sum(lines) AS lines"),
-        F.expr("if(count(1) > 1, sum(x * y) - sum(lines * x) * sum(y) / sum(lines), NULL) AS covariation"),
-        F.expr("if(count(1) > 1, sum(lines * x * x) - pow(sum(lines * x), 2) / sum(lines), NULL) AS variation"),
+        F.expr("count(1) AS lines"),
+        F.expr("if(min(price) < max(price), count(1) * covar_pop(ln(price), ln(quantity)), NULL) AS covariation"),
+        F.expr("if(min(price) < max(price), count(1) * var_pop(ln(price)), NULL) AS variation"),
     )
     return (
         items.join(products, "item_code")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmill.functions.dates import month_index
 from starmill.operators.frames import single_row
 from starmill.operators.joins import splittable_join
+from starmill.operators.ordering import number_rows
 from starmill.operators.staging import concurrently, materialize, stage
 from starmill.warehouse.store import Draft, Release, Table
 
@@ -27,8 +28,6 @@ _PURCHASE = ["card_code", "item_code"]
 _FEATURES = {"item_history": "item_code", "customer_history": "card_code"}
 # A history starts as one credit in this many cases, so that a short one cannot look extreme.
 _PRIOR_CASES = 30
-# Risks are ranked in this many steps from 0 to 1.
-_RISK_STEPS = 10_000
 
 
 def describe_cases(invoiced_items: DataFrame, credited_items: DataFrame) -> DataFrame:
@@ -61,9 +60,8 @@ class ReturnModel:
     @classmethod
     def fit(cls, cases: DataFrame) -> ReturnModel:
         """Learn from cases whose outcome is final."""
-        # Cases with nearly equal features become one weighted row, so the solver's passes do not
-        # grow with the number of invoices.
-        cells = materialize(cases.groupBy("returned", *[F.round(name, 1).alias(name) for name in _FEATURES]).count())
+        # Cases with equal features become one weighted row, which changes nothing but the solver's work.
+        cells = materialize(cases.groupBy("returned", *_FEATURES).count())
         outcomes = dict(cells.groupBy("returned").sum("count").collect())
         if len(outcomes) < 2:
             return cls(math.log((outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)), [0.0] * len(_FEATURES))
@@ -90,16 +88,17 @@ class ReturnModel:
 
 def risk_quality(scored: DataFrame) -> dict[str, float | None]:
     """How well ``risk`` ranks the cases (area under the ROC curve), and its mean against the share returned."""
-    steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
-        F.expr("count_if(returned) AS returned"), F.expr("count_if(NOT returned) AS kept"), F.expr("sum(risk) AS risk")
+    ranked = number_rows(scored.select("risk", "returned", "doc_entry"), ["risk", "doc_entry"], "rank")
+    ties = ranked.groupBy("risk").agg(
+        F.expr("count(1) AS size"), F.expr("double(count_if(returned)) AS hits"), F.expr("avg(rank) AS rank")
     )
-    # The area is the chance that a returned case outranks a kept one; ties count half.
-    outranked = F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2
-    quality = steps.withColumn("outranked", outranked).selectExpr(
-        "coalesce(sum(returned + kept), 0) AS cases",
-        "sum(risk) / sum(returned + kept) AS mean_risk",
-        "sum(returned) / sum(returned + kept) AS share_returned",
-        "try_divide(sum(returned * outranked), double(sum(returned)) * sum(kept)) AS area_under_roc",
+    # The area is the chance that a returned case outranks a kept one; equal risks share their mean rank.
+    outranked = "sum(hits * rank) - sum(hits) * (sum(hits) + 1) / 2"
+    quality = ties.selectExpr(
+        "coalesce(sum(size), 0) AS cases",
+        "sum(risk * size) / sum(size) AS mean_risk",
+        "sum(hits) / sum(size) AS share_returned",
+        f"try_divide({outranked}, sum(hits) * sum(size - hits)) AS area_under_roc",
     )
     return quality.first().asDict()
 

@@ -20,7 +20,7 @@ def valued_at_last_known_rate(lines: DataFrame, time: DataFrame) -> DataFrame:
     dated = lines.withColumn("last_day", time.agg(F.max("date")).scalar()).selectExpr(
         "kind", "doc_entry", "doc_date", "item_code", "usd", "if(doc_date > last_day, last_day, doc_date) AS date"
     )
-    rated = dated.join(F.broadcast(rate_calendar(time)), "date", "left").drop("date", "age_days")
+    rated = dated.join(rate_calendar(time), "date", "left").drop("date", "age_days")
     return rated.selectExpr("*", "usd * tipo_cambio AS crc")
 
 
@@ -58,7 +58,7 @@ def constant_currency(sales: DataFrame, time: DataFrame) -> DataFrame:
 
 def exchange_gains(invoices: DataFrame, time: DataFrame) -> DataFrame:
     """The colones that each invoice gains or loses between its posting date and its due date."""
-    rates = F.broadcast(rate_calendar(time).select("date", "tipo_cambio"))
+    rates = rate_calendar(time).select("date", "tipo_cambio")
     return (
         invoices.join(rates.toDF("doc_date", "posting_rate"), "doc_date", "left")
         .join(rates.toDF("doc_due_date", "due_rate"), "doc_due_date", "left")

@@ -11,14 +11,14 @@ import numpy as np
 import pytest
 
 from starmill.models import queries, unusual
-from starmill.models.return_risk import RETURN_MODEL, ReturnModel, describe_cases
+from starmill.models.return_risk import RETURN_MODEL, ReturnModel, describe_cases, risk_quality
 from starmill.models.segments import SegmentModel
 from starmill.reports.queries import customer_rfm_scores
 from starmill.sources.tables import Sources
 from starmill.sql_specs import spec
 from starmill.star.documents import document_items
 from tests.comparison import assert_rows, rows_of, sql_rows
-from tests.samples import awkward_tables, header, write_sources
+from tests.samples import awkward_tables, frame, header, write_sources
 
 JULY = date(2025, 7, 1)
 PURCHASES = """
@@ -201,3 +201,19 @@ def test_every_invoice_is_ranked_once(spark, awkward_dir):
     scores = [row.score for row in ranked]
     assert np.isfinite(scores).all() and scores == sorted(scores, reverse=True)
     assert scores == pytest.approx([np.linalg.norm([row[name] for name in unusual.SIGNALS]) for row in ranked])
+
+
+def test_the_slope_survives_prices_that_differ_by_a_cent(spark, shop):
+    lines = [(1, "P1", 2, 2500.00, None)] * 10_000 + [(1, "P1", 1, 2500.01, None)]
+    lines += [(1, "P2", 2, 99.99, None)] * 10_000 + [(1, "P2", 1, 100.00, None)]
+    slopes = queries.estimate_price_elasticity(spark, shop(invoice_lines=lines).folder).select("brand", "elasticity")
+    assert dict(slopes.collect()) == pytest.approx({"Uno": -173_287.14, "Sin Marca": -6931.13}, abs=0.01)
+
+
+def test_small_differences_count_in_fitting_and_in_ranking_return_risks(spark):
+    rows = [(entry, 0.01 * (entry % 2), 0.0, entry % 2 == 1) for entry in range(40)]
+    cases = frame(spark, "doc_entry int, item_history double, customer_history double, returned boolean", rows)
+    assert ReturnModel.fit(cases).weights[0] > 100
+    scored = [(1, 0.1, False), (2, 0.100001, True), (3, 0.5, False), (4, 0.5, True)]
+    quality = risk_quality(frame(spark, "doc_entry int, risk double, returned boolean", scored))
+    assert quality["area_under_roc"] == 2.5 / 4
