@@ -61,11 +61,16 @@ GROWING_TABLES = (
     tables.SEEN_FILES,
     tables.SEEN_WORKBOOKS,
     tables.LOAD_LOG,
+    *tables.RECEIVED_FILES.values(),
+    deliveries.RECEIVED_LIVE_RATES,
+    deliveries.RECEIVED_CONTENTS,
     deliveries.REJECTED_LIVE_RATES,
     deliveries.ACCEPTED_CONTENTS,
     documents.REJECTED_LIVE_LINES,
     documents.ARRIVED_HEADERS,
+    documents.WAITING_LINES,
     documents.PAIRED_LINES,
     monitors.BUYING_SPELLS,
+    monitors.ENTERED_TOTALS,
     monitors.CANCELLATIONS,
 )

@@ -17,14 +17,14 @@ from starmill.plans.corrections import restate_facts, upsert_rates
 from starmill.plans.database_transfer import publish_star, snapshot_database
 from starmill.plans.exports import shifted_sources
 from starmill.plans.full_load import STEPS, build_warehouse
+from starmill.plans.intake import receive_folder
 from starmill.plans.operational_load import catch_up, refresh_operational, retry_rejected_lines
 from starmill.plans.summary_load import load_monthly_files, retry_rejected_sales
 from starmill.plans.time_load import load_rate_sheet, load_rate_workbooks
 from starmill.session import build_session
 from starmill.sources.database import Database
-from starmill.sources.deliveries import read_deliveries
 from starmill.sources.landing import Landing
-from starmill.sources.tables import Sources
+from starmill.sources.tables import MASTER_TABLES, Sources
 from starmill.sources.workbooks import RATE_SHEET_NAME
 from starmill.star.dimensions import Dimensions
 from starmill.star.documents import all_headers
@@ -100,7 +100,7 @@ def _load_rate_sheet(sources: str, warehouse: str, day_first: bool) -> None:
 def _load_rates(files: str, warehouse: str, sheet: str, day_first: bool) -> None:
     """Add the rates of new workbooks to the time dimension."""
     with _warehouse(warehouse).update() as draft:
-        load_rate_workbooks(draft, read_deliveries(_spark(), files, "rate_books"), sheet, day_first)
+        load_rate_workbooks(draft, receive_folder(draft, files, "rate_books"), sheet, day_first)
 
 
 @_command("refresh", "sources", "warehouse", "--shift-years")
@@ -119,14 +119,14 @@ def _catch_up(sources: str, warehouse: str, entered_before: datetime | None) ->
 def _load_summaries(files: str, warehouse: str, replace_batches: bool) -> None:
     """Append the sales of new monthly JSON files."""
     with _warehouse(warehouse).update() as draft:
-        load_monthly_files(draft, read_deliveries(_spark(), files, "monthly_files"), replace_batches)
+        load_monthly_files(draft, receive_folder(draft, files, "monthly_files"), replace_batches)
 
 
 @_command("correct-rates", "files", "warehouse", "--sheet", "--day-first")
 def _correct_rates(files: str, warehouse: str, sheet: str, day_first: bool) -> None:
     """Merge corrected rates, revalue the affected facts, and load the sales that were waiting for a rate."""
     with _warehouse(warehouse).update() as draft:
-        upsert_rates(draft, read_deliveries(_spark(), files, "rate_books"), sheet, day_first)
+        upsert_rates(draft, receive_folder(draft, files, "rate_books"), sheet, day_first)
         restate_facts(draft)
         retry_rejected_lines(draft)
         retry_rejected_sales(draft)
@@ -159,8 +159,9 @@ def _watch_sales(landing: str, sources: str, warehouse: str, every: str | None)
     """Keep net sales per day and zone current as document lines land."""
     feeds, tables = Landing(_spark(), landing), Sources(_spark(), sources)
     lines = feeds["invoice_lines"], feeds["credit_lines"]
-    writer = keep_daily_sales(*lines, _warehouse(warehouse), all_headers(tables), Dimensions.from_sources(tables))
-    _run_stream(writer, every)
+    version = tables.fingerprint([*MASTER_TABLES, "rate_sheet", "invoices", "credit_notes"])
+    standing = all_headers(tables), Dimensions.from_sources(tables), version
+    _run_stream(keep_daily_sales(*lines, _warehouse(warehouse), *standing), every)
 
 
 @_command("watch", "job", "landing", "warehouse", "--every")

@@ -13,7 +13,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_MOST_TASKS_PER_CORE = 4
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -90,7 +89,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, cores), cores * _MOST_TASKS_PER_CORE), *keys)
+    return rows.repartition(max(configured, cores), *keys)
 
 
 @contextmanager

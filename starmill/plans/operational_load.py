@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.members import merge_members, new_members, replace_members
-from starmill.operators.staging import concurrently, split
+from starmill.operators.staging import concurrently
 from starmill.plans.corrections import merge_item_master
-from starmill.plans.gates import require_no_orphans
+from starmill.plans.gates import LoadError, require_no_orphans
 from starmill.sources.tables import OPERATIONAL_TABLES, Sources
 from starmill.star.dimensions import Dimensions, customer_members, product_members, salesperson_members
 from starmill.star.documents import (
+    DOCUMENT_KEY,
     all_headers,
     all_lines,
     extent_by_kind,
@@ -22,12 +23,14 @@ from starmill.star.documents import (
     match_rejects,
     within_extent,
 )
+from starmill.warehouse.outcomes import append_by_outcome
 from starmill.warehouse.store import Draft, Release, Warehouse
 from starmill.warehouse.tables import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     DIM_SALESPERSON,
     FACT_SALES,
+    RECEIVED_FILES,
     REJECTED_FILES,
     REJECTED_LINES,
     REJECTED_SALES,
@@ -36,6 +39,10 @@ from starmill.warehouse.tables import (
 
 # The release's mark of how far each kind of document is loaded: its latest entry time and highest number.
 LOADED_THROUGH = "documents_loaded_through"
+# The release's mark of how many lines those documents had when they were loaded.
+LINES_TAKEN = "document_lines_taken"
+
+_OUTCOMES = {"loaded": "reason IS NULL", "rejected": "reason <> 'no_header'", "filtered": "reason = 'no_header'"}
 
 
 def load_customers(draft: Draft, sources: Sources) -> None:
@@ -81,7 +88,7 @@ def load_all_documents(draft: Draft, sources: Sources) -> None:
 
     Facts from monthly files go too, so those files are forgotten and can be loaded again.
     """
-    draft.clear(FACT_SALES, REJECTED_LINES, SEEN_FILES, REJECTED_FILES, REJECTED_SALES)
+    draft.clear(FACT_SALES, REJECTED_LINES, SEEN_FILES, REJECTED_FILES, REJECTED_SALES, RECEIVED_FILES["monthly_files"])
     draft.marks.pop(LOADED_THROUGH, None)
     load_new_documents(draft, sources)
 
@@ -92,12 +99,17 @@ def load_new_documents(draft: Draft, sources: Sources, entered_before: datetime
     Going by entry time rather than posting date catches backdated documents. A number above all loaded
     ones counts as new too, for sources whose entry times are coarse. The facts are new files in the
     folders of their months; no stored file is rewritten.
+
+    A fact does not name its line, so lines that reach the source after their document was loaded cannot be told from
+    those stored. They show in the count, and the load then raises rather than lose them; a refresh takes them in.
     """
     marks = draft.marks.setdefault(LOADED_THROUGH, {})
-    headers = all_headers(sources)
+    is_new = F.lit(True)
     for kind, mark in marks.items():
         is_later = f"entered_at > TIMESTAMP_NTZ '{mark['entered_at']}' OR doc_entry > {mark['doc_entry']}"
-        headers = headers.where(f"kind <> '{kind}' OR {is_later}")
+        is_new &= F.expr(f"kind <> '{kind}' OR {is_later}")
+    taken = _count_taken_lines(draft, sources, all_headers(sources).where(~is_new)) if marks else 0
+    headers = all_headers(sources).where(is_new)
     if entered_before:
         headers = headers.where(f"entered_at < TIMESTAMP_NTZ '{entered_before.isoformat()}'")
     extents = extent_by_kind(headers, F.max("entered_at").alias("latest"))
@@ -107,7 +119,7 @@ def load_new_documents(draft: Draft, sources: Sources, entered_before: datetime
     if marks or entered_before:
         # Lines carry no entry time, so those of other runs are told by their numbers and headers.
         matched = within_extent(matched, extents).where("has_header")
-    _append_lines(draft, matched)
+    draft.marks[LINES_TAKEN] = taken + _append_lines(draft, matched)
 
     for extent in extents:
         reached = {"entered_at": extent.latest.isoformat(), "doc_entry": extent.highest}
@@ -146,19 +158,24 @@ def catch_up(warehouse: Warehouse, sources: Sources, entered_before: datetime |
     return draft.publish()
 
 
-def _append_lines(draft: Draft, matched: DataFrame) -> None:
-    """Write facts and rejects from one run of the joins. Lines without a header are only counted."""
-    fact_columns = ["kind", *[name for name in FACT_SALES.columns if name not in FACT_SALES.optional]]
-    with split(matched, F.isnull("reason"), fact_columns, REJECTED_LINES.columns) as (facts, others):
-        for kind, loaded in facts.groupBy("kind").count().collect():
-            draft.report(f"{kind}_lines", loaded=loaded)
-        has_header = F.col("reason") != "no_header"
-        written, set_aside, refusals = concurrently(
-            draft.spark,
-            lambda: draft.append(FACT_SALES, facts),
-            lambda: draft.append(REJECTED_LINES, others.where(has_header).hint("rebalance")),
-            others.groupBy("kind").agg(F.count_if(has_header), F.count_if(~has_header)).collect,
-        )
-    for kind, rejected, filtered in refusals:
-        draft.report(f"{kind}_lines", rejected=rejected, filtered=filtered)
-    draft.report("document_lines", loaded=written, rejected=set_aside)
+def _count_taken_lines(draft: Draft, sources: Sources, loaded_headers: DataFrame) -> int:
+    """How many lines the loaded documents have now. Raises if that is more than when they were loaded."""
+    sizes = all_lines(sources).groupBy(*DOCUMENT_KEY).count().join(loaded_headers, DOCUMENT_KEY, "left_semi")
+    present = sizes.agg(F.sum("count")).first()[0] or 0
+    if (late := present - draft.marks.get(LINES_TAKEN, present)) > 0:
+        raise LoadError(f"{late} lines came after their documents were loaded; refresh the facts to take them in")
+    return present
+
+
+def _append_lines(draft: Draft, matched: DataFrame) -> int:
+    """Write facts and rejects in one pass, and return their number. Lines without a header are only counted."""
+    conditions = {
+        f"{kind}_lines {outcome}": f"kind = '{kind}' AND {condition}"
+        for kind in ("invoice", "credit")
+        for outcome, condition in _OUTCOMES.items()
+    }
+    counts = append_by_outcome(draft, matched, FACT_SALES, REJECTED_LINES, conditions, _OUTCOMES["filtered"])
+    for source, outcome in map(str.split, conditions):
+        draft.report(source, **{outcome: counts[f"{source} {outcome}"]})
+    draft.report("document_lines", loaded=counts[FACT_SALES.name], rejected=counts[REJECTED_LINES.name])
+    return counts[FACT_SALES.name] + counts[REJECTED_LINES.name]

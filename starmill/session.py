@@ -21,7 +21,9 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Without this a long-running stream fills the shared folder with checkpoints that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A micro-batch of delivered files is otherwise listed with one task per file.
+    # After a crash, a run that catches up with a watched folder otherwise stops once it has repeated the open batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+    # A table of many folders is otherwise listed with one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # No job has output that waits for a watermark, so old state can be dropped with the next rows that come.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",

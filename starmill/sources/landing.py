@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.sources.deliveries import DELIVERED_FILES, as_deliveries
+from starmill.sources.deliveries import watch_folder
 from starmill.sources.files import Folder
 from starmill.sources.tables import DELIVERY_TABLES, SOURCE_COLUMNS, ddl, nan_as_null
 
@@ -15,9 +15,9 @@ from starmill.sources.tables import DELIVERY_TABLES, SOURCE_COLUMNS, ddl, nan_as
 class Landing:
     """``landing["invoices"]`` is a stream of the rows that arrive in ``<folder>/invoices``.
 
-    Workbooks and monthly files land as they are, and Spark passes over empty ones. The other tables land
-    as Parquet. A stream may start before its first file is there, and ``files_per_batch`` spreads a backlog
-    over several micro-batches.
+    Workbooks and monthly files land as they are, and their streams list the folder whenever it changes. The other
+    tables land as Parquet, and ``files_per_batch`` spreads a backlog of those over several micro-batches. A stream
+    may start before its first file is there.
     """
 
     spark: SparkSession
@@ -25,13 +25,13 @@ class Landing:
     files_per_batch: int | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in DELIVERY_TABLES:
+            return watch_folder(self.spark, self.path(table))
         folder = Folder(self.spark, self.path(table)).create().path
         # By default a file that was written a week before the newest one would be ignored.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if table in DELIVERY_TABLES:
-            return as_deliveries(reader.format("binaryFile").schema(DELIVERED_FILES).load(folder), table)
         columns = SOURCE_COLUMNS[table]
         return nan_as_null(reader.schema(ddl(columns)).parquet(folder), columns)
 

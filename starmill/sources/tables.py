@@ -44,9 +44,13 @@ SOURCE_COLUMNS: dict[str, dict[str, str]] = {
     "rate_books": {"book_id": "bigint", "file_name": "string", "arrived_at": "timestamp_ntz", "file_bytes": "binary"},
     "monthly_files": {"file_id": "bigint", "file_name": "string", "arrived_at": "timestamp_ntz", "json_text": "string"},
 }
+# Later extracts and deliveries, by the table whose columns they have.
+LATER_TABLES = {"partners": "partners_later", "articles": "articles_later", "rate_books": "late_rate_books"}
+SOURCE_COLUMNS |= {later: SOURCE_COLUMNS[table] for table, later in LATER_TABLES.items()}
+
 MASTER_TABLES = ("partners", "articles", "article_prices", "salespeople", "code_lists")
 DOCUMENT_TABLES = ("invoices", "invoice_lines", "credit_notes", "credit_lines")
-DELIVERY_TABLES = ("rate_books", "monthly_files")
+DELIVERY_TABLES = ("rate_books", "late_rate_books", "monthly_files")
 OPERATIONAL_TABLES = MASTER_TABLES + DOCUMENT_TABLES
 
 # Stored types that the Parquet reader widens to a declared type without loss.

@@ -1,18 +1,24 @@
-"""Streams of delivered files: monthly summaries and rate workbooks."""
+"""Streams of delivered files: monthly summaries and rate workbooks.
+
+Each job takes the listings of a watched folder, and opens only the files that it has not received before.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.operators.staging import cached, concurrently, spread, stage
+from starmill.operators.staging import cached, concurrently, scratch_tables
+from starmill.plans.intake import receive
 from starmill.plans.summary_load import load_monthly_files
 from starmill.sources.deliveries import write_deliveries
 from starmill.star.rates import rejected_quotes, valid_quotes, workbook_quotes
 from starmill.streaming.sink import publish_batches
 from starmill.warehouse.store import Draft, Table, Warehouse
-from starmill.warehouse.tables import REJECTED_WORKBOOK_ROWS
+from starmill.warehouse.tables import RECEIVED_FILES, REJECTED_WORKBOOK_ROWS
 
 LIVE_RATES = Table(
     "LIVE_Rates", {"date": "date", "tipo_cambio": "double", "book_id": "bigint", "row_no": "bigint", "quotes": "bigint"}
@@ -21,13 +27,15 @@ REJECTED_LIVE_RATES = Table("REJECT_LiveRates", REJECTED_WORKBOOK_ROWS.columns)
 ACCEPTED_CONTENTS = Table(
     "LOG_AcceptedContents", {"content_sha256": "string", "byte_count": "bigint", "file_id": "bigint"}
 )
+RECEIVED_LIVE_RATES = replace(RECEIVED_FILES["rate_books"], name="LOG_ReceivedLiveRates")
+RECEIVED_CONTENTS = replace(RECEIVED_FILES["monthly_files"], name="LOG_ReceivedContents")
 
 
 def load_summaries(files: DataFrame, warehouse: Warehouse, replace_batches: bool = False) -> DataStreamWriter:
     """Load monthly files into the fact as they land. New members and their facts appear together."""
 
-    def load(draft: Draft, batch: DataFrame) -> None:
-        load_monthly_files(draft, spread(batch, "file_id"), replace_batches)
+    def load(draft: Draft, listed: DataFrame) -> None:
+        load_monthly_files(draft, receive(draft, listed, "monthly_files"), replace_batches)
 
     return publish_batches(files, warehouse, "summaries", load)
 
@@ -43,27 +51,26 @@ def drop_redelivered(files: DataFrame, warehouse: Warehouse, accepted_folder: st
     Only digests are compared and remembered, and the copies of one content never meet in a task.
     """
 
-    def pass_on_new(draft: Draft, batch: DataFrame) -> None:
-        new_contents = stage(
-            batch.where("json_text IS NOT NULL")
-            .groupBy(F.expr("sha2(json_text, 256) AS content_sha256"), F.expr("octet_length(json_text) AS byte_count"))
-            .agg(F.min("file_id").alias("file_id"))
-            .join(draft.read(ACCEPTED_CONTENTS), "content_sha256", "left_anti")
-        )
-        originals = batch.join(new_contents, "file_id", "left_semi")
-        # Should the batch fail after this, its repeat picks the same deliveries and writes the same files.
-        _, accepted = concurrently(
-            draft.spark,
-            lambda: write_deliveries(originals, accepted_folder, "monthly_files"),
-            lambda: draft.append(ACCEPTED_CONTENTS, new_contents),
-        )
+    def pass_on_new(draft: Draft, listed: DataFrame) -> None:
+        batch = receive(draft, listed, "monthly_files", RECEIVED_CONTENTS)
+        content = F.expr("sha2(json_text, 256) AS content_sha256"), F.expr("octet_length(json_text) AS byte_count")
+        contents = batch.groupBy(*content).agg(F.min("file_id").alias("file_id"))
+        with scratch_tables(draft.spark) as scratch:
+            new_contents = scratch(contents.join(draft.read(ACCEPTED_CONTENTS), "content_sha256", "left_anti"))
+            originals = batch.join(new_contents, "file_id", "left_semi")
+            # Should the batch fail after this, its repeat picks the same deliveries and writes the same files.
+            _, accepted = concurrently(
+                draft.spark,
+                lambda: write_deliveries(originals, accepted_folder, "monthly_files"),
+                lambda: draft.append(ACCEPTED_CONTENTS, new_contents),
+            )
         draft.report("monthly_files", accepted=accepted)
 
     return publish_batches(files, warehouse, "redeliveries", pass_on_new)
 
 
-def _merge_rates(draft: Draft, books: DataFrame) -> None:
-    with cached(workbook_quotes(spread(books, "book_id"))) as quotes:
+def _merge_rates(draft: Draft, listed: DataFrame) -> None:
+    with cached(workbook_quotes(receive(draft, listed, "rate_books", RECEIVED_LIVE_RATES))) as quotes:
         merged = (
             draft.read(LIVE_RATES)
             .unionByName(valid_quotes(quotes).withColumn("quotes", F.lit(1)))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmill.functions.amounts import fact_totals
 from starmill.operators.staging import concurrently, split
 from starmill.star.dimensions import Dimensions
-from starmill.star.documents import both_kinds, extent_by_kind, match_headers, match_lines, within_extent
+from starmill.star.documents import both_kinds, match_headers, match_lines
+from starmill.streaming.buckets import bucket_of, in_buckets_of
 from starmill.streaming.sink import publish_batches
 from starmill.warehouse.store import Draft, Table, Warehouse
 from starmill.warehouse.tables import REJECTED_LINES
@@ -19,29 +24,54 @@ DAILY_SALES = Table(
 )
 REJECTED_LIVE_LINES = Table("REJECT_LiveLines", REJECTED_LINES.columns)
 
-ARRIVED_HEADERS = Table(
-    "STAGE_ArrivedHeaders", {"doc_entry": "bigint", "doc_date": "date", "card_code": "string", "slp_code": "bigint"}
-)
-WAITING_LINES = Table(
-    "STAGE_WaitingLines", {"doc_entry": "bigint", "item_code": "string", "quantity": "double", "price": "double"}
+_HEADER = {"doc_entry": "bigint", "doc_date": "date", "card_code": "string", "slp_code": "bigint"}
+_LINE = {"doc_entry": "bigint", "item_code": "string", "quantity": "double", "price": "double"}
+_MATCHES = {"date": "date", "tipo_cambio": "double", "zone": "string"}
+_FLAGS = dict.fromkeys(["has_header", "has_customer", "has_salesperson"], "boolean")
+
+MATCHED_HEADERS = Table(
+    "STAGE_MatchedHeaders",
+    {"kind": "string", **_HEADER, **_MATCHES, **_FLAGS, "bucket": "int"},
+    partition_by=("bucket",),
 )
-PAIRED_LINES = Table("STAGE_PairedLines", {**ARRIVED_HEADERS.columns, **WAITING_LINES.columns, "usd": "double"})
+KNOWN_ITEMS = Table("STAGE_KnownItems", {"item_code": "string"})
+ARRIVED_HEADERS = Table("STAGE_ArrivedHeaders", {**_HEADER, "bucket": "int"}, partition_by=("bucket",))
+WAITING_LINES = Table("STAGE_WaitingLines", {**_LINE, "bucket": "int"}, partition_by=("bucket",))
+PAIRED_LINES = Table("STAGE_PairedLines", {**_HEADER, **_LINE, "usd": "double"})
+
+# The release's mark of the version of headers and dimensions that the matched headers were made from.
+MATCHED_VERSION = "daily_sales_matched_version"
+
+DOCUMENTS_PER_BUCKET = 1_000_000
 
 
 def keep_daily_sales(
-    invoice_lines: DataFrame, credit_lines: DataFrame, warehouse: Warehouse, headers: DataFrame, dimensions: Dimensions
+    invoice_lines: DataFrame,
+    credit_lines: DataFrame,
+    warehouse: Warehouse,
+    headers: DataFrame,
+    dimensions: Dimensions,
+    version: str | None = None,
 ) -> DataStreamWriter:
     """Keep net sales per day and zone current as lines arrive; no line is ever too late.
 
-    ``headers`` (of both kinds) and ``dimensions`` stand still, and a batch reads only the headers in its
-    range of numbers. Lines that cannot become facts, those without a header too, are quarantined.
+    ``headers`` (of both kinds) and ``dimensions`` stand still. They are matched and stored once, and a batch reads
+    only the buckets of its own document numbers. A restart stores them anew, unless it names the same ``version``
+    of them. Lines that cannot become facts, those without a header too, are quarantined.
     """
+    version = version or uuid.uuid4().hex
     summed = ["date", "zone", "doc_total", "doct_total_fc"]
     sums = [F.sum(name).alias(name) for name in ("facts", "usd", "crc")]
 
     def add_lines(draft: Draft, lines: DataFrame) -> None:
-        matched_headers = match_headers(within_extent(headers, extent_by_kind(lines)), dimensions)
-        matched = match_lines(lines, matched_headers, dimensions)
+        steps = [partial(in_buckets_of, _bucketed(lines))]
+        if draft.marks.get(MATCHED_VERSION) != version:
+            steps.append(partial(draft.replace, MATCHED_HEADERS, _bucketed(match_headers(headers, dimensions))))
+            steps.append(partial(draft.replace, KNOWN_ITEMS, dimensions.products))
+            draft.marks[MATCHED_VERSION] = version
+        touched, *_ = concurrently(draft.spark, *steps)
+        stored = replace(dimensions, products=draft.read(KNOWN_ITEMS))
+        matched = match_lines(lines, draft.read(MATCHED_HEADERS).where(touched), stored)
         with split(matched, F.isnull("reason"), summed, REJECTED_LIVE_LINES.columns) as (facts, rejects):
             added = facts.groupBy("date", "zone").agg(*fact_totals(facts="1"))
             totals = added.unionByName(draft.read(DAILY_SALES)).groupBy("date", "zone").agg(*sums)
@@ -56,27 +86,34 @@ def pair_headers_and_lines(invoices: DataFrame, invoice_lines: DataFrame, wareho
     """Stage each invoice line with its header, whichever comes first and however long the other takes.
 
     Without a time limit a stream-stream join would hold every line in its state for ever, and all lines
-    of one invoice in one task. Here a line is kept only while it waits, in an ordinary table.
+    of one invoice in one task. Here a line is kept only while it waits, in an ordinary table. A batch reads
+    only the buckets of its own numbers, and rewrites only the folders in which a line's wait has ended.
     """
-    feeds = invoices.selectExpr(*ARRIVED_HEADERS.columns, "true AS is_header").unionByName(
-        invoice_lines.selectExpr(*WAITING_LINES.columns, "false AS is_header"), allowMissingColumns=True
+    feeds = invoices.selectExpr(*_HEADER, "true AS is_header").unionByName(
+        invoice_lines.selectExpr(*_LINE, "false AS is_header"), allowMissingColumns=True
     )
-    return publish_batches(feeds, warehouse, "pairing", _pair)
+    return publish_batches(_bucketed(feeds), warehouse, "pairing", _pair)
+
+
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.select("*", bucket_of(F.col("doc_entry"), DOCUMENTS_PER_BUCKET))
 
 
 def _pair(draft: Draft, batch: DataFrame) -> None:
     new_headers = batch.where("is_header").selectExpr(*ARRIVED_HEADERS.columns)
     new_lines = batch.where("NOT is_header").selectExpr(*WAITING_LINES.columns)
-    # Only new lines can belong to a stored header; their range of numbers lets the scan skip old files.
-    lowest, highest = new_lines.selectExpr("min(doc_entry)", "max(doc_entry)").first()
-    headers = new_headers.unionByName(draft.read(ARRIVED_HEADERS).where(F.col("doc_entry").between(lowest, highest)))
-    lines = new_lines.unionByName(draft.read(WAITING_LINES)).selectExpr("*", "quantity * price AS usd")
-    joined = lines.join(headers.selectExpr("*", "true AS has_header"), "doc_entry", "left")
+    woken = draft.take_out(
+        WAITING_LINES, lambda lines: lines.where(in_buckets_of(new_headers)).join(new_headers, "doc_entry", "left_semi")
+    )
+    # Only new lines can belong to a stored header.
+    headers = new_headers.unionByName(draft.read(ARRIVED_HEADERS).where(in_buckets_of(new_lines)))
+    lines = new_lines.unionByName(woken).selectExpr("*", "quantity * price AS usd")
+    joined = lines.join(headers.selectExpr(*_HEADER, "true AS has_header"), "doc_entry", "left")
     with split(joined, F.col("has_header"), PAIRED_LINES.columns, WAITING_LINES.columns) as (complete, headless):
         paired, _ = concurrently(
             draft.spark,
             lambda: draft.append(PAIRED_LINES, complete),
             lambda: draft.append(ARRIVED_HEADERS, new_headers),
         )
-        waiting = draft.replace(WAITING_LINES, headless.hint("rebalance"))
-    draft.report("invoice_lines", paired=paired, waiting=waiting)
+        set_aside = draft.append(WAITING_LINES, headless)
+    draft.report("invoice_lines", paired=paired, set_aside=set_aside)

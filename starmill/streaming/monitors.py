@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmill.functions.amounts import total
 from starmill.functions.dates import wall_clock_micros
 from starmill.operators.ordering import last_per_key
+from starmill.operators.staging import concurrently
+from starmill.star.documents import both_kinds
+from starmill.streaming.buckets import bucket_of, in_buckets_of
 from starmill.streaming.sink import publish_batches
 from starmill.warehouse.store import Draft, Table, Warehouse
 
@@ -43,6 +46,19 @@ CANCELLATIONS = Table(
         "seconds_between": "bigint",
     },
 )
+# The documents that can be part of a cancellation, in buckets of entry time.
+ENTERED_TOTALS = Table(
+    "STAGE_EnteredTotals",
+    {
+        "kind": "string",
+        "doc_entry": "bigint",
+        "card_code": "string",
+        "usd": "double",
+        "micros": "bigint",
+        "bucket": "int",
+    },
+    partition_by=("bucket",),
+)
 
 # The release's mark of the latest entry time that the spells cover.
 SPELLS_THROUGH = "buying_spells_through"
@@ -50,8 +66,7 @@ SPELLS_THROUGH = "buying_spells_through"
 HOURS_IN_WEEK = 168
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
-# A watermark starts at 1970 and would drop earlier entries, so event times are moved forward by this much.
-_TWO_MILLENNIA = 2_000 * 365 * 24 * _MICROS_PER_HOUR
+_MICROS_PER_BUCKET = 4 * HOURS_IN_WEEK * _MICROS_PER_HOUR
 
 
 def watch_entry_volume(
@@ -135,61 +150,41 @@ def _merge_parts(spells: DataFrame) -> DataFrame:
 
 
 def alert_on_cancellations(
-    invoices: DataFrame,
-    credit_notes: DataFrame,
-    warehouse: Warehouse,
-    within_hours: int = HOURS_IN_WEEK,
-    disorder: str = "1 day",
-    salts: int = 4,
+    invoices: DataFrame, credit_notes: DataFrame, warehouse: Warehouse, within_hours: int = HOURS_IN_WEEK
 ) -> DataStreamWriter:
     """Report each credit note that follows an invoice of the same customer and amount ``within_hours``.
 
-    Each stream may be out of entry order by ``disorder``. The join forgets a document only when both
-    streams have passed it, so one may run any distance ahead of the other. Invoices of equal customer
-    and amount are spread by period and over ``salts`` keys, with a copy of each credit note for each.
+    Documents may come in any order and however late, since they are matched against a table instead of a state
+    that a watermark empties. A batch reads only the weeks within reach of its own entry times.
     """
     reach = within_hours * _MICROS_PER_HOUR
-    sold = _timed_totals(invoices, "invoice", reach, disorder).withColumn(
-        "invoice_salt", F.pmod(F.hash("invoice_entry"), F.lit(salts))
-    )
-    credited = (
-        _timed_totals(credit_notes, "credit", reach, disorder)
-        .withColumn("credit_salt", F.explode(F.lit(list(range(salts)))))
-        .withColumn("credit_period", F.expr("explode(array(credit_period - 1, credit_period))"))
-    )
-    # The join allows one hour more, as adding an interval follows the session zone's summer time.
-    match = f"""
-        invoice_customer = credit_customer AND invoice_usd = credit_usd
-        AND invoice_period = credit_period AND invoice_salt = credit_salt
-        AND credit_at >= invoice_at AND credit_at <= invoice_at + INTERVAL {int(within_hours) + 1} HOURS
-    """
-    pairs = sold.join(credited, F.expr(match)).selectExpr(
-        "invoice_entry",
-        "credit_entry",
-        "invoice_customer AS card_code",
-        "invoice_usd AS usd",
-        "unix_micros(credit_at) - unix_micros(invoice_at) AS micros_between",
+    entered = wall_clock_micros("entered_at")
+    documents = both_kinds(invoices, credit_notes).where("card_code IS NOT NULL AND doc_total_fc > 0")
+    totals = documents.withColumnRenamed("doc_total_fc", "usd").withColumns(
+        {"micros": entered, "bucket": bucket_of(entered, _MICROS_PER_BUCKET)}
     )
+    shifts = F.explode(F.array(*map(F.lit, [*range(-reach, reach, _MICROS_PER_BUCKET), reach]))).alias("shift")
 
     def append_alerts(draft: Draft, batch: DataFrame) -> None:
-        in_time = batch.where(F.col("micros_between") <= reach)
-        alerts = in_time.withColumn("seconds_between", F.expr(f"micros_between DIV {_MICROS_PER_SECOND}"))
-        draft.report(CANCELLATIONS.name, added=draft.append(CANCELLATIONS, alerts))
-
-    return publish_batches(pairs, warehouse, "cancellations", append_alerts)
-
-
-def _timed_totals(headers: DataFrame, side: str, period_micros: int, disorder: str) -> DataFrame:
-    """The documents that can be part of a pair, with an event time and its period, under names of their ``side``."""
-    return (
-        headers.where("card_code IS NOT NULL AND doc_total_fc > 0")
-        .withColumn("micros", wall_clock_micros("entered_at") + _TWO_MILLENNIA)
-        .selectExpr(
-            f"doc_entry AS {side}_entry",
-            f"card_code AS {side}_customer",
-            f"doc_total_fc AS {side}_usd",
-            f"timestamp_micros(micros) AS {side}_at",
-            f"micros DIV {period_micros} AS {side}_period",
+        reached = batch.select("micros", shifts).select(bucket_of(F.expr("micros + shift"), _MICROS_PER_BUCKET))
+        stored = draft.read(ENTERED_TOTALS).where(in_buckets_of(reached))
+        alerts = _cancellations(batch, batch.unionByName(stored), reach).union(_cancellations(stored, batch, reach))
+        added, _ = concurrently(
+            draft.spark, lambda: draft.append(CANCELLATIONS, alerts), lambda: draft.append(ENTERED_TOTALS, batch)
         )
-        .withWatermark(f"{side}_at", disorder)
+        draft.report(CANCELLATIONS.name, added=added)
+
+    return publish_batches(totals.select(*ENTERED_TOTALS.columns), warehouse, "cancellations", append_alerts)
+
+
+def _cancellations(sold: DataFrame, credited: DataFrame, reach: int) -> DataFrame:
+    """Pair the invoices of one side with the notes of the other. Periods keep a regular buyer's years apart."""
+    period = f"micros DIV {reach + 1}"
+    invoices = sold.where("kind = 'invoice'").selectExpr(
+        "doc_entry AS invoice_entry", "card_code", "usd", "micros AS sold_at", f"{period} AS period"
+    )
+    notes = credited.where("kind = 'credit'").selectExpr(
+        "doc_entry AS credit_entry", "card_code", "usd", "micros", f"explode(array({period} - 1, {period})) AS period"
     )
+    pairs = invoices.join(notes, ["card_code", "usd", "period"]).where(f"micros - sold_at BETWEEN 0 AND {reach}")
+    return pairs.withColumn("seconds_between", F.expr(f"(micros - sold_at) DIV {_MICROS_PER_SECOND}"))

@@ -172,6 +172,10 @@ class Draft(Release):
             raise ConcurrentLoadError(f"release {self.number} was published by another job; run again") from error
         return self.warehouse.release(self.number)
 
+    def new_folder(self) -> str:
+        """An unused name for a folder of a table."""
+        return f"load={self.number:010d}-{uuid.uuid4().hex[:12]}"
+
     def _record(self) -> dict[str, Any]:
         return {"folders": self.folders, "marks": self.marks, "counts": self.counts}
 
@@ -191,19 +195,15 @@ class Draft(Release):
         return self._scan(table, sorted(leaves)).selectExpr(*table.columns)
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
-        left_out = set(table.optional).difference(rows.columns)
-        rows = rows.selectExpr(
-            *[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items() if name not in left_out]
-        )
+        names = [name for name in table.columns if name in rows.columns or name not in table.optional]
+        rows = rows.selectExpr(*[f"CAST({name} AS {table.columns[name]}) AS {name}" for name in names])
         if table.partition_by:
             # Gives each folder a few well-sized files, and a heavy folder several writers.
             rows = rows.hint("rebalance", *table.partition_by)
-        folder = f"load={self.number:010d}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
+        folder, written = self.new_folder(), Observation()
         writer = rows.observe(written, F.expr("count(1) AS rows")).write.partitionBy(*table.partition_by)
         writer.parquet(self.warehouse.path(f"{table.name}/{folder}"))
-        count = written.get["rows"]
-        return [folder] if count else [], count
+        return [folder] if (count := written.get["rows"]) else [], count
 
 
 class Warehouse:

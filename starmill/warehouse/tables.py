@@ -137,6 +137,11 @@ SEEN_WORKBOOKS = Table(
     "LOG_Workbooks",
     {"book_id": "bigint", "status": "string", "valid_rows": "bigint", "bad_dates": "bigint", "bad_rates": "bigint"},
 )
+# The files that were taken in from folders, by source table. Only unnumbered ones have a stamp and a digest.
+RECEIVED_FILES = {
+    table: Table(name, dict.fromkeys(["name", "stamp", "digest"], "string"), optional=("digest",))
+    for table, name in (("monthly_files", "LOG_ReceivedMonthlyFiles"), ("rate_books", "LOG_ReceivedWorkbooks"))
+}
 LOAD_LOG = Table(
     "LOG_Loads",
     {

@@ -297,7 +297,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         quotes = [(str(pick(days) + timedelta(pick([0, 1]))), pick([510.25, "511"])) for _ in range(30)]
         return number, "rates.xlsx", ARRIVAL, workbook(quotes)
 
-    return {
+    tables = {
         "code_lists": [
             (listed, str(code), name)
             for listed in ("ZONAS", "MARCAS")
@@ -320,6 +320,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "monthly_files": [(n * 7 - 20, f"outlet {n % 9}/ñ.json", ARRIVAL, text) for n, text in enumerate(texts)],
         "rate_books": [*map(rate_book, range(4)), (9, "rates.xlsx", ARRIVAL, None)],
     }
+    return tables | {
+        "partners_later": [*[pick([row, partner(row[0])]) for row in tables["partners"][2:]], partner("X")],
+        "articles_later": [
+            *[pick([row, (row[0], pick(names), "1", pick(stocks), None)]) for row in tables["articles"][2:]],
+            ("R-1", None, None, None, None),
+        ],
+        "late_rate_books": [*map(rate_book, range(2))],
+    }
 
 
 def _arrow(schema: pa.Schema, rows: Sequence[Sequence]) -> pa.Table:

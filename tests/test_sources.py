@@ -141,14 +141,29 @@ def test_a_sale_gets_the_first_status_that_applies(spark):
     )
 
 
+@pytest.mark.parametrize("tail", ['],"x":[1', ",[]", ',[{"anio":"x"}]]}', "]}"])
+def test_text_after_the_array_makes_a_bad_file(spark, tail):
+    rows = [(1, "a.json", summary(2024, 1, ("A", 1, 1)) + tail)]
+    unpacked = unpack_files(frame(spark, "file_id bigint, file_name string, json_text string", rows))
+    assert_rows(file_verdicts(unpacked), [(1, "a.json", "bad_file", 0, 0, 0)])
+
+
+def test_an_item_that_is_no_string_keeps_its_json_text(spark):
+    sent = ["12.50", "1e3", "12345678.9", "-0", "7", "true"]
+    sales = [f'{{"note": "\\"item\\": 1.0", "item" :\n{item}}}' for item in sent] + ['{"it\\u0065m": 2.50}']
+    rows = [(1, "a.json", f'[{{"ventas": [{", ".join(sales)}]}}]'), (2, "b.json", '[{"ventas": [{"item": 01}]}]')]
+    unpacked = unpack_files(frame(spark, "file_id bigint, file_name string, json_text string", rows))
+    assert_rows(all_sales(unpacked).select("sale_pos", "item_code"), enumerate([*sent, "2.50"]))
+
+
 def test_deliveries_survive_a_trip_through_a_folder(spark, shop, tmp_path):
     rows = [(1, "a b+c%20.json", "[]"), (-2, "../ñ:*.json", '["é"]'), (3, "_4__x.json.gz", "x")]
-    rows += [(4, "empty.json", None), (5, "a._COPYING_", "[]"), (6, "", "[]")]
+    rows += [(4, "empty.json", ""), (5, "a._COPYING_", "[]"), (6, "", "[]"), (7, "ñ" * 300 + ".json", "[]")]
     files = shop(monthly_files=[(number, name, ARRIVAL, text) for number, name, text in rows])["monthly_files"]
     folder = str(tmp_path / "in box")
     for _ in range(2):
         write_deliveries(files, folder, "monthly_files")
-    assert len(os.listdir(folder)) == len(rows)
+    assert len([name for name in os.listdir(folder) if not name.endswith(".name")]) == len(rows)
     assert_rows(read_deliveries(spark, folder, "monthly_files").drop("arrived_at"), rows)
 
 

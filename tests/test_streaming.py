@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import shutil
 import uuid
 from collections import defaultdict
 from collections.abc import Callable
@@ -90,6 +91,13 @@ def test_each_summary_is_loaded_once_and_a_new_item_becomes_one_product(run, sho
     assert_rows(shop_warehouse.read(REJECTED_FILES).select("file_id"), [(6,)])
 
 
+def test_an_empty_file_that_arrives_alone_and_a_hidden_name_are_not_passed_over(run, shop_warehouse):
+    run(deliveries.load_summaries, monthly_files={"7__empty.json": ""})
+    assert_rows(shop_warehouse.read(REJECTED_FILES), [(7, "empty.json", "", "bad_file")])
+    run(deliveries.keep_rates_current, rate_books={"_rates.xlsx": b""})
+    assert_rows(shop_warehouse.read(deliveries.REJECTED_LIVE_RATES).select("reason"), [("unreadable",)])
+
+
 def test_an_older_workbook_never_overwrites_a_rate(run, warehouse):
     newer = workbook([("2024-01-02", 500), ("2024-01-02", "501,5"), ("soon", 1)])
     run(deliveries.keep_rates_current, rate_books={"7__a.xlsx": newer, "8__b.xlsx": b"junk"})
@@ -105,8 +113,8 @@ def test_a_copy_is_recognised_after_a_restart(run, warehouse, tmp_path_factory):
     accepted = tmp_path_factory.mktemp("accepted")
     job = partial(deliveries.drop_redelivered, accepted_folder=str(accepted))
     run(job, crash=True, monthly_files={"2__a.json": "[]", "3__b.json": "[]", "4__c.json": "ñ"})
-    run(job, monthly_files={"1__d.json": "ñ", "5__a.json": "[] "})
-    originals = {2: "[]", 4: "ñ", 5: "[] "}
+    run(job, monthly_files={"1__d.json": "ñ", "5__a.json": "[] ", "6__e.json": ""})
+    originals = {2: "[]", 4: "ñ", 5: "[] ", 6: ""}
     expected = [(hashlib.sha256(text.encode()).hexdigest(), len(text.encode()), n) for n, text in originals.items()]
     assert_rows(warehouse.read(deliveries.ACCEPTED_CONTENTS), expected)
     assert [path.read_text("utf-8") for path in sorted(accepted.iterdir())] == list(originals.values())
@@ -142,6 +150,26 @@ def test_a_line_is_paired_whether_it_comes_before_with_or_after_its_header(run,
     assert_rows(warehouse.read(documents.WAITING_LINES).select("doc_entry"), [(9,)])
 
 
+def test_a_batch_reads_only_its_own_buckets_and_leaves_other_waiting_lines_alone(run, shop, warehouse):
+    old, between, new = (number * documents.DOCUMENTS_PER_BUCKET for number in range(3))
+    headers = [header(entry, "2024-01-02") for entry in (old, between, new)]
+    sources = shop(invoices=headers)
+    standing = {"headers": all_headers(sources), "dimensions": Dimensions.from_sources(sources), "version": "first"}
+    run(documents.pair_headers_and_lines, invoices=headers, invoice_lines=[(old + 1, "P1", 1, 1, 1)])
+    run(partial(documents.keep_daily_sales, **standing), invoice_lines=[], credit_lines=[])
+    waiting = warehouse.current().folders[documents.WAITING_LINES.name]
+
+    # From here on, reading the sources or the bucket in between would fail.
+    shutil.rmtree(sources.folder)
+    for path in Path(warehouse.root).glob("*/*/bucket=1/*.parquet"):
+        path.write_bytes(b"damaged for the test")
+    run(documents.pair_headers_and_lines, invoices=[], invoice_lines=[(old, "P1", 1, 2, 2), (new, "P1", 1, 4, 4)])
+    run(partial(documents.keep_daily_sales, **standing), invoice_lines=[], credit_lines=[])
+    assert_rows(warehouse.read(documents.PAIRED_LINES).select("doc_entry"), [(old,), (new,)])
+    assert_rows(warehouse.read(documents.DAILY_SALES), [(date(2024, 1, 2), "Norte", 2, 6, 3123)])
+    assert warehouse.current().folders[documents.WAITING_LINES.name] == waiting
+
+
 def test_entry_windows_count_every_invoice_four_times_however_late(run, warehouse):
     lot = random.Random(1)
     moments = [datetime(2024, 3, 9) + timedelta(hours=lot.randrange(60)) - lot.randrange(2) * TICK for _ in range(80)]
@@ -180,7 +208,7 @@ def test_spells_end_only_at_a_pause_of_more_than_a_week(run, warehouse):
     assert_rows(warehouse.read(monitors.BUYING_SPELLS).drop("is_open"), expected)
 
 
-def test_cancellations_are_found_while_one_stream_runs_far_ahead(run, warehouse):
+def test_cancellations_are_found_however_late_either_document_comes(run, warehouse):
     long_ago, spring, autumn = datetime(1900, 1, 1), datetime(2024, 3, 5), datetime(2024, 10, 30)
     invoices = [entered(1, long_ago), entered(2, spring), entered(3, spring), entered(4, autumn)]
     invoices += [entered(5, spring, None), entered(6, spring, usd=0), entered(7, datetime(2030, 1, 1))]
@@ -191,8 +219,10 @@ def test_cancellations_are_found_while_one_stream_runs_far_ahead(run, warehouse)
     run(monitors.alert_on_cancellations, invoices=invoices, credit_notes=[])
     run(monitors.alert_on_cancellations, crash=True, invoices=[], credit_notes=early)
     run(monitors.alert_on_cancellations, invoices=[], credit_notes=late)
+    out_of_order = {"invoices": [entered(8, autumn, "c1")], "credit_notes": [entered(10, long_ago + WEEK / 2)]}
+    run(monitors.alert_on_cancellations, **out_of_order)
     alerts = warehouse.read(monitors.CANCELLATIONS).select("invoice_entry", "credit_entry", "seconds_between")
-    assert_rows(alerts, [(1, 1, 0), (2, 5, 604_800), (3, 5, 604_800), (4, 7, 604_799)])
+    assert_rows(alerts, [(1, 1, 0), (2, 5, 604_800), (3, 5, 604_800), (4, 7, 604_799), (8, 8, 0), (1, 10, 302_400)])
 
 
 def test_a_batch_is_applied_again_when_another_job_publishes_first(spark, warehouse):
