@@ -7,7 +7,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from starmill.functions.amounts import fact_totals, rounded_total, total
 from starmill.operators.frames import union_all
 from starmill.operators.members import new_members
 from starmill.operators.staging import concurrently
-from starmill.plans import corrections, exports
+from starmill.plans import corrections, exports, history
 from starmill.plans.full_load import LoadStopped, build_warehouse, load_dimensions
 from starmill.plans.gates import require_no_orphans
 from starmill.plans.operational_load import (
@@ -28,11 +28,18 @@ from starmill.plans.operational_load import (
     refresh_operational,
     retry_rejected_lines,
 )
-from starmill.plans.summary_load import add_inferred_products, current_batches, ensure_placeholders, load_monthly_files
+from starmill.plans.summary_load import (
+    add_inferred_products,
+    current_batches,
+    ensure_placeholders,
+    load_monthly_files,
+    retry_rejected_sales,
+)
 from starmill.plans.time_load import load_rate_sheet
 from starmill.sources.monthly_sales import unpack_files, valid_sales
-from starmill.sources.tables import MASTER_TABLES, OPERATIONAL_TABLES, Sources
+from starmill.sources.tables import LATER_TABLES, MASTER_TABLES, OPERATIONAL_TABLES, Sources
 from starmill.star.documents import both_kinds
+from starmill.star.summaries import SALE_POSITION
 from starmill.star.views import FACT_COLUMNS, document_sales, stored_month, stored_sales
 from starmill.warehouse.store import Release, Table, Warehouse, open_warehouse
 from starmill.warehouse.tables import (
@@ -42,6 +49,7 @@ from starmill.warehouse.tables import (
     DIM_TIME,
     FACT_SALES,
     REJECTED_LINES,
+    REJECTED_SALES,
     STAR,
 )
 
@@ -219,6 +227,50 @@ def recover_rejected_lines(spark: SparkSession, source_dir: str, target_dir: str
     )
 
 
+def recover_rejected_sales(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Add the late workbooks' rates and load the monthly sales that waited for one; returns each valid sale's fate."""
+    warehouse, sources = open_warehouse(spark, target_dir), Sources(spark, source_dir).check(["late_rate_books"])
+    if not warehouse.current().has(FACT_SALES):
+        with warehouse.update() as draft:
+            load_dimensions(draft, sources.check([*MASTER_TABLES, "rate_sheet", "monthly_files"]))
+            load_monthly_files(draft, sources["monthly_files"])
+    earlier = warehouse.read(FACT_SALES).selectExpr(*SALE_POSITION, "'loaded' AS outcome")
+    with warehouse.update() as after:
+        corrections.upsert_rates(after, sources["late_rate_books"])
+        retry_rejected_sales(after)
+        require_no_orphans(after)
+
+    facts = stored_sales(after, [DIM_TIME, DIM_PRODUCT]).where("from_json").join(earlier, SALE_POSITION, "left")
+    measures = ["date", "quantity", "price", "doc_total", "doct_total_fc"]
+    stored = facts.selectExpr(*SALE_POSITION, "item_code", "coalesce(outcome, 'recovered') AS outcome", *measures)
+    waiting = after.read(REJECTED_SALES).where("reason = 'no_month'")
+    return union_all([stored, waiting.selectExpr(*SALE_POSITION, "item_code", "reason AS outcome")], fill_missing=True)
+
+
+def load_dimension_history(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, change_date: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Apply the later master extracts as new versions, so that past sales keep their zone and brand."""
+    warehouse = open_warehouse(spark, target_dir)
+    sources = Sources(spark, source_dir).check([*OPERATIONAL_TABLES, "rate_sheet"])
+    later = _later_masters(sources)
+    if not warehouse.current().has(history.CUSTOMER_HISTORY):
+        with warehouse.update() as draft:
+            history.apply_master_extracts(draft, sources, None)
+    with warehouse.update() as draft:
+        history.apply_master_extracts(draft, later, change_date)
+        history.store_versioned_sales(draft, document_sales(sources))
+    return history.sales_by_version(draft)
+
+
+def capture_master_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Log every value that was added, removed or changed between two extracts of the partner and item masters."""
+    sources = Sources(spark, source_dir).check(["partners", "articles"])
+    with open_warehouse(spark, target_dir).update() as draft:
+        history.log_master_changes(draft, sources, _later_masters(sources))
+    return draft.read(history.MASTER_CHANGES)
+
+
 def merge_product_master(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Infer products from the monthly sales, then complete them from the item master, keeping their ids."""
     warehouse = open_warehouse(spark, target_dir)
@@ -313,6 +365,11 @@ def read_fact_month(
     return stored_month(warehouse.current(), year, month).selectExpr(*FACT_COLUMNS)
 
 
+def _later_masters(sources: Sources) -> Sources:
+    names = {table: later for table, later in LATER_TABLES.items() if table in MASTER_TABLES}
+    return sources.check(names.values()).with_tables(**{table: sources[later] for table, later in names.items()})
+
+
 def _load_documents(warehouse: Warehouse, sources: Sources) -> Release:
     sources.check([*OPERATIONAL_TABLES, "rate_sheet"])
     draft = warehouse.draft()

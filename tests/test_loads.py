@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +16,7 @@ from starmill.operators.integrity import SchemaError
 from starmill.plans import full_load, queries
 from starmill.plans.full_load import LoadStopped, build_warehouse, load_dimensions
 from starmill.plans.gates import LoadError, require_no_orphans
+from starmill.plans.intake import receive_folder
 from starmill.plans.operational_load import catch_up, load_new_documents, refresh_operational
 from starmill.plans.summary_load import load_monthly_files
 from starmill.plans.time_load import load_rate_sheet, load_rate_workbooks
@@ -254,3 +256,53 @@ def test_monthly_files_in_a_folder_give_the_stated_facts(spark, small_dir, wareh
         load_monthly_files(draft, read_deliveries(spark, folder, "monthly_files"))
     assert_matches_sql(stored_sales(draft).select(*FACT_COLUMNS), spec("summary_facts"), small_dir)
     assert_matches_sql(draft.read(tables.SEEN_FILES).drop("file_name"), spec("validate_monthly_files"), small_dir)
+
+
+def test_a_folder_load_takes_every_file_once_and_opens_no_unchanged_one(shop_warehouse, tmp_path_factory):
+    folder, sale = tmp_path_factory.mktemp("summaries"), summary(2024, 1, ("P1", 1, 1))
+
+    def load() -> tuple[int, int]:
+        with shop_warehouse.update() as draft:
+            load_monthly_files(draft, receive_folder(draft, str(folder), "monthly_files"))
+        return draft.count("json_sales", "loaded"), draft.count("monthly_files", "rejected")
+
+    for name, text in {"_a.json": sale, ".b.json": sale, "9__c.json": sale, "d.json": "", "_SUCCESS": ""}.items():
+        (folder / name).write_text(text)
+    assert load() == (3, 1)
+
+    # Had this file been opened again, its other text of the same size and time would have been loaded.
+    before = (folder / "_a.json").stat()
+    (folder / "_a.json").write_text(sale.replace("P1", "P2"))
+    os.utime(folder / "_a.json", ns=(before.st_atime_ns, before.st_mtime_ns))
+    for touched in (".b.json", "9__c.json"):
+        os.utime(folder / touched, (2e9, 2e9))
+    (folder / "d.json").write_text(sale)
+    assert load() == (1, 0)
+
+
+def test_a_line_that_comes_after_its_document_was_loaded_is_not_lost_silently(shop, shop_warehouse):
+    sources = shop(invoice_lines=[*SHOP["invoice_lines"], (1, "P1", 1, 2, 2)])
+    with pytest.raises(LoadError, match="1 lines came after their documents"):
+        catch_up(shop_warehouse, sources)
+    refresh_operational(shop_warehouse, sources)
+    assert_rows(facts_of(catch_up(shop_warehouse, sources)), [*DOCUMENT_FACTS, (1, 1, 1, 1, 1, 2, 1041, 2)])
+
+
+def test_late_workbooks_recover_waiting_sales_and_leave_loaded_ones_as_they_are(spark, shop, warehouse):
+    texts = [summary(2024, month, ("N1", 2.5, 2), ("N1", None, 1)) for month in (1, 3, 4)]
+    books = [workbook([("2024-03-09", 1), ("2024-01-01", 2)]), workbook([("2024-03-20", 3), ("2024-03-09", 400)]), None]
+    sources = shop(
+        monthly_files=[(number, "a.json", ARRIVAL, text) for number, text in enumerate(texts)],
+        late_rate_books=[(number, "a.xlsx", ARRIVAL, book) for number, book in enumerate(books)],
+    )
+    expected = [
+        (0, 0, 0, "N1", "loaded", date(2024, 1, 2), 2, 2, 2602.5, 5),
+        (1, 0, 0, "N1", "recovered", date(2024, 3, 9), 2, 2, 2000, 5),
+        (2, 0, 0, "N1", "no_month", None, None, None, None, None),
+    ]
+    assert_rows(queries.recover_rejected_sales(spark, sources.folder, warehouse.root), expected)
+    once = warehouse.current()
+    assert once.counts["json_sales"] == {"recovered": 1, "remaining": 4}
+    queries.recover_rejected_sales(spark, sources.folder, warehouse.root)
+    for table in (FACT_SALES, DIM_TIME, tables.REJECTED_SALES, tables.REJECTED_WORKBOOK_ROWS):
+        assert_rows(warehouse.read(table), once.read(table))

@@ -39,6 +39,12 @@ def test_on_awkward_tables(awkward, awkward_dir, name):
     assert_matches_sql(awkward[name].result(), spec(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["load_warehouse", "load_documents_incrementally"])
+def test_the_main_loads_with_generated_code(spark, small_dir, configure, name):
+    configure({"spark.sql.codegen.wholeStage": "true"})
+    assert_matches_sql(QUERIES[name](spark, small_dir), spec(name), small_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(empty, empty_dir, name):
     if name in STATED:
