@@ -9,9 +9,9 @@ The lexicon and the factors start from built-in values and can be learned from d
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import ahocorasick
@@ -36,6 +36,8 @@ BUILT_IN_FACTORS = {"aimed": 2.5, "intensified": 1.5, "threat": 0.25, "announced
 _STEM_LENGTHS = range(4, 9)
 _LEAST_FORMS_OF_STEM = 3
 _FITTING_STEPS = 300
+_LEAST_COMPANIONS = 4
+_CORROBORATED_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,8 @@ def fit_toxicity(
         harmless = clean.select(F.inline("matches")).groupBy("word", "factors").agg(F.sum("times").alias("times"))
         if not toxic or not (n_clean := clean.count()):
             return ToxicityModel()
-        return _likeliest(draft, toxic, [row.asDict() for row in sorted(harmless.collect())], n_clean)
+        model = _likeliest(draft, toxic, [row.asDict() for row in sorted(harmless.collect())], n_clean)
+    return _with_corroborated_words(model, toxic)
 
 
 def _typical_terms(examples: DataFrame, count: int) -> list[str]:
@@ -163,6 +166,24 @@ def _likeliest(draft: ToxicityModel, toxic: list[list[dict]], harmless: list[dic
     return ToxicityModel(kept, factors.by_name(), float(background))
 
 
+def _with_corroborated_words(model: ToxicityModel, toxic: list[list[dict]]) -> ToxicityModel:
+    """Give some weight to the words that the fit did not need, but that occur beside several different insults.
+
+    A real insult turns up in all sorts of company; a word from one much-copied toxic text has always the same.
+    """
+    companions = defaultdict(set)
+    for example in toxic:
+        words = sorted({tally["word"] for tally in example if tally["word"]})
+        worst = max(words, key=lambda word: model.weight(Match(word, ())), default=None)
+        for word in words:
+            companions[word].add(worst)
+    lexicon = dict(model.lexicon)
+    for word, others in companions.items():
+        if len(others) >= _LEAST_COMPANIONS and (lacking := _CORROBORATED_WEIGHT - model.weight(Match(word, ()))) > 0:
+            lexicon[word] = lexicon.get(word, 0.0) + lacking
+    return replace(model, lexicon=lexicon)
+
+
 def _step(ratio: np.ndarray) -> np.ndarray:
     """A damped step, since a gain falls exponentially as its weight grows."""
     return np.clip(ratio, 0.01, 100) ** 0.1
