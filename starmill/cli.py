@@ -6,7 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from starmill.plans.corrections import restate_facts, upsert_rates
 from starmill.plans.database_transfer import publish_star, snapshot_database
 from starmill.plans.exports import shifted_sources
 from starmill.plans.full_load import STEPS, build_warehouse
+from starmill.plans.history import apply_master_extracts, log_master_changes
 from starmill.plans.intake import receive_folder
 from starmill.plans.operational_load import catch_up, refresh_operational, retry_rejected_lines
 from starmill.plans.summary_load import load_monthly_files, retry_rejected_sales
@@ -38,6 +39,7 @@ _ARGUMENTS = {
     "report": {"choices": WAREHOUSE_REPORTS},
     "job": {"choices": STREAMS},
     "sources": {"help": "folder of source tables"},
+    "later": {"help": "folder with later extracts of the source tables"},
     "files": {"help": "a delivered file, or a folder of them"},
     "landing": {"help": "folder with a subfolder for each table whose files keep arriving"},
     "accepted": {"help": "landing folder to pass the distinct files on to"},
@@ -48,6 +50,7 @@ _ARGUMENTS = {
     "--shift-years": {"type": int, "default": 0, "help": "move all document dates by this many years"},
     "--stop-after": {"choices": STEPS, "help": "stop after this step; the same command continues later"},
     "--entered-before": {"type": datetime.fromisoformat, "help": "leave documents entered from this time on"},
+    "--valid-from": {"type": date.fromisoformat, "help": "the day from which changes hold; omit for the first extract"},
     "--sheet": {"default": RATE_SHEET_NAME, "help": "name of the sheet with the rates"},
     "--day-first": {"action": "store_true", "help": "read 3/4/2024 as 3 April"},
     "--replace-batches": {"action": "store_true", "help": "a file sent again replaces its earlier facts"},
@@ -140,6 +143,20 @@ def _retry_rejects(warehouse: str) -> None:
         retry_rejected_sales(draft)
 
 
+@_command("version-masters", "sources", "warehouse", "--valid-from")
+def _version_masters(sources: str, warehouse: str, valid_from: date | None) -> None:
+    """Apply full extracts of the masters to the history of customers and products."""
+    with _warehouse(warehouse).update() as draft:
+        apply_master_extracts(draft, Sources(_spark(), sources).check(MASTER_TABLES), valid_from)
+
+
+@_command("compare-masters", "sources", "later", "warehouse")
+def _compare_masters(sources: str, later: str, warehouse: str) -> None:
+    """Log every value in which two extracts of the partner and item masters differ."""
+    with _warehouse(warehouse).update() as draft:
+        log_master_changes(draft, Sources(_spark(), sources), Sources(_spark(), later))
+
+
 @_command("watch-summaries", "landing", "warehouse", "--replace-batches", "--every")
 def _watch_summaries(landing: str, warehouse: str, replace_batches: bool, every: str | None) -> None:
     """Load monthly JSON files as they land, never opening a file twice."""

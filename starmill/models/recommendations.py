@@ -13,7 +13,7 @@ from starmill.operators.baskets import shared_baskets
 from starmill.operators.frames import union_all
 from starmill.operators.joins import splittable_join
 from starmill.operators.ordering import number_rows, top_per_group
-from starmill.operators.staging import materialize, spread
+from starmill.operators.staging import materialize
 
 PLACES = 10
 # A rule needs this many invoices with both items, and this share of the first item's invoices.
@@ -67,10 +67,8 @@ def recommend(owned: DataFrame, rules: DataFrame, fallback: DataFrame, places: i
 
     Items that only the fallback offers score below zero.
     """
-    by_rules = (
-        spread(owned, *_PAIR)
-        .join(rules, "item_code")
-        .selectExpr("card_code", "suggestion AS item_code", "times * confidence AS vote")
+    by_rules = owned.join(rules, "item_code").selectExpr(
+        "card_code", "suggestion AS item_code", "times * confidence AS vote"
     )
     offers = by_rules.unionByName(fallback, allowMissingColumns=True).unionByName(owned, allowMissingColumns=True)
     scores = (
