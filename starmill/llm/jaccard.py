@@ -97,25 +97,35 @@ def placements(size: int, similarity: Similarity) -> tuple[Placement, ...]:
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to.
+    """Each row's ``doc_id``, ``n_shingles``, ``n_links`` to other rows, and ``component_id``, the lowest id they reach.
 
-    ``kept`` marks the one document of each group that stands for it, and ``document`` is the row's key. Repeated
-    rows get the same result. A null id is never the lowest, so a group without any id has a null ``component_id``.
+    ``kept`` marks the one document of each group that stands for it, and ``document`` is the row's key. Repeated rows
+    link and get the same result. A null id is never the lowest, so a group without any id has a null ``component_id``.
     One task verifies about ``block_shingles`` shingles against as many, or one longer text against another.
     """
     with scratch_tables(docs.sparkSession) as scratch:
         members, links = _join(docs, similarity, block_shingles, scratch, spanning=True)
-        rooted = splittable_join(members, connected_components(links), ["node"], "left")
+        degrees = links.groupBy(F.col("one").alias("node")).agg(F.sum("n_links").alias("n_links"))
+        linked = degrees.join(connected_components(links.select("one", "other")), "node", "left")
         group = F.struct(
             F.coalesce("root", "node").alias("root"),
             F.when(F.col("node").isNull(), F.struct(*_SET_KEY)).alias("set"),
             F.when(F.col("n_shingles") == 0, F.col("document")).alias("alone"),
         )
-        grouped = scratch(rooted.select("document", "n_shingles", group.alias("group")))
-        first = F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
-        result = splittable_join(grouped, grouped.groupBy("group").agg(first.alias("first")), ["group"])
-        columns = ["document.doc_id", "n_shingles", "first.doc_id AS component_id", "document = first AS kept"]
-        return stage(result.selectExpr(*columns, "document"))
+        own = ["document", "n_shingles", F.expr("n_links + copies - 1 AS n_links"), group.alias("group")]
+        grouped = scratch(splittable_join(members, linked, ["node"], "left").select(*own))
+        first = F.min_by("document", F.struct(F.isnull("document.doc_id"), "document")).alias("first")
+        groups = grouped.groupBy("group").agg(first, F.count("*").alias("size"))
+        return stage(
+            splittable_join(grouped, groups, ["group"]).selectExpr(
+                "document.doc_id",
+                "n_shingles",
+                "first.doc_id AS component_id",
+                "coalesce(n_links, IF(n_shingles > 0, size - 1, 0)) AS n_links",
+                "document = first AS kept",
+                "document",
+            )
+        )
 
 
 def similar_pairs(
@@ -128,9 +138,8 @@ def similar_pairs(
     The links of a crowd of near copies grow with its square, so prefer :func:`similar_groups` where it will do.
     """
     with scratch_tables(docs.sparkSession) as scratch:
-        members, links = _join(docs, similarity, block_shingles, scratch, spanning=False)
+        members, pairs = _join(docs, similarity, block_shingles, scratch, spanning=False)
         sets = members.where("n_shingles > 0").groupBy(*_SET_KEY, "node").agg(F.min("document.doc_id").alias("set_id"))
-        pairs = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "jaccard").distinct()
         for end in ("one", "other"):
             pairs = splittable_join(pairs, sets.selectExpr(f"node AS {end}", f"set_id AS {end}_id"), [end])
         ends = ["least(one_id, other_id) AS set_id", "greatest(one_id, other_id) AS other_set_id"]
@@ -152,27 +161,28 @@ def _join(
     scratch: Callable[[DataFrame], DataFrame],
     spanning: bool,
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's set, with a ``node`` number if it may have partners, and the links between those nodes."""
+    """Each row's set, with its ``node`` and ``copies`` if it may have partners, and the links between nodes."""
     texts = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
     members = scratch(texts.select("document", _summary(texts, similarity, False)).select("document", "set.*"))
     wanted = scratch(_possibly_linked(members, texts, similarity))
-    sets = texts.join(wanted.hint("shuffle_hash"), "document", "left_semi").select(_summary(texts, similarity, True))
-    sets = scratch(sets.select("set.*").dropDuplicates(_SET_KEY).withColumn("node", F.monotonically_increasing_id()))
+    sets = texts.join(wanted.hint("shuffle_hash"), "document").select("copies", _summary(texts, similarity, True))
+    sets = sets.select("copies", "set.*").dropDuplicates(_SET_KEY)
+    sets = scratch(sets.withColumn("node", F.monotonically_increasing_id()))
     shared = scratch(_shared_entries(sets, similarity))
     blocks = scratch(_blocks(shared, block_shingles))
     candidates = scratch(_candidates(shared, blocks))
-    tiles = _tiles(candidates, blocks, block_shingles).join(sets.select("node", "shingles"), "node")
+    tiles = _tiles(candidates, blocks, block_shingles).join(sets.select("node", "copies", "shingles"), "node")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, similarity.fraction, spanning)
 
-    columns = "one long, other long" if spanning else "one long, other long, jaccard double"
-    links = scratch(tiles.groupBy("block", "round").applyInArrow(verify, columns))
-    return splittable_join(members, sets.select(*_SET_KEY, "node"), _SET_KEY, "left"), links
+    columns = "one long, other long, n_links long" if spanning else "one long, other long, jaccard double"
+    links = scratch(tiles.groupBy("block", "turn").applyInArrow(verify, columns))
+    return splittable_join(members, sets.select(*_SET_KEY, "node", "copies"), _SET_KEY, "left"), links
 
 
 def _possibly_linked(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One ``document`` for each distinct set that lacks enough unique subsets to rule out all partners."""
+    """One ``document`` and the ``copies`` of each set that has too few unique subsets to rule out all partners."""
     returns = "array<struct<digest:long, home:boolean, n_steps:int, keys:array<long>>>"
     placed = in_slices(texts.sparkSession, partial(_subset_keys, similarity=similarity), F.col("text"), returns)
     subsets = texts.select(F.inline_outer(placed)).selectExpr("explode_outer(keys) AS key", "digest", "home", "n_steps")
@@ -181,8 +191,9 @@ def _possibly_linked(members: DataFrame, texts: DataFrame, similarity: Similarit
     )
     cleared = owners.where("unique").groupBy("digest", "home", "n_steps").count().where("count >= n_steps")
     n_cleared = cleared.groupBy("digest").agg(F.count("*").alias("n_bands"))
-    distinct = members.where("n_shingles > 0").groupBy(*_SET_KEY, "n_bands").agg(F.min("document").alias("document"))
-    return distinct.join(n_cleared, ["digest", "n_bands"], "left_anti").select("document")
+    by_set = members.where("n_shingles > 0").groupBy(*_SET_KEY, "n_bands")
+    distinct = by_set.agg(F.min("document").alias("document"), F.count("*").alias("copies"))
+    return distinct.join(n_cleared, ["digest", "n_bands"], "left_anti").select("document", "copies")
 
 
 def _shared_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -235,10 +246,10 @@ def _candidates(shared: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _tiles(candidates: DataFrame, blocks: DataFrame, block_shingles: int) -> DataFrame:
-    """A block's visitors come in rounds of bounded weight, and its members attend every round."""
-    rounds = _shares(candidates, "block", block_shingles)
-    visitors = _deal(candidates, rounds, "block").selectExpr("node", "block", "share AS round", "true AS visits")
-    hosts = splittable_join(blocks, rounds, ["block"])
+    """A block's visitors come in turns of bounded weight, and its members attend every turn."""
+    turns = _shares(candidates, "block", block_shingles)
+    visitors = _deal(candidates, turns, "block").selectExpr("node", "block", "share AS turn", "true AS visits")
+    hosts = splittable_join(blocks, turns, ["block"])
     return visitors.union(hosts.selectExpr("node", "block", "explode(sequence(0, n_shares - 1))", "false"))
 
 
@@ -336,7 +347,10 @@ def _index_entries(sets: pa.Array, similarity: Similarity) -> pa.Array:
 
 
 def _verify(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
-    """The links between a tile's visitors and hosts; if ``spanning``, only enough to connect the same sets."""
+    """The links from a tile's visitors to smaller hosts, so that no other tile reports the same.
+
+    If ``spanning``, only enough links to connect the same sets, and for each set one to itself with its ``n_links``.
+    """
     tile = tile.sort_by("visits")
     nodes, sets = tile["node"].to_numpy(), tile["shingles"].combine_chunks()
     bounds, n_hosts = offsets_of(sets), int(np.sum(~tile["visits"].to_numpy()))
@@ -349,9 +363,13 @@ def _verify(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
         common[row] = np.add.reduceat(present[hosted], bounds[:n_hosts], dtype=np.int32)
         present[numbers[first:end]] = 0
     union = sizes[n_hosts:, None] + sizes[:n_hosts] - common
-    linked = common * threshold.denominator >= union * threshold.numerator
-    visitor, host = np.nonzero(linked & (nodes[n_hosts:, None] != nodes[:n_hosts]))
+    rank = np.unique(np.stack([sizes, nodes], axis=1), axis=0, return_inverse=True)[1]
+    linked = (common * threshold.denominator >= union * threshold.numerator) & (rank[n_hosts:, None] > rank[:n_hosts])
+    visitor, host = np.nonzero(linked)
     ends = nodes[n_hosts + visitor], nodes[host]
-    if spanning:
-        return pa.table(list(spanning_links(*ends)), ["one", "other"])
-    return pa.table([*ends, common[visitor, host] / union[visitor, host]], ["one", "other", "jaccard"])
+    if not spanning:
+        return pa.table([*ends, common[linked] / union[linked]], ["one", "other", "jaccard"])
+    copies, (one, other) = tile["copies"].to_numpy(), spanning_links(*ends)
+    n_links = np.concatenate([copies[n_hosts:] @ linked, linked @ copies[:n_hosts]])
+    rows = np.hstack([[one, other, np.zeros_like(one)], np.stack([nodes, nodes, n_links])[:, n_links > 0]])
+    return pa.table(list(rows), ["one", "other", "n_links"])

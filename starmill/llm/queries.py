@@ -80,7 +80,7 @@ def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that chains of 85% similar sets of four-word shingles connect."""
     groups = jaccard.similar_groups(read_table(spark, folder, "documents"), jaccard.Similarity(words=4, threshold=0.85))
-    return groups.select("doc_id", "n_shingles", "component_id")
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

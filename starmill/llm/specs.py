@@ -45,5 +45,7 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON target = one
 )
-SELECT doc_id, n_shingles, min(target) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, (SELECT min(target) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE one = doc_id AND other <> doc_id) AS n_links
+FROM sizes
 """

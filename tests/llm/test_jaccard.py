@@ -70,10 +70,11 @@ def test_every_link_between_different_sets_is_found(spark, texts, similarity, bl
 
 def test_groups_are_the_components_of_all_links(spark, texts, scattered):
     similarity, sets = Similarity(4, 0.85), [shingles(text, 4) for text in texts]
-    lowest = lowest_reachable(range(len(texts)), all_links(sets, similarity.fraction))
+    links = all_links(sets, similarity.fraction)
+    lowest, degrees = lowest_reachable(range(len(texts)), links), Counter(end for link in links for end in link)
     groups = similar_groups(documents(spark, enumerate(texts)), similarity, block_shingles=3000)
-    expected = {number: (len(own), lowest[number], lowest[number] == number) for number, own in enumerate(sets)}
-    assert by_id(groups, "n_shingles", "component_id", "kept") == expected
+    expected = {n: (len(own), degrees[n], lowest[n], lowest[n] == n) for n, own in enumerate(sets)}
+    assert by_id(groups, "n_shingles", "n_links", "component_id", "kept") == expected
 
 
 def test_the_threshold_itself_links_and_odd_ids_have_defined_results(spark):
