@@ -7,6 +7,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import accumulate, combinations, pairwise
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -23,7 +24,7 @@ from starmill.operators.members import merge_members, new_members, replace_membe
 from starmill.operators.near_matches import one_edit_links
 from starmill.operators.ordering import first_per_key, last_per_key, number_rows
 from starmill.operators.running import LARGEST_PLAIN_GROUP, running_max, running_sum, with_running
-from starmill.operators.staging import concurrently, split
+from starmill.operators.staging import concurrently, scratch_tables, split, stage
 from starmill.operators.timelines import allocate_oldest_first, latest_on_or_before
 from tests.comparison import assert_rows, rows_of
 from tests.samples import frame
@@ -253,3 +254,13 @@ def test_a_failure_among_concurrent_jobs_is_raised(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_scratch_tables_go_with_their_block_even_after_a_failure_and_staged_ones_stay(spark):
+    with pytest.raises(KeyError), scratch_tables(spark) as scratch:
+        step = scratch(spark.range(3))
+        result, files = stage(step), [Path(name.removeprefix("file:")) for name in step.inputFiles()]
+        assert all(path.exists() for path in files)
+        raise KeyError
+    assert not any(path.exists() for path in files)
+    assert_rows(result, [(0,), (1,), (2,)])
