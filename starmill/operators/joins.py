@@ -16,6 +16,8 @@ def splittable_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how:
     joining rows to their group's totals, or when the result is grouped by the key again. Joining on a hash
     of the key as well changes no row, but gives the join a partitioning that it shares with neither.
     """
-    key_hash = F.hash(*key).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*key, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    name = "_key_hash"
+    while name in (*rows.columns, *table.columns):
+        name += "_"
+    key_hash = F.hash(*key).alias(name)
+    return rows.select("*", key_hash).join(table.select("*", key_hash), [*key, name], how).drop(name)
