@@ -51,7 +51,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
         return lists(bounds_of(list(map(len, pieces))), pa.array([ids for own in pieces for ids in own], pa.binary()))
 
     listed = docs.select("doc_id", in_slices(docs.sparkSession, cut_all, text_or_empty(), "array<binary>").alias("all"))
-    return listed.selectExpr("doc_id", "length(all[0]) AS first", "posexplode_outer(all) AS (piece, ids)").selectExpr(
+    measured = listed.selectExpr("*", "length(all[0]) AS first")
+    return measured.selectExpr("doc_id", "first", "posexplode_outer(all) AS (piece, ids)").selectExpr(
         "doc_id",
         "piece",
         f"IF(piece = 0, 0, first DIV {ID_TYPE.itemsize} + (piece - 1L) * {capacity}) AS start",

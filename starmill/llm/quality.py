@@ -67,7 +67,7 @@ def fit_quality(
     rated = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     examples = rated.select("doc_id", "label", vector.alias("vector")).toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    grades, ranks = np.unique(examples["label"].to_numpy().astype(float), return_inverse=True)
+    grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(n_buckets))
     vectors = examples["vector"].combine_chunks()

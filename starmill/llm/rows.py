@@ -78,7 +78,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     Labels are picked by a hash of their ``doc_id``, so reruns agree; null and repeated ones are passed over. Their
     bound allows them to be broadcast, and the texts stay where they are.
     """
-    known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()
+    known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna().distinct()
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(known.count() + 1))
     # Thinning first keeps the task that takes the lowest lots small, however many labels there are.
     picked = known.where(lot < 2 * max_examples).orderBy(lot, "doc_id", "label").limit(max_examples)
