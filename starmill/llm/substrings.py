@@ -21,6 +21,7 @@ from starmill.operators.joins import splittable_join
 from starmill.operators.staging import scratch_tables, stage
 
 _SPANS = "array<struct<span:long, n_words:int, start:int, end:int, again:boolean>>"
+_SPAN_KEY = ["span", "n_words"]
 _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 _RUN_ON_WORDS = 24
 _CLAUSE_WORDS = 6
@@ -44,19 +45,20 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: in
     find = partial(_spans, min_sentences=min_sentences, min_words=min_words)
     found = in_slices(docs.sparkSession, find, F.coalesce("text", F.lit("")).cast("binary"), _SPANS)
     listed = docs.select(document_key().alias("document"), found.alias("spans"))
+    # Hashing the spans a second time is cheaper than storing them.
+    spans = listed.select("document", F.inline_outer("spans"))
     with scratch_tables(docs.sparkSession) as scratch:
-        spans = scratch(listed.select("document", F.inline_outer("spans")))
-        later = _in_later_documents(spans.where("NOT again")).unionByName(spans.where("again"))
+        marked = splittable_join(spans.where("span IS NOT NULL"), scratch(_first_documents(spans)), _SPAN_KEY, "left")
+        later = marked.where("again OR (first_id IS NOT NULL AND document.doc_id IS DISTINCT FROM first_id)")
         cuts = stage(_merged_ranges(later))
     return with_decisions(docs, cuts, _without_ranges)
 
 
-def _in_later_documents(spans: DataFrame) -> DataFrame:
-    """The spans that a document with a lower id has too. A span's rows are only counted and joined, never gathered."""
-    key = ["span", "n_words"]
-    firsts = spans.groupBy(*key).agg(F.min("document.doc_id").alias("first_id"), F.count("*").alias("copies"))
-    repeated = splittable_join(spans, firsts.where("copies > 1 AND first_id IS NOT NULL"), key)
-    return repeated.where("document.doc_id IS DISTINCT FROM first_id").select(*spans.columns)
+def _first_documents(spans: DataFrame) -> DataFrame:
+    """The lowest id for each span that several rows have. A span's rows are only counted, never gathered."""
+    by_span = spans.where("NOT again").groupBy(*_SPAN_KEY)
+    counted = by_span.agg(F.min("document.doc_id").alias("first_id"), F.count("*").alias("copies"))
+    return counted.where("copies > 1").drop("copies")
 
 
 def _merged_ranges(spans: DataFrame) -> DataFrame:
