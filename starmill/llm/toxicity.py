@@ -95,13 +95,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 100_000, max_terms: int = 5_000
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    max_examples: int = 100_000,
+    max_terms: int = 5_000,
+    max_tallies: int = 500_000,
 ) -> ToxicityModel:
     """Learn the lexicon and the factors from ``labels``, in which a value above 0 marks a toxic document.
 
     Spark counts the words of at most ``max_examples`` labelled documents, proposes the ``max_terms`` words and
     stems most typical of the toxic ones, and runs the grammar with those. Only the tallies of the matches are
-    fetched, to find their likeliest weights. Without examples of both kinds the built-in model is returned.
+    fetched, to find their likeliest weights; examples are thinned evenly if they have more than ``max_tallies``.
+    Equal texts count once there. Without examples of both kinds the built-in model is returned.
     """
     examples = labelled_sample(docs, labels, label, max_examples).withColumn("toxic", F.col("label") > 0)
     draft = ToxicityModel({**dict.fromkeys(_typical_terms(examples, max_terms), 1.0), **BUILT_IN_LEXICON})
@@ -114,9 +120,12 @@ def fit_toxicity(
     returns = "array<struct<word:string, factors:array<string>, times:long>>"
     matches = in_slices(docs.sparkSession, tally_matches, F.col("text"), returns)
     with scratch_tables(docs.sparkSession) as scratch:
-        parsed = scratch(examples.select(F.xxhash64("text").alias("text_hash"), "toxic", matches.alias("matches")))
-        toxic = parsed.where("toxic").distinct().toArrow().sort_by("text_hash")["matches"].to_pylist()
-        clean = parsed.where("NOT toxic").distinct()
+        parsed = examples.select(F.xxhash64("text").alias("text_hash"), "toxic", matches.alias("matches"))
+        parsed = scratch(parsed.distinct())
+        n_tallies = parsed.where("toxic").agg(F.sum(F.size("matches"))).first()[0] or 0
+        parsed = parsed.where(F.col("text_hash") % (n_tallies // max_tallies + 1) == 0)
+        toxic = parsed.where("toxic").toArrow().sort_by("text_hash")["matches"].to_pylist()
+        clean = parsed.where("NOT toxic")
         harmless = clean.select(F.inline("matches")).groupBy("word", "factors").agg(F.sum("times").alias("times"))
         if not toxic or not (n_clean := clean.count()):
             return ToxicityModel()
