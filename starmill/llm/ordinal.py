@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,10 @@ class SparseRows(NamedTuple):
         """Each row's product with a vector."""
         return np.bincount(owners_of(self.bounds), self.values * weights[self.columns], len(self.bounds) - 1)
 
+    def weighted_sum(self, factors: np.ndarray, n_columns: int) -> np.ndarray:
+        """The sum of the rows, each times its factor."""
+        return np.bincount(self.columns, self.values * np.repeat(factors, np.diff(self.bounds)), n_columns)
+
 
 def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each score the chances of reaching each grade: 1 for the lowest, and a last 0 for beyond the highest."""
@@ -30,26 +34,27 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    rows: SparseRows, ranks: np.ndarray, n_columns: int, ridge: float, max_steps: int
+    blocks: Sequence[SparseRows], ranks: np.ndarray, n_columns: int, ridge: float, max_steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest shared weights and thresholds, for ``ranks`` that number the grades from 0 without gaps.
 
-    The thresholds are fitted as the first one and the logarithms of the gaps, which keeps them in order.
+    The thresholds are fitted as the first one and the logarithms of the gaps, which keeps them in order. The rows
+    come in blocks, and working memory follows the largest of those.
     """
     shares = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     start = np.log(shares / (1 - shares))
-    each, lengths = np.arange(len(ranks)), np.diff(rows.bounds)
+    each, ends = np.arange(len(ranks)), np.cumsum([len(block.bounds) - 1 for block in blocks])
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[:n_columns], np.cumsum([point[n_columns], *np.exp(point[n_columns + 1 :])])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
-        chances = chances_above(rows.times(weights), thresholds)
+        chances = chances_above(np.concatenate([block.times(weights) for block in blocks]), thresholds)
         reached, passed = chances[each, ranks], chances[each, ranks + 1]
         likelihood = np.maximum(reached - passed, 1e-300)
-        by_score = np.repeat(reached + passed - 1, lengths)
-        by_weight = np.bincount(rows.columns, rows.values * by_score, n_columns) + ridge * weights
+        by_score = np.split(reached + passed - 1, ends)
+        by_weight = ridge * weights + sum(block.weighted_sum(own, n_columns) for block, own in zip(blocks, by_score))
         from_above = np.bincount(ranks, reached * (1 - reached) / likelihood)[1:]
         from_below = np.bincount(ranks, passed * (1 - passed) / likelihood)[:-1]
         by_gap = np.cumsum((from_above - from_below)[::-1])[::-1] * np.append(1.0, np.diff(thresholds))

@@ -21,6 +21,7 @@ from starmill.llm.rows import in_slices, labelled_sample, text_or_empty
 
 _NEW_PAIR, _REPEATED_PAIR = 0, 1
 _FEATURES_PER_WORD = 3
+_EXAMPLES_PER_BLOCK = 256
 
 
 def _byte_class(byte: int) -> int:
@@ -65,15 +66,12 @@ def fit_quality(
     vector = in_slices(docs.sparkSession, vectorize, F.col("text"), "array<struct<column:int, value:float>>")
     sample = labelled_sample(docs, ratings, grade, max_examples)
     rated = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    examples = rated.select("doc_id", "label", vector.alias("vector")).toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    examples = rated.select("label", vector.alias("vector")).toArrow()
     grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(n_buckets))
-    vectors = examples["vector"].combine_chunks()
-    columns, values = (part.to_numpy() for part in vectors.values.flatten())
-    rows = SparseRows(offsets_of(vectors), columns.astype(np.int64), values)
-    weights, thresholds = fit_cumulative_link(rows, ranks, n_buckets, ridge, max_steps)
+    blocks = [_as_rows(batch["vector"]) for batch in examples.to_batches(_EXAMPLES_PER_BLOCK) if len(batch)]
+    weights, thresholds = fit_cumulative_link(blocks, ranks, n_buckets, ridge, max_steps)
     return QualityModel(grades, thresholds, weights)
 
 
@@ -93,6 +91,12 @@ def select_by_quality(docs: DataFrame, model: QualityModel, min_grade: float = 1
     return docs.where(_judgement(docs, model, min_grade, min_chance)["selected"])
 
 
+def _as_rows(vectors: pa.ListArray) -> SparseRows:
+    """A view of fetched vectors, which copies none of their entries."""
+    offsets = offsets_of(vectors)
+    return SparseRows(offsets - offsets[0], *(part.to_numpy() for part in vectors.flatten().flatten()))
+
+
 def _judgement(docs: DataFrame, model: QualityModel, min_grade: float, min_chance: float) -> Column:
     grades = model.grades if len(model.grades) else np.array([np.nan])
 

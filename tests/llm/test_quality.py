@@ -26,7 +26,7 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     features, weights, thresholds = rng.normal(size=(20_000, 3)), np.array([2.0, -1.0, 0.0]), np.array([-1.0, 0.5, 3.0])
     ranks = np.searchsorted(thresholds, features @ weights + rng.logistic(size=len(features)))
     rows = SparseRows(np.arange(len(features) + 1) * 3, np.tile(np.arange(3), len(features)), features.ravel())
-    fitted = fit_cumulative_link(rows, ranks, n_columns=3, ridge=0.0, max_steps=100)
+    fitted = fit_cumulative_link([rows], ranks, n_columns=3, ridge=0.0, max_steps=100)
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.12)
 
 
