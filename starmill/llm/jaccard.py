@@ -11,6 +11,8 @@ partner, and each set takes those with the shortest lists.
 2. The others, one per distinct set, are indexed with their one-deletion neighbourhoods and choose their steps.
 3. Candidates are verified on their whole sets. Sets that share lists form blocks of bounded size, and a candidate
    is a set and a block, so a crowd of near copies is spread over tasks and never written out as pairs.
+4. Where only groups are wanted, a crowd's core is not compared with itself. Its sets are so close to the crowd's
+   centre that the triangle inequality proves all their links, so they are counted in linear time.
 """
 
 from __future__ import annotations
@@ -169,7 +171,10 @@ def _join(
     sets = sets.select("copies", "set.*").dropDuplicates(_SET_KEY)
     sets = scratch(sets.withColumn("node", F.monotonically_increasing_id()))
     shared = scratch(_shared_entries(sets, similarity))
-    blocks = scratch(_blocks(shared, block_shingles))
+    led = scratch(_leaders(shared, block_shingles))
+    crowded = scratch(_crowded(led, block_shingles).where(F.lit(spanning)))
+    cores = scratch(_cores(sets.join(crowded, "node"), similarity.fraction))
+    blocks = scratch(_blocks(led, cores, block_shingles))
     candidates = scratch(_candidates(shared, blocks))
     tiles = _tiles(candidates, blocks, block_shingles).join(sets.select("node", "copies", "shingles"), "node")
 
@@ -177,7 +182,8 @@ def _join(
         return _verify(tile, similarity.fraction, spanning)
 
     columns = "one long, other long, n_links long" if spanning else "one long, other long, jaccard double"
-    links = scratch(tiles.groupBy("block", "turn").applyInArrow(verify, columns))
+    verified = tiles.groupBy("block", "turn").applyInArrow(verify, columns)
+    links = scratch(verified.union(_core_links(cores)) if spanning else verified)
     return splittable_join(members, sets.select(*_SET_KEY, "node", "copies"), _SET_KEY, "left"), links
 
 
@@ -230,19 +236,62 @@ def _lookups(shared: DataFrame) -> DataFrame:
     return taken.select("node", F.inline("lists"))
 
 
-def _blocks(shared: DataFrame, block_shingles: int) -> DataFrame:
-    """Each set's ``block`` and ``weight``. Sets whose lists mostly have one leader share blocks, as many as needed."""
+def _leaders(shared: DataFrame, block_shingles: int) -> DataFrame:
+    """Each set's ``weight`` in a block, and the ``leader`` that most of its lists have."""
     weight = F.greatest(F.max("n_shingles"), F.lit(block_shingles // _MOST_SETS_IN_BLOCK)).alias("weight")
-    led = shared.groupBy("node").agg(F.mode("leader", deterministic=True).alias("leader"), weight)
-    dealt = _deal(led, _shares(led, "leader", block_shingles), "leader")
-    return dealt.select("node", "weight", F.struct("leader", "share").alias("block"))
+    return shared.groupBy("node").agg(F.mode("leader", deterministic=True).alias("leader"), weight)
+
+
+def _crowded(led: DataFrame, block_shingles: int) -> DataFrame:
+    """The sets whose leader leads more than one block holds, with the ``n_sets`` of that crowd."""
+    crowds = led.groupBy("leader").agg(F.count("*").alias("n_sets"), F.sum("weight").alias("total"))
+    large = crowds.where((F.col("n_sets") > 2) & (F.col("total") > block_shingles))
+    return splittable_join(led, large, ["leader"]).select("node", "leader", "n_sets")
+
+
+def _cores(crowded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets within half the allowed Jaccard distance of their crowd's centre. Any two of one crowd link.
+
+    The centre holds the shingles that most of the crowd has, so it is less than twice as large as its mean set.
+    """
+    votes = crowded.select("leader", "n_sets", F.explode("shingles").alias("shingle"))
+    elected = votes.groupBy(*votes.columns).count().where("2 * count > n_sets")
+    centres = elected.groupBy("leader").agg(F.collect_list("shingle").alias("centre"))
+    # With c shingles in common, c / (sizes - c) >= n / d is the same as c * (d + n) >= sizes * n.
+    numerator, denominator = ((1 + threshold) / 2).as_integer_ratio()
+    common, sizes = F.expr("bigint(size(array_intersect(shingles, centre)))"), F.expr("n_shingles + size(centre)")
+    close = common * (denominator + numerator) >= sizes * numerator
+    return splittable_join(crowded, centres, ["leader"]).where(close).select("node", "leader", "copies")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """A link from each set to the first of its core, which stands for its ``n_links`` to all the core's other rows."""
+    totals = cores.groupBy("leader").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
+    return splittable_join(cores, totals, ["leader"]).selectExpr("node AS one", "other", "total - copies AS n_links")
+
+
+def _blocks(led: DataFrame, cores: DataFrame, block_shingles: int) -> DataFrame:
+    """Each set's ``block`` and ``weight``. A leader's core is one ``party`` and its other sets another.
+
+    The sets of a party share blocks, as many as needed.
+    """
+    marked = led.join(cores.selectExpr("node", "true AS core"), "node", "left")
+    parties = marked.selectExpr("node", "weight", "struct(leader, core IS NOT NULL AS core) AS party")
+    dealt = _deal(parties, _shares(parties, "party", block_shingles), "party")
+    return dealt.select("node", "weight", F.struct("party", "share").alias("block"))
 
 
 def _candidates(shared: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each set with every ``block`` that has a member in a list that it reads."""
-    listed = shared.where("home").join(blocks, "node").select("key", "cut", "block").distinct()
-    found = splittable_join(_lookups(shared.repartition("node")), listed, ["key", "cut"])
-    return found.select("node", "block").distinct().join(blocks.select("node", "weight"), "node")
+    """Each set with every ``block`` that has a member in a list that it reads, but for those of its own core.
+
+    A list first names its parties and only then their blocks, so a set passes over its whole core in one row.
+    """
+    listed = shared.where("home").join(blocks, "node").select("key", "cut", "block.party", "block").distinct()
+    reading = _lookups(shared.repartition("node")).join(blocks, "node")
+    reading = reading.selectExpr("node", "weight", "key", "cut", "block.party AS own")
+    met = splittable_join(reading, listed.drop("block").distinct(), ["key", "cut"])
+    found = splittable_join(met.where("NOT (own.core AND party = own)"), listed, ["key", "cut", "party"])
+    return found.select("node", "block", "weight").distinct()
 
 
 def _tiles(candidates: DataFrame, blocks: DataFrame, block_shingles: int) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmill.llm import jaccard
 from starmill.llm.jaccard import Similarity, placements, similar_groups, similar_pairs
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, invented_words, lowest_reachable
 
@@ -77,6 +78,28 @@ def test_groups_are_the_components_of_all_links(spark, texts, scattered):
     assert by_id(groups, "n_shingles", "n_links", "component_id", "kept") == expected
 
 
+def test_the_core_of_a_crowd_is_counted_exactly_without_being_compared(spark, monkeypatch):
+    rng, template, tiles, n_candidates = random.Random(3), invented_words("core", 200), jaccard._tiles, []
+    core = [edited(template, 1, rng) for _ in range(500)]
+    rim = [edited(template, n_edits, rng) for n_edits in range(2, 9) for _ in range(3)]
+    # The first two lie on the edge of the core, on opposite sides; the others just outside it.
+    edges = [template[14:], template[:-14], template[15:], template[:-15]]
+    texts = [" ".join(words) for words in (*core, *rim, *edges, *core[:20])]
+
+    def counting_tiles(candidates, *rest):
+        n_candidates.append(candidates.count())
+        return tiles(candidates, *rest)
+
+    monkeypatch.setattr(jaccard, "_tiles", counting_tiles)
+    groups = similar_groups(documents(spark, enumerate(texts)), Similarity(4, 0.85), block_shingles=1000)
+    sets = [shingles(text, 4) for text in texts]
+    links = all_links(sets, Fraction(85, 100))
+    lowest, degrees = lowest_reachable(range(len(texts)), links), Counter(end for link in links for end in link)
+    assert by_id(groups, "n_links", "component_id") == {n: (degrees[n], lowest[n]) for n in range(len(texts))}
+    n_sets, n_blocks = len(set(sets)), sum(map(len, set(sets))) // 1000
+    assert n_candidates[0] < n_sets * n_blocks / 4
+
+
 def test_the_threshold_itself_links_and_odd_ids_have_defined_results(spark):
     words, others = invented_words("tie", 20), invented_words("below", 20)
     rows = [(5, words), (5, words), (None, words), (3, words[:17]), (8, others), (9, others[:16]), (None, ["alone"])]
