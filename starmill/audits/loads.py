@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import rounded, rounded_total
-from starmill.operators.frames import union_all
+from starmill.operators.frames import single_row, union_all
 from starmill.operators.integrity import count_orphans
+from starmill.operators.staging import materialize_measured
 from starmill.sources.monthly_sales import all_sales, unpack_files
 from starmill.sources.tables import Sources
 from starmill.star.dimensions import Dimensions
@@ -30,21 +31,27 @@ def orphan_keys(document_lines: DataFrame, dimensions: Dimensions) -> DataFrame:
 def load_outcomes(sources: Sources) -> DataFrame:
     """How many ``rows`` of each ``source`` a load would give each ``outcome``.
 
-    The outcomes are ``loaded``, ``rejected`` and, for lines without a header, ``filtered``.
+    The outcomes are ``loaded``, ``rejected`` and, for lines without a header, ``filtered``. The sales of the
+    monthly files are also counted as ``read`` before they meet their months; the files are parsed once for both.
     """
     dimensions = Dimensions.from_sources(sources)
-    sales = match_months(all_sales(unpack_files(sources["monthly_files"])), dimensions.time)
+    by_month = all_sales(unpack_files(sources["monthly_files"])).groupBy("year", "number_month", "status")
+    tallies, (read,) = materialize_measured(by_month.agg(F.count("*").alias("sales")), "sum(sales)")
+    sales = match_months(tallies, dimensions.time)
     members = {"partners": dimensions.customers, "articles": dimensions.products, "salespeople": dimensions.salespeople}
     judged = union_all(
         [
             sheet_quotes(sources["rate_sheet"]).selectExpr("'rate_sheet' AS source", "reason"),
             match_documents(sources, dimensions).selectExpr("concat(kind, '_lines') AS source", "reason"),
-            sales.selectExpr("'json_sales' AS source", "reason"),
+            sales.selectExpr("'json_sales' AS source", "reason", "sales"),
             *[rows.selectExpr(f"'{source}' AS source", "NULL AS reason") for source, rows in members.items()],
-        ]
+        ],
+        fill_missing=True,
     )
     outcome = "CASE WHEN reason IS NULL THEN 'loaded' WHEN reason = 'no_header' THEN 'filtered' ELSE 'rejected' END"
-    return judged.groupBy("source", F.expr(outcome).alias("outcome")).agg(F.count("*").alias("rows"))
+    counts = judged.groupBy("source", F.expr(outcome).alias("outcome")).agg(F.expr("sum(coalesce(sales, 1)) AS rows"))
+    sales_read = {"source": "json_sales", "outcome": "read", "rows": read or 0}
+    return counts.unionByName(single_row(counts.sparkSession, sales_read))
 
 
 def source_overlap(document_lines: DataFrame, valid_sales: DataFrame) -> DataFrame:

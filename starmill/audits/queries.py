@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.audits import deliveries, documents, loads, masters, prices, profile, rates, sampling
-from starmill.operators.staging import concurrently
+from starmill.operators.staging import stage
 from starmill.plans.gates import log_balance
 from starmill.sources.monthly_sales import all_sales, file_verdicts, malformed_files, unpack_files, valid_sales
 from starmill.sources.tables import OPERATIONAL_TABLES, Sources
@@ -70,7 +70,8 @@ def quarantine_rate_rows(spark: SparkSession, source_dir: str, target_dir: str |
 
 def read_monthly_sales(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Read the monthly files into one typed, checked row per sale, and set aside the malformed files."""
-    unpacked = unpack_files(Sources(spark, source_dir)["monthly_files"])
+    raw_values = ["anio", "mes", "cantidad", "precio"]
+    unpacked = stage(unpack_files(Sources(spark, source_dir)["monthly_files"]).drop(*raw_values))
     store_table(malformed_files(unpacked), REJECTED_FILES, target_dir)
     sales = all_sales(unpacked)
     return sales.select(*SALE_POSITION, "year", "number_month", "item_code", "quantity", "price", "status")
@@ -111,11 +112,8 @@ def quarantine_document_lines(spark: SparkSession, source_dir: str, target_dir:
 def reconcile_load_counts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Account for every source row as loaded, rejected or filtered out, and write that to the load log."""
     sources = Sources(spark, source_dir)
-    outcomes, sales_read = concurrently(
-        spark, loads.load_outcomes(sources).collect, all_sales(unpack_files(sources["monthly_files"])).count
-    )
+    outcomes = loads.load_outcomes(sources).collect()
     with open_warehouse(spark, target_dir).update() as draft:
-        draft.report("json_sales", read=sales_read)
         for source, outcome, rows in outcomes:
             draft.report(source, **{outcome: rows})
         log_balance(draft, sources)
