@@ -63,7 +63,6 @@ GROWING_TABLES = (
     tables.LOAD_LOG,
     *tables.RECEIVED_FILES.values(),
     deliveries.RECEIVED_LIVE_RATES,
-    deliveries.RECEIVED_CONTENTS,
     deliveries.REJECTED_LIVE_RATES,
     deliveries.ACCEPTED_CONTENTS,
     documents.REJECTED_LIVE_LINES,

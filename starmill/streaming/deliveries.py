@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.operators.staging import cached, concurrently, scratch_tables
+from starmill.operators.staging import cached, concurrently, materialize, materialize_measured
 from starmill.plans.intake import receive
 from starmill.plans.summary_load import load_monthly_files
-from starmill.sources.deliveries import write_deliveries
+from starmill.sources.deliveries import as_deliveries, open_files, stamp, with_contents, write_deliveries
 from starmill.star.rates import rejected_quotes, valid_quotes, workbook_quotes
 from starmill.streaming.sink import publish_batches
 from starmill.warehouse.store import Draft, Table, Warehouse
@@ -28,7 +28,6 @@ ACCEPTED_CONTENTS = Table(
     "LOG_AcceptedContents", {"content_sha256": "string", "byte_count": "bigint", "file_id": "bigint"}
 )
 RECEIVED_LIVE_RATES = replace(RECEIVED_FILES["rate_books"], name="LOG_ReceivedLiveRates")
-RECEIVED_CONTENTS = replace(RECEIVED_FILES["monthly_files"], name="LOG_ReceivedContents")
 
 
 def load_summaries(files: DataFrame, warehouse: Warehouse, replace_batches: bool = False) -> DataStreamWriter:
@@ -48,25 +47,44 @@ def keep_rates_current(books: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 def drop_redelivered(files: DataFrame, warehouse: Warehouse, accepted_folder: str) -> DataStreamWriter:
     """Pass each distinct content on to ``accepted_folder`` once, however much later a copy comes.
 
-    Only digests are compared and remembered, and the copies of one content never meet in a task.
+    Names and digests are remembered in Spark's state store, so a batch looks up its own and reads no history.
+    The copies of one content never meet in a task.
     """
 
-    def pass_on_new(draft: Draft, listed: DataFrame) -> None:
-        batch = receive(draft, listed, "monthly_files", RECEIVED_CONTENTS)
-        content = F.expr("sha2(json_text, 256) AS content_sha256"), F.expr("octet_length(json_text) AS byte_count")
-        contents = batch.groupBy(*content).agg(F.min("file_id").alias("file_id"))
-        with scratch_tables(draft.spark) as scratch:
-            new_contents = scratch(contents.join(draft.read(ACCEPTED_CONTENTS), "content_sha256", "left_anti"))
-            originals = batch.join(new_contents, "file_id", "left_semi")
-            # Should the batch fail after this, its repeat picks the same deliveries and writes the same files.
-            _, accepted = concurrently(
-                draft.spark,
-                lambda: write_deliveries(originals, accepted_folder, "monthly_files"),
-                lambda: draft.append(ACCEPTED_CONTENTS, new_contents),
-            )
+    def pass_on(draft: Draft, contents: DataFrame) -> None:
+        new, extent = materialize_measured(contents, "count(1)", "sum(file.size)")
+        originals = as_deliveries(open_files(new.select("file.*"), *extent), "monthly_files")
+        # Should the batch fail after this, its repeat picks the same deliveries and writes the same files.
+        _, accepted = concurrently(
+            draft.spark,
+            lambda: write_deliveries(originals, accepted_folder, "monthly_files"),
+            lambda: draft.append(ACCEPTED_CONTENTS, new),
+        )
         draft.report("monthly_files", accepted=accepted)
 
-    return publish_batches(files, warehouse, "redeliveries", pass_on_new)
+    def pass_on_rest(draft: Draft, contents: DataFrame) -> None:
+        # A batch that is repeated after a crash lists the folder anew, and so brings what has landed since.
+        pass_on(draft, materialize(contents).join(draft.read(ACCEPTED_CONTENTS), "content_sha256", "left_anti"))
+
+    return publish_batches(_new_contents(files), warehouse, "redeliveries", pass_on, pass_on_rest).outputMode("update")
+
+
+def _new_contents(files: DataFrame) -> DataFrame:
+    """Each content in the micro-batch that first has it, with the ``file`` of its lowest delivery there.
+
+    Unlike dropping duplicates, an aggregation picks the same copy when a batch is repeated.
+    """
+    unseen = files.withColumn("stamp", stamp()).dropDuplicates(["name", "stamp"])
+    digests = as_deliveries(with_contents(unseen), "monthly_files", F.struct(*files.columns).alias("file")).selectExpr(
+        "sha2(json_text, 256) AS content_sha256",
+        "octet_length(json_text) AS byte_count",
+        "struct(current_timestamp() AS batch_time, file_id, file) AS delivery",
+    )
+    seen = digests.groupBy("content_sha256", "byte_count").agg(
+        F.min("delivery").alias("first"), F.max("delivery.batch_time").alias("last_batch_time")
+    )
+    new = seen.where("first.batch_time = last_batch_time")
+    return new.select("content_sha256", "byte_count", "first.file_id", "first.file")
 
 
 def _merge_rates(draft: Draft, listed: DataFrame) -> None:

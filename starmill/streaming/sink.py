@@ -9,36 +9,40 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.warehouse.store import ConcurrentLoadError, Draft, Warehouse
 
+BatchStep = Callable[[Draft, DataFrame], None]
+
 _PUBLISH_ATTEMPTS = 5
 
 
 def publish_batches(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Draft, DataFrame], None]
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: BatchStep, amend: BatchStep | None = None
 ) -> DataStreamWriter:
     """A writer that turns each micro-batch into one release, checkpointed in the warehouse under ``name``."""
     return (
         stream.writeStream.option("checkpointLocation", warehouse.path(f"_streams/{name}"))
-        .foreachBatch(lambda batch, number: publish_batch(batch, number, warehouse, name, apply))
+        .foreachBatch(lambda batch, number: publish_batch(batch, number, warehouse, name, apply, amend))
     )
 
 
 def publish_batch(
-    batch: DataFrame, number: int, warehouse: Warehouse, name: str, apply: Callable[[Draft, DataFrame], None]
+    batch: DataFrame, number: int, warehouse: Warehouse, name: str, apply: BatchStep, amend: BatchStep | None = None
 ) -> None:
     """Apply one micro-batch, unless an earlier run has.
 
     The batch's number is published together with its rows, so a batch that Spark repeats after a crash
-    is recognised. If another job publishes first, the batch is applied again on top of that release.
+    is recognised. It is skipped, or given to ``amend`` where a repeat may hold rows that no later batch will.
+    If another job publishes first, the batch is applied again on top of that release.
     """
     mark = f"stream {name}"
     for attempts_left in reversed(range(_PUBLISH_ATTEMPTS)):
         draft = warehouse.draft()
-        if draft.marks.get(mark, -1) >= number:
+        step = amend if draft.marks.get(mark, -1) >= number else apply
+        if step is None:
             # Stateful operators save their state only when their output is read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        apply(draft, batch)
-        draft.marks[mark] = number
+        step(draft, batch)
+        draft.marks[mark] = max(number, draft.marks.get(mark, -1))
         try:
             draft.publish()
             return

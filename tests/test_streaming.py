@@ -120,6 +120,36 @@ def test_a_copy_is_recognised_after_a_restart(run, warehouse, tmp_path_factory):
     assert [path.read_text("utf-8") for path in sorted(accepted.iterdir())] == list(originals.values())
 
 
+def test_copies_are_recognised_without_reading_earlier_files_or_digests(run, landing, warehouse, tmp_path_factory):
+    accepted = tmp_path_factory.mktemp("accepted")
+    job = partial(deliveries.drop_redelivered, accepted_folder=str(accepted))
+    run(job, monthly_files={"2__a.json": "[]"})
+    stored = list(Path(warehouse.root, deliveries.ACCEPTED_CONTENTS.name).rglob("*.parquet"))
+    for path in [*stored, Path(landing.path("monthly_files"), "2__a.json")]:
+        path.write_bytes(b"damaged for the test")
+    run(job, monthly_files={"1__b.json": "[]", "3__c.json": "[{}]"})
+    assert stored and sorted(path.name for path in accepted.iterdir()) == ["2__a.json", "3__c.json"]
+
+
+def test_a_file_that_lands_between_a_crash_and_the_restart_is_passed_on(
+    run, landing, warehouse, monkeypatch, tmp_path_factory
+):
+    accepted, publish = tmp_path_factory.mktemp("accepted"), Draft.publish
+    job = partial(deliveries.drop_redelivered, accepted_folder=str(accepted))
+
+    def publish_and_die(draft: Draft) -> None:
+        publish(draft)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Draft, "publish", publish_and_die)
+        run(job, monthly_files={"2__a.json": "[]"})
+    run(job, monthly_files={"1__copy.json": "[]", "3__c.json": "[{}]"})
+    run(job, monthly_files={})
+    assert sorted(path.name for path in accepted.iterdir()) == ["2__a.json", "3__c.json"]
+    assert_rows(warehouse.read(deliveries.ACCEPTED_CONTENTS).select("file_id"), [(2,), (3,)])
+
+
 def test_daily_sales_add_up_across_batches(run, shop, warehouse):
     sources, lines = shop(), SHOP["invoice_lines"]
     job = partial(documents.keep_daily_sales, headers=all_headers(sources), dimensions=Dimensions.from_sources(sources))
