@@ -27,6 +27,10 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # No job has output that waits for a watermark, so old state can be dropped with the next rows that come.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Remembered digests grow with a stream's history. The default store would hold them all on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A load runs several hundred generated classes; the default cache of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression triples the time to build a plan.
