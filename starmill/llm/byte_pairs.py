@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+import sys
+from collections.abc import Callable
+from functools import cache, lru_cache
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ from starmill.llm.rows import SLICE_SIZE, in_slices, share_package, text_or_empt
 # The split pattern of GPT-2: contractions, words, numbers and punctuation with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_NEVER_ASSIGNED = "\uffff"
+
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
     """The tokens of a file with one base64 token and its rank per line. A token's rank is its id."""
@@ -34,6 +39,23 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
+    """A function that lists the pattern's matches in a text, as tiktoken finds them.
+
+    The two pattern engines may know different versions of Unicode. A letter or digit that is too new for tiktoken
+    is matched as an unassigned character, so the ids do not depend on the version of the ``regex`` module.
+    """
+    compiled, too_new = regex.compile(pattern), _too_new_for_tiktoken()
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or too_new.isdisjoint(text):
+            return compiled.findall(text)
+        masked = "".join(_NEVER_ASSIGNED if character in too_new else character for character in text)
+        return [text[match.start() : match.end()] for match in compiled.finditer(masked)]
+
+    return split
+
+
 def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, keep_tables: bool = False) -> DataFrame:
     """Add the token ``ids`` of each whole ``text``; with ``keep_tables`` also ``last_tokens``, one for each byte.
 
@@ -42,10 +64,11 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, keep_
     """
     codec = docs.sparkSession.sparkContext.broadcast(_codec(ranks_file, os.path.getmtime(ranks_file)))
     names = ["ids", "last_tokens"] if keep_tables else ["ids"]
+    split = splitter(pattern)
 
     def encode_all(texts: pa.Array) -> pa.Array:
         chunks = chunks_of(texts)
-        matches = list(map(regex.compile(pattern).findall, chunks.distinct))
+        matches = list(map(split, chunks.distinct))
         pieces = pa.array(list(chain.from_iterable(matches)), pa.string()).dictionary_encode()
         data, bounds = bytes_of(pieces.dictionary)
         table = codec.value.tables(data, bounds).astype(np.int32)
@@ -68,9 +91,10 @@ def encode_edited(encoded: DataFrame, new_text: str, ranks_file: str, pattern: s
     """
     share_package(encoded.sparkSession)
     codec = encoded.sparkSession.sparkContext.broadcast(_codec(ranks_file, os.path.getmtime(ranks_file)))
+    split = splitter(pattern)
 
     def placed_pieces(text: str) -> dict[int, bytes]:
-        pieces = [piece.encode() for piece in regex.findall(pattern, text)]
+        pieces = [piece.encode() for piece in split(text)]
         return dict(zip(accumulate(map(len, pieces), initial=0), pieces))
 
     def update(old_text: str, old_table: list[int] | None, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +137,15 @@ def _codec(ranks_file: str, version: float) -> PrefixCodec:
     return PrefixCodec(read_ranks(ranks_file))
 
 
+@cache
+def _too_new_for_tiktoken() -> frozenset[str]:
+    """The characters that only the ``regex`` module knows. An encoding drops what its pattern does not match."""
+    assigned = regex.sub(r"[\p{Cn}\p{Cs}\p{Co}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    unassigned = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(unassigned.decode(unassigned.encode_ordinary(assigned)))
+
+
 def _concatenated(parts: pa.ListArray, numbers: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """For each run of ``numbers``, the lists with those numbers joined into one."""
     picked = parts.take(numbers)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmill.llm.arrays import bytes_of
-from starmill.llm.byte_pairs import SPLIT_PATTERN, decode, encode, encode_edited, read_ranks
+from starmill.llm.byte_pairs import SPLIT_PATTERN, decode, encode, encode_edited, read_ranks, splitter
 from starmill.llm.prefix_tables import PrefixCodec
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, vocabulary
 
@@ -58,6 +60,20 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name):
     ]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    expected = library(RANKS, kind)
+    assert set(splitter(kind)(characters)) == set(expected.decode(expected.encode_ordinary(characters)))
+
+
+def test_recent_letters_and_digits_end_pieces_as_in_the_library(spark):
+    # An ideograph and a digit that Unicode 17 added.
+    texts = ["\U000323b0's turn", "it\U00011de0'll do"]
+    encoded = encode(documents(spark, enumerate(texts)), vocabulary(RANKS))
+    assert by_id(encoded, "ids") == dict(enumerate(map(library(RANKS).encode_ordinary, texts)))
+
+
 def test_appends_and_edits_equal_a_fresh_encoding(spark):
     text = prose("edit", 20)
     changes = [
