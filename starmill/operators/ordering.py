@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.staging import materialize_measured
+from starmill.operators.staging import materialize, materialize_measured
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add gap-free numbers from ``start`` in the given order; partitions and rows follow it too.
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Add gap-free numbers from ``start`` in the given order.
 
     Rows are sorted across the cluster and numbered within their partitions. Only the size of each
-    partition is fetched, to shift its numbers behind those of the partitions before it.
+    partition is fetched, to shift its numbers behind those of the partitions before it. The sorted
+    rows are stored with ``keep``; with the default, partitions and rows come back in their order too.
     """
     # Inside a partition these ids are consecutive already, and in the first they start at 0.
     marks = {"_id": F.monotonically_increasing_id(), "_slice": F.spark_partition_id()}
-    sliced, (last_slice,) = materialize_measured(rows.orderBy(*order).withColumns(marks), "max(_slice)")
+    sliced, (last_slice,) = materialize_measured(rows.orderBy(*order).withColumns(marks), "max(_slice)", keep=keep)
     shifts = [start] * ((last_slice or 0) + 1)
     if last_slice:
         for index, first_id, size in sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()):

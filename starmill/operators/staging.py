@@ -41,11 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
-    """:func:`materialize`, also returning the values of some SQL aggregates from the same pass."""
+def materialize_measured(
+    rows: DataFrame, *aggregates: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, list[Any]]:
+    """Store rows with ``keep``, also returning the values of some SQL aggregates from the same pass."""
     observation = Observation()
     named = {f"value_{position}": aggregate for position, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *[F.expr(f"{value} AS {name}") for name, value in named.items()]))
+    stored = keep(rows.observe(observation, *[F.expr(f"{value} AS {name}") for name, value in named.items()]))
     values = observation.get
     return stored, [values[name] for name in named]
 

@@ -264,3 +264,10 @@ def test_scratch_tables_go_with_their_block_even_after_a_failure_and_staged_ones
         raise KeyError
     assert not any(path.exists() for path in files)
     assert_rows(result, [(0,), (1,), (2,)])
+
+
+def test_rows_kept_in_a_scratch_table_are_numbered_in_order(spark, scattered):
+    with scratch_tables(spark) as scratch:
+        numbered = number_rows(spark.range(1000), [F.desc("id")], "place", start=0, keep=scratch)
+        assert dict(numbered.collect()) == {number: 999 - number for number in range(1000)}
+        assert number_rows(spark.range(0), ["id"], "place", keep=scratch).collect() == []
