@@ -28,18 +28,23 @@ from starmill.operators.staging import scratch_tables, stage
 
 _KEY_BITS = 63
 _WINDOWS_PER_BLOCK = 4
-_PASSES_PER_JOB = 8
 _LINKS_OF_CROWDED = 8
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, window: int = 256, recall: float = 0.99, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    window: int = 256,
+    recall: float = 0.99,
+    seed: int = 0,
+    passes_per_job: int = 2,
 ) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``, its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Vectors link if a pass finds their cosine, in double precision, to be ``threshold`` or more. ``recall`` is the
     wanted chance for a pair exactly at the threshold among evenly spread vectors; equal vectors always link. A
-    component's id is its lowest ``vec_id``, and the row with that id is kept.
+    component's id is its lowest ``vec_id``, and the row with that id is kept. A job shuffles the vectors for
+    ``passes_per_job`` passes and leaves only their links behind, so more passes take more time but no more disk.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of
     different lengths do not link. Repeated rows are copies of each other and get the same result. A null id is never
@@ -47,6 +52,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1 or window < 1:
         raise ValueError("the threshold and recall must lie between 0 and 1, and the window must hold a vector")
+    if passes_per_job < 1:
+        raise ValueError("a job must run at least one pass")
     embedding = F.col("embedding")
     hashes = F.expr("struct(xxhash64(embedding) AS high, hash(embedding) AS low, size(embedding) AS size)")
     digest = F.when(_is_usable(embedding), hashes).alias("digest")
@@ -57,8 +64,12 @@ def near_duplicate_vectors(
     with scratch_tables(vectors.sparkSession) as scratch:
         nodes = scratch(merged.withColumn("node", F.monotonically_increasing_id()))
         passes = range(passes_needed(nodes.count(), threshold, window, recall))
-        jobs = [passes[first : first + _PASSES_PER_JOB] for first in passes[::_PASSES_PER_JOB]]
-        found = union_all([scratch(_window_links(nodes, job, threshold, window, seed, scratch)) for job in jobs])
+        links_of_jobs = []
+        for first in passes[::passes_per_job]:
+            job = passes[first : first + passes_per_job]
+            with scratch_tables(vectors.sparkSession) as job_scratch:
+                links_of_jobs.append(scratch(_window_links(nodes, job, threshold, window, seed, job_scratch)))
+        found = scratch(union_all(links_of_jobs).distinct())
         described = scratch(_describe(nodes, found))
         crowded = scratch(nodes.select("node", "embedding").join(described.where("crowded"), "node"))
         counts = [
@@ -105,7 +116,8 @@ def _window_links(
 
     keys = in_slices(nodes.sparkSession, sort_keys, F.col("embedding"), "array<long>")
     keyed = scratch(nodes.select("node", "digest.size", "digest.high", F.posexplode_outer(keys).alias("pass", "key")))
-    ordered = number_rows(keyed, ["pass", "size", "key", F.xxhash64("high", "pass", F.lit(passes[0]))], "place", 0)
+    tie_break = F.xxhash64("high", "pass", F.lit(passes[0]))
+    ordered = number_rows(keyed, ["pass", "size", "key", tie_break], "place", start=0, keep=scratch)
     length = _WINDOWS_PER_BLOCK * window
     blocks = f"explode(sequence(greatest(place - {window}, 0) DIV {length}, place DIV {length})) AS block"
     placed = ordered.selectExpr("node", "place", blocks).join(nodes.select("node", "embedding"), "node")
