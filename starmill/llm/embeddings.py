@@ -2,7 +2,11 @@
 
 Each pass hashes every distinct vector to the signs of 63 random projections, sorts the vectors by those bits across
 the cluster, and compares each with a bounded window of its successors. Verified pairs are united over all passes.
-The number of passes follows from the number of vectors, so a pair at the threshold is found as surely at any size.
+There are enough passes for a pair at the threshold to share a prefix, the leading bits, in one of them.
+
+Vectors of one topic share prefixes without being linked, and push each other's partners out of the window. So the
+vectors of every prefix are counted, and a prefix that overfills the window is searched on its own: all its pairs are
+compared in tiles or, where that takes fewer copies, it gets further passes with planes through its own mean.
 
 A window cannot hold all partners of a vector in a large crowd of near copies. So where a vector has many links in
 one window, its pairs are not written out. Its links within its crowd are counted exactly instead.
@@ -12,23 +16,41 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import lists, offsets_of, spanning_links
+from starmill.llm.arrays import bounds_of, lists, offsets_of, spanning_links
 from starmill.llm.rows import in_slices
 from starmill.operators.components import connected_components
 from starmill.operators.frames import union_all
 from starmill.operators.joins import splittable_join
 from starmill.operators.ordering import number_rows
-from starmill.operators.staging import scratch_tables, stage
+from starmill.operators.staging import materialize_measured, scratch_tables, spread, stage
 
 _KEY_BITS = 63
 _WINDOWS_PER_BLOCK = 4
 _LINKS_OF_CROWDED = 8
+_ROWS_WORTH_A_JOB = 2**18
+_LINKS = "one long, other long, crowded boolean"
+_TILE = ["cell", "lower", "upper"]
+
+_Keep = Callable[[DataFrame], DataFrame]
+
+
+class _Search(NamedTuple):
+    """The settings of a search. It is ``centred`` if its planes go through the means of overfull prefixes."""
+
+    threshold: float
+    recall: float
+    window: int
+    tile_size: int
+    seed: int
+    rows_per_job: int
+    centred: bool = False
 
 
 def near_duplicate_vectors(
@@ -42,9 +64,10 @@ def near_duplicate_vectors(
     """For each row of ``vec_id`` and ``embedding``, its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Vectors link if a pass finds their cosine, in double precision, to be ``threshold`` or more. ``recall`` is the
-    wanted chance for a pair exactly at the threshold among evenly spread vectors; equal vectors always link. A
+    wanted chance for a pair exactly at the threshold, also inside a dense topic; equal vectors always link. A
     component's id is its lowest ``vec_id``, and the row with that id is kept. A job shuffles the vectors for
-    ``passes_per_job`` passes and leaves only their links behind, so more passes take more time but no more disk.
+    ``passes_per_job`` passes and leaves only their links and the ids in overfull prefixes behind. In a large table
+    those prefixes are then searched in jobs of about the same size.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of
     different lengths do not link. Repeated rows are copies of each other and get the same result. A null id is never
@@ -63,19 +86,20 @@ def near_duplicate_vectors(
     )
     with scratch_tables(vectors.sparkSession) as scratch:
         nodes = scratch(merged.withColumn("node", F.monotonically_increasing_id()))
-        passes = range(passes_needed(nodes.count(), threshold, window, recall))
-        links_of_jobs = []
-        for first in passes[::passes_per_job]:
-            job = passes[first : first + passes_per_job]
-            with scratch_tables(vectors.sparkSession) as job_scratch:
-                links_of_jobs.append(scratch(_window_links(nodes, job, threshold, window, seed, job_scratch)))
-        found = scratch(union_all(links_of_jobs).distinct())
+        count = nodes.count()
+        bits = math.ceil(math.log2(count / window)) if count > window + 1 else 0
+        passes = passes_needed(window * 2**bits, threshold, window, recall)
+        rows_per_job = max(passes_per_job * count, _ROWS_WORTH_A_JOB)
+        search = _Search(threshold, recall, window, _WINDOWS_PER_BLOCK * window, seed, rows_per_job)
+        plan = ["digest.size AS cell", f"{bits} AS bits", f"{passes} AS passes"]
+        members = nodes.selectExpr("node", "digest.high", "embedding", *plan)
+        found = _links_of_passes(nodes, members, range(passes), passes_per_job, search, scratch)
         described = scratch(_describe(nodes, found))
         crowded = scratch(nodes.select("node", "embedding").join(described.where("crowded"), "node"))
         counts = [
             described.selectExpr("node", "copies - 1 AS n_links"),
             _links_outside_crowds(found, described),
-            _links_within_crowds(crowded, threshold, _WINDOWS_PER_BLOCK * window, scratch),
+            _links_within_crowds(crowded, threshold, search.tile_size, scratch),
         ]
         totals = union_all(counts).groupBy("node").agg(F.sum("n_links").alias("n_links"))
         lowest = described.groupBy("root").agg(F.min("first_id").alias("lowest"))
@@ -98,34 +122,57 @@ def _is_usable(embedding: Column) -> Column:
     return finite & F.exists(embedding, lambda value: value != 0)
 
 
-def _window_links(
-    nodes: DataFrame, passes: range, threshold: float, window: int, seed: int, scratch: Callable[[DataFrame], DataFrame]
+def _links_of_passes(
+    nodes: DataFrame, members: DataFrame, passes: range, passes_per_job: int, search: _Search, keep: _Keep
 ) -> DataFrame:
-    """The links of some passes. Only keys are sorted; the vectors then join their blocks, which overlap by a window."""
+    """The links among a ``cell``'s members that share a window or ``bits`` leading bits in one of its ``passes``."""
+    with scratch_tables(nodes.sparkSession) as scratch:
+        links, overfull = [], []
+        for first in passes[::passes_per_job]:
+            with scratch_tables(nodes.sparkSession) as job_scratch:
+                keyed = job_scratch(_sort_keys(members, passes[first : first + passes_per_job], search))
+                links.append(scratch(_window_links(nodes, keyed, search.threshold, search.window, job_scratch)))
+                overfull.append(scratch(_overfull_prefixes(keyed, search.window)))
+        for prefixes in _in_jobs(union_all(overfull), ["cell"], search.rows_per_job):
+            links.append(_links_in_prefixes(nodes, prefixes, search, scratch))
+        return keep(union_all(links).distinct())
+
 
+def _in_jobs(rows: DataFrame, key: list[str], rows_per_job: int) -> list[DataFrame]:
+    """All rows, in parts of about ``rows_per_job`` that keep each key together."""
+    jobs = math.ceil(rows.count() / rows_per_job)
+    return [rows.where(F.pmod(F.xxhash64(*key), F.lit(jobs)) == job) for job in range(jobs)]
+
+
+def _sort_keys(members: DataFrame, passes: range, search: _Search) -> DataFrame:
     def sort_keys(embeddings: pa.Array) -> pa.Array:
         keys = np.empty((len(embeddings), len(passes)), np.int64)
         for places, units in _unit_vectors(embeddings):
             for column, number in enumerate(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((units.shape[1], _KEY_BITS))
+                planes = np.random.default_rng([search.seed, number]).standard_normal((units.shape[1], _KEY_BITS))
                 keys[places, column] = (units @ planes > 0) @ (1 << np.arange(_KEY_BITS))
         return lists(np.arange(len(embeddings) + 1) * len(passes), keys.ravel())
 
+    keys = in_slices(members.sparkSession, sort_keys, F.col("embedding"), "array<long>")
+    keyed = members.select("*", F.posexplode_outer(keys).alias("step", "key"))
+    due = keyed.withColumn("pass", F.col("step") + passes[0]).where("pass < passes")
+    return due.selectExpr("node", "cell", "pass", "key", "bits", f"xxhash64(high, step, {passes[0]}) AS tie_break")
+
+
+def _window_links(nodes: DataFrame, keyed: DataFrame, threshold: float, window: int, scratch: _Keep) -> DataFrame:
+    """The links of some passes. Only keys are sorted; the vectors then join their blocks, which overlap by a window."""
+
     def compare(block: pa.Table) -> pa.Table:
         return _compare_in_windows(block.sort_by("place"), threshold, window)
 
-    keys = in_slices(nodes.sparkSession, sort_keys, F.col("embedding"), "array<long>")
-    keyed = scratch(nodes.select("node", "digest.size", "digest.high", F.posexplode_outer(keys).alias("pass", "key")))
-    tie_break = F.xxhash64("high", "pass", F.lit(passes[0]))
-    ordered = number_rows(keyed, ["pass", "size", "key", tie_break], "place", start=0, keep=scratch)
+    ordered = number_rows(keyed, ["pass", "cell", "key", "tie_break"], "place", start=0, keep=scratch)
     length = _WINDOWS_PER_BLOCK * window
     blocks = f"explode(sequence(greatest(place - {window}, 0) DIV {length}, place DIV {length})) AS block"
     placed = ordered.selectExpr("node", "place", blocks).join(nodes.select("node", "embedding"), "node")
-    return placed.groupBy("block").applyInArrow(compare, "one long, other long, crowded boolean").distinct()
+    return placed.groupBy("block").applyInArrow(compare, _LINKS).distinct()
 
 
 def _compare_in_windows(block: pa.Table, threshold: float, window: int) -> pa.Table:
-    """A block's verified pairs. Between ``crowded`` vectors only enough are given to connect them."""
     nodes, found = block["node"].to_numpy(), []
     for places, units in _unit_vectors(block["embedding"].combine_chunks()):
         for first in range(0, len(places), window):
@@ -133,14 +180,90 @@ def _compare_in_windows(block: pa.Table, threshold: float, window: int) -> pa.Ta
             earlier, later = np.nonzero(cosines >= threshold)
             in_window = (earlier < later) & (later <= earlier + window)
             found.append(places[first + np.stack([earlier, later])[:, in_window]])
-    pairs = np.concatenate(found, axis=1)
+    return _as_links(nodes, np.concatenate(found, axis=1), min(_LINKS_OF_CROWDED, window))
+
+
+def _as_links(nodes: np.ndarray, pairs: np.ndarray, links_of_crowded: int) -> pa.Table:
+    """Verified pairs of places as links. Between ``crowded`` vectors only enough are given to connect them."""
     pairs = pairs[:, nodes[pairs[0]] != nodes[pairs[1]]]
-    crowded = (np.bincount(pairs.ravel(), minlength=len(nodes)) >= min(_LINKS_OF_CROWDED, window))[pairs].all(axis=0)
+    crowded = (np.bincount(pairs.ravel(), minlength=len(nodes)) >= links_of_crowded)[pairs].all(axis=0)
     plain, spanning = np.sort(nodes[pairs[:, ~crowded]], axis=0), np.stack(spanning_links(*nodes[pairs[:, crowded]]))
     marks = np.repeat([False, True], [plain.shape[1], spanning.shape[1]])
     return pa.table([*np.concatenate([plain, spanning], axis=1), marks], ["one", "other", "crowded"])
 
 
+def _overfull_prefixes(keyed: DataFrame, window: int) -> DataFrame:
+    """Each ``node`` of the prefixes whose pairs do not all lie within a window, with its prefix as its ``cell``."""
+    prefixed = keyed.selectExpr("node", f"xxhash64(cell, pass, shiftright(key, {_KEY_BITS} - bits)) AS cell")
+    overfull = prefixed.groupBy("cell").count().where(F.col("count") > window + 1)
+    return splittable_join(prefixed, overfull.select("cell"), ["cell"])
+
+
+def _links_in_prefixes(nodes: DataFrame, prefixes: DataFrame, search: _Search, keep: _Keep) -> DataFrame:
+    """The links in overfull prefixes. What centred planes still leave overfull is compared in tiles, however large."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_in_tile(tile, search.threshold)
+
+    with scratch_tables(nodes.sparkSession) as scratch:
+        vectors = prefixes.join(nodes.select("node", "digest.high", "embedding"), "node")
+        centres = scratch(_centres(vectors))
+        members = scratch(_around_centres(vectors, centres, search.threshold))
+        plans, (n_centred, passes) = materialize_measured(
+            _plan_prefixes(members, search),
+            "sum(IF(centred, n_members, 0))",
+            "max(IF(centred, passes, 0))",
+            keep=scratch,
+        )
+        planned = splittable_join(members, plans, ["cell"])
+        cores = planned.where("core AND node <> first_of_core")
+        links = [cores.selectExpr("node AS one", "first_of_core AS other", "true AS crowded")]
+        for tiles in _in_jobs(_tiles(planned.where("NOT centred")), _TILE, search.rows_per_job):
+            links.append(scratch(spread(tiles, *_TILE).groupBy(*_TILE).applyInArrow(compare, _LINKS).distinct()))
+        if n_centred:
+            centred = scratch(_seen_from_centres(planned.where("centred"), centres))
+            further = search._replace(window=search.tile_size, centred=True)
+            passes_per_job = max(search.rows_per_job // n_centred, 1)
+            links.append(_links_of_passes(nodes, centred, range(passes), passes_per_job, further, scratch))
+        return keep(union_all(links).distinct())
+
+
+def _plan_prefixes(members: DataFrame, search: _Search) -> DataFrame:
+    """For each prefix its slices, the ``bits`` and ``passes`` that centred planes need, and whether those are used.
+
+    From a mean nearby, a pair is seen under a wider angle than from the origin, and planes part it more often. That
+    angle is estimated for members that are a standard deviation closer to the mean than usual.
+    """
+    measured = members.groupBy("cell").agg(
+        *_slice_counts(search.tile_size),
+        F.count("*").alias("n_members"),
+        F.expr("min(node) FILTER (WHERE core) AS first_of_core"),
+        F.expr("greatest(avg(squared_radius) - stddev_pop(squared_radius), 1e-12) AS squared_radius"),
+    )
+    bits = F.greatest(F.ceil(F.log2(F.col("n_members") / search.tile_size)), F.lit(0)).cast("int")
+    angle = F.acos(F.greatest(1 - (1 - search.threshold) / F.col("squared_radius"), F.lit(-1.0)))
+    chance = F.least(F.greatest(F.pow(1 - angle / math.pi, bits), F.lit(1e-12)), F.lit(search.recall))
+    planned = measured.withColumns({"bits": bits, "passes": F.ceil(math.log1p(-search.recall) / F.log1p(-chance))})
+    return planned.withColumn("centred", F.lit(not search.centred) & (F.col("passes") < F.col("rim_slices")))
+
+
+def _seen_from_centres(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Members less their cell's mean. Each cell also mirrors some axes, so that it meets planes of its own."""
+    located = splittable_join(members.withColumn("unit", _unit_column(members)), centres, ["cell"])
+    moved = "transform(unit, (value, axis) -> float(value - centre[axis]) * IF(xxhash64(cell, axis) < 0, -1, 1))"
+    return located.selectExpr("node", "high", "cell", "bits", "passes", f"{moved} AS embedding")
+
+
+def _compare_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    ((_, units),) = _unit_vectors(tile["embedding"].combine_chunks())
+    slices = tile["slice"].to_numpy()
+    lower, upper = (np.flatnonzero(slices == tile[side][0].as_py()) for side in ("lower", "upper"))
+    rows, columns = np.nonzero(units[lower] @ units[upper].T >= threshold)
+    one, other = lower[rows], upper[columns]
+    once = (slices[one] != slices[other]) | (one < other)
+    return _as_links(tile["node"].to_numpy(), np.stack([one[once], other[once]]), _LINKS_OF_CROWDED)
+
+
 def _describe(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """The nodes without their vectors, with the ``root`` of their component and whether any pass found them crowded."""
     crowded = found.where("crowded").selectExpr("explode(array(one, other)) AS node", "crowded").distinct()
@@ -158,46 +281,67 @@ def _links_outside_crowds(found: DataFrame, described: DataFrame) -> DataFrame:
     return pairs.where("NOT (one_crowded AND other_crowded)").selectExpr(both_ways)
 
 
-def _links_within_crowds(
-    crowded: DataFrame, threshold: float, tile_size: int, scratch: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _links_within_crowds(crowded: DataFrame, threshold: float, tile_size: int, scratch: _Keep) -> DataFrame:
     """Exact link counts among the crowded vectors of each component.
 
     Those within half the threshold's angle of the crowd's mean, its core, all link with each other and need only be
     counted. The rim is compared with everything, in tiles of bounded size.
     """
 
-    def in_core(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+    def count(tile: pa.Table) -> pa.Table:
+        return _count_in_tile(tile, threshold)
+
+    vectors = crowded.selectExpr("root AS cell", "node", "digest.high", "copies", "embedding")
+    members = scratch(_around_centres(vectors, _centres(vectors), threshold))
+    core_copies = F.expr("sum(copies) FILTER (WHERE core) AS core_copies")
+    members = splittable_join(members, members.groupBy("cell").agg(core_copies, *_slice_counts(tile_size)), ["cell"])
+    compared = _tiles(members, "copies").groupBy(*_TILE).applyInArrow(count, "node long, n_links long")
+    return compared.union(members.where("core").selectExpr("node", "core_copies - copies"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """The ``centre`` of each ``cell``: the mean of its unit vectors."""
+    values = members.select("cell", F.posexplode_outer(_unit_column(members)))
+    means = values.groupBy("cell", "pos").agg(F.avg("col").alias("mean"))
+    return means.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+
+
+def _around_centres(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Add each member's ``squared_radius`` from its cell's centre, and whether it is in the ``core``."""
+
+    def cosine(embeddings: pa.Array, means: pa.Array) -> pa.Array:
         cosines = np.zeros(len(embeddings))
-        for (places, units), (_, directions) in zip(_unit_vectors(embeddings), _unit_vectors(centres)):
+        for (places, units), (_, directions) in zip(_unit_vectors(embeddings), _unit_vectors(means)):
             cosines[places] = np.einsum("ij,ij->i", units, directions)
-        return pa.array(cosines > math.sqrt((1 + threshold) / 2) + 1e-9)
+        return pa.array(np.nan_to_num(cosines))
+
+    measured = centres.selectExpr("*", "sqrt(aggregate(centre, 0D, (total, value) -> total + value * value)) AS norm")
+    located = splittable_join(members, measured, ["cell"])
+    return located.withColumn("cosine", F.arrow_udf(cosine, "double")("embedding", "centre")).select(
+        *members.columns,
+        (F.col("cosine") > math.sqrt((1 + threshold) / 2) + 1e-9).alias("core"),
+        F.expr("1 + norm * (norm - 2 * cosine) AS squared_radius"),
+    )
 
-    def count(tile: pa.Table) -> pa.Table:
-        return _count_in_tile(tile, threshold)
 
-    means = crowded.select("root", F.posexplode("embedding")).groupBy("root", "pos").agg(F.avg("col").alias("mean"))
-    centres = means.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
-    centred = splittable_join(crowded, centres, ["root"])
-    core = F.arrow_udf(in_core, "boolean")("embedding", "centre").alias("core")
-    members = scratch(centred.select("root", "node", "copies", "embedding", core))
-    crowds = members.groupBy("root").agg(
-        F.expr("sum(copies) FILTER (WHERE core) AS core_copies"),
+def _slice_counts(tile_size: int) -> list[Column]:
+    return [
         F.expr(f"ceil(count_if(core) / {tile_size}) AS core_slices"),
         F.expr(f"ceil(count_if(NOT core) / {tile_size}) AS rim_slices"),
-    )
-    members = splittable_join(members, crowds, ["root"])
+    ]
+
+
+def _tiles(members: DataFrame, *more: str) -> DataFrame:
+    """A copy of each member for every slice of its cell that its own ``slice`` faces. The core faces only the rim."""
     sliced = members.where("rim_slices > 0").selectExpr(
-        "root",
+        "cell",
         "node",
-        "copies",
         "embedding",
-        "IF(core, rim_slices + pmod(xxhash64(node), core_slices), pmod(xxhash64(node), rim_slices)) AS slice",
+        *more,
+        "IF(core, rim_slices + pmod(high, core_slices), pmod(high, rim_slices)) AS slice",
         "explode(sequence(0, rim_slices + IF(core, 0, core_slices) - 1)) AS partner",
     )
-    tiles = sliced.selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
-    compared = tiles.groupBy("root", "low", "high").applyInArrow(count, "node long, n_links long")
-    return compared.union(members.where("core").selectExpr("node", "core_copies - copies"))
+    return sliced.selectExpr("*", "least(slice, partner) AS lower", "greatest(slice, partner) AS upper")
 
 
 def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -207,6 +351,17 @@ def _count_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": tile["node"], "n_links": (linked | linked.T) @ tile["copies"].to_numpy()})
 
 
+def _unit_column(rows: DataFrame) -> Column:
+    def scaled(embeddings: pa.Array) -> pa.Array:
+        bounds = bounds_of(np.diff(offsets_of(embeddings)))
+        values = np.empty(bounds[-1])
+        for places, units in _unit_vectors(embeddings):
+            values[bounds[places, None] + np.arange(units.shape[1])] = units
+        return lists(bounds, values)
+
+    return in_slices(rows.sparkSession, scaled, F.col("embedding"), "array<double>")
+
+
 def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length that occurs, the places of its vectors and those vectors scaled to length 1, as doubles."""
     offsets, values = offsets_of(embeddings), embeddings.values.to_numpy(zero_copy_only=False)

@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from starmill.llm import embeddings
 from starmill.llm.embeddings import near_duplicate_vectors, passes_needed
+from starmill.operators.staging import stage
 from tests.llm.corpus import lowest_reachable
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "n_links": pa.string()})
@@ -23,6 +25,43 @@ def all_links(matrix: np.ndarray) -> np.ndarray:
     return (units @ units.T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
 
 
+def topic_with_pairs(rng: np.random.Generator, n_pairs: int, size: int) -> np.ndarray:
+    """Vectors with mutual cosines of about 0.78, each of which has one partner at a cosine of 0.901."""
+    one, aside = rng.normal(size=(2, n_pairs, size - 1))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= one * (one * aside).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = (0.901 - 0.78) / 0.22
+    own_parts = np.concatenate([one, cosine * one + math.sqrt(1 - cosine**2) * aside])
+    return np.column_stack([np.full(2 * n_pairs, math.sqrt(0.78)), math.sqrt(0.22) * own_parts])
+
+
+def test_pairs_inside_a_topic_that_holds_a_third_of_the_rows_are_found(spark):
+    rng = np.random.default_rng(5)
+    matrix = np.concatenate([topic_with_pairs(rng, 600, 64), rng.normal(size=(2400, 64))])
+    result = near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist())), window=32).toArrow().sort_by("vec_id")
+    found, components = result["n_links"].to_numpy(), result["component_id"].to_numpy()
+
+    true = all_links(matrix).sum(axis=1)
+    assert (found <= true).all() and found.sum() >= 0.97 * true.sum()
+    assert (components[:600] == components[600:1200]).mean() >= 0.97
+
+
+def test_a_prefix_of_many_tiles_is_searched_with_planes_through_its_mean(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    matrix = topic_with_pairs(rng, 1000, 64) * rng.uniform(0.1, 10, (2000, 1))
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    nodes = stage(rows.selectExpr("vec_id AS node", "embedding", "struct(xxhash64(embedding) AS high) AS digest"))
+    search = embeddings._Search(threshold=0.9, recall=0.99, window=8, tile_size=32, seed=0, rows_per_job=50_000)
+    jobs, sort_keys = [], embeddings._sort_keys
+    monkeypatch.setattr(embeddings, "_sort_keys", lambda *given: jobs.append(given[1]) or sort_keys(*given))
+    links = embeddings._links_in_prefixes(nodes, nodes.selectExpr("node", "1L AS cell"), search, stage).collect()
+
+    found, true = {(link.one, link.other) for link in links}, set(zip(*np.nonzero(np.triu(all_links(matrix)))))
+    assert found <= true and len(found) >= 0.97 * len(true)
+    assert len(jobs) > 1 and sum(map(len, jobs)) < len(matrix) / search.tile_size
+
+
 def test_pairs_at_the_threshold_and_crowds_beyond_the_window_are_found(spark):
     rng = np.random.default_rng(4)
     spread = rng.normal(size=(1200, 32))
