@@ -203,11 +203,12 @@ def _publish(warehouse: str, url: str, properties: Path | None, connections: int
 
 @_command("compact", "warehouse")
 def _compact(warehouse: str) -> None:
-    """Merge the small files that loads and streams leave, and list the folders no longer in use."""
+    """Rewrite the tables that loads and streams left in several folders, and list the folders no longer in use."""
     target = _warehouse(warehouse)
     with target.update() as draft:
         for table in GROWING_TABLES:
-            draft.compact(table)
+            if len(draft.folders.get(table.name, [])) > 1:
+                draft.report(table.name, compacted=draft.replace(table, draft.read(table).hint("rebalance")))
     print("\n".join(target.unused_folders()))
 
 
