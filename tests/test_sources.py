@@ -12,7 +12,7 @@ import pytest
 
 from starmill.audits.queries import audit_rate_conflicts, validate_rate_workbooks
 from starmill.operators.integrity import SchemaError
-from starmill.sources.deliveries import read_deliveries, write_deliveries
+from starmill.sources.deliveries import list_folder, read_deliveries, watch_folder, write_deliveries
 from starmill.sources.monthly_sales import all_sales, file_verdicts, malformed_files, unpack_files
 from starmill.sources.tables import Sources
 from starmill.sources.workbooks import RATE_HEADERS
@@ -167,6 +167,29 @@ def test_deliveries_survive_a_trip_through_a_folder(spark, shop, tmp_path):
     assert_rows(read_deliveries(spark, folder, "monthly_files").drop("arrived_at"), rows)
 
 
+@pytest.mark.parametrize("watched", [False, True], ids=["once", "watched"])
+def test_several_tasks_list_a_folder_and_each_file_once(spark, tmp_path, watched):
+    folder, listed = tmp_path / "in box", []
+    own = [f"{number}__sales.json" for number in range(40)] + ["_early.json", ".hidden.json"]
+    nested = ["north/a.json", "north/2024/a.json", "_south/a.json"]
+    for name in [*own, *nested, "_SUCCESS", ".a.tmp", "_temporary/a.json", "north/_temporary/0/a.json"]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).touch()
+
+    def note(files, _=None) -> None:
+        listed.extend(files.selectExpr("path", "spark_partition_id() AS task").collect())
+
+    if watched:
+        writer = watch_folder(spark, str(folder)).writeStream.option("checkpointLocation", str(tmp_path / "state"))
+        for _ in range(2):
+            writer.foreachBatch(note).trigger(availableNow=True).start().awaitTermination()
+    else:
+        note(list_folder(spark, str(folder)))
+    assert sorted(row.path for row in listed) == sorted(str(folder / name) for name in own + nested)
+    tasks = {row.task for row in listed if os.path.dirname(row.path) == str(folder)}
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_unnumbered_files_are_ordered_by_modification_time(spark, tmp_path):
     files = [("a+b.json", b"[]", 2e9), ("z.json", b"[]", 1e9), ("m.json", b'[{"\xf1": 1}]', 1e9)]
     for name, content, modified in files:
