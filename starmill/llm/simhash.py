@@ -4,6 +4,9 @@ See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (WWW
 weight for or against each of 64 bits, as its hash says, and the signs of the totals are the fingerprint. For the
 search the bits are cut into blocks. Two fingerprints within the radius agree on all but that many blocks, so they
 meet in at least one of the tables that are keyed by each choice of the other blocks.
+
+All joins are merge joins. Spark's size estimates ignore that a fingerprint has an entry in every table, so left to
+itself it would collect the entries of a whole corpus on one machine to broadcast them.
 """
 
 from __future__ import annotations
@@ -88,7 +91,7 @@ def count_near_documents(prints: DataFrame, radius: int = 3, n_blocks: int = 6,
     totals = F.struct((F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id")).alias(summary)
     key = private_name()
     summaries = distinct.union(found).groupBy(F.col("fingerprint").alias(key)).agg(totals)
-    joined = splittable_join(prints.withColumn(key, F.col("fingerprint")), summaries, [key], "left")
+    joined = splittable_join(prints.withColumn(key, F.col("fingerprint")), summaries.hint("merge"), [key], "left")
     return joined.withColumns({name: F.col(summary)[name] for name in ("n_near", "first_near_id")}).drop(key, summary)
 
 
@@ -113,7 +116,7 @@ def _neighbours(distinct: DataFrame, radius: int, n_blocks: int, tile_size: int)
     keys = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in masks])
     entries = distinct.select(F.struct("*").alias("member"), F.posexplode(keys).alias("table", "key"))
     buckets = entries.groupBy("table", "key").count().where("count > 1")
-    sliced = splittable_join(entries, buckets, ["table", "key"]).selectExpr(
+    sliced = splittable_join(entries, buckets.hint("merge"), ["table", "key"]).selectExpr(
         "*", f"int(ceil(count / {tile_size})) AS n_slices", "int(pmod(xxhash64(member.fingerprint), n_slices)) AS slice"
     )
     paired = sliced.selectExpr("*", "explode(sequence(0, n_slices - 1)) AS partner")

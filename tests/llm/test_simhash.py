@@ -78,3 +78,12 @@ def test_neighbours_are_counted_with_their_copies(spark, crowd):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert count_near_documents(fingerprint_texts(documents(spark, []))).collect() == []
+
+
+@pytest.mark.parametrize("search", [near_fingerprints, count_near_documents])
+def test_the_search_broadcasts_nothing_that_grows_with_the_corpus(spark, crowd, search, capsys):
+    found = search(spark.createDataFrame(pa.table({"doc_id": range(len(crowd)), "fingerprint": crowd})))
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
