@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.catalog import GROWING_TABLES, QUERIES, STREAMS, WAREHOUSE_REPORTS
+from starmill.operators.sizing import small_tasks
 from starmill.plans.corrections import restate_facts, upsert_rates
 from starmill.plans.database_transfer import publish_star, snapshot_database
 from starmill.plans.exports import shifted_sources
@@ -33,6 +34,7 @@ from starmill.star.views import stored_sales
 from starmill.streaming.deliveries import drop_redelivered, load_summaries
 from starmill.streaming.documents import keep_daily_sales
 from starmill.warehouse.store import Warehouse
+from starmill.warehouse.tables import FACT_SALES
 
 _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name from the list command"},
@@ -223,7 +225,9 @@ def _status(warehouse: str) -> None:
 def _report(report: str, warehouse: str, output: str | None) -> None:
     """Run a report on the facts of a loaded warehouse."""
     compute, dimensions = WAREHOUSE_REPORTS[report]
-    _deliver(compute(stored_sales(_warehouse(warehouse).current(), dimensions)), output)
+    release = _warehouse(warehouse).current()
+    with small_tasks(release.read(FACT_SALES)):
+        _deliver(compute(stored_sales(release, dimensions)), output)
 
 
 @_command("query", "query", "sources", "--output")

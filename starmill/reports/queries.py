@@ -9,11 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.operators.sizing import small_tasks
 from starmill.reports import baskets, currency, customers, estimates, products, returns, sales, salespeople
 from starmill.sources.monthly_sales import unpack_files, valid_sales
 from starmill.sources.tables import Sources
 from starmill.star.dimensions import Dimensions, customer_members
 from starmill.star.documents import (
+    all_lines,
     credited_lines,
     document_items,
     document_lines,
@@ -41,7 +43,8 @@ def sales_cube(spark: SparkSession, source_dir: str, target_dir: str | None = No
     """Store a summary of all sales for every combination of year, country and brand, with subtotals."""
     sources = Sources(spark, source_dir)
     cube = sales.cube(combined_sales(document_sales(sources), summary_sales(sources)))
-    return store_table(cube, sales.SALES_CUBE, target_dir)
+    with small_tasks(all_lines(sources)):
+        return store_table(cube, sales.SALES_CUBE, target_dir)
 
 
 def top_products_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from starmill.operators import sizing
 from starmill.plans.full_load import build_warehouse
 from starmill.session import build_session
 from starmill.sources.tables import Sources
@@ -59,6 +61,25 @@ def scattered(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def most_tasks(spark: SparkSession, configure, monkeypatch) -> Callable[[Callable[[], object], int], int]:
+    """Runs a job as if a megabyte had only so many bytes, and gives the number of tasks in its widest stage."""
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    context = spark.sparkContext
+
+    def new_stage_id() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
+
+    def measure(job: Callable[[], object], megabyte: int) -> int:
+        monkeypatch.setattr(sizing, "MEGABYTE", megabyte)
+        first = new_stage_id()
+        job()
+        stages = map(context.statusTracker().getStageInfo, range(first, new_stage_id()))
+        return max(stage.numTasks for stage in stages if stage)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated tables at each scale."""
