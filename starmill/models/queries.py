@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.models import brands, demand, recommendations, return_risk, unusual
 from starmill.models.segments import SegmentModel
+from starmill.operators.sizing import small_tasks
 from starmill.operators.staging import concurrently, materialize, stage
 from starmill.reports.customers import buying_habits
 from starmill.sources.tables import Sources
@@ -41,16 +42,19 @@ def recommend_products(spark: SparkSession, source_dir: str, as_of: date = date(
     purchases = recommendations.purchases_of(
         customers, sources["articles"], sources["invoices"], sources["invoice_lines"]
     )
-    history, later = purchases.where(F.col("doc_date") < as_of), purchases.where(F.col("doc_date") >= as_of)
-
-    owned = recommendations.owned_items(history)
-    rules, most_bought = concurrently(
-        spark,
-        lambda: stage(recommendations.association_rules(history)),
-        lambda: materialize(recommendations.most_bought_unowned(owned)),
-    )
-    advice = materialize(recommendations.recommend(owned, rules, most_bought))
-    log.info("recommendations: %s", recommendations.count_hits(later, model_hits=advice, baseline_hits=most_bought))
+    with small_tasks(sources["invoice_lines"], megabytes=16):
+        purchases = materialize(purchases.select("doc_entry", "doc_date", "card_code", "item_code"))
+        history, later = purchases.where(F.col("doc_date") < as_of), purchases.where(F.col("doc_date") >= as_of)
+
+        owned = recommendations.owned_items(history)
+        rules, most_bought = concurrently(
+            spark,
+            lambda: stage(recommendations.association_rules(history)),
+            lambda: materialize(recommendations.most_bought_unowned(owned)),
+        )
+        advice = materialize(recommendations.recommend(owned, rules, most_bought))
+        hits = recommendations.count_hits(later, model_hits=advice, baseline_hits=most_bought)
+    log.info("recommendations: %s", hits)
     return advice
 
 

@@ -13,12 +13,14 @@ from starmill.operators.baskets import shared_baskets
 from starmill.operators.frames import union_all
 from starmill.operators.joins import splittable_join
 from starmill.operators.ordering import number_rows, top_per_group
-from starmill.operators.staging import materialize
+from starmill.operators.staging import materialize, stage
 
 PLACES = 10
 # A rule needs this many invoices with both items, and this share of the first item's invoices.
 RULE_SUPPORT = 3
 RULE_CONFIDENCE = 0.1
+# The head of the chart of most bought items, which every task gets a copy of, has this many items per place.
+HEAD_PER_PLACE = 10
 
 _PAIR = ["card_code", "item_code"]
 
@@ -46,10 +48,31 @@ def most_bought_unowned(owned: DataFrame, places: int = PLACES) -> DataFrame:
     """For each customer, the items with the most buyers among those it has not bought."""
     buyers = owned.groupBy("item_code").agg(F.count("*").alias("buyers"))
     chart = number_rows(buyers, [F.desc("buyers"), "item_code"], "chart_rank").drop("buyers")
-    customers = owned.groupBy("card_code").agg(F.count("*").alias("items"))
+    head_size = HEAD_PER_PLACE * places
+    head = F.broadcast(chart.where(F.col("chart_rank") <= head_size))
+    customers = stage(
+        owned.join(head, "item_code", "left")
+        .groupBy("card_code")
+        .agg(F.count("*").alias("items"), F.collect_list("chart_rank").alias("taken"))
+    )
+    # Most customers find enough unbought items in the head, so their purchases need not meet the rest of the chart.
+    head_suffices = F.size("taken") + places <= head_size
+    free_ranks = f"slice(array_except(sequence(1L, size(taken) + {places}), taken), 1, {places})"
+    from_head = (
+        customers.where(head_suffices)
+        .selectExpr("card_code", f"posexplode({free_ranks}) AS (position, chart_rank)")
+        .join(head, "chart_rank")
+        .selectExpr(*_PAIR, "position + 1 AS place")
+    )
+    others = stage(customers.where(~head_suffices).drop("taken"))
+    return from_head.unionByName(_from_whole_chart(owned, others, chart, places))
+
+
+def _from_whole_chart(owned: DataFrame, customers: DataFrame, chart: DataFrame, places: int) -> DataFrame:
+    """The best-ranked unowned items of these ``customers``, however many ``items`` they own."""
     # A customer with n items finds its answer among the first n + places of the chart, and there
     # only right at the top or right behind an item that it owns.
-    ranked = splittable_join(owned.join(chart, "item_code"), customers, ["card_code"])
+    ranked = splittable_join(owned, customers, ["card_code"]).join(chart, "item_code")
     anchors = ranked.where(F.col("chart_rank") <= F.col("items") + places).select("card_code", "chart_rank")
     free_ranks = (
         anchors.unionByName(customers.selectExpr("card_code", "0L AS chart_rank"))

@@ -1,6 +1,6 @@
 """Exact counts of the baskets that two items share, for baskets of any size.
 
-Counting pairs is quadratic in a basket's size. Three measures keep that in hand, none of which
+Counting pairs is quadratic in a basket's size. Four measures keep that in hand, none of which
 changes a count:
 
 * Items in fewer than ``support`` baskets cannot be in a reported pair and are left out.
@@ -10,6 +10,9 @@ changes a count:
   invoice that lists the whole catalogue costs no more than its lines.
 * What remains of a wide basket is cut into blocks, and each pair of blocks is a row that any task
   can work on.
+* Pairs are shuffled as two numbers. Items that are in a wide basket have negative ones, so the task
+  that counts a pair can tell whether a basket set aside may add to it, and drops it at once otherwise
+  if it falls short.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from starmill.operators.frames import union_all
 from starmill.operators.joins import splittable_join
 from starmill.operators.ordering import top_per_group
-from starmill.operators.staging import concurrently, materialize, spread, stage
+from starmill.operators.staging import materialize, spread, stage
 
 BLOCK_SIZE = 512
 
@@ -31,28 +34,35 @@ def shared_baskets(contents: DataFrame, support: int, block_size: int = BLOCK_SI
     ``contents`` has distinct rows of ``basket`` and ``item`` and is read several times. The result
     also has each item's own number of baskets, ``baskets_a`` and ``baskets_b``.
     """
-    uses = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     widths = contents.groupBy("basket").agg(F.count("*").alias("width"))
-    items, wide = concurrently(
-        contents.sparkSession,
-        lambda: stage(uses.where(F.col("baskets") >= support)),
-        lambda: stage(widths.where(F.col("width") > block_size)),
-    )
-    frequent = contents.join(items, "item", "left_semi")
+    wide = stage(widths.where(F.col("width") > block_size))
+    marked = splittable_join(contents, wide, ["basket"], "left")
+    items = stage(_numbered_items(marked, support))
+    frequent = marked.join(items, "item").selectExpr("basket", "number AS item", "width")
 
     if wide.isEmpty():
         counted = _count(_pairs_within(_blocks(frequent, ["basket"])))
     else:
-        narrow_blocks = _blocks(splittable_join(frequent, wide, ["basket"], "left_anti"), ["basket"])
-        counted = _count_with_wide(narrow_blocks, stage(frequent.join(wide, "basket")), support, block_size)
+        narrow_blocks = _blocks(frequent.where("width IS NULL"), ["basket"])
+        counted = _count_with_wide(narrow_blocks, stage(frequent.where("width IS NOT NULL")), support, block_size)
+    described = items.select("number", F.struct("item", "baskets"))
     return (
         counted.where(F.col("together") >= support)
-        .join(items.toDF("item_a", "baskets_a"), "item_a")
-        .join(items.toDF("item_b", "baskets_b"), "item_b")
-        .select("item_a", "item_b", "together", "baskets_a", "baskets_b")
+        .join(described.toDF("item_a", "one"), "item_a")
+        .join(described.toDF("item_b", "other"), "item_b")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "together")
+        .selectExpr("a.item", "b.item", "together", "a.baskets", "b.baskets")
+        .toDF("item_a", "item_b", "together", "baskets_a", "baskets_b")
     )
 
 
+def _numbered_items(marked: DataFrame, support: int) -> DataFrame:
+    """The items in at least ``support`` ``baskets``, each with a ``number`` that is negative if one of them is wide."""
+    uses = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("count(width) > 0 AS in_wide"))
+    numbered = uses.where(F.col("baskets") >= support).withColumn("number", F.monotonically_increasing_id())
+    return numbered.selectExpr("item", "baskets", "if(in_wide, -1 - number, number) AS number")
+
+
 def _count_with_wide(narrow_blocks: DataFrame, in_wide: DataFrame, support: int, block_size: int) -> DataFrame:
     set_aside = stage(top_per_group(in_wide, ["item"], [F.desc("width"), F.desc("basket")], support - 1))
     remaining = in_wide.join(set_aside, ["basket", "item"], "left_anti")
@@ -62,7 +72,8 @@ def _count_with_wide(narrow_blocks: DataFrame, in_wide: DataFrame, support: int,
     )
     wide_blocks = _blocks(assigned, ["basket", "block", "blocks"])
     pairs = union_all([_pairs_within(narrow_blocks), _pairs_within(wide_blocks), _pairs_across(wide_blocks)])
-    return _add_baskets_set_aside(_count(pairs), set_aside, in_wide, support)
+    in_reach = _count(pairs).where(f"together >= {support} OR (item_a < 0 AND item_b < 0)")
+    return _add_baskets_set_aside(in_reach, set_aside, in_wide, support)
 
 
 def _add_baskets_set_aside(counted: DataFrame, set_aside: DataFrame, in_wide: DataFrame, support: int) -> DataFrame:
