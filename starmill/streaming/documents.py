@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.amounts import fact_totals
+from starmill.operators.sizing import small_tasks
 from starmill.operators.staging import concurrently, split
 from starmill.star.dimensions import Dimensions
 from starmill.star.documents import both_kinds, match_headers, match_lines
@@ -92,7 +93,13 @@ def pair_headers_and_lines(invoices: DataFrame, invoice_lines: DataFrame, wareho
     feeds = invoices.selectExpr(*_HEADER, "true AS is_header").unionByName(
         invoice_lines.selectExpr(*_LINE, "false AS is_header"), allowMissingColumns=True
     )
-    return publish_batches(_bucketed(feeds), warehouse, "pairing", _pair)
+
+    def pair(draft: Draft, batch: DataFrame) -> None:
+        # A backlog comes as one batch of any size.
+        with small_tasks(batch, megabytes=16):
+            _pair(draft, batch)
+
+    return publish_batches(_bucketed(feeds), warehouse, "pairing", pair)
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:

@@ -180,6 +180,15 @@ def test_a_line_is_paired_whether_it_comes_before_with_or_after_its_header(run,
     assert_rows(warehouse.read(documents.WAITING_LINES).select("doc_entry"), [(9,)])
 
 
+def test_a_large_batch_is_paired_by_many_tasks(run, warehouse, configure, most_tasks):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    headers = [header(entry, "2024-01-02") for entry in range(5000)]
+    lines = [(number % 5000, "P1", number, 2, 0) for number in range(20_000)]
+    assert most_tasks(lambda: run(documents.pair_headers_and_lines, invoices=headers, invoice_lines=lines), 750) > 24
+    paired = warehouse.read(documents.PAIRED_LINES).select("doc_entry", "usd")
+    assert_rows(paired, [(entry, 2 * quantity) for entry, _, quantity, *_ in lines])
+
+
 def test_a_batch_reads_only_its_own_buckets_and_leaves_other_waiting_lines_alone(run, shop, warehouse):
     old, between, new = (number * documents.DOCUMENTS_PER_BUCKET for number in range(3))
     headers = [header(entry, "2024-01-02") for entry in (old, between, new)]
