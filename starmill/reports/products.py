@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmill.functions.amounts import EXACT_AMOUNT, fact_totals, rounded, rounded_total, share, total
 from starmill.functions.dates import month_index
 from starmill.operators.running import running_sum, with_running
-from starmill.operators.staging import materialize
+from starmill.operators.sizing import small_tasks
+from starmill.operators.staging import materialize, stage
 
 # A product is in class A or B while the products before it hold less than this percentage of sales.
 CLASS_A_PERCENT = 80
@@ -101,13 +102,15 @@ def price_history(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
         }
     ).where("price IS DISTINCT FROM earlier_price")
     next_change = F.coalesce(F.lead("month_no").over(over_time), F.col("months") + 1)
-    return changes.select(
+    periods = changes.select(
         "item_code",
         "valid_from",
         F.lead("valid_from").over(over_time).alias("valid_to"),
         "price",
         (next_change - F.col("month_no")).cast("int").alias("months_seen"),
     )
+    with small_tasks(invoice_lines):
+        return stage(periods)
 
 
 def smoothed_demand(sales: DataFrame, weight: float = 0.3) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from starmill.audits.queries import sample_invoices_for_audit
 from starmill.operators.joins import splittable_join
 from starmill.operators.staging import stage
-from starmill.reports.queries import net_sales_by_month_zone
+from starmill.reports.queries import net_sales_by_month_zone, product_price_history
 from starmill.sources.tables import Sources
+from starmill.sql_specs import spec
 from starmill.star.dimensions import Dimensions
 from starmill.star.documents import all_headers, extent_by_kind, match_documents, within_extent
 from starmill.star.views import document_sales, stored_month, summary_sales
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 def plan_of(rows: DataFrame, run: bool = False) -> str:
@@ -117,3 +118,10 @@ def test_one_month_is_read_without_opening_the_others(shop_warehouse, tmp_path):
 
 def test_a_sample_is_cut_down_before_it_is_shuffled(spark, small_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(sample_invoices_for_audit(spark, small_dir)))
+
+
+def test_the_prices_of_many_lines_are_counted_by_many_tasks(spark, small_dir, most_tasks):
+    def build() -> None:
+        assert_matches_sql(product_price_history(spark, small_dir), spec("product_price_history"), small_dir)
+
+    assert most_tasks(build, 3000) > 24
