@@ -306,3 +306,19 @@ def test_late_workbooks_recover_waiting_sales_and_leave_loaded_ones_as_they_are(
     queries.recover_rejected_sales(spark, sources.folder, warehouse.root)
     for table in (FACT_SALES, DIM_TIME, tables.REJECTED_SALES, tables.REJECTED_WORKBOOK_ROWS):
         assert_rows(warehouse.read(table), once.read(table))
+
+
+def test_many_lines_are_loaded_by_many_tasks(spark, small_dir, most_tasks):
+    def load() -> None:
+        assert_matches_sql(queries.load_warehouse(spark, small_dir), spec("load_warehouse"), small_dir)
+
+    assert most_tasks(load, 1000) > 48
+
+
+def test_facts_meet_a_large_dimension_without_being_sorted(shop_warehouse, configure, capsys):
+    expected = stored_sales(shop_warehouse.current()).collect()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sales = stored_sales(shop_warehouse.current())
+    sales.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert_rows(sales, expected)
