@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmill.operators.deviations import with_deviations
 from starmill.operators.joins import splittable_join
 from starmill.operators.ordering import number_rows
+from starmill.operators.sizing import small_tasks
 from starmill.operators.staging import materialize
 
 # Each signal with the value that it watches, by the group whose habit it is compared to.
@@ -38,10 +39,14 @@ def rank_unusual_invoices(
     A signal is a distance in standard deviations from what is usual for the item, the customer or the
     salesperson. The score is the root of the summed squared signals.
     """
-    described = materialize(_describe(invoices, invoice_lines, customers, articles))
-    for_customer = materialize(with_deviations(described, "card_code", _CUSTOMER_SIGNALS))
-    measured = materialize(with_deviations(for_customer, "slp_code", _SALESPERSON_SIGNALS))
+    with small_tasks(invoice_lines):
+        described = materialize(_describe(invoices, invoice_lines, customers, articles))
+        for_customer = materialize(with_deviations(described, "card_code", _CUSTOMER_SIGNALS))
+        return _rank(materialize(with_deviations(for_customer, "slp_code", _SALESPERSON_SIGNALS)))
 
+
+def _rank(measured: DataFrame) -> DataFrame:
+    """Score the invoices by their signals and number them from the highest score."""
     signals = {name: F.coalesce(name, F.lit(0.0)) for name in SIGNALS}
     labelled = [
         F.struct(deviation.alias("deviation"), F.lit(name.removeprefix("z_")).alias("name"))

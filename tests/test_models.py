@@ -217,3 +217,11 @@ def test_small_differences_count_in_fitting_and_in_ranking_return_risks(spark):
     scored = [(1, 0.1, False), (2, 0.100001, True), (3, 0.5, False), (4, 0.5, True)]
     quality = risk_quality(frame(spark, "doc_entry int, risk double, returned boolean", scored))
     assert quality["area_under_roc"] == 2.5 / 4
+
+
+def test_many_invoices_are_scored_alike_by_many_tasks(spark, small_dir, most_tasks):
+    def scores() -> list[tuple]:
+        return rows_of(queries.detect_unusual_invoices(spark, small_dir).select("doc_entry", "score"))
+
+    expected = scores()
+    assert most_tasks(lambda: assert_rows(scores(), expected), 5000) > 24
